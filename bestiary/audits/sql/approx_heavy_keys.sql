@@ -1,0 +1,5 @@
+SELECT column_name, key_value, count(*) AS row_estimate,
+       (SELECT count(*) FROM learnsets) AS total_rows
+FROM (SELECT form_id, move_id FROM learnsets) UNPIVOT (key_value FOR column_name IN (form_id, move_id))
+GROUP BY column_name, key_value
+HAVING count(*) * 100 >= (SELECT count(*) FROM learnsets)
