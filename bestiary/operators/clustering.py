@@ -1,8 +1,9 @@
 """k-means that uses all its clusters and reports distances to the true cluster means.
 
 MLlib's k-means promises neither and cannot be given starting centres, so trying several starts
-would multiply its passes over the data. Here the starts are compared on a fixed number of points,
-and only the best one is refined on all rows, with one aggregation per pass.
+would multiply its passes over the data. Here one aggregation sums all rows up into a coarse grid,
+the starts are compared on the grid's cells, and only the best one is refined on the rows, with one
+aggregation per pass.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,12 @@ from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bestiary.operators.relational import aggregate, derive
 
-SEEDING_POINTS = 2000
+# The grid cuts each axis at these quantiles, so six axes give at most 4**6 = 4,096 cells.
+GRID_CUTS = (0.25, 0.5, 0.75)
+MAX_AXES = 8
 SEEDING_STARTS = 12
 SEEDING_PASSES = 15
 MAX_PASSES = 50
@@ -27,24 +29,23 @@ def k_means(rows: DataFrame, axes: Sequence[str], clusters: int) -> DataFrame:
 
     The rows are read several times. There are fewer clusters only if there are fewer points.
     """
+    if len(axes) > MAX_AXES:
+        raise ValueError(f"The grid is too fine for more than {MAX_AXES} axes")
     centres = _starting_centres(rows, axes, clusters)
     if not len(centres):
         return derive(rows, cluster="0", distance="0D")
+
     previous = None
     for passes in count():
         moved = "true" if previous is None else f"cluster != {_nearest(axes, previous)}"
-        found = aggregate(
-            derive(rows, cluster=_nearest(axes, centres)),
-            ["cluster"],
-            f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean",
-            "count(*) AS size",
-            f"count_if({moved}) AS moved",
-        ).collect()
+        assigned = derive(rows, cluster=_nearest(axes, centres))
+        measures = (_mean(axes), "count(*) AS size", f"count_if({moved}) AS moved")
+        found = sorted(aggregate(assigned, ["cluster"], *measures).collect())
         unsettled = sum(row.moved for row in found) / sum(row.size for row in found)
         if previous is not None and (unsettled <= UNSETTLED_SHARE or passes >= MAX_PASSES):
             break
-        found.sort()
-        previous, centres = centres[[row.cluster for row in found]], np.array([r.mean for r in found])
+        previous = centres[[row.cluster for row in found]]
+        centres = np.array([row.mean for row in found])
         if len(found) < clusters and (outlier := _farthest(rows, axes, previous)):
             previous, centres = None, np.vstack([previous, outlier])
 
@@ -53,6 +54,10 @@ def k_means(rows: DataFrame, axes: Sequence[str], clusters: int) -> DataFrame:
     return derive(assigned, distance=f"sqrt({_squared_distances(axes, centres)}[cluster])")
 
 
+def _mean(axes: Sequence[str]) -> str:
+    return f"array({', '.join(f'avg({axis})' for axis in axes)}) AS mean"
+
+
 def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> str:
     sums = (
         " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre, strict=True))
@@ -73,23 +78,34 @@ def _farthest(rows: DataFrame, axes: Sequence[str], centres: np.ndarray) -> list
 
 
 def _starting_centres(rows: DataFrame, axes: Sequence[str], clusters: int) -> np.ndarray:
-    drawn = rows.orderBy(F.expr("xxhash64(*)")).limit(SEEDING_POINTS).selectExpr(*axes).collect()
-    points = np.array(drawn, dtype=float)
-    if not drawn:
-        return points
+    """The best of several clusterings of the grid's cells, each weighted by its rows."""
+    quantiles = (f"percentile_approx(double({axis}), array{GRID_CUTS}, 100)" for axis in axes)
+    cuts = rows.selectExpr(*quantiles).first()
+    if cuts[0] is None:
+        return np.empty((0, len(axes)))
+    cell = [
+        " + ".join(f"int({axis} > {cut!r}D)" for cut in axis_cuts)
+        for axis, axis_cuts in zip(axes, cuts, strict=True)
+    ]
+    cells = sorted(aggregate(rows, cell, _mean(axes), "count(*) AS size").collect())
+    points, weights = np.array([c.mean for c in cells]), np.array([c.size for c in cells], float)
+
     random = np.random.default_rng(0)
-    starts = [_one_start(points, clusters, random) for _ in range(SEEDING_STARTS)]
-    return min(starts, key=lambda centres: _gaps(points, centres).min(axis=1).sum())
+    starts = [_one_start(points, weights, clusters, random) for _ in range(SEEDING_STARTS)]
+    return min(starts, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
 
 
-def _one_start(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ and a few refinements, on the drawn points only."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (weights := _gaps(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
+def _one_start(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """k-means++ and a few refinements on weighted points."""
+    centres = random.choice(points, size=1, p=weights / weights.sum())
+    while len(centres) < clusters and (pull := weights * _gaps(points, centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
     for _ in range(SEEDING_PASSES):
         nearest = _gaps(points, centres).argmin(axis=1)
-        centres = np.array([points[nearest == n].mean(axis=0) for n in np.unique(nearest)])
+        shares = (np.unique(nearest)[:, None] == nearest) * weights
+        centres = shares @ points / shares.sum(axis=1, keepdims=True)
     return centres
 
 

@@ -67,7 +67,8 @@ def read_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     numbers = [name for name, column_type in layout.columns.items() if column_type != "string"]
     values = texts | {name: whole_number(texts[name], layout.columns[name]) for name in numbers}
     for name, default in (layout.optional or {}).items():
-        values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {default})"
+        omitted = f"CAST({default} AS {layout.columns[name]})"
+        values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {omitted})"
     typed = derive(derive(records, fields=split_fields("record")), **values)
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]

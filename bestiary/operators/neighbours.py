@@ -66,7 +66,7 @@ def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int
             .where(f"child IS NULL OR (child != home AND {gap} < bound)")
             .selectExpr("id", *axes, "home", "coalesce(child, cell) AS cell", "bound")
         )
-    residents = placed.selectExpr("cell AS visited", "id", *axes).groupBy("visited")
+    residents = placed.selectExpr("cell", "id", *axes).toDF("cell", "id", *axes).groupBy("cell")
     abroad = visits.drop("home").groupBy("cell").cogroup(residents).applyInPandas(closest, _HITS)
     return at_home.union(abroad)
 
