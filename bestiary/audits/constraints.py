@@ -128,7 +128,10 @@ def audit_check_rules(spark: SparkSession, source: str) -> DataFrame:
         sources.file(table.source_name)
         .where(column.check.broken_by(column.name))
         .selectExpr(
-            f"'{column.check.name}' AS rule_name", "line_no", "form_id", f"{column.name} AS bad_value"
+            f"'{column.check.name}' AS rule_name",
+            "line_no",
+            "form_id",
+            f"{column.name} AS bad_value",
         )
         for table in FILE_TABLES
         for column in table.columns

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.scalars import STATS
-from bestiary.operators.joins import flag_known, keep_known
+from bestiary.operators.joins import flag_known, join_list
 from bestiary.operators.relational import aggregate, union_all
 from bestiary.plans.catalogue import DraftCatalogue
 from bestiary.plans.conversion import first_patches
@@ -20,11 +20,11 @@ def catalogue_gaps(spark: SparkSession, source: str) -> DataFrame:
     """
     sources = RawSources(spark, source)
     catalogue = DraftCatalogue(sources)
-    abilities = catalogue.read("form_abilities", "form_id", "ability_id")
+    slots = catalogue.read("form_abilities", "form_id", id="ability_id")
     evidence = {
         "stats": base_stats(catalogue).where("base_stat IS NOT NULL"),
         "types": type_slots(catalogue).where("slot = 1"),
-        "abilities": keep_known(abilities, "ability_id", catalogue.ids("abilities")),
+        "abilities": join_list(slots, catalogue.ids("abilities"), ["id"]),
         "moves": catalogue.lines("learnsets", "form_id"),
         "pictures": catalogue.picture_sizes().where("variant = 'front'"),
     }

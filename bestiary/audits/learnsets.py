@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.scalars import all_present
-from bestiary.operators.joins import flag_known
+from bestiary.operators.joins import flag_known, join_list, keep_known, lookup
 from bestiary.operators.relational import aggregate, derive
-from bestiary.plans.conversion import convert
+from bestiary.plans.conversion import convert, required_parents
 from bestiary.plans.tables import LEARNSETS
 from bestiary.sources.raw import RawSources
+from bestiary.storage.scratch import materialize
 
 FAULTS = ("unknown_method", "unknown_form", "unknown_move", "rejected")
 
@@ -20,7 +21,7 @@ def with_fault(rows: DataFrame, sources: RawSources) -> DataFrame:
     rows = flag_known(rows, "form_id", sources.ids("forms"), "known_form")
     rows = flag_known(rows, "move_id", sources.ids("moves"), "known_move")
     return derive(
-        rows.join(methods, "method_id", "left"),
+        join_list(rows, methods, ["method_id"], "left"),
         fault="""CASE
             WHEN known_method IS NULL THEN 'unknown_method'
             WHEN NOT known_form THEN 'unknown_form'
@@ -46,12 +47,20 @@ def learnset_load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def learnset_lost_levels(spark: SparkSession, source: str) -> DataFrame:
-    """Each entry that the source gives at several levels: the ``kept_level`` and ``lost_levels``."""
-    sources = RawSources(spark, source)
-    lines = convert(LEARNSETS, sources.file("learnsets"), sources).where(all_present(LEARNSETS.key))
+    """Each entry that the source gives at several levels: ``kept_level`` and ``lost_levels``.
+
+    Few entries are such. A first pass finds them, so that lists are only built for those.
+    """
+    sources, key = RawSources(spark, source), LEARNSETS.key
+    lines = convert(LEARNSETS, sources.file("learnsets"), sources, keep_orphans=True)
     entries = aggregate(
-        lines, LEARNSETS.key, "min_by(level, line_no) AS kept_level", "collect_set(level) AS levels"
-    )
-    return entries.where("size(levels) > 1").selectExpr(
-        *LEARNSETS.key, "kept_level", "sort_array(array_remove(levels, kept_level)) AS lost_levels"
+        lines.where(all_present(key)),
+        key,
+        "min_by(level, line_no) AS kept_level",
+        "min(level) < max(level) AS contested",
     )
+    contested = entries.where("contested")
+    for column, ids in required_parents(LEARNSETS, sources).items():
+        contested = keep_known(contested, column, ids)
+    lost = lookup(lines, materialize(contested), key, "inner").where("level != kept_level")
+    return aggregate(lost, [*key, "kept_level"], "sort_array(collect_set(level)) AS lost_levels")

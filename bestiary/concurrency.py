@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,5 +16,13 @@ def run_together[Item, Result](
     """Run ``job`` for each item in the caller's job group, and give the results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
         # Wrapped anew for each item, so that no two threads share one set of job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
+
+
+def call_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``run_together`` for steps that differ."""
+    return run_together(spark, lambda step: step(), steps)

@@ -20,7 +20,8 @@ def export_files(files: DataFrame, folder: str) -> None:
     """Write each repaired file that has records as a plain file under ``file_no=<number>/``."""
     # The text writer puts the last line feed back.
     text = "left(content, length(content) - 1)"
-    files.where("content != ''").selectExpr("file_no", text).write.partitionBy("file_no").text(folder)
+    texts = files.where("content != ''").selectExpr("file_no", text)
+    texts.write.partitionBy("file_no").text(folder)
 
 
 def csv_requote(
@@ -37,8 +38,8 @@ def csv_requote(
     store = Store(spark, target)
     delivered = RawSources(spark, source).delivered("flavor_text").where("content IS NOT NULL")
     staged = store.stage("repaired_flavor_text", requote(delivered))
-    store.publish([store.replacing(staged)])
-    repaired = store.read_files(staged)
+    store.publish(store.replacing(staged))
+    repaired = store.rows_of(staged)
     if export:
         export_files(repaired, export)
     records = derive(split_files(repaired).where("record_no > 0"), fields=split_fields("record"))

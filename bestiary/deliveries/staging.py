@@ -9,7 +9,6 @@ space if there is none), in place of those of an earlier run:
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,29 +19,18 @@ from bestiary.deliveries.layouts import (
     positional,
 )
 from bestiary.functions.scalars import flag, null_if_empty
-from bestiary.operators.csv_records import CsvLayout, read_records, split_files
-from bestiary.operators.joins import lookup
-from bestiary.operators.keyed import first_rows
+from bestiary.operators.csv_records import (
+    CsvLayout,
+    first_bad_records,
+    parse_files,
+    records_outside,
+)
 from bestiary.plans.inserts import Insert
 from bestiary.plans.tables import FORM_TYPES
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Store
 
 
-def first_bad_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The first record with a fault of each file that has one. Only bad records are shuffled."""
-    bad = read_records(records, layout).where("fault IS NOT NULL")
-    report = bad.selectExpr("file_no", "record_no", "fault", "record")
-    return first_rows(report, ["file_no"], "record_no")
-
-
-def good_records(records: DataFrame, layout: CsvLayout, rejected: DataFrame) -> DataFrame:
-    """The typed data records of the files whose ``file_no`` is not in ``rejected``."""
-    data = records.where("record_no > 0")
-    kept = lookup(data, rejected.selectExpr("file_no"), ["file_no"], "left_anti")
-    return read_records(kept, replace(layout, unique=()))
-
-
 def stage_files(
     store: Store, name: str, files: DataFrame, layout: CsvLayout, columns: Sequence[str] = ()
 ) -> Insert:
@@ -50,12 +38,11 @@ def stage_files(
 
     ``columns`` follow ``file_no`` in the staging table: by default ``record_no`` and the layout's.
     """
-    records = split_files(files, with_header=layout.optional is not None)
-    rejected = store.stage(f"delivered_{name}_rejected", first_bad_records(records, layout))
-    good = good_records(records, layout, store.read_files(rejected))
+    records = parse_files(files, layout)
+    rejected = store.stage(f"delivered_{name}_rejected", first_bad_records(records))
+    good = records_outside(records, store.rows_of(rejected))
     shaped = good.selectExpr("file_no", *(columns or ["record_no", *layout.columns]))
-    accepted = store.stage(f"delivered_{name}", shaped)
-    return Insert(store.replacing(accepted), store.replacing(rejected))
+    return Insert(*store.replacing(store.stage(f"delivered_{name}", shaped), rejected))
 
 
 def csv_strict_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -82,7 +69,7 @@ def csv_clamp_width(spark: SparkSession, source: str, target: str | None = None)
     ``dropped_fields`` counts the fields beyond those. Only a short record rejects a file.
     """
     texts = [f"{null_if_empty(name)} AS {name}" for name in EVOLUTIONS_LAYOUT.columns]
-    columns = ["record_no", *texts, f"size(fields) - {len(texts)} AS dropped_fields"]
+    columns = ["record_no", *texts, f"field_count - {len(texts)} AS dropped_fields"]
     return _load(spark, source, target, "evolutions", EVOLUTIONS_LAYOUT, columns)
 
 
@@ -110,4 +97,4 @@ def _load(
     store = Store(spark, target)
     staged = stage_files(store, name, RawSources(spark, source).delivered(name), layout, columns)
     store.publish(staged)
-    return store.read_files(staged.accepted)
+    return store.rows_of(staged.accepted)

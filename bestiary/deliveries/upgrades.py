@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.concurrency import run_together
+from bestiary.concurrency import call_together
 from bestiary.deliveries.layouts import positional
-from bestiary.deliveries.staging import first_bad_records, good_records, stage_files
-from bestiary.operators.csv_records import CsvLayout, split_files
+from bestiary.operators.csv_records import (
+    CsvLayout,
+    first_bad_records,
+    parse_files,
+    records_outside,
+)
 from bestiary.operators.keyed import first_rows
 from bestiary.operators.relational import derive
 from bestiary.plans.catalogue import open_catalogue
@@ -24,9 +28,9 @@ def stat_delivery_diff(spark: SparkSession, source: str, against: str | None = N
     The newest well-formed file that has a stat speaks for it, by its first record of that stat.
     The old values come from the catalogue ``against``, or else from the raw sources.
     """
-    key, layout = ["form_id", "stat_id"], positional("form_stats")
-    records = split_files(RawSources(spark, source).delivered("form_stats"))
-    delivered = good_records(records, layout, first_bad_records(records, layout)).selectExpr(
+    key = ["form_id", "stat_id"]
+    records = parse_files(RawSources(spark, source).delivered("form_stats"), positional("form_stats"))
+    delivered = records_outside(records, first_bad_records(records)).selectExpr(
         *key,
         "base_stat AS new_base_stat",
         "effort AS new_effort",
@@ -69,20 +73,24 @@ def append_files(
     Malformed files are reported as in ``deliveries.staging``, and records of other files that break
     a rule of the table in ``delivered_<name>_rejected_rows``.
     """
-    name = table.source_name
-    steps = [lambda: stage_files(store, name, files, layout)]
-    if table.name not in store.tables():
-        steps.append(lambda: load_table(table, sources, store))
-    staged = run_together(store.spark, lambda step: step(), steps)[0]
+    prefix = f"delivered_{table.source_name}"
 
-    records = derive(store.read_files(staged.accepted), origin="struct(file_no, record_no)")
-    judged = judge(table, records, sources, store.read(table.name), order="origin")
+    def stored_table() -> DataFrame:
+        if table.name not in store.snapshot():
+            load_table(table, sources, store)
+        return store.read(table.name)
+
+    def checked_files() -> tuple[DataFrame, Change]:
+        records = parse_files(files, layout)
+        bad_files = store.stage(f"{prefix}_rejected", first_bad_records(records))
+        return records_outside(records, store.rows_of(bad_files)), bad_files
+
+    stored, (records, bad_files) = call_together(store.spark, stored_table, checked_files)
+    ordered = derive(records, origin="struct(file_no, record_no)")
+    judged = judge(table, ordered, sources, stored, order="origin")
     located = judged.selectExpr(*table.column_names, "origin.*", "reason")
     added, refused = stage_insert(store, table, located)
-    report = Change(
-        f"delivered_{name}_rejected_rows",
-        f"file_no bigint, record_no int, reason string, {table.schema}",
-        refused.files,
-    )
-    store.publish([*staged, added, store.replacing(report)])
-    return store.read_files(Change(table.name, f"{table.schema}, file_no bigint", added.files))
+    report_schema = f"file_no bigint, record_no int, reason string, {table.schema}"
+    bad_rows = Change(f"{prefix}_rejected_rows", report_schema, refused.paths)
+    store.publish([added, *store.replacing(bad_files, bad_rows)])
+    return store.rows_of(Change(table.name, f"{table.schema}, file_no bigint", added.paths))

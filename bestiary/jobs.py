@@ -1,186 +1,38 @@
-"""Every job by name, for the command line."""
+"""Every job by name: the public functions of these modules that take a session and give rows."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+JOB_MODULES = {
+    "sources": ("remote", "landed"),
+    "plans": ("build", "loads", "patches", "upkeep"),
+    "deliveries": ("manifest", "staging", "repair", "upgrades"),
+    "audits": ("constraints", "rejections", "learnsets", "gaps", "profiles"),
+    "reports": (
+        *("forms", "stats", "types", "moves", "texts"),
+        *("sprites", "breeding", "evolution", "exports"),
+    ),
+    "streaming": ("learnsets", "deliveries", "forms", "names"),
+    "models": ("similarity", "predictions", "suggestions"),
+}
+
+
+def _jobs_in(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+    found = {}
+    for name, function in vars(import_module(module_name)).items():
+        if inspect.isfunction(function) and function.__module__ == module_name and name[0] != "_":
+            signature = inspect.signature(function)
+            if "spark" in signature.parameters and signature.return_annotation is DataFrame:
+                found[name] = function
+    return found
 
-from bestiary.audits.constraints import (
-    audit_check_rules,
-    audit_foreign_keys,
-    audit_not_null,
-    audit_number_casts,
-    audit_primary_keys,
-)
-from bestiary.audits.gaps import catalogue_gaps
-from bestiary.audits.learnsets import learnset_load_reconciliation, learnset_lost_levels
-from bestiary.audits.profiles import (
-    approx_heavy_keys,
-    approx_learnset_cardinalities,
-    approx_stat_percentiles,
-)
-from bestiary.deliveries.manifest import check_delivery_manifest
-from bestiary.deliveries.repair import csv_requote
-from bestiary.deliveries.staging import (
-    csv_clamp_width,
-    csv_insert_with_defaults,
-    csv_reordered_load,
-    csv_strict_load,
-)
-from bestiary.deliveries.upgrades import append_delivered_learnsets, stat_delivery_diff
-from bestiary.models.predictions import (
-    impute_base_experience,
-    predict_legendary,
-    predict_type_from_moves,
-)
-from bestiary.models.similarity import nearest_forms_by_stats, similar_movesets, stat_archetypes
-from bestiary.models.suggestions import suggest_missing_moves
-from bestiary.plans.build import build_catalogue, query_catalogue_by_sql, rejected_rows
-from bestiary.plans.loads import (
-    load_abilities,
-    load_ability_prose,
-    load_egg_groups,
-    load_evolutions,
-    load_flavor_texts,
-    load_form_abilities,
-    load_form_stats,
-    load_form_types,
-    load_forms,
-    load_generations,
-    load_learnsets,
-    load_moves,
-    load_species,
-    load_species_egg_groups,
-    load_sprites,
-    load_type_efficacy,
-    load_types,
-)
-from bestiary.plans.patches import patch_move_names, patch_species_genus
-from bestiary.reports.breeding import (
-    breeding_networks,
-    breeding_partner_counts,
-    breeding_partners_of_species,
-    move_breeding_steps,
-    species_egg_group_lists,
-)
-from bestiary.reports.evolution import (
-    evolution_ancestors,
-    evolution_chain_members,
-    evolution_stages,
-    evolution_stat_gains,
-    evolution_steps,
-    inherited_moves,
-)
-from bestiary.reports.exports import export_form_ids, form_documents
-from bestiary.reports.forms import (
-    form_abilities_described,
-    form_card,
-    form_overview,
-    overview_preview,
-    top_forms_by_stat_total,
-)
-from bestiary.reports.moves import (
-    form_moves_in_game,
-    learnset_changes_between_games,
-    learnset_type_coverage,
-    move_reach,
-    strongest_move_per_form,
-)
-from bestiary.reports.sprites import sprite_base64_round_trip, sprite_coverage, sprite_fetch_list
-from bestiary.reports.stats import stat_summary_by_generation_and_type, top_forms_per_type
-from bestiary.reports.texts import species_flavor_entries
-from bestiary.reports.types import type_matchups, type_pair_defences
-from bestiary.sources.landed import import_landed_sources
-from bestiary.sources.remote import fetch_remote_sources
-from bestiary.streaming.deliveries import stream_csv_deliveries
-from bestiary.streaming.forms import stream_sprite_attach, stream_stat_pivot
-from bestiary.streaming.learnsets import stream_learnset_feed_monitor, stream_learnset_ingest
-from bestiary.streaming.names import stream_name_updates
 
 JOBS = {
-    job.__name__: job
-    for job in (
-        build_catalogue,
-        load_generations,
-        load_types,
-        load_species,
-        patch_species_genus,
-        load_forms,
-        load_abilities,
-        load_moves,
-        patch_move_names,
-        load_egg_groups,
-        load_form_stats,
-        load_form_types,
-        load_form_abilities,
-        load_species_egg_groups,
-        load_type_efficacy,
-        load_ability_prose,
-        load_flavor_texts,
-        load_evolutions,
-        load_learnsets,
-        load_sprites,
-        form_overview,
-        top_forms_by_stat_total,
-        form_card,
-        form_moves_in_game,
-        sprite_coverage,
-        overview_preview,
-        query_catalogue_by_sql,
-        fetch_remote_sources,
-        check_delivery_manifest,
-        csv_strict_load,
-        csv_reordered_load,
-        csv_clamp_width,
-        csv_requote,
-        csv_insert_with_defaults,
-        append_delivered_learnsets,
-        export_form_ids,
-        sprite_fetch_list,
-        sprite_base64_round_trip,
-        audit_primary_keys,
-        audit_foreign_keys,
-        audit_not_null,
-        audit_check_rules,
-        audit_number_casts,
-        learnset_load_reconciliation,
-        learnset_lost_levels,
-        catalogue_gaps,
-        stat_delivery_diff,
-        form_abilities_described,
-        species_egg_group_lists,
-        breeding_partners_of_species,
-        breeding_partner_counts,
-        species_flavor_entries,
-        evolution_chain_members,
-        evolution_steps,
-        type_matchups,
-        type_pair_defences,
-        form_documents,
-        learnset_type_coverage,
-        strongest_move_per_form,
-        learnset_changes_between_games,
-        move_reach,
-        top_forms_per_type,
-        stat_summary_by_generation_and_type,
-        evolution_stat_gains,
-        evolution_stages,
-        evolution_ancestors,
-        inherited_moves,
-        breeding_networks,
-        move_breeding_steps,
-        stream_learnset_ingest,
-        stream_csv_deliveries,
-        stream_sprite_attach,
-        stream_name_updates,
-        stream_stat_pivot,
-        stream_learnset_feed_monitor,
-        approx_learnset_cardinalities,
-        approx_stat_percentiles,
-        approx_heavy_keys,
-        similar_movesets,
-        nearest_forms_by_stats,
-        impute_base_experience,
-        predict_legendary,
-        predict_type_from_moves,
-        stat_archetypes,
-        suggest_missing_moves,
-        rejected_rows,
-        import_landed_sources,
-    )
+    name: job
+    for package, modules in JOB_MODULES.items()
+    for module in modules
+    for name, job in _jobs_in(f"bestiary.{package}.{module}").items()
 }

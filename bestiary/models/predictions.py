@@ -20,20 +20,8 @@ from bestiary.storage.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
-# Sizes enter through asinh, which acts like a logarithm, tames outliers and accepts any number.
-_TRAITS = (
-    "asinh(mean_stat)",
-    "asinh(effort)",
-    "asinh(height)",
-    "asinh(weight)",
-    "asinh(capture_rate)",
-    "asinh(base_happiness)",
-    "asinh(hatch_counter)",
-    "gender_rate < 0",
-    "is_baby",
-    "is_mythical",
-    "evolves_from_species_id IS NOT NULL",
-)
+_SIZES = ("mean_stat", "effort", "height", "weight", "capture_rate", "base_happiness", "hatch_counter")
+_MARKS = ("gender_rate < 0", "is_baby", "is_mythical", "evolves_from_species_id IS NOT NULL")
 _SPECIES_COLUMNS = (
     *("capture_rate", "base_happiness", "hatch_counter", "gender_rate"),
     *("is_baby", "is_legendary", "is_mythical", "evolves_from_species_id"),
@@ -48,16 +36,17 @@ def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalogue = open_catalogue(spark, folder)
     species = catalogue.read("species", *_SPECIES_COLUMNS, species_id="id")
-    inputs = (*_TRAITS, "is_legendary", "effort = 2", "effort >= 3")
+    inputs = (*map(_damped, _SIZES), *_MARKS, "is_legendary", "effort = 2", "effort >= 3")
     forms = lookup(_measured_forms(catalogue), species, ["species_id"])
     examples = _examples(forms, "form_id", "base_experience", _filled(inputs))
-    training = derive(_training(examples), label="asinh(actual)")
+    training = derive(_training(examples), label=_damped("actual"))
 
     lowest, highest = training.selectExpr("min(label)", "max(label)").first()
     if lowest is None:
         return examples.selectExpr("form_id", "held_out", "actual", "double(NULL) AS predicted")
     model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-    predicted = f"sinh(least(greatest(prediction, {lowest!r}D), {highest!r}D)) AS predicted"
+    in_range = f"least(greatest(prediction, {lowest!r}D), {highest!r}D)"
+    predicted = f"sign({in_range}) * expm1(abs({in_range})) AS predicted"
     return model.transform(examples).selectExpr("form_id", "held_out", "actual", predicted)
 
 
@@ -76,7 +65,7 @@ def predict_legendary(spark: SparkSession, folder: str) -> DataFrame:
         species.join(forms, "species_id", "left"),
         "species_id",
         "is_legendary",
-        _filled((*_TRAITS, "asinh(base_experience)")),
+        _filled((*map(_damped, (*_SIZES, "base_experience")), *_MARKS)),
     )
     training = derive(_training(examples), label="double(actual)")
 
@@ -96,7 +85,7 @@ def predict_type_from_moves(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = open_catalogue(spark, folder)
     # The types are a short, fixed list; they become the positions of the feature vector.
     type_ids = sorted(row.id for row in catalogue.ids("types").collect())
-    learned = catalogue.lines("learnsets", "form_id", "move_id").distinct()
+    learned = catalogue.summarise("learnsets", ["form_id", "move_id"])
     typed = lookup(learned, catalogue.read("moves", "type_id", move_id="id"), ["move_id"], "inner")
     per_type = [f"count_if(type_id = {type_id})" for type_id in type_ids] or ["0"]
     profiles = aggregate(
@@ -122,10 +111,16 @@ def _measured_forms(catalogue: Catalogue) -> DataFrame:
     stats = aggregate(
         base_stats(catalogue), ["form_id"], "avg(base_stat) AS mean_stat", "sum(effort) AS effort"
     )
-    forms = catalogue.read("forms", "species_id", "height", "weight", "base_experience", form_id="id")
+    sizes = ("height", "weight", "base_experience")
+    forms = catalogue.read("forms", "species_id", *sizes, form_id="id")
     return forms.join(stats, "form_id", "left")
 
 
+def _damped(size: str) -> str:
+    """A logarithm that accepts any number, so that no outlier dominates a fit."""
+    return f"sign({size}) * log1p(abs(double({size})))"
+
+
 def _filled(inputs: Sequence[str]) -> str:
     """An array of the inputs with 0 for null, each followed by whether it was null."""
     pairs = (f"coalesce(double({value}), 0), double(({value}) IS NULL)" for value in inputs)
@@ -140,7 +135,8 @@ def _examples(rows: DataFrame, key: str, actual: str, inputs: str, *others: str)
         f"CAST({inputs} AS array<double>) AS inputs",
         *others,
     )
-    return materialize(examples).withColumn("features", array_to_vector("inputs"))
+    stored = materialize(examples.sortWithinPartitions(key))
+    return stored.withColumn("features", array_to_vector("inputs"))
 
 
 def _training(examples: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def similar_movesets(spark: SparkSession, folder: str, threshold: float = 0.8) -
 
     A form's moves are those of all its games and methods. The search is exact.
     """
-    learned = open_catalogue(spark, folder).lines("learnsets", "form_id", "move_id")
+    learned = open_catalogue(spark, folder).summarise("learnsets", ["form_id", "move_id"])
     pairs = similar_sets(learned, threshold)
     return pairs.toDF("form_id", "other_form_id", "shared_moves", "similarity")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.operators.joins import lookup
 from bestiary.operators.numbering import with_position
-from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.relational import aggregate, derive, spread
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.storage.scratch import materialize
 
@@ -15,18 +15,22 @@ _CIRCLE = ("closeness", "circle")
 _PIECE = 1024
 
 
-def suggest_missing_moves(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def suggest_missing_moves(
+    spark: SparkSession, folder: str, count: int = 10, hold_out: bool = True
+) -> DataFrame:
     """The most likely missing moves of each form, with ``position`` 1 for the best.
 
     Moves that other forms of its species learn come first, then those of forms that favour the same
     type of move, then anyone's; within each circle, the more learners the better.
 
-    Pairs of form and move whose ids end in the same digit are held out. They play no part here, so
-    the number of them that comes back as suggestions measures the quality.
+    With ``hold_out``, pairs of form and move whose ids end in the same digit play no part, so the
+    number of them that comes back as suggestions measures the quality.
     """
     catalogue = open_catalogue(spark, folder)
-    lines = catalogue.lines("learnsets", "form_id", "move_id")
-    learned = materialize(lines.where("abs(form_id % 10) != abs(move_id % 10)").distinct())
+    pairs = catalogue.summarise("learnsets", ["form_id", "move_id"])
+    if hold_out:
+        pairs = pairs.where("abs(form_id % 10) != abs(move_id % 10)")
+    learned = materialize(pairs)
     forms = materialize(_describe_forms(learned, catalogue))
 
     votes = lookup(learned, forms, ["form_id"], "inner").selectExpr("move_id", _CIRCLES)
@@ -76,6 +80,6 @@ def _positions_to_read(forms: DataFrame, ranking: DataFrame, count: int) -> Data
     pieces = stretches.where("widest IS NULL OR closeness <= widest").selectExpr(
         "form_id", "last", f"explode(sequence(first, last, {_PIECE})) AS start"
     )
-    return pieces.repartition("form_id", "start").selectExpr(
+    return spread(pieces, "form_id", "start").selectExpr(
         "form_id", f"explode(sequence(start, least(start + {_PIECE - 1}, last))) AS position"
     )

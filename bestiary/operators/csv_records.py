@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from bestiary.functions.csv_text import has_open_quote, split_fields, split_records
 from bestiary.functions.scalars import whole_number
-from bestiary.operators.keyed import flag_repeats
+from bestiary.operators.joins import lookup
+from bestiary.operators.keyed import first_rows, flag_repeats
 from bestiary.operators.relational import derive
+from bestiary.storage.scratch import materialize
 
 # The records of a file above this size are spread over the cluster before their fields are read.
 LARGE_FILE_BYTES = 4 * 2**20
@@ -51,17 +53,16 @@ def split_files(files: DataFrame, with_header: bool = False) -> DataFrame:
         return part.selectExpr(*kept, "posexplode(coalesce(texts, array())) AS (record_no, record)")
 
     is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
-    if files.where(is_large).isEmpty():
-        return explode(texts)
-    spread = explode(texts.where(is_large)).repartition("file_no", "record_no")
-    return explode(texts.where(f"NOT {is_large}")).union(spread)
+    large = explode(texts.where(is_large)).repartition("file_no", "record_no")
+    return explode(texts.where(f"NOT {is_large}")).union(large)
 
 
-def read_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add ``fields``, the layout's typed columns and ``fault`` to the rows of ``split_files``.
+def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The rows of ``split_files`` with ``field_count``, the layout's typed columns and ``fault``.
 
     ``fault`` is the first that applies of ``open_quote``, ``bad_header``, ``bad_width``,
-    ``bad_number``, the layout's rules and ``repeated_key``; it is null for a good record.
+    ``bad_number`` and the layout's rules; it is null for a good record. Store the result before
+    filtering it, because Spark would parse each record again for every column in the filter.
     """
     texts = {name: _field(layout, name) for name in layout.columns}
     numbers = [name for name, column_type in layout.columns.items() if column_type != "string"]
@@ -69,24 +70,48 @@ def read_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     for name, default in (layout.optional or {}).items():
         omitted = f"CAST({default} AS {layout.columns[name]})"
         values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {omitted})"
+    records = split_files(files, with_header=layout.optional is not None)
     typed = derive(derive(records, fields=split_fields("record")), **values)
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]
     faults = {"bad_width": _bad_width(layout), "bad_number": " OR ".join(unreadable) or "false"}
-    faults |= layout.rules
-    if layout.unique:
-        typed = flag_repeats(typed, ["file_no", *layout.unique], "repeated", "record_no")
-        faults["repeated_key"] = "repeated"
-
-    open_quote = "false" if layout.tolerant else has_open_quote("record")
-    branches = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
-    return derive(
+    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in (faults | layout.rules).items())
+    judged = derive(
         typed,
         fault=f"""CASE
-            WHEN {open_quote} THEN 'open_quote'
+            WHEN {"false" if layout.tolerant else has_open_quote("record")} THEN 'open_quote'
             WHEN record_no = 0 THEN IF({_good_header(layout)}, NULL, 'bad_header')
             {branches} END""",
     )
+    # The text is only kept where it may be needed for a report.
+    text = "record" if layout.unique else "IF(fault IS NULL, NULL, record) AS record"
+    return judged.selectExpr(
+        "file_no", "record_no", "size(fields) AS field_count", *layout.columns, "fault", text
+    )
+
+
+def parse_files(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """``read_records``, computed once, and with the further fault ``repeated_key``."""
+    records = materialize(read_records(files, layout))
+    if not layout.unique:
+        return records
+    # A header may look like a record, but takes no key.
+    key = ["file_no", "is_header", *layout.unique]
+    marked = flag_repeats(derive(records, is_header="record_no = 0"), key, "repeated", "record_no")
+    fault = "coalesce(fault, IF(repeated, 'repeated_key', NULL))"
+    return derive(marked, fault=fault).drop("is_header", "repeated")
+
+
+def first_bad_records(records: DataFrame) -> DataFrame:
+    """``file_no``, ``record_no``, ``fault`` and text of the first bad record of each file."""
+    report = ["file_no", "record_no", "fault", "record"]
+    bad = records.where("fault IS NOT NULL").selectExpr(*report)
+    return first_rows(bad, ["file_no"], "record_no").selectExpr(*report)
+
+
+def records_outside(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The data records of the files whose ``file_no`` is not in ``rejected``."""
+    return lookup(records.where("record_no > 0"), rejected.select("file_no"), ["file_no"], "anti")
 
 
 def _field(layout: CsvLayout, name: str) -> str:

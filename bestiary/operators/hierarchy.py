@@ -9,8 +9,9 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
-from bestiary.operators.joins import fits_broadcast, lookup
+from bestiary.operators.joins import lookup
 from bestiary.operators.relational import aggregate, union_all
+from bestiary.operators.sizes import fits_broadcast
 from bestiary.storage.scratch import materialize
 
 # A hop through a broadcast table costs no shuffle, so several of them share one pass.
@@ -62,7 +63,8 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     for walks, _ in _lengthen(start, hop):
         if walks.where("next IS NOT NULL").isEmpty():
             break
-    return walks.selectExpr("node", "posexplode(path) AS (distance, ancestor)").where("distance > 0")
+    pairs = walks.selectExpr("node", "posexplode(path) AS (distance, ancestor)")
+    return pairs.where("distance > 0")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,22 +1,17 @@
 """Joins from many rows to a keyed table that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.relational import aggregate, derive, spread
+from bestiary.operators.sizes import fits_broadcast, is_short_list
 from bestiary.storage.scratch import materialize
 
-# In ``tiled_join``, each row of the left side meets about this many rows of the right side per task.
+# In ``tiled_join``, a row of the left side meets about this many rows of the right side per task.
 TILE_ROWS = 256
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join by broadcast if ``table`` is small, and by ``splittable_join`` if it is not."""
     if fits_broadcast(table):
@@ -24,17 +19,29 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return splittable_join(rows, table, key, how)
 
 
+def join_list(
+    rows: DataFrame, short_list: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a list of fixed size, which is broadcast even where nothing else is.
+
+    Shuffling by its few values would put all rows into as few tasks.
+    """
+    if is_short_list(short_list):
+        return rows.join(short_list.hint("broadcast"), list(key), how)
+    return lookup(rows, short_list, key, how)
+
+
 def splittable_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which adaptive execution can split a hot key over many tasks.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and no later
     step counts on the join's partitioning. A table that was just grouped by the key breaks the
     first condition, and grouping the result by the key breaks the second. Joining on a throw-away
-    hash of the key as well gives the join shuffles of its own, which meets both.
+    function of the key as well gives the join shuffles of its own, which meets both.
     """
-    digest = "xxhash64(" + ", ".join(f"CAST({column} AS string)" for column in key) + ")"
-    left, right = derive(rows, _digest=digest), derive(table, _digest=digest)
-    return left.join(right, [*key, "_digest"], how).drop("_digest")
+    echo = f"length(CAST({key[0]} AS string))"
+    left, right = derive(rows, _echo=echo), derive(table, _echo=echo)
+    return left.join(right, [*key, "_echo"], how).drop("_echo")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
@@ -43,34 +50,41 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> Da
     Such a key is small in bytes but large in work, so adaptive execution would not split it. Here
     its right rows are salted into as many tiles as they need, and its left rows visit every tile.
     """
-    tiles = aggregate(right, [key], f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles")
-    visits = derive(lookup(left, tiles, [key], "inner"), _tile="explode(sequence(0, _tiles - 1))")
-    salted = derive(lookup(right, tiles, [key], "inner"), _tile=f"pmod(hash({right_id}), _tiles)")
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = visits.drop("_tiles").repartition(tasks, key, "_tile")
-    return spread.join(salted.drop("_tiles"), [key, "_tile"]).drop("_tile")
+    needs = aggregate(right, [key], f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles")
+    crowded = materialize(needs.where("_tiles > 1"))
+    tiles = "coalesce(_tiles, 1)"
+    visits = derive(lookup(left, crowded, [key]), _tile=f"explode(sequence(0, {tiles} - 1))")
+    salted = derive(lookup(right, crowded, [key]), _tile=f"pmod(hash({right_id}), {tiles})")
+    met = spread(visits.drop("_tiles"), key, "_tile").join(salted.drop("_tiles"), [key, "_tile"])
+    return met.drop("_tile")
 
 
 def keep_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among ``ids``, a frame of one column without repeats."""
-    return lookup(rows, ids.toDF(column), [column], "left_semi")
+    """The rows whose ``column`` is among ``ids``, a frame of one column that may hold repeats."""
+    ids = ids.toDF(column)
+    if fits_broadcast(ids):
+        return rows.join(ids.hint("broadcast"), column, "left_semi")
+    return splittable_join(rows, ids.distinct(), [column], "left_semi")
 
 
-def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
-    """Keep all rows and add ``flag``: whether ``column`` is among ``ids``. Null is not."""
-    marked = lookup(rows, ids.toDF(column).selectExpr(column, f"true AS {flag}"), [column])
+def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str, join=lookup) -> DataFrame:
+    """Keep all rows and add ``flag``: whether ``column`` is among the distinct ``ids``."""
+    marked = join(rows, ids.toDF(column).selectExpr(column, f"true AS {flag}"), [column], "left")
     return derive(marked, **{flag: f"{flag} IS NOT NULL"})
 
 
-def drop_orphans(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """``keep_known`` for rows that are cheap to scan but too many to shuffle.
+def drop_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """``keep_known`` for several columns of rows that are cheap to scan but too many to shuffle.
 
     When the known ids outgrow a broadcast, the unknown ones are usually still few. They are found
-    at once from the distinct values of ``column``, and the rows are then filtered where they lie.
+    at once from the distinct values of the column, and the rows are then filtered where they lie.
     """
-    ids = ids.toDF(column)
-    if fits_broadcast(ids):
-        return rows.join(ids.hint("broadcast"), column, "left_semi")
-    rows = rows.where(f"{column} IS NOT NULL")
-    orphans = materialize(rows.select(column).distinct().join(ids, column, "left_anti"))
-    return lookup(rows, orphans, [column], "left_anti")
+    kept = rows
+    for column, ids in known.items():
+        ids = ids.toDF(column)
+        if fits_broadcast(ids):
+            kept = kept.join(ids.hint("broadcast"), column, "left_semi")
+        else:
+            orphans = materialize(rows.select(column).distinct().join(ids.distinct(), column, "anti"))
+            kept = lookup(kept.where(f"{column} IS NOT NULL"), orphans, [column], "left_anti")
+    return kept

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bestiary.functions.scalars import all_present
-from bestiary.operators.joins import fits_broadcast, lookup
+from bestiary.operators.joins import lookup
 from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.sizes import fits_broadcast
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -15,18 +16,18 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> D
     Rows that tie in ``order`` must be copies. This is an aggregate rather than a window: repeats
     of a key collapse before the shuffle, and unused columns are never read.
     """
-    return _pick(rows.where(all_present(key)), key, "min_by", order)
+    return _pick(rows.where(all_present(key)), key, "min", order)
 
 
 def last_rows(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
     """Like ``first_rows``, for the highest ``order``."""
-    return _pick(rows.where(all_present(key)), key, "max_by", order)
+    return _pick(rows.where(all_present(key)), key, "max", order)
 
 
 def skip_repeats(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
     """Like ``first_rows``, but rows with a null in the key stay, so that they can be reported."""
     apart = derive(rows, _keyless=f"IF({all_present(key)}, NULL, {order})")
-    return _pick(apart, [*key, "_keyless"], "min_by", order).drop("_keyless")
+    return _pick(apart, [*key, "_keyless"], "min", order).drop("_keyless")
 
 
 def flag_repeats(
@@ -63,6 +64,7 @@ def update_from(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> Data
     return rows.join(packed, list(key), "left").selectExpr(*values)
 
 
-def _pick(rows: DataFrame, key: Sequence[str], function: str, order: str) -> DataFrame:
-    values = [column for column in rows.columns if column not in key]
-    return aggregate(rows, key, *(f"{function}({name}, {order}) AS {name}" for name in values))
+def _pick(rows: DataFrame, key: Sequence[str], extreme: str, order: str) -> DataFrame:
+    values = [column for column in rows.columns if column not in (*key, order)]
+    picked = (f"{extreme}_by({name}, {order}) AS {name}" for name in values)
+    return aggregate(rows, key, *picked, f"{extreme}({order}) AS {order}")

@@ -12,18 +12,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from bestiary.operators.joins import lookup
-from bestiary.operators.relational import aggregate, derive, union_all
+from bestiary.operators.relational import aggregate, derive, spread, union_all
 from bestiary.storage.scratch import materialize
 
 CELL_POINTS = 2048
 SLABS_PER_CUT = 8
+# So many points search a cell together, which keeps their distances in the processor's cache.
+_BLOCK_POINTS = 64
+# Far above the relative rounding error of a distance that is computed from a matrix product.
+_ROUNDING = 1e-12
 _HITS = "id bigint, neighbour_id bigint, squared double"
 
 
 def nearest_neighbours(
     points: DataFrame, axes: Sequence[str], count: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
-    """For each ``id``, the ``count`` nearest others: ``position``, ``neighbour_id``, ``distance``."""
+    """Per ``id``, the ``count`` nearest others: ``position``, ``neighbour_id``, ``distance``."""
     points = materialize(points.selectExpr("id", *axes))
     # However many points share a spot, count + 1 of them are enough to answer every search.
     turn = f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY id)"
@@ -46,7 +50,8 @@ def nearest_neighbours(
 def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int) -> DataFrame:
     placed, levels = _cut_into_cells(points, axes, cell_points)
     closest = _closest_in_cell(list(axes), count)
-    at_home = materialize(placed.groupBy("cell").applyInPandas(lambda c: closest(c, c), _HITS))
+    cells = spread(placed, "cell").groupBy("cell")
+    at_home = materialize(cells.applyInPandas(lambda cell: closest(cell, cell), _HITS))
     if len(levels) == 1:
         return at_home
 
@@ -66,8 +71,10 @@ def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int
             .where(f"child IS NULL OR (child != home AND {gap} < bound)")
             .selectExpr("id", *axes, "home", "coalesce(child, cell) AS cell", "bound")
         )
-    residents = placed.selectExpr("cell", "id", *axes).toDF("cell", "id", *axes).groupBy("cell")
-    abroad = visits.drop("home").groupBy("cell").cogroup(residents).applyInPandas(closest, _HITS)
+    # Renaming gives the columns an identity of their own, apart from those of the visitors.
+    residents = placed.select("cell", "id", *axes).toDF("cell", "id", *axes).groupBy("cell")
+    visitors = spread(visits.drop("home"), "cell").groupBy("cell")
+    abroad = visitors.cogroup(residents).applyInPandas(closest, _HITS)
     return at_home.union(abroad)
 
 
@@ -124,18 +131,23 @@ def _closest_in_cell(
     """The task that finds each visitor's ``count`` closest residents below its ``bound``."""
 
     def closest(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        residents = residents.sort_values("id")
-        resident_ids, keep, hits = residents["id"].to_numpy(), min(count, len(residents)), []
-        spots, seekers = residents[axes].to_numpy(float), visitors[axes].to_numpy(float)
-        ids, bounds = visitors["id"].to_numpy(), visitors["bound"].to_numpy()
-        for block in np.array_split(np.arange(len(ids)), len(ids) // 64 + 1):
-            squared = sum((seekers[block, i, None] - spots[:, i]) ** 2 for i in range(len(axes)))
-            squared[ids[block, None] == resident_ids] = np.inf
-            best = np.argpartition(squared, keep - 1, axis=1)[:, :keep]
-            distances = np.take_along_axis(squared, best, axis=1)
-            row, rank = np.nonzero(distances < bounds[block, None])
-            hits.append((ids[block][row], resident_ids[best[row, rank]], distances[row, rank]))
-        columns = map(np.concatenate, zip(*hits, strict=True))
-        return pd.DataFrame(dict(zip(("id", "neighbour_id", "squared"), columns, strict=True)))
+        origin = residents[axes].median().round().to_numpy()
+        spots, seekers = (rows[axes].to_numpy(float) - origin for rows in (residents, visitors))
+        spot_norms, seeker_norms = (spots**2).sum(axis=1), (seekers**2).sum(axis=1)
+        bounds, pairs = visitors["bound"].to_numpy(), []
+        for block in np.array_split(np.arange(len(seekers)), len(seekers) // _BLOCK_POINTS + 1):
+            # A matrix product shortlists; one more than needed, as a point may find itself.
+            rough = seeker_norms[block, None] + spot_norms - 2 * seekers[block] @ spots.T
+            last = min(count, len(spots) - 1)
+            reach = np.minimum(np.partition(rough, last, axis=1)[:, last], bounds[block])
+            reach += _ROUNDING * (reach + seeker_norms[block])
+            row, spot = np.divmod(np.flatnonzero(rough <= reach[:, None]), len(spots))
+            pairs.append((block[row], spot))
+        seeker, spot = map(np.concatenate, zip(*pairs, strict=True))
+        ids, neighbour_ids = visitors["id"].to_numpy()[seeker], residents["id"].to_numpy()[spot]
+        squared = ((seekers[seeker] - spots[spot]) ** 2).sum(axis=1)
+        hits = pd.DataFrame({"id": ids, "neighbour_id": neighbour_ids, "squared": squared})
+        hits = hits[(ids != neighbour_ids) & (squared < bounds[seeker])]
+        return hits.sort_values(["squared", "neighbour_id"]).groupby("id").head(count)
 
     return closest

@@ -1,6 +1,6 @@
 """``groupBy`` and ``withColumns`` for SQL expressions, to go with Spark's ``selectExpr``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """``SELECT by, measures FROM rows GROUP BY by``."""
+    if not measures:
+        return rows.selectExpr(*by).distinct()
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
@@ -22,3 +24,16 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     return stacked
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``row_count`` of each frame, empty ones too, from a single aggregation."""
+    spark = next(iter(tables.values())).sparkSession
+    ones = [rows.selectExpr(f"'{name}' AS table_name", "1 AS n") for name, rows in tables.items()]
+    zeros = spark.sql("SELECT explode(:names) AS table_name, 0 AS n", {"names": F.lit(list(tables))})
+    return aggregate(union_all([*ones, zeros]), ["table_name"], "sum(n) AS row_count")
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of rows that are much work but so small that Spark would not."""
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -18,22 +18,22 @@ from bestiary.storage.scratch import materialize
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least ``threshold``.
 
-    ``members`` has two columns, a set's id and one of its items, and may repeat rows. The result
+    ``members`` has two columns, a set's id and one of its items, and no repeated rows. The result
     has the lower ``id``, the ``other_id``, the number of ``shared`` items and the ``similarity``.
     """
     least = Fraction(str(threshold)).limit_denominator(10**6)
     if not 0 < least <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    members = materialize(members.toDF("id", "item").distinct())
+    members = materialize(members.toDF("id", "item"))
     sets = materialize(_summaries(members))
     # Of equal sets only the first is searched; its copies get its pairs afterwards.
     originals = lookup(members, sets.where("id = original"), ["id"], "inner")
     found = _verified(_candidates(originals, least), members, least)
     equal = sets.where("id = original AND copies > 1").selectExpr("id", "id", "size", "1D")
-    pairs = found.union(equal).toDF("left_original", "original", "shared", "similarity")
+    pairs = materialize(found.union(equal).toDF("left_original", "original", "shared", "similarity"))
 
     copies = sets.selectExpr("original", "id")
-    lefts = lookup(copies.toDF("left_original", "left_id"), materialize(pairs), ["left_original"], "inner")
+    lefts = lookup(copies.toDF("left_original", "left_id"), pairs, ["left_original"], "inner")
     both = tiled_join(lefts, copies, "original", "id")
     return both.where("left_original != original OR left_id < id").selectExpr(
         "least(left_id, id) AS id", "greatest(left_id, id) AS other_id", "shared", "similarity"
@@ -53,14 +53,17 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
     equal = aggregate(sets, fingerprint, "min(id) AS original", "count(*) AS copies")
     return lookup(sets, equal.where("copies > 1"), fingerprint).selectExpr(
-        "id", "size", "sketch", "coalesce(original, id) AS original", "coalesce(copies, 1) AS copies"
+        *("id", "size", "sketch"),
+        "coalesce(original, id) AS original",
+        "coalesce(copies, 1) AS copies",
     )
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     """Pairs of sets that share a rare item and whose sizes and sketches allow the similarity."""
     # Ranks are coarse, so that a huge set has few of them to sort. Ties only lengthen a prefix.
-    ranks = aggregate(members, ["item"], "int(log2(count(*)) * 8) * 256 + (hash(item) & 255) AS rank")
+    rank = "int(log2(count(*)) * 8) * 256 + (hash(item) & 255) AS rank"
+    ranks = aggregate(members, ["item"], rank)
     ranked = materialize(
         lookup(members, ranks, ["item"], "inner").selectExpr("id", "size", "sketch", "item", "rank")
     )

@@ -6,7 +6,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
-from bestiary.operators.relational import union_all
+from bestiary.operators.relational import row_counts
 from bestiary.plans.catalogue import BuiltCatalogue, Catalogue
 from bestiary.plans.conversion import with_patches
 from bestiary.plans.inserts import (
@@ -18,7 +18,7 @@ from bestiary.plans.inserts import (
 )
 from bestiary.plans.model import Table
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
-from bestiary.plans.tables import FILE_TABLES, SPRITES, TABLES
+from bestiary.plans.tables import SPRITES, TABLES
 from bestiary.plans.validation import judge
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Change, Store
@@ -55,7 +55,7 @@ def build(sources: RawSources, store: Store, strict: bool = False) -> None:
     staged = [done for wave in build_order() for done in run_together(store.spark, stage, wave)]
     if strict:
         refuse_rejections(store, [done for done in staged if isinstance(done, Insert)])
-    store.publish([store.replacing(change) for done in staged for change in done])
+    store.publish(store.replacing(*(change for done in staged for change in done)))
 
 
 def build_order() -> Iterator[list[Table]]:
@@ -97,13 +97,7 @@ def build_catalogue(
     build(RawSources(spark, source), store, strict)
     catalogue = BuiltCatalogue(store)
     overview(catalogue).createOrReplaceTempView(OVERVIEW_VIEW)
-    sizes = [
-        catalogue.read(name, *table.key).selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count"
-        )
-        for name, table in TABLES.items()
-    ]
-    return union_all(sizes)
+    return row_counts({name: catalogue.read(name, *table.key) for name, table in TABLES.items()})
 
 
 def query_catalogue_by_sql(
@@ -119,21 +113,3 @@ def query_catalogue_by_sql(
     """
     register_views(BuiltCatalogue(built_store(spark, folder)))
     return spark.sql(statement, args=dict(parameters or {}))
-
-
-def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source line that a build left out: ``table_name``, ``line_no`` and ``reason``.
-
-    A line that breaks several rules has a row for each, so this is the list of repairs that a
-    strict build needs.
-    """
-    store = built_store(spark, folder)
-    snapshot = store.snapshot()
-    reports = [
-        store.read_files(snapshot[table.rejected_name]).selectExpr(
-            f"'{table.name}' AS table_name", "line_no", "explode(split(reason, '; ')) AS reason"
-        )
-        for table in FILE_TABLES
-        if table.rejected_name in snapshot
-    ]
-    return union_all(reports)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import VARIANTS
 from bestiary.functions.scalars import all_present
+from bestiary.operators.joins import keep_known
 from bestiary.operators.keyed import first_rows
-from bestiary.plans.conversion import convert, with_patches
+from bestiary.operators.relational import aggregate
+from bestiary.plans.conversion import convert, required_parents, with_patches
 from bestiary.plans.model import Table
 from bestiary.plans.sprites import attach_pictures, picture_files
 from bestiary.plans.tables import SPRITES, TABLES
@@ -46,6 +48,13 @@ class Catalogue(ABC):
         narrow._conditions = conditions
         return narrow
 
+    @abstractmethod
+    def summarise(self, table: str, by: Sequence[str], *measures: str) -> DataFrame:
+        """Group the keys of a table. ``by`` includes its foreign keys; ``measures`` ignore repeats.
+
+        Raw rows are thus reduced first, and only the groups are checked against other tables.
+        """
+
     @abstractmethod
     def ids(self, table: str) -> DataFrame:
         """The ``id`` column of a whole table."""
@@ -75,6 +84,15 @@ class DraftCatalogue(Catalogue):
         super().__init__()
         self._sources = sources
 
+    def summarise(self, table: str, by: Sequence[str], *measures: str) -> DataFrame:
+        definition = TABLES[table]
+        lines = self._converted(definition, definition.key, keep_orphans=True)
+        groups = aggregate(lines.where(all_present(definition.key)), by, *measures)
+        known = groups
+        for column, ids in required_parents(definition, self._sources).items():
+            known = keep_known(known, column, ids)
+        return known.select(*groups.columns)
+
     def ids(self, table: str) -> DataFrame:
         return self._sources.ids(table)
 
@@ -92,18 +110,23 @@ class DraftCatalogue(Catalogue):
         rows = first_rows(self._converted(table, columns), table.key)
         return with_patches(table, rows, self._sources)
 
-    def _converted(self, table: Table, columns: Sequence[str]) -> DataFrame:
+    def _converted(
+        self, table: Table, columns: Sequence[str], keep_orphans: bool = False
+    ) -> DataFrame:
         rows = self._narrow(table, self._sources.file(table.source_name))
-        return convert(table, rows, self._sources, columns)
+        return convert(table, rows, self._sources, columns, keep_orphans=keep_orphans)
 
 
 class BuiltCatalogue(Catalogue):
-    """The published tables of a store, all from the release that was the newest on opening."""
+    """The tables of one release of a store, by default the one that is the newest on opening."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, release: int | None = None):
         super().__init__()
         self._store = store
-        self._snapshot = store.snapshot()
+        self._snapshot = store.snapshot(release)
+
+    def summarise(self, table: str, by: Sequence[str], *measures: str) -> DataFrame:
+        return aggregate(self.read(table), by, *measures)
 
     def ids(self, table: str) -> DataFrame:
         return self._stored(table).selectExpr("id")
@@ -122,7 +145,7 @@ class BuiltCatalogue(Catalogue):
     def _stored(self, table: str) -> DataFrame:
         if table not in self._snapshot:
             raise MissingTableError(f"{self._store.folder.root} has no table {table}")
-        return self._store.read_files(self._snapshot[table])
+        return self._store.rows_of(self._snapshot[table])
 
 
 def open_catalogue(spark: SparkSession, folder: str) -> Catalogue:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bestiary.operators.joins import drop_orphans
+from bestiary.operators.joins import drop_orphans, join_list
 from bestiary.operators.keyed import first_rows
 from bestiary.plans.model import Column, Table
 from bestiary.sources.raw import RawSources
@@ -17,28 +17,37 @@ def convert(
     sources: RawSources,
     columns: Sequence[str] | None = None,
     carry: Sequence[str] = ("line_no",),
+    keep_orphans: bool = False,
 ) -> DataFrame:
     """Drop the rows that the table does not take, and derive its ``columns`` for the others.
 
-    ``carry`` lists expressions over the source rows to pass along. Patched columns are null.
+    ``carry`` lists expressions over the source rows to pass along. Patched columns are null. With
+    ``keep_orphans`` it is left to the caller to drop the rows that miss ``required_parents``.
     """
     wanted = [table.column(name) for name in columns or table.column_names]
     if table.where:
         rows = rows.where(table.where)
-    for column in table.columns:
-        if column.drop_unknown and column.references:
-            rows = drop_orphans(rows, column.source_name, sources.ids(column.references))
+    if not keep_orphans:
+        rows = drop_orphans(rows, required_parents(table, sources))
 
     rows = rows.selectExpr(*(_value(table, column) for column in wanted), *carry)
     for column in wanted:
         if column.named_by:
-            # Name lists are short and do not grow with the catalogue, so Spark broadcasts them.
             names = sources.names(column.named_by).toDF(column.source_name, column.name)
             how = "inner" if column.drop_unknown else "left"
-            rows = rows.join(names, column.source_name, how).drop(column.source_name)
+            rows = join_list(rows, names, [column.source_name], how).drop(column.source_name)
     return rows
 
 
+def required_parents(table: Table, sources: RawSources) -> dict[str, DataFrame]:
+    """The columns in which an unknown id drops the row silently, each with its known ids."""
+    return {
+        column.name: sources.id_lines(column.references)
+        for column in table.columns
+        if column.drop_unknown and column.references
+    }
+
+
 def first_patches(column: Column, sources: RawSources) -> DataFrame:
     """``id`` and the value of a patched column, from the first row that offers one for that id."""
     patch = column.patch

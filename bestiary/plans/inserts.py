@@ -50,17 +50,12 @@ def stage_sprites(
     return store.stage(SPRITES.name, attach_pictures(form_ids, sources.table("sprite_files")), run)
 
 
-def stored_rows(store: Store, table: Table) -> DataFrame | None:
-    """The published rows of a table, or ``None`` if it was never loaded."""
-    return store.read(table.name) if table.name in store.tables() else None
-
-
 def refuse_rejections(store: Store, inserts: Iterable[Insert]) -> None:
     """Raise ``RejectedRowsError`` if any of the inserts rejected a row."""
     rejected = {
-        insert.accepted.table: store.read_files(insert.rejected)
+        insert.accepted.table: store.rows_of(insert.rejected)
         for insert in inserts
-        if insert.rejected.files
+        if insert.rejected.paths
     }
     if rejected:
         raise RejectedRowsError(rejected)

@@ -14,13 +14,7 @@ All loads share their arguments and their behaviour:
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.plans import tables
-from bestiary.plans.inserts import (
-    raw_tables_for,
-    refuse_rejections,
-    stage_insert,
-    stage_sprites,
-    stored_rows,
-)
+from bestiary.plans.inserts import raw_tables_for, refuse_rejections, stage_insert, stage_sprites
 from bestiary.plans.model import Table
 from bestiary.plans.validation import judge
 from bestiary.sources.raw import RawSources
@@ -30,11 +24,11 @@ from bestiary.storage.store import Store
 def load_table(table: Table, sources: RawSources, store: Store, strict: bool = False) -> DataFrame:
     """Insert the rows of a table's source file that the stored table lacks."""
     sources.verify(raw_tables_for([table]))
-    judged = judge(table, sources.file(table.source_name), sources, stored_rows(store, table))
+    judged = judge(table, sources.file(table.source_name), sources, store.find(table.name))
     insert = stage_insert(store, table, judged)
     if strict:
         refuse_rejections(store, [insert])
-    store.publish([insert.accepted, store.replacing(insert.rejected)])
+    store.publish([insert.accepted, *store.replacing(insert.rejected)])
     return store.read(table.name).selectExpr(*(c.name for c in table.columns if not c.patch))
 
 
@@ -172,5 +166,5 @@ def load_sprites(spark: SparkSession, source: str, target: str | None = None) ->
     """Load three pictures and an artwork address per form. A missing picture is just null."""
     sources, store, table = RawSources(spark, source), Store(spark, target), tables.SPRITES
     sources.verify(raw_tables_for([table]))
-    store.publish([stage_sprites(store, sources, stored_rows(store, table))])
+    store.publish([stage_sprites(store, sources, store.find(table.name))])
     return store.read(table.name).selectExpr(*table.column_names)

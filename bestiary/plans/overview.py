@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bestiary.functions.scalars import STATS, all_present, is_one_of
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import join_list, lookup
 from bestiary.operators.relational import aggregate
 from bestiary.plans.catalogue import Catalogue
 
@@ -60,7 +60,7 @@ def overview(catalogue: Catalogue, columns: Sequence[str] = OVERVIEW_COLUMNS) ->
         generations = catalogue.read(
             "generations", generation_id="id", generation="identifier", region="main_region"
         )
-        species = species.join(generations, "generation_id", "left")
+        species = join_list(species, generations, ["generation_id"], "left")
     forms = catalogue.read(
         "forms", "species_id", *wanted(_FORM_TRAITS), form_id="id", name="identifier"
     )
@@ -97,7 +97,7 @@ def complete_stat_sheets(catalogue: Catalogue) -> DataFrame:
 def type_slots(catalogue: Catalogue) -> DataFrame:
     """``form_id``, ``slot``, ``type_id`` and ``type_name`` of slots 1 and 2 with a known type."""
     types = catalogue.read("types", type_id="id", type_name="identifier")
-    return catalogue.read("form_types").where("slot IN (1, 2)").join(types, "type_id")
+    return join_list(catalogue.read("form_types").where("slot IN (1, 2)"), types, ["type_id"])
 
 
 def type_names(catalogue: Catalogue) -> DataFrame:

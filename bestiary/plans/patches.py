@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bestiary.operators.joins import flag_known
 from bestiary.operators.keyed import first_rows, update_from
 from bestiary.plans.conversion import convert, first_patches
-from bestiary.plans.inserts import raw_tables_for, stored_rows
+from bestiary.plans.inserts import raw_tables_for
 from bestiary.plans.model import Table
 from bestiary.plans.tables import MOVES, SPECIES
 from bestiary.sources.raw import RawSources
@@ -18,13 +18,13 @@ def patch_table(table: Table, patches: DataFrame, sources: RawSources, store: St
     A store without that table starts from the first source row of each id, valid or not, so that
     a patch can be tried before anything is loaded.
     """
-    rows = stored_rows(store, table)
+    rows = store.find(table.name)
     if rows is None:
         unchecked = first_rows(convert(table, sources.file(table.source_name), sources), table.key)
         unchecked = unchecked.selectExpr(*table.column_names, "line_no")
-        rows = store.read_files(store.stage(table.name, unchecked))
+        rows = store.rows_of(store.stage(table.name, unchecked))
     patched = store.stage(table.name, update_from(rows, patches, table.key))
-    store.publish([store.replacing(patched)])
+    store.publish(store.replacing(patched))
     return store.read(table.name)
 
 

@@ -26,25 +26,20 @@ def picture_files(files: DataFrame) -> DataFrame:
     return derive(numbered, variant=variant_of_path("path", "form_id")).where("variant IS NOT NULL")
 
 
-def pictures_by_form(files: DataFrame) -> DataFrame:
-    """One row per form id that has a picture with bytes: the three contents and ``last_landed_at``."""
-    contents = (f"max(IF(variant = '{v.name}', content, NULL)) AS {v.column}" for v in VARIANTS)
-    filled = picture_files(files).where("length(content) > 0")
-    return aggregate(filled, ["form_id"], *contents, "max(landed_at) AS last_landed_at")
-
+def attach_pictures(form_ids: DataFrame, files: DataFrame) -> DataFrame:
+    """One sprites row per form; a missing, failed or empty file leaves its column null.
 
-def as_sprite_rows(pictures: DataFrame) -> DataFrame:
-    """Add the artwork address, which gives the columns that the sprites table is stored with."""
-    return pictures.selectExpr(
+    ``last_landed_at`` is stored beside the table's columns, for streams that add pictures later.
+    """
+    # Paths are unique, so grouping before the shuffle would sort all bytes and save none.
+    filled = picture_files(files).where("length(content) > 0").repartition("form_id")
+    contents = (f"max(IF(variant = '{v.name}', content, NULL)) AS {v.column}" for v in VARIANTS)
+    pictures = aggregate(filled, ["form_id"], *contents, "max(landed_at) AS last_landed_at")
+    # File sizes understate how much memory pictures take, so they are never broadcast.
+    attached = form_ids.toDF("form_id").join(pictures.hint("merge"), "form_id", "left")
+    return attached.selectExpr(
         "form_id",
         *(variant.column for variant in VARIANTS),
         f"{artwork_url('form_id')} AS official_artwork_url",
         "last_landed_at",
     )
-
-
-def attach_pictures(form_ids: DataFrame, files: DataFrame) -> DataFrame:
-    """One sprites row per form; a missing, failed or empty file leaves its column null."""
-    # File sizes understate how much memory pictures take, so they are never broadcast.
-    pictures = pictures_by_form(files).hint("merge")
-    return as_sprite_rows(form_ids.toDF("form_id").join(pictures, "form_id", "left"))

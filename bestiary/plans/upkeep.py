@@ -1,0 +1,23 @@
+"""Keep a stored table quick to read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bestiary.operators.relational import row_counts
+from bestiary.plans.tables import TABLES
+from bestiary.storage.merge import clustered
+from bestiary.storage.store import Store
+
+
+def compact_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Rewrite a stored table as files that each hold one range of its key; the rows stay the same.
+
+    A load spreads every form over all files, which is what keeps it balanced, and a stream leaves
+    small files behind. After compacting, a lookup or a merge for one form reads a single file.
+    """
+    store = Store(spark, folder)
+    before = store.published(table)
+    rows = store.rows_of(before)
+    key = TABLES[table].key if table in TABLES else rows.columns[:1]
+    compacted = store.stage(table, clustered(rows, key))
+    store.publish([compacted.superseding(before.paths)])
+    return row_counts({table: store.read(table)})

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from bestiary.functions.scalars import is_malformed
-from bestiary.operators.joins import flag_known, lookup
+from bestiary.operators.joins import flag_known, join_list, lookup
 from bestiary.operators.keyed import flag_repeats, missing_from, skip_repeats
 from bestiary.operators.relational import derive
 from bestiary.plans.conversion import convert
 from bestiary.plans.model import Table
 from bestiary.sources.raw import RawSources
-from bestiary.sources.schemas import SOURCE_FILES
+from bestiary.sources.schemas import SOURCE_FILES, is_list
 
 
 class RejectedRowsError(RuntimeError):
@@ -68,7 +68,8 @@ def judge(
         if column.check:
             rules[f"breaks {column.check.name}"] = column.check.broken_by(name)
         if column.references and not column.drop_unknown:
-            rows = flag_known(rows, name, sources.ids(column.references), f"_known_{name}")
+            join = join_list if is_list(column.references) else lookup
+            rows = flag_known(rows, name, sources.ids(column.references), f"_known_{name}", join)
             rules[f"unknown {name}"] = f"{name} IS NOT NULL AND NOT _known_{name}"
 
     broken = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in rules.items())

@@ -4,28 +4,28 @@ The groups are a short list and each is very large, so the work is done on group
 pairs of species within one.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bestiary.functions.graphs import reached_by_step, steps_to
+from bestiary.operators.bitsets import has_member, unpack
 from bestiary.operators.hierarchy import connected_components
-from bestiary.operators.joins import keep_known, lookup
+from bestiary.operators.joins import join_list, lookup, splittable_join
 from bestiary.operators.overlap import overlap_counts
-from bestiary.operators.relational import aggregate, derive, union_all
+from bestiary.operators.relational import aggregate, derive, spread, union_all
 from bestiary.plans.catalogue import Catalogue, open_catalogue
+from bestiary.reports.moves import games_by_species_move
 from bestiary.storage.scratch import materialize
 
 INHERITED = "inherited"
 
 
 def species_with_groups(catalogue: Catalogue) -> DataFrame:
-    """Every ``species_id`` with its ``name``, ascending ``egg_group_ids`` and their ``egg_groups``."""
+    """Per ``species_id``: its ``name``, ascending ``egg_group_ids`` and their ``egg_groups``."""
     groups = catalogue.read("egg_groups", egg_group_id="id", egg_group="identifier")
+    memberships = catalogue.lines("species_egg_groups", "species_id", "egg_group_id")
     lists = aggregate(
-        catalogue.lines("species_egg_groups", "species_id", "egg_group_id").join(
-            groups, "egg_group_id"
-        ),
+        join_list(memberships, groups, ["egg_group_id"]),
         ["species_id"],
         "sort_array(collect_set(struct(egg_group_id, egg_group))) AS found",
     )
@@ -93,37 +93,46 @@ def move_breeding_steps(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest matings that bring a move to each species that can only inherit it in a game.
 
     ``step_count`` is 1 if a partner learns the move by itself, one more for each heir in between,
-    and null if the move cannot get there. The search spreads from group to group, for all games and
-    moves at once, so it takes at most as many passes as there are groups.
+    and null if the move cannot get there. The search runs on the egg groups: a move starts in the
+    groups of the species that learn it, and each heir passes it from one of its groups to the rest.
     """
     catalogue = open_catalogue(spark, folder)
-    move_in_game = ["version_group_id", "move_id"]
-    heir, place = [*move_in_game, "species_id"], [*move_in_game, "egg_group_id"]
-
-    lines = catalogue.lines("learnsets", "form_id", *move_in_game, "learn_method")
-    owners = catalogue.read("forms", "species_id", form_id="id")
-    roles = aggregate(
-        lookup(lines, owners, ["form_id"], "inner"),
-        heir,
-        f"bool_and(learn_method = '{INHERITED}') AS is_heir",
-    )
-    roles = materialize(lookup(roles, _group_sets(catalogue), ["species_id"], "inner"))
-
-    carriers, waiting, reached = roles.where("NOT is_heir"), roles.where("is_heir"), []
-    for step in count(1):
-        offered = carriers.selectExpr(
-            *move_in_game, "explode(groups) AS egg_group_id", f"{step} AS step_count"
+    learned = games_by_species_move(catalogue, by_itself=f"learn_method != '{INHERITED}'")
+    roles = materialize(
+        lookup(learned, _group_sets(catalogue), ["species_id"], "inner").selectExpr(
+            "species_id", "groups", "move_id", "block", "by_itself", "games & ~by_itself AS as_heir"
         )
-        asking = waiting.selectExpr(*heir, "groups", "explode_outer(groups) AS egg_group_id")
-        answers = lookup(asking, offered.distinct(), place)
-        heirs = materialize(aggregate(answers, [*heir, "groups"], "min(step_count) AS step_count"))
-        reached.append(heirs.where("step_count IS NOT NULL"))
-        waiting = heirs.where("step_count IS NULL")
-        # Only an heir with a second group takes the move anywhere new.
-        carriers = reached[-1].where("size(groups) > 1")
-        if carriers.isEmpty():
-            break
-    return union_all([*reached, waiting]).drop("groups")
+    )
+    heirs = unpack(roles.where("as_heir != 0"), "as_heir", "version_group_id")
+    key = ["version_group_id", "move_id"]
+    routed = splittable_join(heirs, _spread_of_moves(roles).hint("merge"), key, "left")
+    return routed.selectExpr(*key, "species_id", f"{steps_to('groups', 'reached')} AS step_count")
+
+
+def _spread_of_moves(roles: DataFrame) -> DataFrame:
+    """Per game and move that has heirs: the groups that it has ``reached`` after each mating."""
+    seats = derive(roles, target="explode(groups)")
+    starts = derive(seats, games="by_itself")
+    passes = derive(seats, games="as_heir", origin="explode(groups)")
+    edges = aggregate(
+        union_all([starts, passes]).where("games != 0"),
+        ["move_id", "block", "origin", "target"],
+        "bit_or(games) AS games",
+    )
+    # However many species learn a move, it has at most one edge for each pair of groups.
+    graphs = aggregate(
+        spread(edges, "move_id", "block"),
+        ["move_id", "block"],
+        "collect_list(struct(origin, target, games)) AS edges",
+        "bit_or(IF(origin IS NULL, 0, games)) AS with_heirs",
+    )
+    in_games = derive(
+        unpack(graphs, "with_heirs", "version_group_id"),
+        edges=f"filter(edges, edge -> {has_member('edge.games', 'version_group_id')})",
+    )
+    return in_games.selectExpr(
+        "version_group_id", "move_id", f"{reached_by_step('edges')} AS reached"
+    )
 
 
 def _group_sets(catalogue: Catalogue) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.concurrency import call_together
 from bestiary.functions.scalars import STATS
+from bestiary.operators.bitsets import unpack
 from bestiary.operators.hierarchy import ancestor_pairs, walk_to_roots
 from bestiary.operators.joins import lookup, splittable_join
-from bestiary.operators.relational import aggregate, union_all
+from bestiary.operators.relational import aggregate, derive, union_all
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import stat_sheets
+from bestiary.reports.moves import games_by_species_move
 from bestiary.storage.scratch import materialize
 
 
 def evolution_chain_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Per family: its ``members``, how many have no parent or one outside it, and if it branches."""
+    """Per family: its ``members``, how many have no parent or one outside, and if it branches."""
     species = open_catalogue(spark, folder).read(
         "species", "id", "evolution_chain_id", parent="evolves_from_species_id"
     )
@@ -98,7 +101,9 @@ def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
     A lineage is ``rooted``, ``broken`` at an unknown parent, or ``cyclic`` and without a root.
     """
     walks = walk_to_roots(_parent_links(open_catalogue(spark, folder)))
-    return walks.selectExpr("node AS species_id", "status", "root AS root_id", "int(depth) AS depth")
+    return walks.selectExpr(
+        "node AS species_id", "status", "root AS root_id", "int(depth) AS depth"
+    )
 
 
 def evolution_ancestors(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,27 +117,25 @@ def inherited_moves(spark: SparkSession, folder: str) -> DataFrame:
     ``ancestor_id`` and ``distance`` name the nearest stage that learns the move in that game.
     """
     catalogue = open_catalogue(spark, folder)
-    owners = catalogue.read("forms", "species_id", form_id="id").where("species_id IS NOT NULL")
-    lines = catalogue.lines("learnsets", "form_id", "version_group_id", "move_id")
-    learned = materialize(lookup(lines, owners, ["form_id"], "inner").drop("form_id").distinct())
-
-    ancestors = _ancestors(catalogue)
-    # A species is its own nearest stage, so the moves it learns itself end up at distance 0.
+    learned, ancestors = call_together(
+        spark, lambda: materialize(games_by_species_move(catalogue)), lambda: _ancestors(catalogue)
+    )
+    present = aggregate(learned, ["species_id", "block"], "bit_or(games) AS present")
+    # A species is its own nearest stage, so the moves it learns itself are taken at distance 0.
     selves = ancestors.where("distance = 1").selectExpr("species_id", "species_id", "0")
-    stages = learned.drop("move_id").distinct().join(ancestors.union(selves), "species_id")
-    offers = splittable_join(
-        stages,
-        learned.withColumnRenamed("species_id", "ancestor_id"),
-        ["ancestor_id", "version_group_id"],
-        "inner",
+    stages = present.join(ancestors.union(selves), "species_id")
+    teachers = learned.withColumnRenamed("species_id", "ancestor_id").hint("merge")
+    offers = splittable_join(stages, teachers, ["ancestor_id", "block"], "inner")
+
+    nearer = """bit_or(games) OVER (PARTITION BY species_id, move_id, block ORDER BY distance
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    nearest = derive(
+        offers.where("(games & present) != 0"), games=f"games & present & ~coalesce({nearer}, 0)"
     )
-    nearest = aggregate(
-        offers,
-        ["species_id", "version_group_id", "move_id"],
-        "min_by(ancestor_id, distance) AS ancestor_id",
-        "min(distance) AS distance",
+    inherited = unpack(nearest.where("distance > 0 AND games != 0"), "games", "version_group_id")
+    return inherited.selectExpr(
+        "species_id", "version_group_id", "move_id", "ancestor_id", "distance"
     )
-    return nearest.where("distance > 0")
 
 
 def _parent_links(catalogue: Catalogue) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import join_list, lookup
 from bestiary.operators.numbering import with_position
 from bestiary.operators.relational import aggregate
 from bestiary.plans.catalogue import Catalogue, open_catalogue
@@ -56,13 +56,14 @@ def _documents(catalogue: Catalogue) -> DataFrame:
     lists = {
         "types": (type_slots(catalogue), "slot, type_name"),
         "abilities": (
-            catalogue.read("form_abilities").join(ability_names, "ability_id"),
+            join_list(catalogue.read("form_abilities"), ability_names, ["ability_id"]),
             "slot, name, is_hidden",
         ),
         "games": (moves_by_game, "version_group_id, move_ids"),
     }
     for name, (rows, fields) in lists.items():
-        nested = aggregate(rows, ["form_id"], f"sort_array(collect_list(struct({fields}))) AS {name}")
+        ordered = f"sort_array(collect_list(struct({fields}))) AS {name}"
+        nested = aggregate(rows, ["form_id"], ordered)
         documents = documents.join(nested.hint("merge"), "form_id", "left")
     return documents.selectExpr(
         "form_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.functions.scalars import STATS, is_one_of
-from bestiary.operators.joins import keep_known, lookup
+from bestiary.operators.joins import join_list, keep_known, lookup
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
 
@@ -69,9 +69,8 @@ def form_abilities_described(spark: SparkSession, folder: str) -> DataFrame:
     abilities = catalogue.read("abilities", ability_id="id", ability="identifier")
     forms = catalogue.read("forms", form_id="id", form_name="identifier")
     slots = lookup(catalogue.read("form_abilities"), forms, ["form_id"], "inner")
-    described = slots.join(abilities, "ability_id").join(
-        catalogue.read("ability_prose"), "ability_id", "left"
-    )
+    named = join_list(slots, abilities, ["ability_id"])
+    described = join_list(named, catalogue.read("ability_prose"), ["ability_id"], "left")
     return described.selectExpr(
         "form_id", "slot", "form_name", "ability_id", "ability", "is_hidden", "short_effect"
     )

@@ -4,16 +4,41 @@ and a move that everyone learns spread over many tasks.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.operators.joins import flag_known, lookup
+from bestiary.operators.bitsets import bits_of, block_of, unpack
+from bestiary.operators.joins import flag_known, join_list, lookup
 from bestiary.operators.numbering import with_position
 from bestiary.operators.relational import aggregate, derive
-from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.reports.types import NEUTRAL_PERCENT
 
 FORM_IN_GAME = ("form_id", "version_group_id")
 DAMAGING = "damage_class IN ('physical', 'special')"
 
 
+def games_by_move(catalogue: Catalogue, **conditions: str) -> DataFrame:
+    """Per ``form_id`` and ``move_id``: the ``games`` in which it is learnt, as a bit set.
+
+    A form keeps most of its moves from game to game, so this is a fraction of the learnsets. Each
+    of the ``conditions`` on ``learn_method`` adds such a set for the entries that meet it.
+    """
+    sets = {"games": "true", **conditions}
+    return catalogue.summarise(
+        "learnsets",
+        ["form_id", "move_id", block_of("version_group_id")],
+        *(f"{bits_of('version_group_id', where)} AS {name}" for name, where in sets.items()),
+    )
+
+
+def games_by_species_move(catalogue: Catalogue, **conditions: str) -> DataFrame:
+    """``games_by_move``, united over the forms of each ``species_id``."""
+    owners = catalogue.read("forms", "species_id", form_id="id").where("species_id IS NOT NULL")
+    return aggregate(
+        lookup(games_by_move(catalogue, **conditions), owners, ["form_id"], "inner"),
+        ["species_id", "move_id", "block"],
+        *(f"bit_or({name}) AS {name}" for name in ("games", *conditions)),
+    )
+
+
 def form_moves_in_game(
     spark: SparkSession, folder: str, form_id: int = 1, version_group_id: int = 25
 ) -> DataFrame:
@@ -38,26 +63,29 @@ def strongest_move_per_form(spark: SparkSession, folder: str) -> DataFrame:
     moves = catalogue.read(
         "moves", "power", "damage_class", move_id="id", move_identifier="identifier"
     )
-    attacks = moves.where(f"{DAMAGING} AND power IS NOT NULL").drop("damage_class")
+    attacks = moves.where(f"{DAMAGING} AND power IS NOT NULL")
+    # One number that orders by power and then by lower id lets Spark find the best without sorting.
+    strengths = attacks.selectExpr("move_id", f"power * {2**64} - move_id AS strength")
     lines = catalogue.lines("learnsets", *FORM_IN_GAME, "move_id", "learn_method")
     # The best move overall is also the best of every method that teaches it.
     by_method = aggregate(
-        lookup(lines, attacks, ["move_id"], "inner"),
+        lookup(lines, strengths, ["move_id"], "inner"),
         [*FORM_IN_GAME, "learn_method"],
-        "max(struct(power, ~move_id AS lowness, move_id, move_identifier)) AS best",
+        "max_by(move_id, strength) AS best",
+        "max(strength) AS strength",
     )
     by_game = aggregate(
-        by_method,
+        by_method.repartition(*FORM_IN_GAME),
         FORM_IN_GAME,
-        "max(best) AS best",
-        "collect_list(struct(learn_method, best.move_id)) AS methods",
+        "max_by(best, strength) AS move_id",
+        "collect_list(struct(learn_method, best)) AS methods",
     )
-    teaching = "filter(methods, method -> method.move_id = best.move_id)"
-    return by_game.selectExpr(
+    teaching = "filter(methods, method -> method.best = move_id)"
+    return lookup(by_game, attacks, ["move_id"], "inner").selectExpr(
         *FORM_IN_GAME,
-        "best.move_id",
-        "best.move_identifier",
-        "best.power",
+        "move_id",
+        "move_identifier",
+        "power",
         f"sort_array({teaching}.learn_method) AS learn_methods",
     )
 
@@ -69,26 +97,22 @@ def learnset_type_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     catalogue = open_catalogue(spark, folder)
     attacks = catalogue.read("moves", "type_id", "damage_class", move_id="id").where(DAMAGING)
-    learned = catalogue.lines("learnsets", *FORM_IN_GAME, "move_id").distinct()
-    by_type = aggregate(
-        lookup(learned, attacks, ["move_id"]),
-        [*FORM_IN_GAME, "type_id"],
-        "count(damage_class) AS moves",
-    )
-    factors = catalogue.read(
-        "type_efficacy", "target_type_id", "damage_factor", type_id="damage_type_id"
-    )
-    reach = aggregate(
-        catalogue.ids("types").toDF("type_id").join(factors, "type_id", "left"),
-        ["type_id"],
-        f"collect_list(IF(damage_factor > {NEUTRAL_PERCENT}, target_type_id, NULL)) AS targets",
+    typed = lookup(games_by_move(catalogue), attacks, ["move_id"])
+    reaching = join_list(typed, _reach_of_types(catalogue), ["type_id"], "left")
+    # A move has a row for each block of types that it reaches, and counts in that of its own type.
+    by_block = aggregate(
+        unpack(reaching, "games", "version_group_id"),
+        [*FORM_IN_GAME, "coalesce(type_block, 0)"],
+        "count_if(damage_class IS NOT NULL AND (itself IS NULL OR itself != 0)) AS moves",
+        "bit_or(coalesce(itself, 0)) AS attacking",
+        "bit_or(coalesce(covers, 0)) AS covered",
     )
     return aggregate(
-        by_type.join(reach, "type_id", "left"),
+        by_block,
         FORM_IN_GAME,
         "sum(moves) AS damaging_moves",
-        "count(targets) AS attack_types",
-        "bigint(size(array_distinct(flatten(collect_list(targets))))) AS covered_types",
+        "sum(bit_count(attacking)) AS attack_types",
+        "sum(bit_count(covered)) AS covered_types",
     )
 
 
@@ -98,9 +122,8 @@ def learnset_changes_between_games(spark: SparkSession, folder: str) -> DataFram
     A move is kept if the game in which the form last learnt it is the form's previous game. Moves
     are therefore counted by that earlier game, and no two move sets have to be joined.
     """
-    lines = open_catalogue(spark, folder).lines("learnsets", *FORM_IN_GAME, "move_id")
-    histories = aggregate(
-        lines, ["form_id", "move_id"], "sort_array(collect_set(version_group_id)) AS games"
+    histories = open_catalogue(spark, folder).summarise(
+        "learnsets", ["form_id", "move_id"], "sort_array(collect_set(version_group_id)) AS games"
     )
     steps = histories.selectExpr("form_id", "games", "posexplode(games) AS (i, version_group_id)")
     by_origin = aggregate(
@@ -137,37 +160,34 @@ def move_reach(spark: SparkSession, folder: str) -> DataFrame:
     ``lowest_level`` ignores level 0, which means that no level applies.
     """
     catalogue = open_catalogue(spark, folder)
-    by_form = aggregate(
+    by_block = aggregate(
         catalogue.read("learnsets"),
-        ["move_id", "form_id"],
+        ["move_id", block_of("version_group_id")],
         "count(*) AS entries",
+        f"{bits_of('version_group_id')} AS games",
+        "min(version_group_id) AS game",
         "min(IF(level > 0, level, NULL)) AS level",
     )
+    entries = aggregate(
+        by_block,
+        ["move_id"],
+        "sum(entries) AS entry_count",
+        "sum(bit_count(games)) AS game_count",
+        "min(game) AS first_game",
+        "min(level) AS lowest_level",
+    )
     forms = catalogue.read("forms", "species_id", form_id="id")
     owners = flag_known(forms, "species_id", catalogue.ids("species"), "known")
     by_species = aggregate(
-        lookup(by_form, owners, ["form_id"]),
+        lookup(catalogue.summarise("learnsets", ["form_id", "move_id"]), owners, ["form_id"]),
         ["move_id", "species_id", "known"],
-        "sum(entries) AS entries",
         "count(*) AS forms",
-        "min(level) AS level",
     )
     learners = aggregate(
-        by_species,
-        ["move_id"],
-        "sum(entries) AS entry_count",
-        "sum(forms) AS form_count",
-        "count_if(known) AS species_count",
-        "min(level) AS lowest_level",
-    )
-    games = aggregate(
-        catalogue.lines("learnsets", "move_id", "version_group_id"),
-        ["move_id"],
-        "count(DISTINCT version_group_id) AS game_count",
-        "min(version_group_id) AS first_game",
+        by_species, ["move_id"], "sum(forms) AS form_count", "count_if(known) AS species_count"
     )
     moves = catalogue.read("moves", "identifier", move_id="id")
-    reach = moves.join(learners, "move_id", "left").join(games, "move_id", "left")
+    reach = moves.join(entries, "move_id", "left").join(learners, "move_id", "left")
     counts = ("entry_count", "form_count", "species_count", "game_count")
     return reach.selectExpr(
         "move_id",
@@ -176,3 +196,16 @@ def move_reach(spark: SparkSession, folder: str) -> DataFrame:
         "first_game",
         "lowest_level",
     )
+
+
+def _reach_of_types(catalogue: Catalogue) -> DataFrame:
+    """Per ``type_id`` and ``type_block``, two bit sets: the type ``itself`` and those it ``covers``."""
+    hard_hits = catalogue.read("type_efficacy").where(f"damage_factor > {NEUTRAL_PERCENT}")
+    selves = catalogue.ids("types").selectExpr("id AS type_id", "id AS other", "false AS hit")
+    reach = aggregate(
+        selves.union(hard_hits.selectExpr("damage_type_id", "target_type_id", "true")),
+        ["type_id", block_of("other")],
+        f"{bits_of('other', where='NOT hit')} AS itself",
+        f"{bits_of('other', where='hit')} AS covers",
+    )
+    return reach.withColumnRenamed("block", "type_block")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.operators.joins import join_list
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import type_slots
@@ -51,7 +52,7 @@ def _against_every_attacker(defenders: DataFrame, catalogue: Catalogue) -> DataF
     factors = catalogue.read("type_efficacy")
     for side in ("low", "high"):
         key = ["attack_type_id", f"{side}_type_id"]
-        rows = rows.join(factors.toDF(*key, f"{side}_factor"), key, "left")
+        rows = join_list(rows, factors.toDF(*key, f"{side}_factor"), key, "left")
     low, high = (f"double(coalesce({side}_factor, {NEUTRAL_PERCENT}))" for side in ("low", "high"))
     return derive(
         rows, damage_percent=f"IF(low_type_id = high_type_id, {low}, {low} * {high} / 100)"

@@ -5,57 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
-from bestiary.functions.scalars import null_if_empty, whole_number
 from bestiary.operators.numbering import number_runs
-from bestiary.operators.relational import union_all
+from bestiary.operators.relational import row_counts, union_all
+from bestiary.sources.files import read_picture_folder, read_source_file
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES, files_of
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import materialize
 
-# The files of these tables hold no prose, so no field has a line break and Spark may split them.
-_SPLITTABLE = ("learnsets", "form_stats", "memberships")
-# The sender adds columns to this file; they are cut off. A short record shows as null flags.
-_GROWING = ("evolutions",)
-# The one number column that may also be left out by a quoted empty field.
-_BLANK_ALLOWED = ("evolves_from_species_id",)
-
-
-def read_source_file(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a headered CSV file, or a folder of them, by position into the columns of a source.
-
-    An empty field is null unless it is quoted. A record of the wrong width or a bad number fails
-    the job. ``_file``, ``_block`` and ``_row`` tell where each record stood.
-    """
-    file = SOURCE_FILES[name]
-    fields = [*file.columns, *(f"unused_{number}" for number in range(file.unused_fields))]
-    records = spark.read.options(
-        header=True,
-        escape='"',
-        nullValue="\0",
-        multiLine=file.table not in _SPLITTABLE,
-        mode="PERMISSIVE" if name in _GROWING else "FAILFAST",
-        # With pruning, Spark would not notice a record of the wrong width.
-        columnPruning=False,
-    ).csv(path, schema=", ".join(f"{field} string" for field in fields))
-    return records.selectExpr(
-        *(f"{_strictly(name, c, kind.stored)} AS {c}" for c, kind in file.columns.items()),
-        f"'{name}' AS file_name",
-        "_metadata.file_modification_time AS sent_at",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
-
-
-def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in and below a folder: its relative ``path``, ``landed_at`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    skipped = len(Folder(spark, folder).qualified_root()) + len("/")
-    return files.selectExpr(
-        f"substring(path, {skipped + 1}) AS path", "modificationTime AS landed_at", "content"
-    )
-
 
 def import_landed_sources(
     spark: SparkSession,
@@ -66,9 +23,9 @@ def import_landed_sources(
 ) -> DataFrame:
     """Turn the 27 source files in ``folder`` into raw tables in ``target``; give their sizes.
 
-    A source is read from ``<name>.csv`` unless ``file_names`` says otherwise. Nothing is written to
-    ``target`` if one is missing or malformed. ``line_no`` keeps the order of the records. The files
-    below ``pictures``, if given, become the table ``sprite_files``.
+    A source is read from ``<name>.csv``, a file or a folder of parts, unless ``file_names`` says
+    otherwise. Nothing is written to ``target`` if one is missing or malformed. ``line_no`` keeps
+    the order of the records. The files below ``pictures``, if given, become ``sprite_files``.
     """
     landing = Folder(spark, folder)
     names = {name: f"{name}.csv" for name in SOURCE_FILES} | dict(file_names or {})
@@ -84,19 +41,7 @@ def import_landed_sources(
     from_files = [table for table in RAW_TABLES if files_of(table)]
     tables = dict(zip(from_files, run_together(spark, parse, from_files), strict=True))
     if pictures:
-        tables["sprite_files"] = read_picture_folder(spark, pictures)
+        tables["sprite_files"] = read_picture_folder(spark, pictures).hint("rebalance")
     imported = RawSources(spark, target)
     run_together(spark, lambda table: tables[table].write.parquet(imported.path(table)), tables)
-    sizes = [
-        imported.table(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
-        for table in tables
-    ]
-    return union_all(sizes)
-
-
-def _strictly(file: str, column: str, column_type: str) -> str:
-    if column_type == "string":
-        return column
-    text = null_if_empty(column) if column in _BLANK_ALLOWED else column
-    failure = f"raise_error('{file}.{column} must be a whole number, not: ' || {text})"
-    return f"IF({text} IS NULL, NULL, coalesce({whole_number(text, column_type)}, {failure}))"
+    return row_counts({table: imported.table(table) for table in tables})

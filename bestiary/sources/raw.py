@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
 from bestiary.operators.relational import aggregate
-from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES, STACKED_TABLES, belongs_to
+from bestiary.operators.sizes import is_short_list
+from bestiary.sources.schemas import (
+    LIST_TABLES,
+    RAW_TABLES,
+    SOURCE_FILES,
+    STACKED_TABLES,
+    belongs_to,
+)
 from bestiary.storage.folder import Folder
 
 
@@ -30,7 +37,11 @@ class RawSources:
     def table(self, name: str) -> DataFrame:
         """A whole raw table. Its files are listed once, so all uses see the same ones."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(_schema(name)).parquet(self.path(name))
+            rows = self.spark.read.schema(_schema(name)).parquet(self.path(name))
+            if name in LIST_TABLES and is_short_list(rows):
+                # In one partition, a list is grouped without a shuffle.
+                rows = rows.coalesce(1)
+            self._tables[name] = rows
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
@@ -46,9 +57,13 @@ class RawSources:
         rows = self.table(table)
         return rows.where(belongs_to(name)) if table in STACKED_TABLES else rows
 
+    def id_lines(self, name: str) -> DataFrame:
+        """The known ids of a source file, with repeats: those of all its rows, valid or not."""
+        return self.file(name).where("id IS NOT NULL").selectExpr("id")
+
     def ids(self, name: str) -> DataFrame:
-        """The known ids of a source file: those that any of its rows has, valid or not."""
-        return self.file(name).where("id IS NOT NULL").selectExpr("id").distinct()
+        """The known ids of a source file, once each."""
+        return self.id_lines(name).distinct()
 
     def names(self, name: str) -> DataFrame:
         """``id`` and ``identifier`` of the first row of each id in a source file."""

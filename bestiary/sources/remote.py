@@ -1,9 +1,10 @@
 """Download the source files and the pictures, with the executors doing the transfers."""
 
 import shutil
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
+from posixpath import dirname
 from urllib.error import HTTPError
 from urllib.request import urlopen
 from uuid import uuid4
@@ -13,11 +14,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import PICTURE_SITE
+from bestiary.operators.relational import spread
 from bestiary.plans.sprites import expected_pictures
-from bestiary.sources.landed import read_source_file
+from bestiary.sources.files import read_source_file
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.schemas import SOURCE_FILES
 from bestiary.storage.folder import Folder
+from bestiary.storage.scratch import materialize
 
 TIMEOUT_SECONDS = 30
 PICTURE_ATTEMPTS = 2
@@ -29,38 +32,40 @@ def fetch_remote_sources(
     site: str,
     target: str,
     picture_site: str = PICTURE_SITE,
-    file_names: Mapping[str, str] | None = None,
+    parts: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Download the 27 source files, then the three pictures of every form that they list.
 
-    A source is fetched from ``<site>/<name>.csv`` unless ``file_names`` says otherwise, and lands
-    as ``<target>/csv/<name>.csv``. If any fails, ``SourceError`` stops the run. Pictures go straight
-    into the raw table ``sprite_files`` in ``target``, where a failed one has null content.
+    A source is fetched from ``<site>/<name>.csv``, unless ``parts`` lists the files, each with a
+    header, in which the site serves it. They land in ``<target>/csv/<name>.csv/``, and ``target``
+    must be new. If any fails, ``SourceError`` stops the run. Pictures go straight into the raw
+    table ``sprite_files`` in ``target``, where a failed one has null content.
 
     The result lists every download: ``kind``, ``path``, ``status`` and ``byte_count``.
     """
-    landing = f"{Folder(spark, target).qualified_root()}/csv"
-    names = {name: f"{name}.csv" for name in SOURCE_FILES} | dict(file_names or {})
-    wanted = [(f"{name}.csv", f"{site.rstrip('/')}/{remote}") for name, remote in names.items()]
-    outcomes = copy_files(spark.createDataFrame(wanted, "path string, url string"), landing).collect()
-    failures = [f"{row.path} ({row.error})" for row in outcomes if row.error]
+    folder, fetched = Folder(spark, target), RawSources(spark, target)
+    if folder.children("."):
+        raise FileExistsError(f"{target} is not empty")
+    landing = f"{folder.qualified_root()}/csv"
+    served = {name: [f"{name}.csv"] for name in SOURCE_FILES} | dict(parts or {})
+    wanted = [
+        {"path": f"{name}.csv/part-{number:06d}.csv", "url": f"{site.rstrip('/')}/{part}"}
+        for name in SOURCE_FILES
+        for number, part in enumerate(served[name])
+    ]
+    files = materialize(copy_files(spark.createDataFrame(pa.Table.from_pylist(wanted)), landing))
+    failures = [f"{row.path} ({row.error})" for row in files.where("error IS NOT NULL").collect()]
     if failures:
         raise SourceError(f"Could not fetch from {site}: {', '.join(failures)}")
 
     forms = read_source_file(spark, "forms", f"{landing}/forms.csv")
     paths = expected_pictures(forms.where("id IS NOT NULL").select("id").distinct())
-    # Paths are tiny, so Spark would put them into too few tasks for the waiting that they cause.
-    spread = paths.repartition(spark.sparkContext.defaultParallelism, "path")
-    fetched = RawSources(spark, target)
-    fetch_pictures(spread, picture_site).write.parquet(fetched.path("sprite_files"))
-
-    files = spark.createDataFrame(
-        [("source", row.path, row.byte_count) for row in outcomes],
-        "kind string, path string, byte_count bigint",
-    )
+    fetch_pictures(spread(paths, "path"), picture_site).write.parquet(fetched.path("sprite_files"))
+
     pictures = fetched.table("sprite_files").selectExpr("'picture'", "path", "length(content)")
-    status = "CASE WHEN byte_count > 0 THEN 'stored' WHEN byte_count = 0 THEN 'empty' ELSE 'failed' END"
-    return files.union(pictures).selectExpr("kind", "path", f"{status} AS status", "byte_count")
+    downloads = files.selectExpr("'source' AS kind", "path", "byte_count").union(pictures)
+    status = "CASE sign(byte_count) WHEN 1 THEN 'stored' WHEN 0 THEN 'empty' ELSE 'failed' END"
+    return downloads.selectExpr("kind", "path", f"{status} AS status", "byte_count")
 
 
 def copy_files(wanted: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +76,7 @@ def copy_files(wanted: DataFrame, folder: str) -> DataFrame:
 
     def copy(path: str, url: str) -> dict[str, object]:
         files, root = FileSystem.from_uri(folder)
-        files.create_dir(root)
+        files.create_dir(dirname(f"{root}/{path}"))
         draft = f"{root}/_{uuid4().hex}"
         try:
             with urlopen(url, timeout=TIMEOUT_SECONDS) as reply:

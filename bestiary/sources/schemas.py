@@ -180,6 +180,8 @@ SOURCE_FILES = {
 
 # Raw tables that hold several source files, told apart by ``file_name``.
 STACKED_TABLES = ("lookups", "memberships", "local_texts")
+# Raw tables that hold short lists, which stay the same size however many creatures there are.
+LIST_TABLES = ("lookups", "type_efficacy")
 
 
 def files_of(table: str) -> list[str]:
@@ -187,6 +189,11 @@ def files_of(table: str) -> list[str]:
     return [name for name, file in SOURCE_FILES.items() if file.table == table]
 
 
+def is_list(file: str) -> bool:
+    """Whether a source file is one of the short lists."""
+    return SOURCE_FILES[file].table in LIST_TABLES
+
+
 def belongs_to(file: str) -> str:
     """The condition that picks the rows of a source file from its raw table."""
     return f"file_name = '{file}'" if SOURCE_FILES[file].table in STACKED_TABLES else "true"

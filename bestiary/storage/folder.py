@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,11 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
         return sorted(child for child in found if not child.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the files that match a glob pattern, the name that sorts last."""
+        found = self._files.globStatus(self._locate(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -53,12 +60,25 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(self.path(name))
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_until_exit(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and give its path."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._locate(name))
+        name = self._create_subfolder(prefix)
         self._files.deleteOnExit(self._locate(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder that is removed at the end of the block, and give its path."""
+        name = self._create_subfolder(prefix)
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._locate(name), True)
+
+    def _create_subfolder(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        return name
+
     def _locate(self, name: str):
         return self._new_path(self.path(name))

@@ -1,54 +1,60 @@
 """``MERGE INTO`` for a stored table, rewriting only the files that hold a changed row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from posixpath import basename
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bestiary.operators.relational import aggregate
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
+# The path of the file that a stored row lies in, as a store lists it.
+_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1)"
+
 
 def merge_into(
     store: Store,
-    arrived: Change,
+    table: str,
+    rows: DataFrame,
     key: Sequence[str],
     update: Mapping[str, str] | None = None,
     when: str = "true",
     insert: bool = True,
 ) -> Change:
-    """Turn staged rows, one per key, into a merge with their table; the caller publishes it.
+    """Stage the merge of rows, one per key, into a table; the caller publishes it.
 
     Where a key is stored and ``when`` holds, each column of ``update`` is set to its expression.
-    Both see the stored row as ``old`` and the staged one as ``new``. Other keys are added if
-    ``insert`` is set.
+    Both see the stored row as ``old`` and the given one as ``new``. Other keys are added if
+    ``insert`` is set, which also creates the table.
     """
-    current = store.snapshot().get(arrived.table, replace(arrived, files=()))
-    unchanged = replace(current, files=())
-    if not (current.files and arrived.files):
-        return arrived if insert else unchanged
+    if insert and table not in store.snapshot():
+        return store.stage(table, rows.sortWithinPartitions(*key))
+    current = store.published(table)
+    unchanged = replace(current, paths=())
 
-    stored, rows = store.read_files(current), store.read_files(arrived)
-    changed = materialize(_changed_rows(stored, rows, list(key), update or {}, when, insert))
+    stored, key = store.rows_of(current), list(key)
+    changed = materialize(_changed_rows(stored, materialize(rows), key, update or {}, when, insert))
     touched = {row["_file"] for row in changed.select("_file").distinct().collect()}
     if not touched:
         return unchanged
-    outdated = replace(current, files=tuple(f for f in current.files if basename(f) in touched))
-    bystanders = store.read_files(outdated).join(changed.select(*key), list(key), "left_anti")
+    outdated = tuple(touched - {None})
+    bystanders = store.rows_of(replace(current, paths=outdated)).join(changed, key, "left_anti")
     rewritten = changed.drop("_file").unionByName(bystanders)
-    # Files that each cover a narrow range of keys keep later merges small.
-    clustered = rewritten.repartitionByRange(*key).sortWithinPartitions(*key)
-    return replace(
-        current, files=store.stage(current.table, clustered).files, superseded=outdated.files
-    )
+    superseded, untouched = _without_files(store, current.paths, outdated)
+    written = store.stage(table, clustered(rewritten, key)).paths
+    return replace(current, paths=(*untouched, *written), superseded=superseded)
+
+
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each file a narrow range of keys, so that lookups and merges touch few files."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
 def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The stored rows within the range that ``column`` has in ``rows``; Parquet skips the rest."""
-    low, high = aggregate(rows, [], f"min({column})", f"max({column})").first()
+    low, high = rows.select(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(low, high))
 
 
@@ -64,7 +70,7 @@ def _changed_rows(
     # A small batch filters the stored table where it lies, so only matching rows are shuffled.
     matches = (
         within_range(stored, rows, key[0])
-        .selectExpr(*key, "struct(*) AS old", "_metadata.file_name AS _file")
+        .selectExpr(*key, "struct(*) AS old", f"{_FILE} AS _file")
         .join(rows.select(*key), key, "left_semi")
     )
     paired = rows.selectExpr(*key, "struct(*) AS new").join(
@@ -77,3 +83,12 @@ def _changed_rows(
     return paired.where(f"_file IS NULL OR (({when}) AND ({differs or 'false'}))").selectExpr(
         *(f"{value} AS {name}" for name, value in values.items()), "_file"
     )
+
+
+def _without_files(
+    store: Store, paths: Sequence[str], files: Collection[str]
+) -> tuple[tuple[str, ...], list[str]]:
+    """The listed paths that are or hold one of the files, and the other files that those hold."""
+    files, folders = set(files), set(map(dirname, files)).intersection(paths)
+    held = (f"{folder}/{name}" for folder in folders for name in store.folder.children(folder))
+    return tuple(folders | files.intersection(paths)), sorted(set(held) - files)

@@ -1,21 +1,29 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is put there survives the loss of any executor, and is gone when the application ends.
+What is put there survives the loss of any executor. It lies in a subfolder that this application
+made for itself, and that goes when the application ends.
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.storage.folder import Folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+_creating = Lock()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,10 +37,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay as they are."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space of a block as soon as it ends, as a lasting stream must."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _creating:
+        if owner not in _application_folders:
+            _application_folders[owner] = Folder(spark, shared).create_until_exit("bestiary")
+        return _application_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
@@ -40,8 +68,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return Path(tempfile.gettempdir()).as_uri()
-
-
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).create_temporary("bestiary")

@@ -1,15 +1,16 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes the files of a change into a folder of their own under ``data/``, where no reader
-looks. Publishing then adds one small file to ``releases/`` that lists the files of every table,
-and readers follow the newest of these. A job that stops half way therefore leaves nothing visible,
-and nothing is ever overwritten or deleted.
+Spark writes each change into a new folder under ``data/``, where no reader looks. Publishing then
+adds one small file to ``releases/`` that lists the folders of every table, and readers follow the
+newest of these. A job that stops half way therefore leaves nothing visible, and nothing is ever
+overwritten or deleted.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import scratch_path
 
-_PUBLISHING = Lock()
+_publishing = Lock()
 
 
 class MissingTableError(LookupError):
@@ -30,13 +31,17 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Files that were written for a table, and the published files that they supersede."""
+    """Folders or files that were written for a table, and the published ones they supersede."""
 
     table: str
     schema: str
-    files: tuple[str, ...] = ()
+    paths: tuple[str, ...] = ()
     superseded: tuple[str, ...] = ()
 
+    def superseding(self, paths: Sequence[str]) -> Self:
+        """The same rows, in place of those at some published paths."""
+        return replace(self, superseded=tuple(paths))
+
 
 class Store:
     """The tables under ``root``, or in scratch space if there is none. One writer per table."""
@@ -46,67 +51,76 @@ class Store:
         self.folder = Folder(spark, root or scratch_path(spark, "store"))
 
     def release(self) -> int:
-        """How many times something was published."""
-        names = self.folder.children("releases")
-        return int(names[-1].removesuffix(".json")) if names else 0
-
-    def tables(self) -> list[str]:
-        """The names of the published tables."""
-        return list(self._listing(self.release())["tables"])
+        """The number of the newest release, counting from 1; 0 if nothing was published."""
+        newest = self.folder.last_match("releases/[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
-    def snapshot(self) -> dict[str, Change]:
-        """The schema and files of every table, all from the same release."""
-        tables = self._listing(self.release())["tables"]
-        return {name: Change(name, t["schema"], tuple(t["files"])) for name, t in tables.items()}
+    def snapshot(self, release: int | None = None) -> dict[str, Change]:
+        """The schema and paths of every table in one release, by default the newest."""
+        tables = self._listing(self.release() if release is None else release)["tables"]
+        return {name: Change(name, t["schema"], tuple(t["paths"])) for name, t in tables.items()}
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream published; -1 before the first."""
         return self._listing(self.release())["batches"].get(stream, -1)
 
-    def read(self, table: str) -> DataFrame:
-        """A table as it is published now. Later releases do not affect the frame."""
+    def published(self, table: str) -> Change:
+        """The schema and paths of one table in the newest release."""
         snapshot = self.snapshot()
         if table not in snapshot:
             raise MissingTableError(f"{self.folder.root} has no table {table}")
-        return self.read_files(snapshot[table])
+        return snapshot[table]
 
-    def read_files(self, change: Change) -> DataFrame:
-        """The rows in the files of a change, published or not."""
-        return self.spark.read.schema(change.schema).parquet(*map(self.folder.path, change.files))
+    def read(self, table: str) -> DataFrame:
+        """A table as it is published now. Later releases do not affect the frame."""
+        return self.rows_of(self.published(table))
+
+    def find(self, table: str) -> DataFrame | None:
+        """Like ``read``, but ``None`` if the table was never published."""
+        return self.read(table) if table in self.snapshot() else None
+
+    def rows_of(self, change: Change) -> DataFrame:
+        """The rows of a change, published or not."""
+        reader = self.spark.read.schema(change.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self.folder.path, change.paths))
 
     def stage(self, table: str, rows: DataFrame, run: str | None = None) -> Change:
         """Write rows that are to be added to a table.
 
         If an earlier attempt with the same ``run`` finished this write, its files are used.
         """
-        folder = self._write(table, rows.write, run)
         schema = ", ".join(f"{name} {column_type}" for name, column_type in rows.dtypes)
-        return Change(table, schema, self._files_in(folder))
+        return Change(table, schema, (self._write(table, rows.write, run),))
 
     def stage_split(
         self, rows: DataFrame, schemas: Mapping[str, str], run: str | None = None
     ) -> list[Change]:
-        """``stage`` for several tables in one pass; the column ``destination`` says which."""
+        """``stage`` for several tables in one pass; the column ``destination`` says which.
+
+        The change for a table that got no rows has no paths.
+        """
         folder = self._write(next(iter(schemas)), rows.write.partitionBy("destination"), run)
-        return [
-            Change(table, schema, self._files_in(f"{folder}/destination={table}"))
-            for table, schema in schemas.items()
-        ]
+        changes = []
+        for table, schema in schemas.items():
+            part = f"{folder}/destination={table}"
+            changes.append(Change(table, schema, (part,) if self.folder.exists(part) else ()))
+        return changes
 
-    def replacing(self, change: Change) -> Change:
-        """The same change, but in place of all that its table holds now."""
-        current = self.snapshot().get(change.table)
-        return replace(change, superseded=current.files if current else ())
+    def replacing(self, *changes: Change) -> list[Change]:
+        """The same changes, but in place of all that their tables hold now."""
+        published = {name: table.paths for name, table in self.snapshot().items()}
+        return [change.superseding(published.get(change.table, ())) for change in changes]
 
     def publish(self, changes: Sequence[Change], batch: tuple[str, int] | None = None) -> None:
         """Make the changes visible at once, and with them the (stream, number) they came from."""
-        with _PUBLISHING:
+        with _publishing:
             release = self.release()
             before = self._listing(release)
             tables = dict(before["tables"])
             for change in changes:
                 tables[change.table] = _apply(change, tables.get(change.table))
-            after = {"tables": tables, "batches": before["batches"] | dict([batch] if batch else [])}
+            batches = before["batches"] | dict([batch] if batch else [])
+            after = {"tables": tables, "batches": batches}
             if after != before:
                 self.folder.create_text(_release_file(release + 1), json.dumps(after, indent=1))
 
@@ -117,24 +131,22 @@ class Store:
 
     def _write(self, table: str, writer: DataFrameWriter, run: str | None) -> str:
         for attempt in self.folder.children(f"data/{table}") if run else ():
-            if attempt.startswith(run) and self.folder.exists(f"data/{table}/{attempt}/_SUCCESS"):
-                return f"data/{table}/{attempt}"
+            finished = f"data/{table}/{attempt}"
+            if attempt.startswith(f"{run}-") and self.folder.exists(f"{finished}/_SUCCESS"):
+                return finished
         folder = f"data/{table}/{run or 'rows'}-{uuid4().hex}"
         writer.parquet(self.folder.path(folder))
         return folder
 
-    def _files_in(self, folder: str) -> tuple[str, ...]:
-        return tuple(f"{folder}/{name}" for name in self.folder.children(folder))
-
 
 def _release_file(release: int) -> str:
     return f"releases/{release:010d}.json"
 
 
 def _apply(change: Change, entry: dict | None) -> dict:
-    published = entry["files"] if entry else []
+    published = entry["paths"] if entry else []
     superseded = set(change.superseded)
     if not superseded.issubset(published):
         raise ConflictError(f"{change.table} was changed by another job; run this one again")
-    kept = [file for file in published if file not in superseded]
-    return {"schema": entry["schema"] if kept else change.schema, "files": [*kept, *change.files]}
+    kept = [path for path in published if path not in superseded]
+    return {"schema": entry["schema"] if kept else change.schema, "paths": [*kept, *change.paths]}

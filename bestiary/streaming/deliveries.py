@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.deliveries.layouts import positional
-from bestiary.deliveries.staging import good_records
-from bestiary.operators.csv_records import read_records, split_files
-from bestiary.operators.relational import aggregate, union_all
+from bestiary.operators.csv_records import read_records, records_outside
+from bestiary.operators.relational import aggregate, derive, union_all
 from bestiary.sources.raw import RawSources
+from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 from bestiary.streaming.runner import CATCH_UP, Pace, run_stream
 
 LAYOUTS = {name: positional(name) for name in ("form_stats", "form_types", "learnsets")}
 VERDICTS = "delivery_verdicts"
+STAGING_SCHEMAS = {
+    f"staged_{name}": "file_no bigint, record_no int, "
+    + ", ".join(f"{column} {column_type}" for column, column_type in layout.columns.items())
+    for name, layout in LAYOUTS.items()
+}
 
 
 def stream_csv_deliveries(
@@ -26,16 +31,11 @@ def stream_csv_deliveries(
     store = Store(spark, target)
 
     def stage_batch(files: DataFrame) -> list[Change]:
-        records = {name: split_files(files.where(f"file_name = '{name}'")) for name in LAYOUTS}
+        records = materialize(union_all([_records(files, name) for name in LAYOUTS]))
         verdicts = store.stage(VERDICTS, _verdicts(files, records))
-        rejected = store.read_files(verdicts).where("verdict != 'accepted'")
-        typed, schemas = [], {}
-        for name, layout in LAYOUTS.items():
-            columns = {"file_no": "bigint", "record_no": "int", **layout.columns}
-            schemas[f"staged_{name}"] = ", ".join(map(" ".join, columns.items()))
-            good = good_records(records[name], layout, rejected)
-            typed.append(good.selectExpr(*columns, f"'staged_{name}' AS destination"))
-        return [verdicts, *store.stage_split(union_all(typed), schemas)]
+        rejected = store.rows_of(verdicts).where("verdict != 'accepted'")
+        good = records_outside(records, rejected).drop("field_count", "fault", "record")
+        return [verdicts, *store.stage_split(good, STAGING_SCHEMAS)]
 
     landing = RawSources(spark, source).stream("csv_files", pace.files_per_batch)
     wanted = landing.where(landing["file_name"].isin(*LAYOUTS))
@@ -43,13 +43,14 @@ def stream_csv_deliveries(
     return store.read(VERDICTS)
 
 
-def _verdicts(files: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
-    judged = [
-        read_records(records[name], layout).selectExpr("file_no", "record_no", "fault")
-        for name, layout in LAYOUTS.items()
-    ]
+def _records(files: DataFrame, name: str) -> DataFrame:
+    records = read_records(files.where(f"file_name = '{name}'"), LAYOUTS[name])
+    return derive(records, destination=f"'staged_{name}'")
+
+
+def _verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
     findings = aggregate(
-        union_all(judged),
+        records,
         ["file_no"],
         "max(record_no) AS last_record",
         "bool_or(fault = 'open_quote') AS open_quote",

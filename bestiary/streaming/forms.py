@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import VARIANTS
 from bestiary.functions.scalars import STATS, all_present, is_one_of, sum_present
+from bestiary.operators.joins import keep_known
 from bestiary.operators.relational import aggregate, derive
-from bestiary.plans.sprites import as_sprite_rows, pictures_by_form
+from bestiary.plans.sprites import attach_pictures
 from bestiary.plans.tables import SPRITES
 from bestiary.sources.raw import RawSources
 from bestiary.storage.merge import merge_into
@@ -25,18 +26,19 @@ def stream_sprite_attach(
     """
     store = Store(spark, target)
     pictures = [variant.column for variant in VARIANTS]
+    update = {picture: f"coalesce(new.{picture}, old.{picture})" for picture in pictures}
+    update["last_landed_at"] = "greatest(old.last_landed_at, new.last_landed_at)"
 
     def stage_batch(files: DataFrame) -> list[Change]:
-        known = pictures_by_form(files).join(_form_ids(spark, source), "form_id", "left_semi")
-        update = {picture: f"coalesce(new.{picture}, old.{picture})" for picture in pictures}
-        update["last_landed_at"] = "greatest(old.last_landed_at, new.last_landed_at)"
-        arrived = store.stage(SPRITES.name, as_sprite_rows(known))
-        return [merge_into(store, arrived, SPRITES.key, update)]
+        rows = attach_pictures(RawSources(spark, source).ids("forms"), files)
+        # The first batch gives every form its row; later ones only concern forms with news.
+        if store.last_batch("sprite_attach") >= 0:
+            rows = rows.where("last_landed_at IS NOT NULL")
+        return [merge_into(store, SPRITES.name, rows, SPRITES.key, update)]
 
     landing = RawSources(spark, source).stream("sprite_files", pace.files_per_batch)
     run_stream("sprite_attach", landing, store, stage_batch, pace)
-    forms = _form_ids(spark, source).join(store.read(SPRITES.name).hint("merge"), "form_id", "left")
-    return forms.selectExpr(
+    return store.read(SPRITES.name).selectExpr(
         "form_id", *pictures, f"{all_present(pictures)} AS complete", "last_landed_at"
     )
 
@@ -70,17 +72,13 @@ def stream_stat_pivot(
 
     def stage_batch(lines: DataFrame) -> list[Change]:
         sheets = aggregate(lines, ["form_id"], *first_cells)
-        sheets = sheets.join(_form_ids(spark, source), "form_id", "left_semi")
+        sheets = keep_known(sheets, "form_id", RawSources(spark, source).id_lines("forms"))
         sheets = derive(sheets, **totals({cell: cell for cell in merged_cells}))
-        arrived = store.stage(STAT_SHEETS, sheets.sortWithinPartitions("form_id"))
-        return [merge_into(store, arrived, ["form_id"], merged_cells | totals(merged_cells))]
+        update = merged_cells | totals(merged_cells)
+        return [merge_into(store, STAT_SHEETS, sheets, ["form_id"], update)]
 
     feed = RawSources(spark, source).stream("form_stats", pace.files_per_batch)
     run_stream("stat_pivot", feed.where(is_one_of("stat_id", STATS)), store, stage_batch, pace)
     return store.read(STAT_SHEETS).selectExpr(
         "form_id", *STATS.values(), "base_stat_total", "effort_total"
     )
-
-
-def _form_ids(spark: SparkSession, source: str) -> DataFrame:
-    return RawSources(spark, source).ids("forms").toDF("form_id")

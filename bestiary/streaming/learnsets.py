@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.audits.learnsets import with_fault
+from bestiary.concurrency import call_together
 from bestiary.functions.scalars import utc_hour
+from bestiary.operators.bitsets import bits_of, block_of
 from bestiary.operators.relational import aggregate, derive
-from bestiary.plans.inserts import stage_insert
 from bestiary.plans.tables import LEARNSETS
 from bestiary.plans.validation import judge
 from bestiary.sources.raw import RawSources
 from bestiary.storage.merge import merge_into, within_range
+from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 from bestiary.streaming.runner import CATCH_UP, Pace, run_stream
 
 _LINE = ("line_no", "form_id", "version_group_id", "move_id", "method_id")
-_HOURLY_FIGURES = ("row_count", "line_count", "unusable_lines")
+FEED_HOURS, FEED_LINES = "feed_hours", "feed_lines"
 
 
 def stream_learnset_ingest(
@@ -29,14 +31,16 @@ def stream_learnset_ingest(
 
     def stage_batch(batch: DataFrame) -> list[Change]:
         judged = judge(LEARNSETS, batch, RawSources(spark, source))
-        entries, rejected = stage_insert(store, LEARNSETS, judged)
+        entries = judged.where("reason IS NULL").drop("reason")
+        rejected = judged.where("reason IS NOT NULL")
         # An entry that came from a delivery has no line, and gives way to the feed.
         is_earlier = "old.line_no IS NULL OR new.line_no < old.line_no"
         update = {"level": "new.level", "line_no": "new.line_no"}
-        return [
-            merge_into(store, entries, LEARNSETS.key, update, when=is_earlier),
-            merge_into(store, rejected, ["line_no"]),
-        ]
+        return call_together(
+            spark,
+            lambda: merge_into(store, LEARNSETS.name, entries, LEARNSETS.key, update, is_earlier),
+            lambda: merge_into(store, LEARNSETS.rejected_name, rejected, ["line_no"]),
+        )
 
     feed = RawSources(spark, source).stream("learnsets", pace.files_per_batch)
     run_stream("learnset_ingest", feed.selectExpr(*_LINE, "level"), store, stage_batch, pace)
@@ -52,47 +56,42 @@ def stream_learnset_feed_monitor(
     of 64 consecutive line numbers. A batch adds to the figures only the bits it sets first.
     """
     store = Store(spark, target)
-    block_key = ["hour_start", "block"]
+    figures = ("row_count", "line_count", "unusable_lines")
+    add_up = {figure: f"old.{figure} + new.{figure}" for figure in figures}
+    unite = {bits: f"old.{bits} | new.{bits}" for bits in ("seen", "unusable")}
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        lines = derive(
-            with_fault(batch, RawSources(spark, source)),
-            block="shiftright(line_no, 6)",
-            bit="shiftleft(1L, int(line_no & 63))",
-        )
-        blocks = aggregate(
-            lines,
-            block_key,
-            "count(*) AS row_count",
-            "bit_or(bit) AS seen",
-            "bit_or(IF(fault IS NULL, 0L, bit)) AS unusable",
+        blocks = materialize(_line_blocks(batch, RawSources(spark, source)))
+        lines, gains = blocks.drop("row_count"), _hourly_gains(blocks, store.find(FEED_LINES))
+        return call_together(
+            spark,
+            lambda: merge_into(store, FEED_LINES, lines, ["block", "hour_start"], unite),
+            lambda: merge_into(store, FEED_HOURS, gains, ["hour_start"], add_up),
         )
-        arrived = store.stage("feed_lines", blocks.sortWithinPartitions(*block_key))
-        gains = store.stage("feed_hours", _hourly_gains(store, store.read_files(arrived)))
-        block_update = {
-            "row_count": "old.row_count + new.row_count",
-            "seen": "old.seen | new.seen",
-            "unusable": "old.unusable | new.unusable",
-        }
-        hour_update = {figure: f"old.{figure} + new.{figure}" for figure in _HOURLY_FIGURES}
-        return [
-            merge_into(store, arrived, block_key, block_update),
-            merge_into(store, gains, ["hour_start"], hour_update),
-        ]
 
     feed = RawSources(spark, source).stream("learnsets", pace.files_per_batch)
     timed = feed.selectExpr(*_LINE, f"{utc_hour('sent_at')} AS hour_start")
     run_stream("learnset_feed_monitor", timed, store, stage_batch, pace)
-    return store.read("feed_hours")
+    return store.read(FEED_HOURS)
+
+
+def _line_blocks(batch: DataFrame, sources: RawSources) -> DataFrame:
+    return aggregate(
+        with_fault(batch, sources),
+        [block_of("line_no"), "hour_start"],
+        "count(*) AS row_count",
+        f"{bits_of('line_no')} AS seen",
+        f"{bits_of('line_no', where='fault IS NOT NULL')} AS unusable",
+    )
 
 
-def _hourly_gains(store: Store, blocks: DataFrame) -> DataFrame:
-    if "feed_lines" in store.tables():
-        earlier = within_range(store.read("feed_lines"), blocks, "block").selectExpr(
-            "hour_start", "block", "seen AS was_seen", "unusable AS was_unusable"
+def _hourly_gains(blocks: DataFrame, remembered: DataFrame | None) -> DataFrame:
+    if remembered is not None:
+        earlier = within_range(remembered, blocks, "block").selectExpr(
+            "block", "hour_start", "seen AS was_seen", "unusable AS was_unusable"
         )
         blocks = derive(
-            blocks.join(earlier, ["hour_start", "block"], "left"),
+            blocks.join(earlier, ["block", "hour_start"], "left"),
             seen="seen & ~coalesce(was_seen, 0L)",
             unusable="unusable & ~coalesce(was_unusable, 0L)",
         )

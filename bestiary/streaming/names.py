@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.operators.joins import keep_known
 from bestiary.operators.keyed import last_rows
 from bestiary.operators.relational import union_all
 from bestiary.plans.tables import MOVES, SPECIES
@@ -21,7 +22,7 @@ CORRECTED = {
 def stream_name_updates(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``name_updates`` current: the latest English text (highest line) per ``kind`` and ``id``.
+    """Keep ``name_updates`` current: the English text of the highest line per ``kind`` and ``id``.
 
     An empty genus is no correction, but an empty move name is. If ``target`` holds the species or
     moves table, the texts are also set there, in the same release.
@@ -29,16 +30,16 @@ def stream_name_updates(
     store = Store(spark, target)
 
     def stage_batch(texts: DataFrame) -> list[Change]:
-        arrived = store.stage(UPDATES, _latest_corrections(texts, RawSources(spark, source)))
+        arrived = _latest_corrections(texts, RawSources(spark, source))
         update = {"new_text": "new.new_text", "line_no": "new.line_no"}
-        merged = merge_into(store, arrived, ["id", "kind"], update, "new.line_no > old.line_no")
+        is_later = "new.line_no > old.line_no"
+        merged = merge_into(store, UPDATES, arrived, ["id", "kind"], update, when=is_later)
         changes = [merged]
         for kind, (table, column) in CORRECTED.items():
-            if table.name in store.tables():
-                winners = store.read_files(merged).where(f"kind = '{kind}'")
-                update = {column.name: "new.new_text"}
-                patches = store.stage(table.name, winners)
-                changes.append(merge_into(store, patches, table.key, update, insert=False))
+            if table.name in store.snapshot():
+                winners = store.rows_of(merged).where(f"kind = '{kind}'")
+                text = {column.name: "new.new_text"}
+                changes.append(merge_into(store, table.name, winners, ["id"], text, insert=False))
         return changes
 
     feed = RawSources(spark, source).stream("local_texts", pace.files_per_batch)
@@ -53,6 +54,6 @@ def _latest_corrections(texts: DataFrame, sources: RawSources) -> DataFrame:
         offers = texts.where(f"{belongs_to(patch.file)} AND {patch.condition}").selectExpr(
             f"{patch.id_column} AS id", f"{column.name} AS new_text", "line_no"
         )
-        known = last_rows(offers, ["id"]).join(sources.ids(table.name), "id", "left_semi")
+        known = keep_known(last_rows(offers, ["id"]), "id", sources.id_lines(table.name))
         latest.append(known.selectExpr(f"'{kind}' AS kind", "*"))
     return union_all(latest)

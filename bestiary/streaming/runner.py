@@ -2,8 +2,8 @@
 
 No row is ever too late for these streams, so no watermark could bound state kept inside Spark.
 Their state is the stored tables themselves: each batch is reduced to one row per key and merged in.
-The number of the batch is published together with its changes, and a batch that Spark replays after
-a stop is skipped if it was published.
+The number of the batch is published together with its changes, and a batch that Spark replays
+after a stop is skipped if it was published.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from bestiary.storage.scratch import scratch_scope
 from bestiary.storage.store import Change, Store
 
 
@@ -42,7 +43,8 @@ def run_stream(
 
     def publish_once(batch: DataFrame, number: int) -> None:
         if number > store.last_batch(name):
-            store.publish(stage_batch(batch), batch=(name, number))
+            with scratch_scope(store.spark):
+                store.publish(stage_batch(batch), batch=(name, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
