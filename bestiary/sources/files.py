@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.functions.csv_text import has_open_quote
 from bestiary.functions.scalars import null_if_empty, whole_number
+from bestiary.operators.sizes import is_short_list
 from bestiary.sources.schemas import SOURCE_FILES
 from bestiary.storage.folder import Folder
 
-# The files of these tables hold no prose, so no field has a line break and Spark may split them.
-_SPLITTABLE = ("learnsets", "form_stats", "memberships")
 # The sender adds columns to this file; they are cut off. A short record shows as null flags.
 _GROWING = ("evolutions",)
 # The one number column that may also be left out by a quoted empty field.
@@ -27,7 +27,7 @@ def read_source_file(spark: SparkSession, name: str, path: str) -> DataFrame:
         recursiveFileLookup=True,
         escape='"',
         nullValue="\0",
-        multiLine=file.table not in _SPLITTABLE,
+        multiLine=not _can_be_split(spark, path),
         mode="PERMISSIVE" if name in _GROWING else "FAILFAST",
         # With pruning, Spark would not notice a record of the wrong width.
         columnPruning=False,
@@ -51,6 +51,12 @@ def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _can_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether a source is worth splitting between tasks and has no line break inside a field."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return not is_short_list(lines) and lines.where(has_open_quote("value")).count() == 0
+
+
 def _strictly(file: str, column: str, column_type: str) -> str:
     if column_type == "string":
         return column

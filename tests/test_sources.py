@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from bestiary.operators import sizes
+from bestiary.operators.numbering import number_runs
 from bestiary.sources.files import read_source_file
 from bestiary.sources.landed import import_landed_sources
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.remote import fetch_remote_sources
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES
+from bestiary.storage.scratch import materialize
 from tests.support.clean import CLEAN
 from tests.support.tables import rows_of
 
@@ -88,6 +91,19 @@ def test_a_bad_record_fails_the_read_of_any_column(spark, tmp_path, record):
         stats.select("base_stat").collect()
 
 
+@pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, name, is_split):
+    monkeypatch.setattr(sizes, "SHORT_LIST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "large.csv").write_text("".join(f'{n},"{name}"\n' for n in range(200)))
+    records = read_source_file(session, "regions", str(tmp_path / "large.csv"))
+    assert (records.rdd.getNumPartitions() > 1) == is_split
+    numbered = number_runs(materialize(records), ["_file", "_block"], "_row")
+    expected = [(n, n, name) for n in range(1, 200)]
+    assert rows_of(numbered, "position", "id", "identifier") == expected
+
+
 def test_descriptions_survive_stray_and_open_quotes(spark, tmp_path):
     (tmp_path / "texts.csv").write_text('a,b,c,d\n1,1,9,six" tall\n1,2,9,\n1,3,9,""\n1,4,9,"no\nend')
     texts = read_source_file(spark, "flavor_text", str(tmp_path / "texts.csv"))
