@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.scalars import all_present, is_malformed
-from bestiary.operators.relational import aggregate, union_all
+from bestiary.operators.joins import join_list
+from bestiary.operators.relational import aggregate, literal_rows, stack, union_all
 from bestiary.plans.model import Column, Table
 from bestiary.plans.tables import FILE_TABLES
 from bestiary.sources.raw import RawSources
@@ -65,44 +66,33 @@ def audit_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """
     sources = RawSources(spark, source)
     by_table = dict(_fields_by_raw_table(lambda _, column: column.references is not None))
-    links = [field for fields in by_table.values() for field in fields]
-    parents = sorted({link.column.references for link in links})
+    fields = [field for table_fields in by_table.values() for field in table_fields]
+    links = literal_rows(
+        spark,
+        [
+            {"link": n, "source_name": f.file, "column_name": f.name, "parent": f.column.references}
+            for n, f in enumerate(fields)
+        ],
+    )
 
-    def use(link: _Field) -> str:
-        return f"{links.index(link)}, {parents.index(link.column.references)}, {link.value}"
+    def values_of(table: str) -> DataFrame:
+        cells = [(fields.index(field), field.value) for field in by_table[table]]
+        return sources.table(table).selectExpr(stack(cells, "link", "id")).where("id IS NOT NULL")
 
-    uses = [
-        sources.table(table).selectExpr(
-            f"stack({len(fields)}, {', '.join(map(use, fields))}) AS (link, parent, id)"
-        )
-        for table, fields in by_table.items()
-    ]
-    used = aggregate(
-        union_all(uses).where("id IS NOT NULL"), ["link", "parent", "id"], "count(*) AS uses"
-    )
+    used = aggregate(union_all([*map(values_of, by_table)]), ["link", "id"], "count(*) AS uses")
     known = [
-        sources.file(parent).selectExpr(f"{number} AS parent", "id", "true AS known")
-        for number, parent in enumerate(parents)
+        sources.id_lines(parent).selectExpr(f"'{parent}' AS parent", "id", "true AS known")
+        for parent in sorted({field.column.references for field in fields})
     ]
-    matched = used.join(union_all(known).distinct(), ["parent", "id"], "left")
-    unused = spark.range(0, len(links), numPartitions=1).selectExpr(
-        "int(id) AS link", "0L AS uses", "true AS known"
-    )
+    wanted = join_list(used, links, ["link"])
     totals = aggregate(
-        union_all([matched, unused]),
+        wanted.join(union_all(known).distinct(), ["parent", "id"], "left"),
         ["link"],
         "sum(uses) AS checked_rows",
         "sum(IF(known, 0, uses)) AS orphan_rows",
         "count_if(known IS NULL) AS orphan_values",
     )
-    label = f"array({', '.join(f'struct({link.label})' for link in links)})[link]"
-    return totals.selectExpr(
-        f"{label}.source_name AS source_name",
-        f"{label}.column_name AS column_name",
-        "checked_rows",
-        "orphan_rows",
-        "orphan_values",
-    )
+    return links.join(totals, "link", "left").drop("link", "parent").fillna(0)
 
 
 def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -145,12 +135,12 @@ def audit_number_casts(spark: SparkSession, source: str) -> DataFrame:
     sources, findings = RawSources(spark, source), []
     for name, file in SOURCE_FILES.items():
         cells = [
-            f"'{column}', IF({is_malformed(column, kind.meant)}, {column}, NULL)"
+            (f"'{column}'", f"IF({is_malformed(column, kind.meant)}, {column}, NULL)")
             for column, kind in file.columns.items()
             if kind.is_number_text
         ]
         if cells:
-            unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, raw_value)"
+            unpivoted = stack(cells, "column_name", "raw_value")
             findings.append(
                 sources.file(name).selectExpr(f"'{name}' AS source_name", "line_no", unpivoted)
             )

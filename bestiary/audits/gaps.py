@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.functions.scalars import STATS
+from bestiary.functions.scalars import STATS, count_present
 from bestiary.operators.joins import flag_known, join_list
 from bestiary.operators.relational import aggregate, union_all
 from bestiary.plans.catalogue import DraftCatalogue
 from bestiary.plans.conversion import first_patches
-from bestiary.plans.overview import base_stats, type_slots
+from bestiary.plans.overview import primary_types, stat_sheets
 from bestiary.plans.tables import SPECIES
 from bestiary.sources.raw import RawSources
 
@@ -22,18 +22,15 @@ def catalogue_gaps(spark: SparkSession, source: str) -> DataFrame:
     catalogue = DraftCatalogue(sources)
     slots = catalogue.read("form_abilities", "form_id", id="ability_id")
     evidence = {
-        "stats": base_stats(catalogue).where("base_stat IS NOT NULL"),
-        "types": type_slots(catalogue).where("slot = 1"),
-        "abilities": join_list(slots, catalogue.ids("abilities"), ["id"]),
-        "moves": catalogue.lines("learnsets", "form_id"),
-        "pictures": catalogue.picture_sizes().where("variant = 'front'"),
+        "stats": (stat_sheets(catalogue), count_present(STATS.values())),
+        "types": (primary_types(catalogue), 1),
+        "abilities": (join_list(slots, catalogue.ids("abilities"), ["id"]), 1),
+        "moves": (catalogue.lines("learnsets", "form_id"), 1),
+        "pictures": (catalogue.picture_sizes().where("variant = 'front'"), 1),
     }
     # One grouping of all the evidence takes the place of a join for each kind of it.
-    counts = aggregate(
-        union_all([rows.selectExpr("form_id", f"1 AS {kind}") for kind, rows in evidence.items()]),
-        ["form_id"],
-        *(f"sum({kind}) AS {kind}" for kind in evidence),
-    )
+    found = [rows.selectExpr("form_id", f"{n} AS {kind}") for kind, (rows, n) in evidence.items()]
+    counts = aggregate(union_all(found), ["form_id"], *(f"max({k}) AS {k}" for k in evidence))
     with_genus = first_patches(SPECIES.column("genus"), sources).selectExpr("id")
     forms = catalogue.read("forms", "species_id", form_id="id").join(counts, "form_id", "left")
     forms = flag_known(forms, "species_id", catalogue.ids("species"), "has_species")

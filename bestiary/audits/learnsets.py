@@ -14,7 +14,7 @@ FAULTS = ("unknown_method", "unknown_form", "unknown_move", "rejected")
 
 
 def with_fault(rows: DataFrame, sources: RawSources) -> DataFrame:
-    """Add ``learn_method`` and ``fault`` to raw rows: the first of ``FAULTS``, or null if usable."""
+    """Add ``learn_method`` and ``fault`` to raw rows: the first of ``FAULTS`` that applies."""
     methods = sources.names("move_methods").selectExpr(
         "id AS method_id", "identifier AS learn_method", "true AS known_method"
     )
@@ -31,7 +31,7 @@ def with_fault(rows: DataFrame, sources: RawSources) -> DataFrame:
 
 
 def learnset_load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Per game: ``rows_read``, split into the four faults, ``repeated`` keys and ``loaded`` rows."""
+    """Per game: ``rows_read``, split into the four faults, ``repeated`` and ``loaded``."""
     sources = RawSources(spark, source)
     keys = aggregate(
         with_fault(sources.table("learnsets"), sources), [*LEARNSETS.key, "fault"], "count(*) AS n"

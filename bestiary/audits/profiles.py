@@ -1,11 +1,13 @@
 """Cheap profiles of the large tables, from summaries of fixed size instead of shuffled rows."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.functions.scalars import all_present, is_one_of
-from bestiary.operators.relational import aggregate, derive
+from bestiary.functions.scalars import STATS, all_present
+from bestiary.operators.relational import aggregate, derive, stack
 from bestiary.plans.catalogue import open_catalogue
-from bestiary.plans.overview import base_stats, type_slots
+from bestiary.plans.overview import primary_types, stat_sheets
 from bestiary.sources.raw import RawSources
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -39,12 +41,12 @@ def approx_learnset_cardinalities(spark: SparkSession, source: str) -> DataFrame
 def approx_stat_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per primary type and stat: the exact ``value_count`` and estimates ``p10`` to ``p99``."""
     catalogue = open_catalogue(spark, folder)
-    primary = type_slots(catalogue).where("slot = 1")
-    primary = primary.join(catalogue.ids("forms").toDF("form_id"), "form_id", "left_semi")
-    values = base_stats(catalogue).where("base_stat IS NOT NULL").join(primary, "form_id")
+    forms = primary_types(catalogue).join(catalogue.ids("forms").toDF("form_id"), "form_id")
+    sheets = forms.join(stat_sheets(catalogue), "form_id")
+    values = sheets.selectExpr("type_id", stack(STATS.items(), "stat_id", "base_stat"))
     shares = ", ".join(str(percent / 100) for percent in PERCENTILES)
     summaries = aggregate(
-        values,
+        values.where("base_stat IS NOT NULL"),
         ["type_id", "stat_id"],
         "count(*) AS value_count",
         f"percentile_approx(base_stat, array({shares}), {PERCENTILE_ACCURACY}) AS found",
@@ -54,21 +56,18 @@ def approx_stat_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
-    """The forms and moves that hold at least ``share`` of the raw learnset rows.
+    """The forms and moves that hold at least ``share`` of the raw learnset rows, from one scan.
 
-    A frequent-items sketch names a few hundred candidates, among them all such keys. A second scan
-    counts only those, so ``row_estimate`` is exact and no light key slips through.
+    ``row_estimate`` comes from a frequent-items sketch and is off by less than a tenth of that
+    share, so no such key is missed, but one just below it may be listed too.
     """
-    columns = ["form_id", "move_id"]
-    rows = RawSources(spark, source).table("learnsets")
-    candidates = rows.freqItems(columns, share / 2).first()
-    cells = [
-        f"'{column}', IF({is_one_of(column, set(values) - {None})}, {column}, NULL)"
-        for column, values in zip(columns, candidates, strict=True)
-    ]
-    keys = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, key_value)")
-    counts = derive(
-        aggregate(keys, ["column_name", "key_value"], "count(*) AS row_estimate"),
-        total_rows="sum(row_estimate) OVER (PARTITION BY column_name)",
+    most, tracked = ceil(2 / share), ceil(50 / share)
+    sketches = (f"'{c}', approx_top_k({c}, {most}, {tracked})" for c in ("form_id", "move_id"))
+    summary = RawSources(spark, source).table("learnsets").selectExpr(
+        "count(*) AS total_rows", f"map({', '.join(sketches)}) AS tops"
+    )
+    columns = summary.selectExpr("explode(tops) AS (column_name, top)", "total_rows")
+    keys = columns.selectExpr(
+        "column_name", "inline(top) AS (key_value, row_estimate)", "total_rows"
     )
-    return counts.where(f"key_value IS NOT NULL AND row_estimate >= total_rows * {share}")
+    return keys.where(f"key_value IS NOT NULL AND row_estimate >= total_rows * {share} * 0.9")

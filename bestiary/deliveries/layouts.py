@@ -2,17 +2,23 @@
 
 from bestiary.operators.csv_records import CsvLayout
 from bestiary.plans.model import Table
-from bestiary.plans.tables import FORM_TYPES, FORMS
+from bestiary.plans.tables import (
+    EVOLUTIONS,
+    FLAVOR_TEXTS,
+    FORM_STATS,
+    FORM_TYPES,
+    FORMS,
+    LEARNSETS,
+)
 from bestiary.sources.schemas import SOURCE_FILES
 
-EXPECTED_FILES = ("evolutions", "flavor_text", "form_stats", "form_types", "learnsets", "new_forms")
-
 _NEW_FORM_COLUMNS = ("id", "identifier", "species_id", "height", "is_default")
 
 
-def positional(file: str) -> CsvLayout:
+def positional(file: str, tolerant: bool = False) -> CsvLayout:
     """The layout of a source file: its fields in order, with their declared types."""
-    return CsvLayout({name: kind.stored for name, kind in SOURCE_FILES[file].columns.items()})
+    columns = {name: kind.stored for name, kind in SOURCE_FILES[file].columns.items()}
+    return CsvLayout(columns, tolerant=tolerant)
 
 
 def _row_rules(table: Table) -> dict[str, str]:
@@ -36,3 +42,13 @@ NEW_FORMS_LAYOUT = CsvLayout(
 EVOLUTIONS_LAYOUT = CsvLayout(
     dict.fromkeys(SOURCE_FILES["evolutions"].columns, "string"), tolerant=True
 )
+
+# The files that make a delivery complete, each with the table that it adds to.
+DELIVERED = {
+    "evolutions": (EVOLUTIONS, positional("evolutions", tolerant=True)),
+    "flavor_text": (FLAVOR_TEXTS, positional("flavor_text")),
+    "form_stats": (FORM_STATS, positional("form_stats")),
+    "form_types": (FORM_TYPES, FORM_TYPES_LAYOUT),
+    "learnsets": (LEARNSETS, positional("learnsets")),
+    "new_forms": (FORMS, NEW_FORMS_LAYOUT),
+}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.deliveries.layouts import EXPECTED_FILES
+from bestiary.deliveries.layouts import DELIVERED
 from bestiary.functions.scalars import all_present
 from bestiary.operators.relational import aggregate
 from bestiary.sources.raw import RawSources
@@ -18,14 +18,14 @@ def check_delivery_manifest(spark: SparkSession, source: str) -> DataFrame:
         ["delivery_id"],
         *(
             f"min(IF(file_name = '{name}' AND content IS NOT NULL, landed_at, NULL)) AS {name}"
-            for name in EXPECTED_FILES
+            for name in DELIVERED
         ),
     )
-    complete = all_present(EXPECTED_FILES)
-    absent = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in EXPECTED_FILES)
+    complete = all_present(DELIVERED)
+    absent = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in DELIVERED)
     return arrivals.selectExpr(
         "delivery_id",
         f"{complete} AS complete",
         f"array_compact(array({absent})) AS missing",
-        f"IF({complete}, greatest({', '.join(EXPECTED_FILES)}), NULL) AS completed_at",
+        f"IF({complete}, greatest({', '.join(DELIVERED)}), NULL) AS completed_at",
     )

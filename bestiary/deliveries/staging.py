@@ -18,7 +18,7 @@ from bestiary.deliveries.layouts import (
     NEW_FORMS_LAYOUT,
     positional,
 )
-from bestiary.functions.scalars import flag, null_if_empty
+from bestiary.functions.scalars import flag
 from bestiary.operators.csv_records import (
     CsvLayout,
     first_bad_records,
@@ -68,7 +68,7 @@ def csv_clamp_width(spark: SparkSession, source: str, target: str | None = None)
 
     ``dropped_fields`` counts the fields beyond those. Only a short record rejects a file.
     """
-    texts = [f"{null_if_empty(name)} AS {name}" for name in EVOLUTIONS_LAYOUT.columns]
+    texts = EVOLUTIONS_LAYOUT.columns
     columns = ["record_no", *texts, f"field_count - {len(texts)} AS dropped_fields"]
     return _load(spark, source, target, "evolutions", EVOLUTIONS_LAYOUT, columns)
 

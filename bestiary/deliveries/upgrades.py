@@ -1,47 +1,64 @@
-"""Compare delivered rows with the catalogue, and add the new ones to it."""
+"""Compare delivered rows with the catalogue, and add the new ones to it.
+
+Delivered records pass the same conversions and rules as the rows of a load. Stored rows never
+change, and among delivered ones the earliest file and record wins, so a replay adds nothing. A
+table that ``target`` lacks is loaded from the raw sources first.
+
+Malformed files are reported as in ``deliveries.staging``, and records of other files that break a
+rule of their table in ``delivered_<name>_rejected_rows``.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.concurrency import call_together
-from bestiary.deliveries.layouts import positional
-from bestiary.operators.csv_records import (
-    CsvLayout,
-    first_bad_records,
-    parse_files,
-    records_outside,
-)
-from bestiary.operators.keyed import first_rows
-from bestiary.operators.relational import derive
+from bestiary.concurrency import call_together, run_together
+from bestiary.deliveries.layouts import DELIVERED, positional
+from bestiary.deliveries.manifest import check_delivery_manifest
+from bestiary.deliveries.repair import requote
+from bestiary.operators.csv_records import first_bad_records, parse_files, records_outside
+from bestiary.operators.joins import keep_known
+from bestiary.operators.keyed import last_rows
+from bestiary.operators.relational import aggregate, derive, literal_rows, union_all
 from bestiary.plans.catalogue import open_catalogue
 from bestiary.plans.inserts import stage_insert
 from bestiary.plans.loads import load_table
-from bestiary.plans.model import Table
 from bestiary.plans.tables import LEARNSETS
 from bestiary.plans.validation import judge
 from bestiary.sources.raw import RawSources
+from bestiary.sources.schemas import SOURCE_FILES
+from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
 
+class Append(NamedTuple):
+    """The written but unpublished outcome of adding the delivered files of one name."""
+
+    added_rows: Change
+    rejected_rows: Change
+    rejected_files: Change
+
+
 def stat_delivery_diff(spark: SparkSession, source: str, against: str | None = None) -> DataFrame:
     """The stats that an upgrade would have ``added`` or ``changed``, with old and new values.
 
     The newest well-formed file that has a stat speaks for it, by its first record of that stat.
     The old values come from the catalogue ``against``, or else from the raw sources.
     """
-    key = ["form_id", "stat_id"]
-    records = parse_files(RawSources(spark, source).delivered("form_stats"), positional("form_stats"))
+    key, files = ["form_id", "stat_id"], RawSources(spark, source).delivered("form_stats")
+    records = parse_files(files, positional("form_stats"))
     delivered = records_outside(records, first_bad_records(records)).selectExpr(
         *key,
         "base_stat AS new_base_stat",
         "effort AS new_effort",
         "file_no",
-        "struct(~file_no, record_no) AS precedence",
+        "struct(file_no, -record_no) AS precedence",
     )
     current = open_catalogue(spark, against or source).read(
         "form_stats", *key, old_base_stat="base_stat", old_effort="effort", old_stat_id="stat_id"
     )
     compared = derive(
-        first_rows(delivered, key, "precedence").join(current, key, "left"),
+        last_rows(delivered, key, "precedence").join(current, key, "left"),
         change="""CASE
             WHEN old_stat_id IS NULL THEN 'added'
             WHEN NOT (old_base_stat <=> new_base_stat AND old_effort <=> new_effort) THEN 'changed'
@@ -55,42 +72,77 @@ def stat_delivery_diff(spark: SparkSession, source: str, against: str | None = N
 def append_delivered_learnsets(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Add the delivered learnset entries that the stored table lacks; see ``append_files``."""
-    sources = RawSources(spark, source)
-    files = sources.delivered("learnsets")
-    return append_files(LEARNSETS, files, positional("learnsets"), sources, Store(spark, target))
+    """Add the delivered learnset entries that the stored table lacks; give them with ``file_no``.
 
+    A malformed file adds nothing, stored rows stay as they are, and a replay adds no row twice.
+    """
+    sources, store = RawSources(spark, source), Store(spark, target)
+    append = stage_append("learnsets", sources.delivered("learnsets"), sources, store)
+    store.publish(append)
+    schema = f"{LEARNSETS.schema}, file_no bigint"
+    return store.rows_of(Change(LEARNSETS.name, schema, append.added_rows.paths))
 
-def append_files(
-    table: Table, files: DataFrame, layout: CsvLayout, sources: RawSources, store: Store
-) -> DataFrame:
-    """Add the records of delivered files to a stored table; give the added rows with ``file_no``.
 
-    The records pass the same conversions and rules as those of a load. Stored rows never change,
-    and among delivered ones the earliest file and record wins, so a replay adds nothing. If the
-    store has no such table yet, it is loaded from the raw sources first.
+def apply_deliveries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Add the new rows of all complete deliveries to their six tables, in one release.
 
-    Malformed files are reported as in ``deliveries.staging``, and records of other files that break
-    a rule of the table in ``delivered_<name>_rejected_rows``.
+    New forms come first, so the other files may refer to them. Descriptions have their quotes
+    repaired. A delivery that lacks a file waits for a later run. The result counts ``added_rows``,
+    ``rejected_rows`` and ``rejected_files`` for each ``table_name``.
     """
-    prefix = f"delivered_{table.source_name}"
+    sources, store = RawSources(spark, source), Store(spark, target)
+    manifest = check_delivery_manifest(spark, source)
+    complete = materialize(manifest.where("complete").select("delivery_id"))
+
+    def stage(name: str, known: RawSources) -> Append:
+        files = keep_known(sources.delivered(name), "delivery_id", complete)
+        if name == "flavor_text":
+            files = materialize(requote(files))
+        return stage_append(name, files, known, store)
+
+    forms = stage("new_forms", sources)
+    grown = sources.also_knowing("forms", store.read("forms"), store.rows_of(forms.added_rows))
+    others = [name for name in DELIVERED if name != "new_forms"]
+    appends = [forms, *run_together(spark, lambda name: stage(name, grown), others)]
+    store.publish([change for append in appends for change in append])
+    return _count_outcomes(store, appends)
+
+
+def stage_append(name: str, files: DataFrame, sources: RawSources, store: Store) -> Append:
+    """Write what some delivered files of one name add to their table; the caller publishes it."""
+    table, layout = DELIVERED[name]
 
     def stored_table() -> DataFrame:
         if table.name not in store.snapshot():
-            load_table(table, sources, store)
+            load_table(table, RawSources(store.spark, sources.folder), store)
         return store.read(table.name)
 
     def checked_files() -> tuple[DataFrame, Change]:
         records = parse_files(files, layout)
-        bad_files = store.stage(f"{prefix}_rejected", first_bad_records(records))
+        bad_files = store.stage(f"delivered_{name}_rejected", first_bad_records(records))
         return records_outside(records, store.rows_of(bad_files)), bad_files
 
     stored, (records, bad_files) = call_together(store.spark, stored_table, checked_files)
-    ordered = derive(records, origin="struct(file_no, record_no)")
-    judged = judge(table, ordered, sources, stored, order="origin")
-    located = judged.selectExpr(*table.column_names, "origin.*", "reason")
-    added, refused = stage_insert(store, table, located)
+    never_delivered = {
+        column: f"CAST(NULL AS {kind.stored})"
+        for column, kind in SOURCE_FILES[table.source_name].columns.items()
+        if column not in layout.columns
+    }
+    rows = derive(records, origin="struct(file_no, record_no)", **never_delivered)
+    judged = judge(table, rows, sources, stored, order="origin")
+    added, refused = stage_insert(store, table, judged.selectExpr("*", "origin.*").drop("origin"))
     report_schema = f"file_no bigint, record_no int, reason string, {table.schema}"
-    bad_rows = Change(f"{prefix}_rejected_rows", report_schema, refused.paths)
-    store.publish([added, *store.replacing(bad_files, bad_rows)])
-    return store.rows_of(Change(table.name, f"{table.schema}, file_no bigint", added.paths))
+    bad_rows = Change(f"delivered_{name}_rejected_rows", report_schema, refused.paths)
+    return Append(added, *store.replacing(bad_rows, bad_files))
+
+
+def _count_outcomes(store: Store, appends: list[Append]) -> DataFrame:
+    by_table = {append.added_rows.table: append for append in appends}
+    outcomes = [
+        store.rows_of(change).selectExpr(f"'{table}' AS table_name", f"1 AS {kind}")
+        for table, append in by_table.items()
+        for kind, change in append._asdict().items()
+    ]
+    tables = literal_rows(store.spark, [{"table_name": table} for table in by_table])
+    counts = (f"count({kind}) AS {kind}" for kind in Append._fields)
+    return aggregate(union_all([tables, *outcomes]), ["table_name"], *counts)

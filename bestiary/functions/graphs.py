@@ -12,7 +12,7 @@ def reached_by_step(edges: str) -> str:
     further = f"array_except(filter({edges}, edge -> edge.origin != edge.target).target, {starts})"
     latest = "element_at(steps, -1)"
     onward = f"filter({edges}, edge -> array_contains({latest}, edge.origin)).target"
-    step = f"array_union(steps, array(array_union({latest}, {onward})))"
+    step = f"array_append(steps, array_union({latest}, {onward}))"
     return f"aggregate({further}, array({starts}), (steps, node) -> {step})"
 
 

@@ -31,7 +31,7 @@ def artwork_url(form_id: str) -> str:
 
 
 def form_of_path(path: str) -> str:
-    """The number that a path ends in. Only ``variant_of_path`` tells if the path is a proper one."""
+    """The number that a path ends in. Only ``variant_of_path`` tells if the path is proper."""
     return rf"try_cast(regexp_substr({path}, r'-?[0-9]+(?=\.png\z)') AS bigint)"
 
 

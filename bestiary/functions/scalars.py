@@ -58,6 +58,11 @@ def all_present(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def count_present(values: Iterable[str]) -> str:
+    """How many of the values of one row are not null."""
+    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+
+
 def sum_present(numbers: Iterable[str]) -> str:
     """Add up the numbers of one row as SUM would: nulls are skipped, and all null gives null."""
     numbers = list(numbers)

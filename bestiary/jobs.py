@@ -12,8 +12,15 @@ JOB_MODULES = {
     "deliveries": ("manifest", "staging", "repair", "upgrades"),
     "audits": ("constraints", "rejections", "learnsets", "gaps", "profiles"),
     "reports": (
-        *("forms", "stats", "types", "moves", "texts"),
-        *("sprites", "breeding", "evolution", "exports"),
+        "forms",
+        "stats",
+        "types",
+        "moves",
+        "texts",
+        "sprites",
+        "breeding",
+        "evolution",
+        "exports",
     ),
     "streaming": ("learnsets", "deliveries", "forms", "names"),
     "models": ("similarity", "predictions", "suggestions"),

@@ -10,22 +10,24 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bestiary.functions.scalars import STATS, count_present, sum_present
 from bestiary.operators.joins import lookup
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
-from bestiary.plans.overview import base_stats, type_slots
+from bestiary.plans.overview import primary_types, stat_sheets
 from bestiary.storage.scratch import materialize
 
 HOLD_OUT_EVERY = 5
 
-_SIZES = ("mean_stat", "effort", "height", "weight", "capture_rate", "base_happiness", "hatch_counter")
-_MARKS = ("gender_rate < 0", "is_baby", "is_mythical", "evolves_from_species_id IS NOT NULL")
-_SPECIES_COLUMNS = (
-    *("capture_rate", "base_happiness", "hatch_counter", "gender_rate"),
-    *("is_baby", "is_legendary", "is_mythical", "evolves_from_species_id"),
-)
+_FORM_SIZES = ("mean_stat", "effort", "height", "weight")
+_SPECIES_SIZES = ("capture_rate", "base_happiness", "hatch_counter")
+_SPECIES_MARKS = {
+    "gender_rate": "gender_rate < 0",
+    "is_baby": "is_baby",
+    "is_mythical": "is_mythical",
+    "evolves_from_species_id": "evolves_from_species_id IS NOT NULL",
+}
 
 
 def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +37,8 @@ def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
     stay within the range of the training values.
     """
     catalogue = open_catalogue(spark, folder)
-    species = catalogue.read("species", *_SPECIES_COLUMNS, species_id="id")
-    inputs = (*map(_damped, _SIZES), *_MARKS, "is_legendary", "effort = 2", "effort >= 3")
-    forms = lookup(_measured_forms(catalogue), species, ["species_id"])
+    inputs = (*_traits(), "is_legendary", "effort = 2", "effort >= 3")
+    forms = lookup(_measured_forms(catalogue), _species(catalogue), ["species_id"])
     examples = _examples(forms, "form_id", "base_experience", _filled(inputs))
     training = derive(_training(examples), label=_damped("actual"))
 
@@ -56,16 +57,15 @@ def predict_legendary(spark: SparkSession, folder: str) -> DataFrame:
     The model is a logistic regression on the species' traits and the means over its forms.
     """
     catalogue = open_catalogue(spark, folder)
-    measures = ("mean_stat", "effort", "height", "weight", "base_experience")
+    measures = (*_FORM_SIZES, "base_experience")
     forms = aggregate(
         _measured_forms(catalogue), ["species_id"], *(f"avg({m}) AS {m}" for m in measures)
     )
-    species = catalogue.read("species", *_SPECIES_COLUMNS, species_id="id")
     examples = _examples(
-        species.join(forms, "species_id", "left"),
+        _species(catalogue).join(forms, "species_id", "left"),
         "species_id",
         "is_legendary",
-        _filled((*map(_damped, (*_SIZES, "base_experience")), *_MARKS)),
+        _filled((*_traits(), _damped("base_experience"))),
     )
     training = derive(_training(examples), label="double(actual)")
 
@@ -91,7 +91,7 @@ def predict_type_from_moves(spark: SparkSession, folder: str) -> DataFrame:
     profiles = aggregate(
         typed, ["form_id"], f"array({', '.join(per_type)}) AS counts", "1 / count(*) AS weight"
     )
-    forms = profiles.join(type_slots(catalogue).where("slot = 1"), "form_id", "left")
+    forms = profiles.join(primary_types(catalogue), "form_id", "left")
     examples = _examples(forms, "form_id", "type_id", "counts", "weight")
 
     seen = _training(examples).selectExpr("sort_array(collect_set(actual))").first()[0]
@@ -106,16 +106,27 @@ def predict_type_from_moves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _species(catalogue: Catalogue) -> DataFrame:
+    columns = (*_SPECIES_SIZES, *_SPECIES_MARKS, "is_legendary")
+    return catalogue.read("species", *columns, species_id="id")
+
+
 def _measured_forms(catalogue: Catalogue) -> DataFrame:
     # A mean, unlike a total, is hardly affected by a missing stat.
-    stats = aggregate(
-        base_stats(catalogue), ["form_id"], "avg(base_stat) AS mean_stat", "sum(effort) AS effort"
+    stats = stat_sheets(catalogue).selectExpr(
+        "form_id",
+        f"try_divide(base_stat_total, {count_present(STATS.values())}) AS mean_stat",
+        f"{sum_present(f'ev_{stat}' for stat in STATS.values())} AS effort",
     )
     sizes = ("height", "weight", "base_experience")
     forms = catalogue.read("forms", "species_id", *sizes, form_id="id")
     return forms.join(stats, "form_id", "left")
 
 
+def _traits() -> list[str]:
+    return [*map(_damped, (*_FORM_SIZES, *_SPECIES_SIZES)), *_SPECIES_MARKS.values()]
+
+
 def _damped(size: str) -> str:
     """A logarithm that accepts any number, so that no outlier dominates a fit."""
     return f"sign({size}) * log1p(abs(double({size})))"

@@ -37,7 +37,7 @@ def suggest_missing_moves(
     tallies = aggregate(
         votes.where("circle IS NOT NULL"), [*_CIRCLE, "move_id"], "-count(*) AS rarity"
     )
-    ranking = materialize(with_position(tallies, *_CIRCLE, "rarity", "move_id"))
+    ranking = with_position(tallies, *_CIRCLE, "rarity", "move_id")
 
     wanted = _positions_to_read(forms, ranking, count)
     offers = lookup(wanted, ranking.selectExpr("position", "move_id"), ["position"], "inner")
@@ -67,8 +67,8 @@ def _describe_forms(learned: DataFrame, catalogue: Catalogue) -> DataFrame:
 def _positions_to_read(forms: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """The places in the ranking that can hold a form's suggestions.
 
-    A form with n moves is sure to find ``count`` new ones among the first n + ``count`` of a circle,
-    so reading on, or reading a wider circle after that, could not change its suggestions.
+    A form with n moves is sure to find ``count`` new ones among the first n + ``count`` of a
+    circle, so reading on, or reading a wider circle after that, could not change its suggestions.
     """
     extents = aggregate(ranking, _CIRCLE, "min(position) AS first", "count(*) AS size")
     circles = forms.selectExpr("form_id", f"moves + {count:d} AS enough", _CIRCLES)

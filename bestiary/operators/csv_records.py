@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from bestiary.functions.csv_text import has_open_quote, split_fields, split_records
-from bestiary.functions.scalars import whole_number
+from bestiary.functions.scalars import null_if_empty, whole_number
 from bestiary.operators.joins import lookup
 from bestiary.operators.keyed import first_rows, flag_repeats
 from bestiary.operators.relational import derive
@@ -27,7 +27,8 @@ class CsvLayout:
         optional: if given, the header says which columns a file has and in which order. It may
             omit the ones listed here, which then take these SQL values. Otherwise fields bind by
             position and the header is skipped unread.
-        tolerant: extra fields and a quote that is left open are no faults.
+        tolerant: extra fields and a quote that is left open are no faults, and an empty field is
+            null even if it is quoted.
     """
 
     columns: Mapping[str, str]
@@ -65,6 +66,8 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     filtering it, because Spark would parse each record again for every column in the filter.
     """
     texts = {name: _field(layout, name) for name in layout.columns}
+    if layout.tolerant:
+        texts = {name: null_if_empty(text) for name, text in texts.items()}
     numbers = [name for name, column_type in layout.columns.items() if column_type != "string"]
     values = texts | {name: whole_number(texts[name], layout.columns[name]) for name in numbers}
     for name, default in (layout.optional or {}).items():
@@ -75,7 +78,8 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]
     faults = {"bad_width": _bad_width(layout), "bad_number": " OR ".join(unreadable) or "false"}
-    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in (faults | layout.rules).items())
+    faults |= layout.rules
+    branches = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
     judged = derive(
         typed,
         fault=f"""CASE

@@ -1,6 +1,6 @@
 """Joins from many rows to a keyed table that stay balanced when one key holds most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """Join by broadcast if ``table`` is small, and by ``splittable_join`` if it is not."""
     if fits_broadcast(table):
         return rows.join(table.hint("broadcast"), list(key), how)
-    return splittable_join(rows, table, key, how)
+    return splittable_join(rows, relevant_part(table, rows, key), key, how)
+
+
+def relevant_part(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of a large table that have a key of ``rows``.
+
+    If the rows are few, such as one batch of a stream, their keys filter the table where it lies,
+    and a join has next to nothing to shuffle.
+    """
+    keys = rows.select(*key)
+    if fits_broadcast(keys):
+        return table.join(keys.hint("broadcast"), list(key), "left_semi")
+    return table
 
 
 def join_list(
@@ -64,10 +76,13 @@ def keep_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     ids = ids.toDF(column)
     if fits_broadcast(ids):
         return rows.join(ids.hint("broadcast"), column, "left_semi")
-    return splittable_join(rows, ids.distinct(), [column], "left_semi")
+    candidates = relevant_part(ids, rows, [column]).distinct()
+    return splittable_join(rows, candidates, [column], "left_semi")
 
 
-def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str, join=lookup) -> DataFrame:
+def flag_known(
+    rows: DataFrame, column: str, ids: DataFrame, flag: str, join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Keep all rows and add ``flag``: whether ``column`` is among the distinct ``ids``."""
     marked = join(rows, ids.toDF(column).selectExpr(column, f"true AS {flag}"), [column], "left")
     return derive(marked, **{flag: f"{flag} IS NOT NULL"})
@@ -85,6 +100,7 @@ def drop_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
         if fits_broadcast(ids):
             kept = kept.join(ids.hint("broadcast"), column, "left_semi")
         else:
-            orphans = materialize(rows.select(column).distinct().join(ids.distinct(), column, "anti"))
+            used, candidates = rows.select(column), relevant_part(ids, rows, [column])
+            orphans = materialize(used.distinct().join(candidates.distinct(), column, "left_anti"))
             kept = lookup(kept.where(f"{column} IS NOT NULL"), orphans, [column], "left_anti")
     return kept

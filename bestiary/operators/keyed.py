@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bestiary.functions.scalars import all_present
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import lookup, relevant_part
 from bestiary.operators.relational import aggregate, derive
-from bestiary.operators.sizes import fits_broadcast
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -40,14 +39,8 @@ def flag_repeats(
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks.
-
-    If the rows are few, their keys filter the stored table where it lies, so it is not shuffled.
-    """
-    taken, offered = stored.selectExpr(*key), rows.selectExpr(*key)
-    if fits_broadcast(offered):
-        taken = taken.join(offered.hint("broadcast"), list(key), "left_semi")
-    return rows.join(taken, list(key), "left_anti")
+    """The rows whose key ``stored`` lacks."""
+    return rows.join(relevant_part(stored.select(*key), rows, key), list(key), "left_anti")
 
 
 def update_from(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:

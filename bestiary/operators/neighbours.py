@@ -86,32 +86,10 @@ def _cut_into_cells(
     A cell's name is its parent's plus one digit. A point's ``bound`` exceeds its squared distance
     to all points of that parent, which are more than it needs.
     """
-    shares = ", ".join(str(slab / SLABS_PER_CUT) for slab in range(1, SLABS_PER_CUT))
-
-    def per_axis(measure: str) -> str:
-        return f"array({', '.join(measure.format(f'double({axis})') for axis in axes)})"
-
-    spans = "zip_with(high, low, (top, bottom) -> top - bottom)"
-    widest = f"int(array_position({spans}, array_max({spans}))) - 1"
     remaining = derive(points, cell="''", bound="double('inf')")
     placed, levels = [], []
     while True:
-        measured = aggregate(
-            remaining,
-            ["cell"],
-            f"count(*) > {cell_points} AS crowded",
-            f"{per_axis('min({})')} AS low",
-            f"{per_axis('max({})')} AS high",
-            f"{per_axis(f'percentile_approx({{}}, array({shares}), 100)')} AS quantiles",
-        )
-        boxes = materialize(
-            derive(measured, axis=widest).selectExpr(
-                *("cell", "crowded", "low", "high", "axis"),
-                # A cut below the highest value always parts the cell, however many values tie.
-                "transform(quantiles[axis], cut -> least(cut, high[axis] - 1)) AS cuts",
-                f"aggregate({spans}, 0D, (total, span) -> total + span * span) AS diagonal",
-            )
-        )
+        boxes = materialize(_measure_cells(remaining, axes, cell_points))
         levels.append(boxes)
         if boxes.where("crowded").isEmpty():
             return union_all([*placed, remaining]), levels
@@ -125,6 +103,31 @@ def _cut_into_cells(
         )
 
 
+def _measure_cells(points: DataFrame, axes: Sequence[str], cell_points: int) -> DataFrame:
+    """Per ``cell``: its box, whether it is ``crowded``, and ``cuts`` along its widest ``axis``."""
+
+    def per_axis(measure: str) -> str:
+        return f"array({', '.join(measure.format(f'double({axis})') for axis in axes)})"
+
+    shares = tuple(slab / SLABS_PER_CUT for slab in range(1, SLABS_PER_CUT))
+    boxes = aggregate(
+        points,
+        ["cell"],
+        f"count(*) > {cell_points} AS crowded",
+        per_axis("min({})") + " AS low",
+        per_axis("max({})") + " AS high",
+        per_axis(f"percentile_approx({{}}, array{shares}, 100)") + " AS quantiles",
+    )
+    boxes = derive(boxes, spans="zip_with(high, low, (top, bottom) -> top - bottom)")
+    boxes = derive(boxes, axis="int(array_position(spans, array_max(spans))) - 1")
+    return derive(
+        boxes,
+        # A cut below the highest value always parts the cell, however many values tie.
+        cuts="transform(quantiles[axis], cut -> least(cut, high[axis] - 1))",
+        diagonal="aggregate(spans, 0D, (total, span) -> total + span * span)",
+    ).drop("spans", "quantiles")
+
+
 def _closest_in_cell(
     axes: list[str], count: int
 ) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:

@@ -1,44 +1,33 @@
 """Number sorted rows without passing them through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import join_list
 from bestiary.operators.relational import aggregate, derive
-from bestiary.storage.scratch import checkpoint, materialize
-
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_MASK = 2**33 - 1
+from bestiary.storage.scratch import materialize
 
 
 def with_position(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort by columns that leave no ties, and add ``position``, counting from 1 without gaps.
-
-    Each range of the sort numbers its own rows; only the sizes of the ranges are collected. The
-    partitions of the result are in order, so writing it gives files that are in order too.
-    """
-    ranges = checkpoint(
-        derive(
-            rows.orderBy(*order),
-            _range="spark_partition_id()",
-            _row=f"monotonically_increasing_id() & {_ROW_MASK}",
-        )
+    """Add ``position``, counting from 1 without gaps, by columns that leave no ties."""
+    ranges = derive(
+        rows.orderBy(*order), _range="spark_partition_id()", _row="monotonically_increasing_id()"
     )
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    position = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _row"
-    return derive(ranges, position=position).drop("_range", "_row")
+    return number_runs(ranges, ["_range"], "_row").drop("_range", "_row")
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], counter: str) -> DataFrame:
-    """Add ``position`` to rows that come in runs, without sorting them.
+    """Add ``position`` to rows that come in runs, of which there are about as many as tasks.
 
-    The columns ``run`` name and order the runs, of which there are about as many as tasks. Within a
-    run, ``counter`` goes up in steps of one from any start.
+    The columns ``run`` name and order the runs. Within a run, ``counter`` goes up in steps of one
+    from any start. The rows are stored first, so that a task that runs again cannot change these
+    numbers, and only the sizes of the runs are collected.
     """
-    sizes = aggregate(rows, run, "count(*) AS size", f"min({counter}) AS start")
-    before = f"sum(size) OVER (ORDER BY {', '.join(run)}) - size"
-    shifts = materialize(sizes.selectExpr(*run, f"{before} - start + 1 AS _shift"))
-    return derive(lookup(rows, shifts, run, "inner"), position=f"{counter} + _shift").drop("_shift")
+    stored = materialize(rows)
+    runs = aggregate(stored, run, "count(*) AS size", f"max({counter}) AS last").toArrow()
+    runs = runs.sort_by([(column, "ascending") for column in run])
+    shift = pa.array(runs["size"].to_numpy().cumsum() - runs["last"].to_numpy())
+    shifts = rows.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shift))
+    return derive(join_list(stored, shifts, run), position=f"{counter} + _shift").drop("_shift")

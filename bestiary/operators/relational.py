@@ -1,8 +1,9 @@
-"""``groupBy`` and ``withColumns`` for SQL expressions, to go with Spark's ``selectExpr``."""
+"""Short forms of common DataFrame steps. Like ``selectExpr``, they take Spark SQL expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,19 +19,30 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def stack(rows: Iterable[Sequence[object]], *names: str) -> str:
+    """The expression that turns one row into several, with one value each per column name."""
+    listed = [", ".join(map(str, values)) for values in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(names)})"
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null for its rows."""
+    """Unite frames by column name; a column that a frame lacks is null for its rows."""
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     return stacked
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A frame of a few rows. Through Arrow, Spark knows their size and needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each frame, empty ones too, from a single aggregation."""
     spark = next(iter(tables.values())).sparkSession
     ones = [rows.selectExpr(f"'{name}' AS table_name", "1 AS n") for name, rows in tables.items()]
-    zeros = spark.sql("SELECT explode(:names) AS table_name, 0 AS n", {"names": F.lit(list(tables))})
+    zeros = literal_rows(spark, [{"table_name": name, "n": 0} for name in tables])
     return aggregate(union_all([*ones, zeros]), ["table_name"], "sum(n) AS row_count")
 
 

@@ -30,12 +30,12 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     originals = lookup(members, sets.where("id = original"), ["id"], "inner")
     found = _verified(_candidates(originals, least), members, least)
     equal = sets.where("id = original AND copies > 1").selectExpr("id", "id", "size", "1D")
-    pairs = materialize(found.union(equal).toDF("left_original", "original", "shared", "similarity"))
+    pairs = materialize(found.union(equal).toDF("partner", "original", "shared", "similarity"))
 
     copies = sets.selectExpr("original", "id")
-    lefts = lookup(copies.toDF("left_original", "left_id"), pairs, ["left_original"], "inner")
+    lefts = lookup(copies.toDF("partner", "left_id"), pairs, ["partner"], "inner")
     both = tiled_join(lefts, copies, "original", "id")
-    return both.where("left_original != original OR left_id < id").selectExpr(
+    return both.where("partner != original OR left_id < id").selectExpr(
         "least(left_id, id) AS id", "greatest(left_id, id) AS other_id", "shared", "similarity"
     )
 
@@ -53,7 +53,9 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
     equal = aggregate(sets, fingerprint, "min(id) AS original", "count(*) AS copies")
     return lookup(sets, equal.where("copies > 1"), fingerprint).selectExpr(
-        *("id", "size", "sketch"),
+        "id",
+        "size",
+        "sketch",
         "coalesce(original, id) AS original",
         "coalesce(copies, 1) AS copies",
     )

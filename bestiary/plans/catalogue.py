@@ -8,10 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import VARIANTS
-from bestiary.functions.scalars import all_present
+from bestiary.functions.scalars import all_present, is_one_of
 from bestiary.operators.joins import keep_known
 from bestiary.operators.keyed import first_rows
-from bestiary.operators.relational import aggregate
+from bestiary.operators.relational import aggregate, stack
 from bestiary.plans.conversion import convert, required_parents, with_patches
 from bestiary.plans.model import Table
 from bestiary.plans.sprites import attach_pictures, picture_files
@@ -42,6 +42,21 @@ class Catalogue(ABC):
         definition = TABLES[table]
         return self._lines(definition, _with_key(definition, columns)).selectExpr(*columns)
 
+    def pivot(self, table: str, labels: Mapping[int, object], **patterns: str) -> DataFrame:
+        """One row per first column of a table's key, with columns for some values of the second.
+
+        ``pivot("form_stats", {1: "hp"}, effort="ev_{}")`` gives the effort of stat 1 as ``ev_hp``.
+        The same aggregation picks the first row of each key, so this takes a single shuffle.
+        """
+        owner, position = TABLES[table].key
+        lines = self._lines(TABLES[table], [owner, position, *patterns]).fillna({"line_no": 0})
+        cells = (
+            f"min_by({column}, IF({position} = {n}, line_no, NULL)) AS {pattern.format(label)}"
+            for column, pattern in patterns.items()
+            for n, label in labels.items()
+        )
+        return aggregate(lines.where(is_one_of(position, labels)), [owner], *cells)
+
     def narrowed(self, **conditions: str) -> Self:
         """The same catalogue with tables cut down by conditions on ids in their keys."""
         narrow = copy(self)
@@ -132,8 +147,8 @@ class BuiltCatalogue(Catalogue):
         return self._stored(table).selectExpr("id")
 
     def picture_sizes(self) -> DataFrame:
-        lengths = ", ".join(f"'{v.name}', length({v.column})" for v in VARIANTS)
-        sizes = f"stack({len(VARIANTS)}, {lengths}) AS (variant, byte_count)"
+        lengths = ((f"'{variant.name}'", f"length({variant.column})") for variant in VARIANTS)
+        sizes = stack(lengths, "variant", "byte_count")
         return self._stored(SPRITES.name).selectExpr("form_id", sizes).where("byte_count > 0")
 
     def _lines(self, table: Table, columns: Sequence[str]) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bestiary.functions.scalars import STATS, all_present, is_one_of
+from bestiary.functions.scalars import STATS, all_present, sum_present
 from bestiary.operators.joins import join_list, lookup
-from bestiary.operators.relational import aggregate
+from bestiary.operators.relational import derive
 from bestiary.plans.catalogue import Catalogue
 
 OVERVIEW_VIEW = "form_overview"
@@ -66,7 +66,7 @@ def overview(catalogue: Catalogue, columns: Sequence[str] = OVERVIEW_COLUMNS) ->
     )
     rows = lookup(forms, species, ["species_id"], "inner")
     if wanted(_TYPES):
-        rows = rows.join(type_names(catalogue), "form_id", "left")
+        rows = rows.join(type_sheets(catalogue), "form_id", "left")
     if wanted(_STATS):
         rows = rows.join(stat_sheets(catalogue), "form_id", "left")
     if wanted(_PICTURES):
@@ -75,17 +75,10 @@ def overview(catalogue: Catalogue, columns: Sequence[str] = OVERVIEW_COLUMNS) ->
     return rows.withColumnRenamed("form_id", "id").selectExpr(*columns)
 
 
-def base_stats(catalogue: Catalogue) -> DataFrame:
-    """The rows of ``form_stats`` that belong to one of the six stats."""
-    return catalogue.read("form_stats").where(is_one_of("stat_id", STATS))
-
-
 def stat_sheets(catalogue: Catalogue) -> DataFrame:
     """Per ``form_id`` with any stat: the six base stats, their total and the six ``ev_`` yields."""
-    values = (f"max(IF(stat_id = {n}, base_stat, NULL)) AS {stat}" for n, stat in STATS.items())
-    efforts = (f"max(IF(stat_id = {n}, effort, NULL)) AS ev_{stat}" for n, stat in STATS.items())
-    total = "sum(base_stat) AS base_stat_total"
-    return aggregate(base_stats(catalogue), ["form_id"], *values, total, *efforts)
+    sheets = catalogue.pivot("form_stats", STATS, base_stat="{}", effort="ev_{}")
+    return derive(sheets, base_stat_total=sum_present(STATS.values()))
 
 
 def complete_stat_sheets(catalogue: Catalogue) -> DataFrame:
@@ -94,13 +87,20 @@ def complete_stat_sheets(catalogue: Catalogue) -> DataFrame:
     return complete.join(catalogue.ids("forms").toDF("form_id"), "form_id", "left_semi")
 
 
-def type_slots(catalogue: Catalogue) -> DataFrame:
-    """``form_id``, ``slot``, ``type_id`` and ``type_name`` of slots 1 and 2 with a known type."""
-    types = catalogue.read("types", type_id="id", type_name="identifier")
-    return join_list(catalogue.read("form_types").where("slot IN (1, 2)"), types, ["type_id"])
+def type_sheets(catalogue: Catalogue) -> DataFrame:
+    """Per ``form_id`` with a type slot: ``type1_id``, ``type2_id`` and their names.
 
-
-def type_names(catalogue: Catalogue) -> DataFrame:
-    """Per ``form_id`` with any known type: ``type1`` and ``type2``."""
-    names = (f"max(IF(slot = {slot}, type_name, NULL)) AS type{slot}" for slot in (1, 2))
-    return aggregate(type_slots(catalogue), ["form_id"], *names)
+    The id of an unknown type is null.
+    """
+    sheets = catalogue.pivot("form_types", {1: 1, 2: 2}, type_id="slot{}")
+    types = catalogue.read("types", "id", "identifier", slot="id")
+    for slot in (1, 2):
+        named = types.toDF(f"type{slot}_id", f"type{slot}", f"slot{slot}")
+        sheets = join_list(sheets, named, [f"slot{slot}"], "left")
+    return sheets.drop("slot1", "slot2")
+
+
+def primary_types(catalogue: Catalogue) -> DataFrame:
+    """Per ``form_id`` with a known type in its first slot: that ``type_id``."""
+    slots = catalogue.pivot("form_types", {1: "type_id"}, type_id="{}")
+    return join_list(slots, catalogue.ids("types").toDF("type_id"), ["type_id"])

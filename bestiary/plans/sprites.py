@@ -9,15 +9,13 @@ from bestiary.functions.pictures import (
     picture_path,
     variant_of_path,
 )
-from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.relational import aggregate, derive, stack
 
 
 def expected_pictures(form_ids: DataFrame) -> DataFrame:
     """``form_id``, ``variant`` and ``path`` of the three pictures that each form should have."""
-    paths = ", ".join(f"'{v.name}', {picture_path('form_id', v)}" for v in VARIANTS)
-    return form_ids.toDF("form_id").selectExpr(
-        "form_id", f"stack({len(VARIANTS)}, {paths}) AS (variant, path)"
-    )
+    paths = ((f"'{variant.name}'", picture_path("form_id", variant)) for variant in VARIANTS)
+    return form_ids.toDF("form_id").selectExpr("form_id", stack(paths, "variant", "path"))
 
 
 def picture_files(files: DataFrame) -> DataFrame:

@@ -13,6 +13,22 @@ from bestiary.plans.overview import stat_sheets
 from bestiary.reports.moves import games_by_species_move
 from bestiary.storage.scratch import materialize
 
+STEP_COLUMNS = (
+    "species_id",
+    "evolution_id",
+    "parent_id",
+    "name",
+    "parent_name",
+    "evolution_trigger",
+    "minimum_level",
+    "minimum_happiness",
+    "trigger_item",
+    "held_item",
+    "known_move",
+    "trade_species",
+    "time_of_day",
+)
+
 
 def evolution_chain_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per family: its ``members``, how many have no parent or one outside, and if it branches."""
@@ -53,12 +69,8 @@ def evolution_steps(spark: SparkSession, folder: str) -> DataFrame:
     names = species.drop("parent_id")
     steps = lookup(species, names.toDF("parent_id", "parent_name"), ["parent_id"], "inner")
 
-    terms = ("evolution_trigger", "minimum_level", "minimum_happiness", "trigger_item", "held_item")
-    conditions = catalogue.read(
-        "evolutions",
-        *(*terms, "known_move_id", "trade_species_id", "time_of_day"),
-        evolution_id="id",
-        species_id="evolved_species_id",
+    conditions = catalogue.read("evolutions").withColumnsRenamed(
+        {"id": "evolution_id", "evolved_species_id": "species_id"}
     )
     moves = catalogue.read("moves", known_move_id="id", known_move="identifier")
     named = lookup(conditions, moves, ["known_move_id"])
@@ -66,10 +78,7 @@ def evolution_steps(spark: SparkSession, folder: str) -> DataFrame:
 
     # An outer join could not split a species with very many conditions; these two halves can.
     bare = steps.join(conditions.select("species_id").distinct(), "species_id", "left_anti")
-    return union_all([lookup(named, steps, ["species_id"], "inner"), bare]).selectExpr(
-        *("species_id", "evolution_id", "parent_id", "name", "parent_name"),
-        *(*terms, "known_move", "trade_species", "time_of_day"),
-    )
+    return union_all([lookup(named, steps, ["species_id"], "inner"), bare]).select(*STEP_COLUMNS)
 
 
 def evolution_stat_gains(spark: SparkSession, folder: str) -> DataFrame:

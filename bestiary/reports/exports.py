@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bestiary.concurrency import call_together
 from bestiary.operators.joins import join_list, lookup
 from bestiary.operators.numbering import with_position
 from bestiary.operators.relational import aggregate
 from bestiary.plans.catalogue import Catalogue, open_catalogue
-from bestiary.plans.overview import type_slots
+from bestiary.plans.overview import type_sheets
 from bestiary.reports.breeding import species_with_groups
 from bestiary.storage.scratch import scratch_path
 
@@ -16,10 +17,14 @@ def export_form_ids(spark: SparkSession, folder: str, target: str | None = None)
 
     The result gives each ``line`` with its ``position``.
     """
-    ids = with_position(open_catalogue(spark, folder).ids("forms"), "id")
-    lines = ids.selectExpr("position", "string(id) AS line")
-    lines.select("line").write.text(target or scratch_path(spark, "form-ids"))
-    return lines
+    lines = open_catalogue(spark, folder).ids("forms").selectExpr("id", "string(id) AS line")
+    writer = lines.orderBy("id").select("line").write
+    numbered, _ = call_together(
+        spark,
+        lambda: with_position(lines, "id"),
+        lambda: writer.text(target or scratch_path(spark, "form-ids")),
+    )
+    return numbered.select("position", "line")
 
 
 def form_documents(
@@ -37,38 +42,48 @@ def form_documents(
 
 
 def _documents(catalogue: Catalogue) -> DataFrame:
+    forms = catalogue.read("forms", "species_id", form_id="id", name="identifier")
+    documents = lookup(forms, _species_details(catalogue), ["species_id"])
+    for lists in (_type_lists(catalogue), _ability_lists(catalogue), _game_lists(catalogue)):
+        # Spark cannot tell how large lists are, so they are never broadcast.
+        documents = documents.join(lists.hint("merge"), "form_id", "left")
+    nested = ("types", "abilities", "egg_groups", "games")
+    return documents.selectExpr(
+        "form_id", "name", *(f"coalesce({n}, array()) AS {n}" for n in nested), "flavor_text"
+    )
+
+
+def _species_details(catalogue: Catalogue) -> DataFrame:
     newest_texts = aggregate(
         catalogue.read("flavor_texts"),
         ["species_id"],
         "max_by(flavor_text, version_id) AS flavor_text",
     )
     species = species_with_groups(catalogue).selectExpr("species_id", "egg_groups")
-    forms = catalogue.read("forms", "species_id", form_id="id", name="identifier")
-    documents = lookup(forms, species.join(newest_texts, "species_id", "left"), ["species_id"])
+    return species.join(newest_texts, "species_id", "left")
 
-    ability_names = catalogue.read("abilities", ability_id="id", name="identifier")
+
+def _type_lists(catalogue: Catalogue) -> DataFrame:
+    first, second = (f"IF(type{n}_id IS NULL, array(), array(type{n}))" for n in (1, 2))
+    return type_sheets(catalogue).selectExpr("form_id", f"concat({first}, {second}) AS types")
+
+
+def _ability_lists(catalogue: Catalogue) -> DataFrame:
+    names = catalogue.read("abilities", ability_id="id", name="identifier")
+    return aggregate(
+        join_list(catalogue.read("form_abilities"), names, ["ability_id"]),
+        ["form_id"],
+        "sort_array(collect_list(struct(slot, name, is_hidden))) AS abilities",
+    )
+
+
+def _game_lists(catalogue: Catalogue) -> DataFrame:
     # Repeats and methods collapse first, so a form's lists are no larger than its document.
-    moves_by_game = aggregate(
+    games = aggregate(
         catalogue.lines("learnsets", "form_id", "version_group_id", "move_id"),
         ["form_id", "version_group_id"],
         "sort_array(collect_set(move_id)) AS move_ids",
     )
-    lists = {
-        "types": (type_slots(catalogue), "slot, type_name"),
-        "abilities": (
-            join_list(catalogue.read("form_abilities"), ability_names, ["ability_id"]),
-            "slot, name, is_hidden",
-        ),
-        "games": (moves_by_game, "version_group_id, move_ids"),
-    }
-    for name, (rows, fields) in lists.items():
-        ordered = f"sort_array(collect_list(struct({fields}))) AS {name}"
-        nested = aggregate(rows, ["form_id"], ordered)
-        documents = documents.join(nested.hint("merge"), "form_id", "left")
-    return documents.selectExpr(
-        "form_id",
-        "name",
-        "coalesce(types.type_name, array()) AS types",
-        *(f"coalesce({name}, array()) AS {name}" for name in ("abilities", "egg_groups", "games")),
-        "flavor_text",
+    return aggregate(
+        games, ["form_id"], "sort_array(collect_list(struct(version_group_id, move_ids))) AS games"
     )

@@ -14,8 +14,17 @@ from bestiary.plans.overview import OVERVIEW_VIEW, overview
 MAX_LISTED_FORMS = 1000
 
 CARD_COLUMNS = (
-    *("id", "name", "genus", "generation", "region", "type1", "type2"),
-    *("height", "weight", "habitat", "capture_rate"),
+    "id",
+    "name",
+    "genus",
+    "generation",
+    "region",
+    "type1",
+    "type2",
+    "height",
+    "weight",
+    "habitat",
+    "capture_rate",
     *STATS.values(),
 )
 

@@ -10,6 +10,7 @@ from bestiary.operators.numbering import with_position
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.reports.types import NEUTRAL_PERCENT
+from bestiary.storage.scratch import materialize
 
 FORM_IN_GAME = ("form_id", "version_group_id")
 DAMAGING = "damage_class IN ('physical', 'special')"
@@ -48,7 +49,8 @@ def form_moves_in_game(
     )
     details = ("name", "damage_class", "power", "pp")
     moves = catalogue.read("moves", *details, move_id="id")
-    entries = catalogue.read("learnsets").join(moves, "move_id")
+    # Once they are stored, Spark sees that the entries are few and does not shuffle the moves.
+    entries = lookup(materialize(catalogue.read("learnsets")), moves, ["move_id"], "inner")
     return with_position(entries, "learn_method", "level", "move_id").selectExpr(
         "int(position) AS position", "move_id", *details, "learn_method", "level"
     )
@@ -199,7 +201,7 @@ def move_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reach_of_types(catalogue: Catalogue) -> DataFrame:
-    """Per ``type_id`` and ``type_block``, two bit sets: the type ``itself`` and those it ``covers``."""
+    """Per ``type_id`` and ``type_block``: bit sets of ``itself`` and of the types it ``covers``."""
     hard_hits = catalogue.read("type_efficacy").where(f"damage_factor > {NEUTRAL_PERCENT}")
     selves = catalogue.ids("types").selectExpr("id AS type_id", "id AS other", "false AS hit")
     reach = aggregate(

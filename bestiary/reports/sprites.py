@@ -47,7 +47,7 @@ def sprite_fetch_list(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sprite_base64_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Each file ``encoded`` as one line of Base64 for a text-only channel, and ``decoded`` again."""
+    """Each file ``encoded`` as one line of Base64 for a text channel, and ``decoded`` again."""
     files = RawSources(spark, source).table("sprite_files")
     sent = files.selectExpr("path", f"{to_base64('content')} AS encoded")
     return derive(sent, decoded="unbase64(encoded)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bestiary.operators.joins import keep_known, lookup
 from bestiary.operators.relational import derive
 from bestiary.plans.catalogue import open_catalogue
-from bestiary.plans.overview import stat_sheets, type_slots
+from bestiary.plans.overview import stat_sheets, type_sheets
 
 
 def top_forms_per_type(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
@@ -16,13 +16,13 @@ def top_forms_per_type(spark: SparkSession, folder: str, count: int = 10) -> Dat
     """
     catalogue = open_catalogue(spark, folder)
     forms = catalogue.read("forms", "species_id", form_id="id", name="identifier")
-    candidates = (
-        keep_known(forms, "species_id", catalogue.ids("species"))
-        .join(stat_sheets(catalogue).where("base_stat_total IS NOT NULL"), "form_id")
-        .join(type_slots(catalogue).drop("slot").distinct(), "form_id")
+    totals = stat_sheets(catalogue).where("base_stat_total IS NOT NULL")
+    rated = forms.join(totals, "form_id").join(type_sheets(catalogue), "form_id")
+    members = keep_known(rated, "species_id", catalogue.ids("species")).selectExpr(
+        "*", "stack(2, type1_id, type1, nullif(type2_id, type1_id), type2) AS (type_id, type_name)"
     )
     ranked = derive(
-        candidates,
+        members.where("type_id IS NOT NULL"),
         position="row_number() OVER (PARTITION BY type_id ORDER BY base_stat_total DESC, form_id)",
     )
     return ranked.where(f"position <= {count:d}").selectExpr(
@@ -37,7 +37,7 @@ def stat_summary_by_generation_and_type(spark: SparkSession, folder: str) -> Dat
     from the null of forms that have no generation or type.
     """
     catalogue = open_catalogue(spark, folder)
-    primary = catalogue.read("form_types").where("slot = 1")
+    primary = catalogue.pivot("form_types", {1: "type_id"}, type_id="{}")
     species = catalogue.read("species", "generation_id", "is_legendary", species_id="id")
     forms = (
         catalogue.read("forms", "species_id", form_id="id")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bestiary.operators.joins import join_list
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
-from bestiary.plans.overview import type_slots
+from bestiary.plans.overview import type_sheets
 
 NEUTRAL_PERCENT = 100
 
@@ -36,13 +36,13 @@ def type_pair_defences(spark: SparkSession, folder: str) -> DataFrame:
 
 def _type_pairs(catalogue: Catalogue) -> DataFrame:
     """The lower and the higher type id of each form; they are equal if it has one type."""
-    pairs = aggregate(
-        type_slots(catalogue),
-        ["form_id"],
-        "min(type_id) AS low_type_id",
-        "max(type_id) AS high_type_id",
+    pairs = type_sheets(catalogue).selectExpr(
+        "form_id",
+        "least(type1_id, type2_id) AS low_type_id",
+        "greatest(type1_id, type2_id) AS high_type_id",
     )
-    return pairs.join(catalogue.ids("forms").toDF("form_id"), "form_id", "left_semi")
+    typed = pairs.where("low_type_id IS NOT NULL")
+    return typed.join(catalogue.ids("forms").toDF("form_id"), "form_id", "left_semi")
 
 
 def _against_every_attacker(defenders: DataFrame, catalogue: Catalogue) -> DataFrame:

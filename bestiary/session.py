@@ -30,5 +30,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.buffer.pageSize": "4m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Planning and tasks share one JVM here, so let them share the code that Spark generates.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     return cluster_session({**local, **(settings or {})})

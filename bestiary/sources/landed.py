@@ -11,7 +11,6 @@ from bestiary.sources.files import read_picture_folder, read_source_file
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES, files_of
 from bestiary.storage.folder import Folder
-from bestiary.storage.scratch import materialize
 
 
 def import_landed_sources(
@@ -35,7 +34,7 @@ def import_landed_sources(
 
     def parse(table: str) -> DataFrame:
         files = [read_source_file(spark, n, landing.path(names[n])) for n in files_of(table)]
-        numbered = number_runs(materialize(union_all(files)), ["_file", "_block"], "_row")
+        numbered = number_runs(union_all(files), ["_file", "_block"], "_row")
         return numbered.withColumnRenamed("position", "line_no").selectExpr(*RAW_TABLES[table])
 
     from_files = [table for table in RAW_TABLES if files_of(table)]

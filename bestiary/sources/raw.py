@@ -1,12 +1,14 @@
 """Read the raw tables: one Parquet file or folder ``<table>.parquet`` each, never inferred."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
-from bestiary.operators.relational import aggregate
+from bestiary.operators.relational import aggregate, union_all
 from bestiary.operators.sizes import is_short_list
 from bestiary.sources.schemas import (
     LIST_TABLES,
@@ -29,6 +31,7 @@ class RawSources:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._further_ids: dict[str, list[DataFrame]] = {}
 
     def path(self, table: str) -> str:
         """Where a raw table lies."""
@@ -44,12 +47,13 @@ class RawSources:
             self._tables[name] = rows
         return self._tables[name]
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(_schema(name))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may be a folder or a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def file(self, name: str) -> DataFrame:
         """The rows of one source file."""
@@ -59,7 +63,14 @@ class RawSources:
 
     def id_lines(self, name: str) -> DataFrame:
         """The known ids of a source file, with repeats: those of all its rows, valid or not."""
-        return self.file(name).where("id IS NOT NULL").selectExpr("id")
+        own = self.file(name).where("id IS NOT NULL").selectExpr("id")
+        return union_all([own, *self._further_ids.get(name, ())])
+
+    def also_knowing(self, name: str, *tables: DataFrame) -> Self:
+        """The same sources, with the ids of some tables counting as known in one source file."""
+        grown = copy(self)
+        grown._further_ids = self._further_ids | {name: [rows.select("id") for rows in tables]}
+        return grown
 
     def ids(self, name: str) -> DataFrame:
         """The known ids of a source file, once each."""

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import PICTURE_SITE
-from bestiary.operators.relational import spread
+from bestiary.operators.relational import literal_rows, spread
 from bestiary.plans.sprites import expected_pictures
 from bestiary.sources.files import read_source_file
 from bestiary.sources.raw import RawSources, SourceError
@@ -46,19 +46,18 @@ def fetch_remote_sources(
     folder, fetched = Folder(spark, target), RawSources(spark, target)
     if folder.children("."):
         raise FileExistsError(f"{target} is not empty")
-    landing = f"{folder.qualified_root()}/csv"
     served = {name: [f"{name}.csv"] for name in SOURCE_FILES} | dict(parts or {})
     wanted = [
         {"path": f"{name}.csv/part-{number:06d}.csv", "url": f"{site.rstrip('/')}/{part}"}
         for name in SOURCE_FILES
         for number, part in enumerate(served[name])
     ]
-    files = materialize(copy_files(spark.createDataFrame(pa.Table.from_pylist(wanted)), landing))
+    files = materialize(copy_files(literal_rows(spark, wanted), folder.uri("csv")))
     failures = [f"{row.path} ({row.error})" for row in files.where("error IS NOT NULL").collect()]
     if failures:
         raise SourceError(f"Could not fetch from {site}: {', '.join(failures)}")
 
-    forms = read_source_file(spark, "forms", f"{landing}/forms.csv")
+    forms = read_source_file(spark, "forms", folder.path("csv/forms.csv"))
     paths = expected_pictures(forms.where("id IS NOT NULL").select("id").distinct())
     fetch_pictures(spread(paths, "path"), picture_site).write.parquet(fetched.path("sprite_files"))
 

@@ -24,6 +24,10 @@ class Folder:
         """The absolute path with its scheme, which starts the paths that Spark reports."""
         return self._files.makeQualified(self._new_path(self.root)).toString()
 
+    def uri(self, name: str) -> str:
+        """The address of ``name`` for libraries other than Spark, which need it escaped."""
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._locate(name))

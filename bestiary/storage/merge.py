@@ -5,13 +5,15 @@ from dataclasses import replace
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from bestiary.operators.joins import relevant_part
+from bestiary.operators.relational import aggregate
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
 # The path of the file that a stored row lies in, as a store lists it.
-_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1)"
+_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1) AS _file"
+MAX_RANGES = 32
 
 
 def merge_into(
@@ -52,10 +54,17 @@ def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
-def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the range that ``column`` has in ``rows``; Parquet skips the rest."""
-    low, high = rows.select(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+def within_ranges(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """At least those stored rows that have a value of ``rows`` in ``column``.
+
+    Whole numbers are covered by a few ranges, and Parquet skips the files and pages outside these.
+    """
+    low, high = aggregate(rows, [], f"min({column})", f"max({column})").first()
+    if not isinstance(low, int):
+        return stored
+    stretch = f"{column} DIV {(high - low) // MAX_RANGES + 1}"
+    ranges = aggregate(rows, [stretch], f"min({column}) AS low", f"max({column}) AS high").collect()
+    return stored.where(" OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges))
 
 
 def _changed_rows(
@@ -67,12 +76,8 @@ def _changed_rows(
     insert: bool,
 ) -> DataFrame:
     """The rows that the merge adds or alters, with the ``_file`` that holds their old version."""
-    # A small batch filters the stored table where it lies, so only matching rows are shuffled.
-    matches = (
-        within_range(stored, rows, key[0])
-        .selectExpr(*key, "struct(*) AS old", f"{_FILE} AS _file")
-        .join(rows.select(*key), key, "left_semi")
-    )
+    nearby = within_ranges(stored, rows, key[0])
+    matches = relevant_part(nearby.selectExpr(*key, "struct(*) AS old", _FILE), rows, key)
     paired = rows.selectExpr(*key, "struct(*) AS new").join(
         matches.hint("merge"), key, "left" if insert else "inner"
     )

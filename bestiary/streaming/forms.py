@@ -6,7 +6,7 @@ from bestiary.functions.pictures import VARIANTS
 from bestiary.functions.scalars import STATS, all_present, is_one_of, sum_present
 from bestiary.operators.joins import keep_known
 from bestiary.operators.relational import aggregate, derive
-from bestiary.plans.sprites import attach_pictures
+from bestiary.plans.sprites import attach_pictures, picture_files
 from bestiary.plans.tables import SPRITES
 from bestiary.sources.raw import RawSources
 from bestiary.storage.merge import merge_into
@@ -30,10 +30,11 @@ def stream_sprite_attach(
     update["last_landed_at"] = "greatest(old.last_landed_at, new.last_landed_at)"
 
     def stage_batch(files: DataFrame) -> list[Change]:
-        rows = attach_pictures(RawSources(spark, source).ids("forms"), files)
+        forms = RawSources(spark, source).id_lines("forms").toDF("form_id")
         # The first batch gives every form its row; later ones only concern forms with news.
         if store.last_batch("sprite_attach") >= 0:
-            rows = rows.where("last_landed_at IS NOT NULL")
+            forms = keep_known(picture_files(files).select("form_id"), "form_id", forms)
+        rows = attach_pictures(forms.distinct(), files)
         return [merge_into(store, SPRITES.name, rows, SPRITES.key, update)]
 
     landing = RawSources(spark, source).stream("sprite_files", pace.files_per_batch)

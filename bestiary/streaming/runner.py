@@ -20,12 +20,13 @@ class Pace:
     """How a stream takes its files.
 
     Attributes:
-        files_per_batch: the most files in one batch.
+        files_per_batch: the most files in one batch. Without it a batch takes all that wait, which
+            needs the fewest merges.
         every: keep running and look for files this often, such as ``"1 minute"``. Without it the
             stream takes what has landed and stops.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     every: str | None = None
 
 

@@ -7,7 +7,8 @@ def species(number: int | None, **values) -> dict:
     """A valid species row, but for ``values``."""
     flags = ("is_baby", "has_gender_differences", "forms_switchable", "is_legendary", "is_mythical")
     traits = {"generation_id": 1, "color_id": 1, "shape_id": 1, "growth_rate_id": 1}
-    return {"id": number, "identifier": f"species-{number}"} | dict.fromkeys(flags, 0) | traits | values
+    traits |= dict.fromkeys(flags, 0)
+    return {"id": number, "identifier": f"species-{number}"} | traits | values
 
 
 def form(number: int | None, **values) -> dict:

@@ -18,7 +18,8 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in RAW_TABLES:
             path = Path(folder, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -36,8 +37,8 @@ def assert_same(found: pa.Table, expected: pa.Table, what: str = "") -> None:
     """Both tables have the same columns, and the same rows equally often in any order."""
     assert _columns(found) == _columns(expected), f"{what}: {found.schema}"
     found_rows, expected_rows = (Counter(map(repr, t.to_pylist())) for t in (found, expected))
-    surplus, lacking = list(found_rows - expected_rows), list(expected_rows - found_rows)
-    assert not surplus + lacking, f"{what}: surplus {sorted(surplus)[:3]}, lacking {sorted(lacking)[:3]}"
+    surplus, lacking = sorted(found_rows - expected_rows), sorted(expected_rows - found_rows)
+    assert not surplus + lacking, f"{what}: surplus {surplus[:3]}, lacking {lacking[:3]}"
 
 
 def _columns(table: pa.Table) -> list[tuple]:

@@ -10,7 +10,8 @@ ENTITY_IDS = [*range(1, 16), *LONG_IDS]
 LIST_IDS = [1, 2, 3, 4, 5, 70, -1, 2**63 - 1]
 ENTITY_FILES = ("species", "forms", "moves", "evolutions")
 INTS = [0, 1, 2, 5, 40, 40, 255, -7, 2**31 - 1, -(2**31)]
-TEXTS = ["thistlenub", "Thistlenub", "", " ", "a\r\n\f\nb \nc\t\xad ", "ｚ", "😀", "x", "y", "it's"]
+TEXTS = ["thistlenub", "Thistlenub", "", " ", "a\r\n\f\nb \nc\t\xad\u2028", "ｚ", "😀", "x", "y", "it's"]
+METHODS = ["inherited", "inherited", "ｚ", "😀"]
 MALFORMED = [" ", "1.5", "n/a", "1e2", "0x1F", "1_0", "٣", "\x011", "\xa01", "+-1", str(2**63)]
 CHOICES = {
     "language_id": [9, 9, 9, 5],
@@ -55,7 +56,7 @@ def _value(dice: random.Random, file: str, column: str, kind: Kind) -> object:
     if dice.random() < 0.04:
         return None
     if kind == TEXT:
-        return dice.choice(["inherited", "inherited", "ｚ", "😀"] if file == "move_methods" else TEXTS)
+        return dice.choice(METHODS if file == "move_methods" else TEXTS)
     is_entity = column.endswith(("species_id", "form_id", "move_id"))
     ids = ENTITY_IDS if is_entity or (column == "id" and file in ENTITY_FILES) else LIST_IDS
     number = dice.choice(CHOICES.get(column, ids if kind.meant == "bigint" else INTS))

@@ -1,7 +1,7 @@
 """Write small raw tables without Spark, and read results back as plain values."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -35,13 +35,18 @@ def raw_tables(files: Mapping[str, Sequence]) -> dict[str, pa.Table]:
     tables = {table: [] for table in RAW_TABLES}
     for name, rows in files.items():
         file = SOURCE_FILES.get(name)
-        stored, columns = tables[file.table if file else name], file.columns if file else RAW_TABLES[name]
+        stored = tables[file.table if file else name]
         for row in rows:
-            values = row if isinstance(row, dict) else dict(zip(columns, row, strict=False))
-            stored.append({"line_no": len(stored) + 1, "file_name": name, "sent_at": minute(0)} | values)
+            place = {"line_no": len(stored) + 1, "file_name": name, "sent_at": minute(0)}
+            stored.append(place | as_dict(row, file.columns if file else RAW_TABLES[name]))
     for rows in tables.values():
         random.Random(0).shuffle(rows)
-    return {name: pa.Table.from_pylist(rows, _schema(RAW_TABLES[name])) for name, rows in tables.items()}
+    return {t: pa.Table.from_pylist(rows, _schema(RAW_TABLES[t])) for t, rows in tables.items()}
+
+
+def as_dict(row: dict | tuple, columns: Iterable[str]) -> dict:
+    """A row by column name. A tuple may stop short of the last columns."""
+    return row if isinstance(row, dict) else dict(zip(columns, row, strict=False))
 
 
 def write_sources(folder: Path, files: Mapping[str, Sequence]) -> str:

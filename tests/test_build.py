@@ -94,11 +94,11 @@ def test_children_of_rejected_parents_are_found(spark, built_dirty, built_clean,
 
 
 def test_reports_on_a_built_catalogue_match_their_twins(spark, clean, built_clean):
-    reports = [
-        job for job in JOBS.values() if sql_twin(job) and "folder" in job.__annotations__
-    ]
-    assert len(reports) > 25
-    run_together(spark, lambda job: assert_matches_twin(job(spark, built_clean), job, clean), reports)
+    def check(job):
+        assert_matches_twin(job(spark, built_clean), job, clean)
+
+    reports = [job for job in JOBS.values() if sql_twin(job) and "folder" in job.__annotations__]
+    assert len(run_together(spark, check, reports)) > 25
 
 
 def test_sql_sees_all_tables_and_the_overview(spark, built_clean):

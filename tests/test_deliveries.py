@@ -15,9 +15,15 @@ from bestiary.deliveries.staging import (
     csv_reordered_load,
     csv_strict_load,
 )
-from bestiary.deliveries.upgrades import append_delivered_learnsets, stat_delivery_diff
+from bestiary.deliveries.upgrades import (
+    append_delivered_learnsets,
+    apply_deliveries,
+    stat_delivery_diff,
+)
 from bestiary.functions.csv_text import split_fields, split_records
 from bestiary.operators import csv_records
+from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.overview import stat_sheets
 from bestiary.storage.store import Store
 from tests.support.compare import assert_matches_twin
 from tests.support.tables import delivered, frame, minute, rows_of
@@ -74,7 +80,9 @@ def test_one_bad_record_rejects_its_whole_file(spark, raw, target):
 
 
 def test_reordered_files_must_keep_the_rules_of_their_table(spark, raw, target):
-    files = delivered("form_types", "5,9,1\n5,9,1\n5,,2", "h\n5,1,1\n+5,2,01", "h\n5,1,3", "h\n,1,1")
+    files = delivered(
+        "form_types", "5,9,1\n5,9,1\n5,,2", "h\n5,1,1\n+5,2,01", "h\n5,1,3", "h\n,1,1"
+    )
     staged = csv_reordered_load(spark, raw(csv_files=files), target)
     assert rows_of(staged) == [(1, 5, 1, 9), (1, 5, 2, None)]
     assert faults(spark, target, "form_types") == [
@@ -164,3 +172,35 @@ def test_appending_keeps_stored_rows_and_a_replay_adds_nothing(spark, raw, targe
     assert faults(spark, target, "learnsets") == [(3, 1, "bad_width")]
     bad_rows = store.read("delivered_learnsets_rejected_rows")
     assert rows_of(bad_rows, "file_no", "record_no", "reason") == [(1, 3, "null version_group_id")]
+
+
+def test_a_complete_delivery_is_applied_once_with_its_new_forms_first(spark, raw, target):
+    contents = {
+        "learnsets": "h\n77,25,1,1,9,,\n78,25,1,1,9,,",
+        "form_stats": "h\n77,1,50,0\n1,1,99,0\n78,1,50,0",
+        "form_types": "h\n77,1,3",
+        "flavor_text": 'h\n2,1,9,"never\nclosed',
+        "evolutions": 'h\n5,"",1,2' + "," * 14 + ",0,1,extra",
+        "new_forms": "identifier,id\nnewcomer,77\nrepeat,1",
+    }
+    files = [(n, 1, name, minute(n), text) for n, (name, text) in enumerate(contents.items())]
+    incomplete = (9, 2, "new_forms", minute(9), "id,identifier\n78,early")
+    source, store = raw(csv_files=[*files, incomplete]), Store(spark, target)
+    assert rows_of(apply_deliveries(spark, source, target)) == [
+        ("evolutions", 1, 0, 0),
+        ("flavor_texts", 1, 0, 0),
+        ("form_stats", 1, 2, 0),
+        ("form_types", 0, 0, 1),
+        ("forms", 1, 0, 0),
+        ("learnsets", 1, 0, 0),
+    ]
+    assert rows_of(apply_deliveries(spark, source, target), "sum(added_rows)") == [(0,)]
+
+    def added(table, *columns):
+        return rows_of(store.read(table).where("line_no IS NULL"), *columns)
+
+    assert added("forms", "id", "identifier", "is_default") == [(77, "newcomer", True)]
+    assert added("flavor_texts", "flavor_text") == [("never closed",)]
+    assert added("evolutions", "evolved_species_id", "trigger_item") == [(None, "old-bell")]
+    sheets = stat_sheets(open_catalogue(spark, target))
+    assert rows_of(sheets, "form_id", "hp") == [(1, 11), (2, 21), (77, 50)]

@@ -57,8 +57,8 @@ def test_a_parent_species_may_come_later_or_be_rejected(spark, raw, target):
 
 
 def test_every_stat_row_is_either_loaded_or_reported(spark, raw, target):
-    stats = [(1, 1, 45, 0), (1, 1, 45, 0), (1, 7, 1, 0), (99, 1, 1, 0), (2, 1, 1, None), (2, 1, 1, 0)]
-    assert rows_of(loads.load_form_stats(spark, raw(form_stats=stats), target)) == [(1, 1, 45, 0)]
+    stats = [(1, 1, 4, 0), (1, 1, 4, 0), (1, 7, 1, 0), (99, 1, 1, 0), (2, 1, 1, None), (2, 1, 1, 0)]
+    assert rows_of(loads.load_form_stats(spark, raw(form_stats=stats), target)) == [(1, 1, 4, 0)]
     assert rejections(spark, target, "form_stats") == [
         (2, "repeated key"),
         (3, "breaks stat_id_range"),
@@ -83,23 +83,23 @@ def test_unknown_species_are_dropped_but_unknown_groups_rejected(spark, raw, tar
 
 def test_only_line_breaks_are_cleaned_from_descriptions(spark, raw):
     # Made-up text with every kind of break.
-    texts = [(1, 1, 9, "a\r\n\f\nb \nc\td\xad  "), (1, 2, 9, None), (1, 2, 9, "late"), (1, 3, 5, "x")]
+    broken = "a\r\n\f\nb \nc\td\xad\u2028 "
+    texts = [(1, 1, 9, broken), (1, 2, 9, None), (1, 2, 9, "late"), (1, 3, 5, "foreign")]
     loaded = loads.load_flavor_texts(spark, raw(flavor_text=texts))
-    assert rows_of(loaded) == [(1, 1, "a b  c\td\xad  "), (1, 2, "")]
+    assert rows_of(loaded) == [(1, 1, "a b  c\td\xad\u2028 "), (1, 2, "")]
 
 
 def test_evolutions_name_both_items_and_ignore_unused_columns(spark, raw):
     conditions = evolution(1, trigger_item_id=" 2", held_item_id="9", gender_id="?", time_of_day="")
-    loaded = loads.load_evolutions(spark, raw(evolutions=[conditions, evolution(2, known_move_id="9")]))
+    source = raw(evolutions=[conditions, evolution(2, known_move_id="9")])
+    loaded = loads.load_evolutions(spark, source)
     columns = ("id", "evolution_trigger", "trigger_item", "held_item", "time_of_day")
     assert rows_of(loaded, *columns) == [(1, "grow", "old-bell", None, None)]
 
 
 def test_learnsets_are_keyed_by_the_name_of_the_method(spark, raw, target):
-    source = raw(
-        move_methods=[(1, "taught"), (2, "taught"), (3, None)],
-        learnsets=[(1, 25, 1, 2, None), (1, 25, 1, 1, 20), (1, 25, 1, 3), (1, 25, 1, 9), (1, 25, 9, 1)],
-    )
+    lines = [(1, 25, 1, 2, None), (1, 25, 1, 1, 20), (1, 25, 1, 3), (1, 25, 1, 9), (1, 25, 9, 1)]
+    source = raw(move_methods=[(1, "taught"), (2, "taught"), (3, None)], learnsets=lines)
     assert rows_of(loads.load_learnsets(spark, source, target)) == [(1, 25, 1, "taught", 0)]
     assert rejections(spark, target, "learnsets") == [(3, "null learn_method")]
 
@@ -136,7 +136,8 @@ def test_a_strict_load_publishes_all_or_nothing(spark, raw, target):
 def test_a_genus_patch_changes_nothing_else(spark, raw, target):
     before = rows_of(loads.load_species(spark, raw(), target))
     patch_species_genus(spark, raw(), target)
-    later = raw(species_names=[(1, 9, "n", ""), (2, 9, "n", None), (2, 9, "n", " "), (9, 9, "n", "x")])
+    genera = [(1, ""), (2, None), (2, " "), (9, "of no species")]
+    later = raw(species_names=[(number, 9, "name", genus) for number, genus in genera])
     for _ in range(2):
         patched = patch_species_genus(spark, later, target)
         assert rows_of(patched, "id", "genus") == [(1, "Seedling"), (2, " "), (3, None)]

@@ -8,7 +8,11 @@ import duckdb
 import numpy as np
 import pytest
 
-from bestiary.audits.profiles import approx_learnset_cardinalities, approx_stat_percentiles
+from bestiary.audits.profiles import (
+    approx_heavy_keys,
+    approx_learnset_cardinalities,
+    approx_stat_percentiles,
+)
 from bestiary.concurrency import run_together
 from bestiary.models.predictions import (
     impute_base_experience,
@@ -23,7 +27,7 @@ from tests.support.tables import rows_of
 
 SHEETS = """
     SELECT form_id, [stats[1], stats[2], stats[3], stats[4], stats[5], stats[6]]
-    FROM stat_sheets WHERE filled = 6 AND form_id IN (SELECT id FROM first_forms) ORDER BY form_id"""
+    FROM stat_sheets WHERE filled = 6 AND form_id IN (SELECT id FROM first_forms) ORDER BY 1"""
 
 
 def altered_copy(source, copy, table, column, value):
@@ -72,6 +76,20 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, samples):
             assert min(abs(rank - share * size) for rank in ranks) <= size / 100 + 1
 
 
+@pytest.mark.parametrize("share", [0.01, 0.04])
+def test_no_heavy_key_is_missed_and_no_light_one_listed(spark, samples, dirty, share):
+    for folder in (samples / "sf0.1", dirty):
+        [(total,)] = ask(folder, "SELECT count(*) FROM learnsets")
+        keys = "learnsets UNPIVOT (key FOR name IN (form_id, move_id))"
+        counted = ask(folder, f"SELECT name, key, count(*) FROM {keys} GROUP BY ALL")
+        exact = {(name, key): rows for name, key, rows in counted}
+        found = {row[:2]: row[2:] for row in rows_of(approx_heavy_keys(spark, str(folder), share))}
+        assert {key for key, rows in exact.items() if rows >= share * total} <= set(found)
+        for key, figures in found.items():
+            assert exact[key] >= 0.8 * share * total
+            assert figures == (pytest.approx(exact[key], abs=share * total / 10), total)
+
+
 def test_nearest_forms_are_the_true_ones(spark, samples):
     ids, stats = map(np.array, zip(*ask(samples / "sf0.01", SHEETS), strict=True))
     nearest = np.sort(np.linalg.norm(stats[:, None] - stats, axis=2), axis=1)[:, 1:6]
@@ -141,34 +159,29 @@ def test_suggestions_beat_the_most_popular_moves(spark, samples, dirty):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "column", "value", "outcome"),
+    ("job", "table", "column", "value"),
     [
-        (impute_base_experience, "forms", "base_experience", "IF(id % 5 = 0, '1', {})", "predicted"),
-        (predict_legendary, "species", "is_legendary", "IF(id % 5 = 0, 1, {})", "score"),
-        (
-            predict_type_from_moves,
-            *("memberships", "type_id", "IF(form_id % 5 = 0, 2, {})", "predicted_type_id"),
-        ),
-        (
-            suggest_missing_moves,
-            *("learnsets", "move_id", "IF(form_id % 10 = move_id % 10, NULL, {})", "move_id"),
-        ),
+        (impute_base_experience, "forms", "base_experience", "IF(id % 5 = 0, '1', {})"),
+        (predict_legendary, "species", "is_legendary", "IF(id % 5 = 0, 1, {})"),
+        (predict_type_from_moves, "memberships", "type_id", "IF(form_id % 5 = 0, 2, {})"),
+        (suggest_missing_moves, "learnsets", "move_id", "IF(form_id % 10 = {0} % 10, NULL, {0})"),
     ],
 )
-def test_held_out_values_have_no_influence(spark, samples, tmp_path, job, table, column, value, outcome):
+def test_held_out_values_have_no_influence(spark, samples, tmp_path, job, table, column, value):
     source = samples / "sf0.001"
     altered = altered_copy(source, tmp_path / "altered", table, column, value.format(column))
 
     def outcomes(folder):
-        result = job(spark, str(folder))
-        return [row[-1] for row in rows_of(result, *result.columns[:2], outcome)]
+        return [row[-1] for row in rows_of(job(spark, str(folder)))]
 
     before, after = run_together(spark, outcomes, [source, altered])
     assert before and None not in before
     assert after == pytest.approx(before, rel=1e-12)
 
 
-@pytest.mark.parametrize("job", [impute_base_experience, predict_legendary, predict_type_from_moves])
+@pytest.mark.parametrize(
+    "job", [impute_base_experience, predict_legendary, predict_type_from_moves]
+)
 def test_predictions_are_null_only_without_training_rows(spark, raw, dirty, empty, job):
     untrainable = raw(
         species=[species(1), species(5, is_legendary=1)],
@@ -189,6 +202,7 @@ def test_predictions_are_null_only_without_training_rows(spark, raw, dirty, empt
 @pytest.mark.parametrize(
     "job",
     [
+        approx_heavy_keys,
         approx_learnset_cardinalities,
         approx_stat_percentiles,
         nearest_forms_by_stats,

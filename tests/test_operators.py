@@ -105,7 +105,7 @@ def test_overlaps_of_narrow_and_wide_sets(spark, monkeypatch):
 def test_positions_run_on_across_partitions(crowded_spark):
     numbers = random.Random(4).sample(range(-500, 500), 300)
     numbered = with_position(frame(crowded_spark, "n bigint", [(n,) for n in numbers]), "n")
-    assert numbered.rdd.getNumPartitions() > 1
+    assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered, "position", "n") == list(enumerate(sorted(numbers), start=1))
 
 
@@ -115,7 +115,7 @@ def test_all_similar_sets_are_found(spark, threshold, monkeypatch):
     dice = random.Random(6)
     bases = [dice.sample(range(400), size) for size in (1, 4, 5, 10, 20, 20, 300)]
     sets = [
-        {item for item in base if dice.random() < 0.93} | {*dice.sample(range(9), dice.randrange(2))}
+        {n for n in base if dice.random() < 0.93} | {*dice.sample(range(9), dice.randrange(2))}
         for base in bases * 15
     ]
     members = [(n, item) for n, items in enumerate(sets) for item in items]
@@ -125,7 +125,8 @@ def test_all_similar_sets_are_found(spark, threshold, monkeypatch):
         if one and len(one & other) >= Fraction(str(threshold)) * len(one | other)
     ]
     assert threshold in {similarity for *_, similarity in expected}
-    assert rows_of(similar_sets(frame(spark, "id bigint, item bigint", members), threshold)) == expected
+    found = similar_sets(frame(spark, "id bigint, item bigint", members), threshold)
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("size", [1, 4, 900])

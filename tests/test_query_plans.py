@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from bestiary.operators import sizes
-from bestiary.operators.joins import lookup
+from bestiary.operators.joins import drop_orphans, keep_known, lookup
 from bestiary.operators.keyed import first_rows
 from bestiary.plans.catalogue import open_catalogue
 from bestiary.reports.forms import form_card, form_overview, top_forms_by_stat_total
@@ -15,6 +15,7 @@ from bestiary.reports.moves import games_by_move, move_reach
 from bestiary.reports.stats import top_forms_per_type
 from bestiary.reports.types import type_matchups
 from tests.support.compare import assert_matches_twin
+from tests.support.tables import frame, rows_of
 
 
 def plan_of(rows):
@@ -33,16 +34,35 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark):
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 60_000, 1, 6).selectExpr("IF(id % 3 = 0, 7, id) AS key", "hash(id) AS x")
+    numbers = session.range(60_000, numPartitions=6)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 7, id) AS key", "hash(id) AS x")
     table = first_rows(session.range(2000).selectExpr("id % 1000 AS key", "id AS line_no"), ["key"])
     totals = lookup(rows, table, ["key"]).groupBy("key").sum("x", "line_no")
     assert len(totals.collect()) == 40_000
     assert "SortMergeJoin(skew=true)" in plan_of(totals)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_few_rows_filter_a_large_table_where_it_lies(spark, how):
+    rows = frame(spark, "id bigint", [(5,), (5,), (-1,), (None,)])
+    table = spark.range(3_000_000).selectExpr("id", "id * 2 AS twice")
+    joined = lookup(rows, table, ["id"], how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == rows_of(rows.join(table.where("id < 9"), "id", how))
+
+
+def test_a_few_rows_are_checked_against_very_many_ids(spark):
+    rows = frame(spark, "id bigint", [(5,), (5,), (-1,), (None,)])
+    ids = spark.range(3_000_000).selectExpr("id DIV 2")
+    assert rows_of(keep_known(rows, "id", ids)) == [(5,), (5,)]
+    assert rows_of(drop_orphans(rows, {"id": ids})) == [(5,), (5,)]
+
+
 def test_only_short_lists_are_broadcast_once_the_tables_are_large(crowded_spark, dirty):
-    lists = {"color", "shape", "habitat", "growth_rate", "generation", "main_region", "type"}
-    assert broadcast_keys(plan_of(form_overview(crowded_spark, dirty))) == {f"{n}_id" for n in lists}
+    assert broadcast_keys(plan_of(form_overview(crowded_spark, dirty))) == {
+        *("color_id", "shape_id", "habitat_id", "growth_rate_id"),
+        *("generation_id", "main_region_id", "slot1", "slot2"),
+    }
     assert broadcast_keys(plan_of(move_reach(crowded_spark, dirty))) == {"method_id"}
 
 

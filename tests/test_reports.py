@@ -22,8 +22,11 @@ from tests.support.tables import rows_of
 
 def test_the_overview_is_a_view_of_the_forms_with_a_species(spark, raw):
     form_overview(spark, raw())
-    columns = "id, genus, habitat, region, type1, type2, hp, ev_speed, base_stat_total, front_default"
-    assert rows_of(spark.sql(f"SELECT {columns} FROM form_overview")) == [
+    statement = """
+        SELECT id, genus, habitat, region, type1, type2, hp, ev_speed, base_stat_total,
+               front_default
+        FROM form_overview"""
+    assert rows_of(spark.sql(statement)) == [
         (1, "Seedling", "bog", "fenland", "moss", None, 11, 1, 81, b"front"),
         (2, None, None, "fenland", "moss", "flint", 21, 1, 141, None),
         (3, None, None, "fenland", "ember", None, None, None, None, None),
@@ -37,7 +40,8 @@ def test_forms_without_stats_head_the_top_list(spark, raw):
 
 def test_a_card_goes_by_the_exact_name_in_the_first_row(spark, raw):
     name = "it's \\ odd"
-    named = [form(1, identifier=name), form(2), form(2, identifier=name), form(3, identifier="IT'S")]
+    lines = [(1, name), (2, "other"), (2, name), (3, name.upper())]
+    named = [form(number, identifier=identifier) for number, identifier in lines]
     assert rows_of(form_card(spark, raw(forms=named), name), "id", "hp") == [(1, 11)]
 
 
@@ -50,7 +54,8 @@ def test_the_preview_shows_ten_true_rows(spark, dirty, empty):
     columns = "id, name, genus, generation, region, official_artwork_url"
     preview = rows_of(overview_preview(spark, dirty))
     assert [row[0] for row in preview] == list(range(1, 11))
-    assert len({row[1:] for row in preview} & set(ask(dirty, f"SELECT {columns} FROM overview"))) == 10
+    true_rows = set(ask(dirty, f"SELECT {columns} FROM overview"))
+    assert len({row[1:] for row in preview} & true_rows) == 10
     assert overview_preview(spark, empty).isEmpty()
 
 
@@ -72,9 +77,10 @@ def test_a_move_that_returns_after_a_gap_is_gained(spark, raw):
 
 
 def test_a_move_comes_from_the_nearest_stage_that_learns_it(spark, raw):
+    learned = [(1, 1, 1), (2, 1, 1), (3, 1, 2), (1, 2, 1), (3, 2, 2), (1, 3, 1)]
     source = raw(
         species=[species(n, evolves_from_species_id=n - 1) for n in (1, 2, 3)],
-        learnsets=[(1, 1, 1, 1), (2, 1, 1, 1), (3, 1, 2, 1), (1, 2, 1, 1), (3, 2, 2, 1), (1, 3, 1, 1)],
+        learnsets=[(form_id, game, move_id, 1) for form_id, game, move_id in learned],
     )
     assert rows_of(inherited_moves(spark, source)) == [(3, 1, 1, 2, 1), (3, 2, 1, 1, 2)]
 

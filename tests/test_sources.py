@@ -12,15 +12,13 @@ from bestiary.sources.landed import import_landed_sources
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.remote import fetch_remote_sources
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES
-from bestiary.storage.scratch import materialize
 from tests.support.clean import CLEAN
-from tests.support.tables import rows_of
+from tests.support.tables import as_dict, rows_of
 
 
 def records_of(name):
     columns = SOURCE_FILES[name].columns
-    rows = (r if isinstance(r, dict) else dict(zip(columns, r, strict=False)) for r in CLEAN[name])
-    return [tuple(map(row.get, columns)) for row in rows]
+    return [tuple(map(as_dict(row, columns).get, columns)) for row in CLEAN[name]]
 
 
 def write_site(site: Path, without: str = "") -> Path:
@@ -37,7 +35,7 @@ def write_site(site: Path, without: str = "") -> Path:
 
 
 def test_downloads_become_raw_tables_with_all_rows_in_order(spark, tmp_path):
-    site, target = write_site(tmp_path / "site", without="learnsets"), str(tmp_path / "raw")
+    site, target = write_site(tmp_path / "site", without="learnsets"), str(tmp_path / "my raw")
     lines = [",".join("" if v is None else str(v) for v in row) for row in records_of("learnsets")]
     for part, some in (("z.csv", lines[:4]), ("a.csv", lines[4:])):
         (site / part).write_text("\n".join(["header", *some]))
@@ -99,13 +97,13 @@ def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, name,
     (tmp_path / "large.csv").write_text("".join(f'{n},"{name}"\n' for n in range(200)))
     records = read_source_file(session, "regions", str(tmp_path / "large.csv"))
     assert (records.rdd.getNumPartitions() > 1) == is_split
-    numbered = number_runs(materialize(records), ["_file", "_block"], "_row")
+    numbered = number_runs(records, ["_file", "_block"], "_row")
     expected = [(n, n, name) for n in range(1, 200)]
     assert rows_of(numbered, "position", "id", "identifier") == expected
 
 
 def test_descriptions_survive_stray_and_open_quotes(spark, tmp_path):
-    (tmp_path / "texts.csv").write_text('a,b,c,d\n1,1,9,six" tall\n1,2,9,\n1,3,9,""\n1,4,9,"no\nend')
+    (tmp_path / "texts.csv").write_text('h\n1,1,9,six" tall\n1,2,9,\n1,3,9,""\n1,4,9,"no\nend')
     texts = read_source_file(spark, "flavor_text", str(tmp_path / "texts.csv"))
     assert [row.flavor_text for row in texts.collect()] == ['six" tall', None, "", "no\nend"]
 

@@ -52,7 +52,7 @@ def shuffled_parts(source, table, count):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_batches_and_crashes_do_not_change_the_result(name, spark, dirty, tmp_path, target, monkeypatch):
+def test_batches_and_crashes_change_nothing(name, spark, dirty, tmp_path, target, monkeypatch):
     job, landing = JOBS[name], Landing(dirty, FEEDS[name], tmp_path / "landing")
     first, second, third = shuffled_parts(dirty, FEEDS[name], 3)
     publish = Store.publish
@@ -130,8 +130,11 @@ def test_corrections_reach_the_stored_species_and_moves(spark, raw, tmp_path, ta
 
 def test_forms_have_their_row_before_any_picture_lands(spark, raw, tmp_path, target):
     landing = Landing(raw(), "sprite_files", tmp_path / "landing")
-    bare = [(2, None), (3, None), (10, None)]
-    columns = ("form_id", "back_default")
-    assert rows_of(stream_sprite_attach(spark, landing.source, target), *columns) == [(1, None), *bare]
-    landing.land_rows(sprite_files=[("back/1.png", minute(0), b"b")])
-    assert rows_of(stream_sprite_attach(spark, landing.source, target), *columns) == [(1, b"b"), *bare]
+
+    def backs():
+        pictures = stream_sprite_attach(spark, landing.source, target)
+        return dict(rows_of(pictures, "form_id", "back_default"))
+
+    assert backs() == {1: None, 2: None, 3: None, 10: None}
+    landing.land_rows(sprite_files=[("back/1.png", minute(0), b"back")])
+    assert backs() == {1: b"back", 2: None, 3: None, 10: None}
