@@ -55,13 +55,13 @@ def suggest_missing_moves(
 
 def _describe_forms(learned: DataFrame, catalogue: Catalogue) -> DataFrame:
     typed = lookup(learned, catalogue.read("moves", "type_id", move_id="id"), ["move_id"])
-    forms = aggregate(
-        aggregate(typed, ["form_id", "type_id"], "count(*) AS moves", "count(type_id) AS typed"),
-        ["form_id"],
-        "sum(moves) AS moves",
-        "max(struct(typed, type_id)).type_id AS favourite_type",
+    tastes = aggregate(
+        typed, ["form_id"], "count(*) AS moves", "mode(type_id, true) AS favourite_type"
     )
-    return forms.join(catalogue.read("forms", "species_id", form_id="id"), "form_id", "left")
+    # The only form of a species can learn nothing from that circle, so it is left out of it.
+    forms = catalogue.read("forms", "species_id", form_id="id")
+    shared = aggregate(forms, ["species_id"], "count(*) AS forms").where("forms > 1")
+    return tastes.join(lookup(forms, shared, ["species_id"], "left_semi"), "form_id", "left")
 
 
 def _positions_to_read(forms: DataFrame, ranking: DataFrame, count: int) -> DataFrame:

@@ -56,28 +56,32 @@ def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int
         return at_home
 
     reached = aggregate(at_home, ["id"], f"IF(count(*) = {count}, max(squared), NULL) AS reached")
-    visits = placed.join(reached, "id", "left").selectExpr(
-        "id", *axes, "cell AS home", "'' AS cell", "coalesce(reached, bound) AS bound"
-    )
-    gap = " + ".join(
-        f"pow(greatest(low[{i}] - {axis}, {axis} - high[{i}], 0), 2)" for i, axis in enumerate(axes)
-    )
-    for boxes in levels[1:]:
-        children = boxes.selectExpr(
-            "left(cell, length(cell) - 1) AS cell", "cell AS child", "low", "high"
-        )
-        visits = (
-            lookup(visits, children, ["cell"])
-            .where(f"child IS NULL OR (child != home AND {gap} < bound)")
-            .selectExpr("id", *axes, "home", "coalesce(child, cell) AS cell", "bound")
-        )
+    seekers = derive(placed.join(reached, "id", "left"), bound="coalesce(reached, bound)")
     # Renaming gives the columns an identity of their own, apart from those of the visitors.
     residents = placed.select("cell", "id", *axes).toDF("cell", "id", *axes).groupBy("cell")
-    visitors = spread(visits.drop("home"), "cell").groupBy("cell")
+    visitors = spread(_visits(seekers, axes, levels), "cell").groupBy("cell")
     abroad = visitors.cogroup(residents).applyInPandas(closest, _HITS)
     return at_home.union(abroad)
 
 
+def _visits(seekers: DataFrame, axes: Sequence[str], levels: list[DataFrame]) -> DataFrame:
+    """Each point once for every ``cell`` but its own whose box lies within its ``bound``."""
+    gap = " + ".join(
+        f"pow(greatest(low[{n}] - {axis}, {axis} - high[{n}], 0), 2)" for n, axis in enumerate(axes)
+    )
+    visits = seekers.selectExpr("id", *axes, "bound", "cell AS home", "'' AS cell")
+    for boxes in levels[1:]:
+        children = derive(boxes, child="cell", cell="left(cell, length(cell) - 1)")
+        near = lookup(visits, children.select("cell", "child", "low", "high"), ["cell"]).where(
+            f"child IS NULL OR ({gap} < bound AND child != home)"
+        )
+        visits = near.selectExpr("id", *axes, "bound", "home", "coalesce(child, cell) AS cell")
+        if boxes is not levels[-1]:
+            # Several levels in one stage would make a method too long for the JVM to compile.
+            visits = spread(visits, "id")
+    return visits.drop("home")
+
+
 def _cut_into_cells(
     points: DataFrame, axes: Sequence[str], cell_points: int
 ) -> tuple[DataFrame, list[DataFrame]]:

@@ -14,6 +14,9 @@ from bestiary.operators.joins import lookup, splittable_join, tiled_join
 from bestiary.operators.relational import aggregate, derive
 from bestiary.storage.scratch import materialize
 
+# Keeps floating point error from ever shortening a prefix.
+_MARGIN = 1e-9
+
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least ``threshold``.
@@ -25,9 +28,13 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     if not 0 < least <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     members = materialize(members.toDF("id", "item"))
-    sets = materialize(_summaries(members))
+    # Ranks are coarse, so that a huge set has few different ones. Ties only lengthen a prefix.
+    rank = "int(log2(count(*)) * 8) * 256 + (hash(item) & 255) AS rank"
+    ranked = lookup(members, materialize(aggregate(members, ["item"], rank)), ["item"], "inner")
+    sets = _with_copies(materialize(_summaries(ranked, least)))
+
     # Of equal sets only the first is searched; its copies get its pairs afterwards.
-    originals = lookup(members, sets.where("id = original"), ["id"], "inner")
+    originals = lookup(ranked, sets.where("id = original"), ["id"], "inner")
     found = _verified(_candidates(originals, least), members, least)
     equal = sets.where("id = original AND copies > 1").selectExpr("id", "id", "size", "1D")
     pairs = materialize(found.union(equal).toDF("partner", "original", "shared", "similarity"))
@@ -40,49 +47,42 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _summaries(members: DataFrame) -> DataFrame:
-    """Per set: ``size``, a 64-bit ``sketch``, its number of ``copies`` and their lowest id."""
-    fingerprint = ["size", "digest", "second_digest"]
-    sets = aggregate(
-        members,
+def _summaries(ranked: DataFrame, least: Fraction) -> DataFrame:
+    """Per set: ``size``, digests, a 64-bit ``sketch`` and the ranks at which its prefixes end."""
+
+    def prefix_end(shared: Fraction) -> str:
+        # The first shared item leaves at least this share of the set at its rank or above.
+        return f"percentile_disc({shared - _MARGIN}) WITHIN GROUP (ORDER BY rank DESC)"
+
+    return aggregate(
+        ranked,
         ["id"],
         "count(*) AS size",
         "bit_xor(xxhash64(item)) AS digest",
         "bit_xor(xxhash64(item, 1)) AS second_digest",
         "bit_xor(shiftleft(1L, hash(item) & 63)) AS sketch",
+        f"{prefix_end(least)} AS as_larger",
+        f"{prefix_end(2 * least / (1 + least))} AS as_smaller",
     )
+
+
+def _with_copies(sets: DataFrame) -> DataFrame:
+    """Add the number of ``copies`` of each set, and the lowest id among them as ``original``."""
+    fingerprint = ["digest", "second_digest", "size"]
     equal = aggregate(sets, fingerprint, "min(id) AS original", "count(*) AS copies")
-    return lookup(sets, equal.where("copies > 1"), fingerprint).selectExpr(
-        "id",
-        "size",
-        "sketch",
-        "coalesce(original, id) AS original",
-        "coalesce(copies, 1) AS copies",
-    )
+    marked = lookup(sets, equal.where("copies > 1"), fingerprint)
+    return derive(marked, original="coalesce(original, id)", copies="coalesce(copies, 1)")
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     """Pairs of sets that share a rare item and whose sizes and sketches allow the similarity."""
-    # Ranks are coarse, so that a huge set has few of them to sort. Ties only lengthen a prefix.
-    rank = "int(log2(count(*)) * 8) * 256 + (hash(item) & 255) AS rank"
-    ranks = aggregate(members, ["item"], rank)
-    ranked = materialize(
-        lookup(members, ranks, ["item"], "inner").selectExpr("id", "size", "sketch", "item", "rank")
-    )
-    tails = derive(
-        aggregate(ranked, ["id", "size", "rank"], "count(*) AS items"),
-        tail="sum(items) OVER (PARTITION BY id ORDER BY rank DESC)",
-    )
-    # If the first shared item has some rank, at most the tail from that rank on can be shared.
-    limits = aggregate(
-        tails,
-        ["id"],
-        f"max(IF({_at_least('tail', least, 'size')}, rank, NULL)) AS as_larger",
-        f"max(IF({_at_least('tail', 2 * least / (1 + least), 'size')}, rank, NULL)) AS as_smaller",
+    prefixes = materialize(
+        members.where("rank <= as_larger").selectExpr(
+            "item", "id", "size", "sketch", "rank <= as_smaller AS in_short_prefix"
+        )
     )
-    prefixes = materialize(lookup(ranked, limits, ["id"], "inner").where("rank <= as_larger"))
     larger = prefixes.selectExpr("item", "id", "size", "sketch")
-    smaller = prefixes.where("rank <= as_smaller").selectExpr(
+    smaller = prefixes.where("in_short_prefix").selectExpr(
         "item", "id AS other_id", "size AS other_size", "sketch AS other_sketch"
     )
     # An item flips one bit of a sketch, so two sketches differ in no more bits than their sets do.
