@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from bestiary.jobs import JOBS
 from bestiary.plans.validation import RejectedRowsError
-from bestiary.session import cluster_session, local_session
+from bestiary.session import cluster_session, local_session, size_tasks_for
 from bestiary.sources.raw import SourceError
 from bestiary.storage.store import ConflictError, MissingTableError
 from bestiary.streaming.runner import Pace
@@ -24,8 +24,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 
+    spark = local_session(cores) if cores else cluster_session()
+    if folder := options.get("source") or options.get("folder"):
+        size_tasks_for(spark, folder)
     try:
-        result = job(local_session(cores) if cores else cluster_session(), **options)
+        result = job(spark, **options)
     except (SourceError, RejectedRowsError, MissingTableError, ConflictError) as error:
         raise SystemExit(str(error)) from error
     if output:

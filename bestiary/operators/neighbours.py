@@ -1,44 +1,47 @@
 """Exact nearest neighbours among points with a few whole-number coordinates.
 
-Spark cuts the space at quantiles, level by level, until every cell is small. Each point first
+Spark cuts the space at quantiles, level by level, until every cell fits a task. Each point first
 searches its own cell, which tells how far off its neighbours can be at most, and then visits only
 those other cells whose bounding box lies within that distance.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 
+from bestiary.operators import cell_search
 from bestiary.operators.joins import lookup
 from bestiary.operators.relational import aggregate, derive, spread, union_all
 from bestiary.storage.scratch import materialize
 
-CELL_POINTS = 2048
+# Large cells save visits, but every core should get one. Their size stays within these limits.
+MIN_CELL_POINTS, MAX_CELL_POINTS = 2_000, 100_000
 SLABS_PER_CUT = 8
-# So many points search a cell together, which keeps their distances in the processor's cache.
-_BLOCK_POINTS = 64
-# Far above the relative rounding error of a distance that is computed from a matrix product.
-_ROUNDING = 1e-12
 _HITS = "id bigint, neighbour_id bigint, squared double"
 
+# The task travels with the job, so executors do not need this package.
+register_pickle_by_value(cell_search)
+
 
 def nearest_neighbours(
-    points: DataFrame, axes: Sequence[str], count: int, cell_points: int = CELL_POINTS
+    points: DataFrame, axes: Sequence[str], count: int, cell_points: int | None = None
 ) -> DataFrame:
     """Per ``id``, the ``count`` nearest others: ``position``, ``neighbour_id``, ``distance``."""
     points = materialize(points.selectExpr("id", *axes))
     # However many points share a spot, count + 1 of them are enough to answer every search.
     turn = f"row_number() OVER (PARTITION BY {', '.join(axes)} ORDER BY id)"
-    delegates = materialize(derive(points, turn=turn).where(f"turn <= {count + 1}").drop("turn"))
-    crowds = aggregate(delegates, axes, "sort_array(collect_list(id)) AS ids")
-    in_crowds = lookup(points, crowds.where(f"size(ids) > {count}"), axes, "inner")
-    surplus = in_crowds.where("NOT array_contains(ids, id)").selectExpr(
-        "id", f"explode(slice(ids, 1, {count})) AS neighbour_id", "0D AS squared"
-    )
-
-    hits = _search(delegates, axes, count, max(cell_points, count + 1)).union(surplus)
+    delegates = materialize(derive(points, turn=turn).where(f"turn <= {count + 1}"))
+    last = delegates.where(f"turn > {count}").selectExpr(*axes, "id AS last_id")
+    crowds = delegates.where(f"turn <= {count}").withColumnRenamed("id", "neighbour_id")
+    in_crowds = lookup(points, crowds.join(last, list(axes)), axes, "inner")
+    surplus = in_crowds.where("id > last_id").selectExpr("id", "neighbour_id", "0D AS squared")
+
+    if cell_points is None:
+        per_core = delegates.count() // points.sparkSession.sparkContext.defaultParallelism
+        cell_points = min(max(2 * per_core, MIN_CELL_POINTS), MAX_CELL_POINTS)
+    hits = _search(delegates.drop("turn"), axes, count, max(cell_points, count + 1)).union(surplus)
     ranked = derive(
         hits, position="row_number() OVER (PARTITION BY id ORDER BY squared, neighbour_id)"
     )
@@ -48,8 +51,10 @@ def nearest_neighbours(
 
 
 def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int) -> DataFrame:
+    def closest(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        return cell_search.closest_residents(visitors, residents, list(axes), count)
+
     placed, levels = _cut_into_cells(points, axes, cell_points)
-    closest = _closest_in_cell(list(axes), count)
     cells = spread(placed, "cell").groupBy("cell")
     at_home = materialize(cells.applyInPandas(lambda cell: closest(cell, cell), _HITS))
     if len(levels) == 1:
@@ -130,31 +135,3 @@ def _measure_cells(points: DataFrame, axes: Sequence[str], cell_points: int) ->
         cuts="transform(quantiles[axis], cut -> least(cut, high[axis] - 1))",
         diagonal="aggregate(spans, 0D, (total, span) -> total + span * span)",
     ).drop("spans", "quantiles")
-
-
-def _closest_in_cell(
-    axes: list[str], count: int
-) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The task that finds each visitor's ``count`` closest residents below its ``bound``."""
-
-    def closest(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        origin = residents[axes].median().round().to_numpy()
-        spots, seekers = (rows[axes].to_numpy(float) - origin for rows in (residents, visitors))
-        spot_norms, seeker_norms = (spots**2).sum(axis=1), (seekers**2).sum(axis=1)
-        bounds, pairs = visitors["bound"].to_numpy(), []
-        for block in np.array_split(np.arange(len(seekers)), len(seekers) // _BLOCK_POINTS + 1):
-            # A matrix product shortlists; one more than needed, as a point may find itself.
-            rough = seeker_norms[block, None] + spot_norms - 2 * seekers[block] @ spots.T
-            last = min(count, len(spots) - 1)
-            reach = np.minimum(np.partition(rough, last, axis=1)[:, last], bounds[block])
-            reach += _ROUNDING * (reach + seeker_norms[block])
-            row, spot = np.divmod(np.flatnonzero(rough <= reach[:, None]), len(spots))
-            pairs.append((block[row], spot))
-        seeker, spot = map(np.concatenate, zip(*pairs, strict=True))
-        ids, neighbour_ids = visitors["id"].to_numpy()[seeker], residents["id"].to_numpy()[spot]
-        squared = ((seekers[seeker] - spots[spot]) ** 2).sum(axis=1)
-        hits = pd.DataFrame({"id": ids, "neighbour_id": neighbour_ids, "squared": squared})
-        hits = hits[(ids != neighbour_ids) & (squared < bounds[seeker])]
-        return hits.sort_values(["squared", "neighbour_id"]).groupby("id").head(count)
-
-    return closest

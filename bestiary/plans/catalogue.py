@@ -49,6 +49,7 @@ class Catalogue(ABC):
         The same aggregation picks the first row of each key, so this takes a single shuffle.
         """
         owner, position = TABLES[table].key
+        # A stored row that came from a delivery has no line, and no rival either.
         lines = self._lines(TABLES[table], [owner, position, *patterns]).fillna({"line_no": 0})
         cells = (
             f"min_by({column}, IF({position} = {n}, line_no, NULL)) AS {pattern.format(label)}"

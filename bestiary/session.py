@@ -7,6 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from bestiary.storage.folder import Folder
+
+# A learnset row takes about four bytes in Parquet and twenty times that in memory, so a task is
+# given less input than Spark's usual 128 MB.
+BYTES_PER_TASK = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,3 +45,15 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.codegen.useIdInClassName": "false",
     }
     return cluster_session({**local, **(settings or {})})
+
+
+def size_tasks_for(spark: SparkSession, folder: str) -> None:
+    """Fit file splits and shuffles to the data in a folder, unless the application sets them."""
+    partitions = max(Folder(spark, folder).total_bytes() // BYTES_PER_TASK, 200)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": BYTES_PER_TASK,
+        "spark.sql.shuffle.partitions": min(partitions, MAX_SHUFFLE_PARTITIONS),
+    }
+    for setting, value in sizes.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)

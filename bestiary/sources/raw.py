@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from copy import copy
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,9 +103,9 @@ class RawSources:
         if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
             return [f"{table} is missing"]
         try:
-            found = dict(self.spark.read.parquet(self.path(table)).dtypes)
-        except AnalysisException as error:
-            return [f"{table} cannot be read ({error.getCondition()})"]
+            found = dict(self.spark.read.parquet(self.path(table), mergeSchema=True).dtypes)
+        except (AnalysisException, Py4JJavaError):
+            return [f"{table} is not made of Parquet files with one schema"]
         return [
             f"{table}.{column} should be {declared} but is {found.get(column, 'missing')}"
             for column, declared in RAW_TABLES[table].items()

@@ -32,6 +32,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._locate(name))
 
+    def total_bytes(self) -> int:
+        """The size of all files in and below the folder; 0 if it is missing."""
+        root = self._new_path(self.root)
+        return self._files.getContentSummary(root).getLength() if self._files.exists(root) else 0
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it is missing."""
         if not self.exists(name):

@@ -10,7 +10,7 @@ ENTITY_IDS = [*range(1, 16), *LONG_IDS]
 LIST_IDS = [1, 2, 3, 4, 5, 70, -1, 2**63 - 1]
 ENTITY_FILES = ("species", "forms", "moves", "evolutions")
 INTS = [0, 1, 2, 5, 40, 40, 255, -7, 2**31 - 1, -(2**31)]
-TEXTS = ["thistlenub", "Thistlenub", "", " ", "a\r\n\f\nb \nc\t\xad\u2028", "ｚ", "😀", "x", "y", "it's"]
+TEXTS = ["thistlenub", "Thistlenub", "", " ", "a\r\n\f\nb \nc\t\xad\u2028", "ｚ", "😀", "it's"]
 METHODS = ["inherited", "inherited", "ｚ", "😀"]
 MALFORMED = [" ", "1.5", "n/a", "1e2", "0x1F", "1_0", "٣", "\x011", "\xa01", "+-1", str(2**63)]
 CHOICES = {

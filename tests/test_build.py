@@ -131,7 +131,9 @@ def test_bad_sources_stop_a_build_before_any_write(spark, tmp_path, target):
     tables["form_stats"] = pa.table({"line_no": [1], "form_id": ["one"]})
     for name, table in tables.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
-    with pytest.raises(SourceError) as refusal:
+    # Made up: the error page of a failed download in place of a table.
+    (tmp_path / "species.parquet").write_text("<h1>Service unavailable</h1>")
+    with pytest.raises(SourceError, match="species is not made of Parquet files") as refusal:
         build_catalogue(spark, str(tmp_path), target)
     for problem in ("moves is missing", "forms.height should be int", "bigint but is string"):
         assert problem in str(refusal.value)

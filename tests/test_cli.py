@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from bestiary import session
 from bestiary.cli import build_parser, main
 from bestiary.jobs import JOBS
 
@@ -33,6 +34,17 @@ def test_faults_in_the_data_end_with_a_message(raw, tmp_path, target):
         main(["load_types", str(tmp_path)])
 
 
+def test_tasks_are_sized_from_the_input_unless_the_user_did(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 10)
+    (tmp_path / "input").write_bytes(bytes(7000))
+    own = spark.newSession()
+    own.conf.unset("spark.sql.shuffle.partitions")
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    session.size_tasks_for(own, str(tmp_path))
+    assert own.conf.get("spark.sql.shuffle.partitions") == "700"
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -6,12 +6,14 @@ from itertools import combinations
 from math import dist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from bestiary.functions.graphs import reached_by_step, steps_to
 from bestiary.functions.scalars import is_malformed, whole_number
 from bestiary.operators import joins, overlap
 from bestiary.operators.bitsets import bits_of, block_of, unpack
+from bestiary.operators.cell_search import closest_residents
 from bestiary.operators.clustering import k_means
 from bestiary.operators.hierarchy import ancestor_pairs, connected_components, walk_to_roots
 from bestiary.operators.neighbours import nearest_neighbours
@@ -129,6 +131,15 @@ def test_all_similar_sets_are_found(spark, threshold, monkeypatch):
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize(("count", "bound"), [(5, np.inf), (5, 300.0), (500, np.inf)])
+def test_a_search_within_a_cell_skips_no_close_resident(count, bound):
+    spots = np.random.default_rng(8).standard_cauchy((2500, 3)).clip(-1e6, 1e6) * 20 // 1
+    residents = pd.DataFrame(spots, columns=[*"xyz"]).assign(id=range(2500), bound=bound)
+    hits = closest_residents(residents[::3], residents, [*"xyz"], count)
+    squared = np.sort(((spots[::3, None] - spots) ** 2).sum(axis=2))[:, 1 : count + 1]
+    assert list(hits.squared) == list(squared[squared < bound])
+
+
 @pytest.mark.parametrize("size", [1, 4, 900])
 def test_nearest_neighbours_are_exact(spark, size):
     dice = random.Random(7)
