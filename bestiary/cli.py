@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("bestiary").setLevel(logging.INFO)
     spark = local_session(cores) if cores else cluster_session()
     if folder := options.get("source") or options.get("folder"):
         size_tasks_for(spark, folder)

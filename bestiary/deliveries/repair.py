@@ -30,7 +30,8 @@ def csv_requote(
     """Repair the delivered ``flavor_text`` files. None is rejected and no text is lost.
 
     The repaired files, headers included, are published as ``repaired_flavor_text``, a table of
-    whole files like ``csv_files``. ``export`` names a new folder to get them as plain files too.
+    whole files like ``csv_files``, which spares the file system millions of tiny files. ``export``
+    names a new folder to get them as plain files too.
 
     The result reads them back, one row per data record: ``field_count``, the ``flavor_text`` field
     and the ``repaired`` record.

@@ -48,4 +48,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of rows that are much work but so small that Spark would not."""
-    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *by)
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(2 * spark.sparkContext.defaultParallelism, configured), *by)

@@ -1,11 +1,44 @@
-"""Keep a stored table quick to read."""
+"""Look after a built catalogue: see what a release changed, and keep tables quick to read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.operators.relational import row_counts
+from bestiary.operators.relational import aggregate, row_counts, union_all
+from bestiary.plans.model import Table
 from bestiary.plans.tables import TABLES
 from bestiary.storage.merge import clustered
-from bestiary.storage.store import Store
+from bestiary.storage.store import Change, MissingTableError, Store
+
+
+def compare_releases(spark: SparkSession, folder: str, since: int | None = None) -> DataFrame:
+    """Per ``table_name``: how many rows were ``added``, ``removed`` or ``changed``.
+
+    The newest release is held against release ``since``, by default the one before it. Run this
+    after a rebuild to see what the new sources did. Tables with the same files are not read.
+    """
+    store = Store(spark, folder)
+    newest = store.release()
+    if not newest:
+        raise MissingTableError(f"{folder} has no tables")
+    before, after = store.snapshot(newest - 1 if since is None else since), store.snapshot(newest)
+
+    def differences(table: Table) -> DataFrame:
+        old, new = before.get(table.name), after.get(table.name)
+        no_rows = Change(table.name, table.schema)
+        digest = f"xxhash64(to_json(struct({', '.join(table.column_names)})))"
+        sides = [
+            store.rows_of(side if side and old != new else no_rows).selectExpr(
+                *table.key, f"{digest} AS {name}"
+            )
+            for name, side in (("old", old), ("new", new))
+        ]
+        keys = aggregate(union_all(sides), table.key, "max(old) AS old", "max(new) AS new")
+        return keys.where("old IS DISTINCT FROM new").selectExpr(
+            f"'{table.name}' AS table_name",
+            "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed')) AS change",
+        )
+
+    found = union_all([differences(table) for table in TABLES.values()])
+    return aggregate(found, ["table_name", "change"], "count(*) AS row_count")
 
 
 def compact_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

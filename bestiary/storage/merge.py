@@ -29,12 +29,14 @@ def merge_into(
 
     Where a key is stored and ``when`` holds, each column of ``update`` is set to its expression.
     Both see the stored row as ``old`` and the given one as ``new``. Other keys are added if
-    ``insert`` is set, which also creates the table.
+    ``insert`` is set; without it, the table must be there already.
     """
-    if insert and table not in store.snapshot():
+    current = store.snapshot().get(table)
+    if insert and not (current and current.paths):
         return store.stage(table, rows.sortWithinPartitions(*key))
-    current = store.published(table)
     unchanged = replace(current, paths=())
+    if not current.paths:
+        return unchanged
 
     stored, key = store.rows_of(current), list(key)
     changed = materialize(_changed_rows(stored, materialize(rows), key, update or {}, when, insert))

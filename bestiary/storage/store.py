@@ -7,6 +7,7 @@ overwritten or deleted.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
 _publishing = Lock()
 
 
@@ -81,6 +83,9 @@ class Store:
 
     def rows_of(self, change: Change) -> DataFrame:
         """The rows of a change, published or not."""
+        if not change.paths:
+            # The filter lets Spark see that there is nothing to compute.
+            return self.spark.createDataFrame([], change.schema).where("false")
         reader = self.spark.read.schema(change.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self.folder.path, change.paths))
 
@@ -123,6 +128,7 @@ class Store:
             after = {"tables": tables, "batches": batches}
             if after != before:
                 self.folder.create_text(_release_file(release + 1), json.dumps(after, indent=1))
+                _log.info("Published release %d of %s", release + 1, self.folder.root)
 
     def _listing(self, release: int) -> dict:
         if release == 0:
@@ -133,9 +139,11 @@ class Store:
         for attempt in self.folder.children(f"data/{table}") if run else ():
             finished = f"data/{table}/{attempt}"
             if attempt.startswith(f"{run}-") and self.folder.exists(f"{finished}/_SUCCESS"):
+                _log.info("Keeping %s from an earlier attempt", finished)
                 return finished
         folder = f"data/{table}/{run or 'rows'}-{uuid4().hex}"
         writer.parquet(self.folder.path(folder))
+        _log.info("Wrote %s", folder)
         return folder
 
 

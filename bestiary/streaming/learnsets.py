@@ -32,7 +32,9 @@ def stream_learnset_ingest(
     def stage_batch(batch: DataFrame) -> list[Change]:
         judged = judge(LEARNSETS, batch, RawSources(spark, source))
         entries = judged.where("reason IS NULL").drop("reason")
-        rejected = judged.where("reason IS NOT NULL")
+        rejected = judged.where("reason IS NOT NULL").select(
+            "line_no", "reason", *LEARNSETS.column_names
+        )
         # An entry that came from a delivery has no line, and gives way to the feed.
         is_earlier = "old.line_no IS NULL OR new.line_no < old.line_no"
         update = {"level": "new.level", "line_no": "new.line_no"}

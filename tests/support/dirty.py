@@ -69,7 +69,7 @@ def _value(dice: random.Random, file: str, column: str, kind: Kind) -> object:
 def _pictures(dice: random.Random) -> list[tuple]:
     proper = ("{}.png", "shiny/{}.png", "back/{}.png")
     look_alikes = ("back/shiny/{}.png", "0{}.png", "+{}.png", "{}.PNG", "{}.png\n", "{}-winter.png")
-    paths = [form.format(n) for n in (*ENTITY_IDS, 99, 2**64) for form in proper + look_alikes]
+    paths = [form.format(n) for n in (*ENTITY_IDS, -9, 2**64) for form in proper + look_alikes]
     contents = [None, b"", b"not found", *(dice.randbytes(size) for size in (1, 2, 57, 58, 300))]
     return [
         (path, minute(dice.randrange(999)), dice.choice(contents))

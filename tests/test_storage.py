@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from bestiary.concurrency import call_together
-from bestiary.plans.upkeep import compact_table
+from bestiary.plans.upkeep import compact_table, compare_releases
 from bestiary.storage.folder import Folder
 from bestiary.storage.merge import merge_into
 from bestiary.storage.scratch import materialize, scratch_path, scratch_scope
@@ -75,6 +75,22 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
     assert [row.id for row in store.read("scores").collect()] == [1, 2, 3]
 
 
+def test_releases_are_compared_key_by_key(spark, store):
+    def publish(*rows):
+        generations = frame(spark, "id bigint, main_region string, identifier string", rows)
+        store.publish(store.replacing(store.stage("generations", generations)))
+
+    publish((1, "a", "same"), (2, None, "shifted"), (3, "a", "gone"))
+    publish((1, "a", "same"), (2, "shifted", None), (4, "a", "new"), (5, "a", "new"))
+    assert rows_of(compare_releases(spark, store.folder.root)) == [
+        ("generations", "added", 2),
+        ("generations", "changed", 1),
+        ("generations", "removed", 1),
+    ]
+    from_nothing = compare_releases(spark, store.folder.root, since=0)
+    assert rows_of(from_nothing) == [("generations", "added", 4)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
     lasting = materialize(scores(spark, (1, 1)))
