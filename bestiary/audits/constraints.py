@@ -106,7 +106,7 @@ def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
     sources = RawSources(spark, source)
     counted = [
         sources.table(table).selectExpr(f"array({', '.join(map(figures, fields))}) AS figures")
-        for table, fields in _fields_by_raw_table(Table.requires)
+        for table, fields in _fields_by_raw_table(_must_be_filled)
     ]
     return union_all(counted).selectExpr("inline_outer(figures)")
 
@@ -147,6 +147,11 @@ def audit_number_casts(spark: SparkSession, source: str) -> DataFrame:
     return union_all(findings).where("raw_value IS NOT NULL")
 
 
+def _must_be_filled(table: Table, column: Column) -> bool:
+    """A required column may still be null in its source if the load cleans nulls away."""
+    return table.requires(column) and column.clean is None
+
+
 def _fields_by_raw_table(
     chosen: Callable[[Table, Column], bool],
 ) -> Iterator[tuple[str, list[_Field]]]:

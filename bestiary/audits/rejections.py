@@ -46,13 +46,13 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     would bring back. A strict build has none. Raw sources are first built into scratch space.
     """
     catalogue, findings = BuiltCatalogue(built_store(spark, folder)), []
-    for parent in sorted({c.references for t in TABLES.values() for c in t.columns} - {None}):
+    for parent in sorted({c.references for t in TABLES.values() for c in t.foreign_keys}):
         uses = [
             catalogue.read(table.name, id=column.name).selectExpr(
                 f"'{table.name}' AS table_name", f"'{column.name}' AS column_name", "id"
             )
             for table in TABLES.values()
-            for column in table.columns
+            for column in table.foreign_keys
             if column.references == parent
         ]
         used = aggregate(union_all(uses), uses[0].columns, "count(*) AS row_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 JOB_MODULES = {
     "sources": ("remote", "landed"),
-    "plans": ("build", "loads", "patches", "upkeep"),
+    "plans": ("build", "loads", "patches", "statements", "upkeep"),
     "deliveries": ("manifest", "staging", "repair", "upgrades"),
     "audits": ("constraints", "rejections", "learnsets", "gaps", "profiles"),
     "reports": (

@@ -1,13 +1,13 @@
-"""Build the whole catalogue in one run, and open it for SQL."""
+"""Build the whole catalogue in one run."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
 from bestiary.operators.relational import row_counts
-from bestiary.plans.catalogue import BuiltCatalogue, Catalogue
+from bestiary.plans.catalogue import BuiltCatalogue
 from bestiary.plans.conversion import with_patches
 from bestiary.plans.inserts import (
     Insert,
@@ -23,18 +23,6 @@ from bestiary.plans.validation import judge
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Change, Store
 
-REGION_SUMMARY = """
-SELECT o.generation, o.region, o.type1,
-       count(*) AS form_count,
-       count(o.front_default) AS pictured_forms,
-       max(o.base_stat_total) AS best_total,
-       coalesce(sum(l.entry_count), 0) AS learnset_entries
-FROM form_overview o
-LEFT JOIN (SELECT form_id, count(*) AS entry_count FROM learnsets GROUP BY form_id) l
-       ON l.form_id = o.id
-GROUP BY o.generation, o.region, o.type1
-"""
-
 
 def build(sources: RawSources, store: Store, strict: bool = False) -> None:
     """Write all tables, parents first, and publish them as one release in place of the old ones.
@@ -77,13 +65,6 @@ def built_store(spark: SparkSession, folder: str) -> Store:
     return store
 
 
-def register_views(catalogue: Catalogue) -> None:
-    """Offer the 17 tables and the overview to ``spark.sql`` under their names."""
-    for name in TABLES:
-        catalogue.read(name).createOrReplaceTempView(name)
-    overview(catalogue).createOrReplaceTempView(OVERVIEW_VIEW)
-
-
 def build_catalogue(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -98,18 +79,3 @@ def build_catalogue(
     catalogue = BuiltCatalogue(store)
     overview(catalogue).createOrReplaceTempView(OVERVIEW_VIEW)
     return row_counts({name: catalogue.read(name, *table.key) for name, table in TABLES.items()})
-
-
-def query_catalogue_by_sql(
-    spark: SparkSession,
-    folder: str,
-    statement: str = REGION_SUMMARY,
-    parameters: Mapping[str, object] | None = None,
-) -> DataFrame:
-    """Run Spark SQL against the tables and the overview of a catalogue.
-
-    ``parameters`` fill the statement's ``:name`` markers. The views stay registered for further
-    statements. The default statement summarises the forms of each region by primary type.
-    """
-    register_views(BuiltCatalogue(built_store(spark, folder)))
-    return spark.sql(statement, args=dict(parameters or {}))

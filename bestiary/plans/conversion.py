@@ -43,8 +43,8 @@ def required_parents(table: Table, sources: RawSources) -> dict[str, DataFrame]:
     """The columns in which an unknown id drops the row silently, each with its known ids."""
     return {
         column.name: sources.id_lines(column.references)
-        for column in table.columns
-        if column.drop_unknown and column.references
+        for column in table.foreign_keys
+        if column.drop_unknown
     }
 
 

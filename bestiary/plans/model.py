@@ -100,10 +100,15 @@ class Table:
         """The columns and their types as DDL."""
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
+    @property
+    def foreign_keys(self) -> list[Column]:
+        """The columns that refer to a table."""
+        return [column for column in self.columns if column.references]
+
     @property
     def parents(self) -> set[str]:
         """The other tables that this one refers to."""
-        return {column.references for column in self.columns if column.references} - {self.name}
+        return {column.references for column in self.foreign_keys} - {self.name}
 
     def column(self, name: str) -> Column:
         """The column of that name."""

@@ -178,7 +178,7 @@ FLAVOR_TEXTS = Table(
     columns=(
         _known("species_id", "species"),
         Column("version_id", "int"),
-        Column("flavor_text", "string", clean=single_line),
+        Column("flavor_text", "string", clean=single_line, required=True),
     ),
     source="flavor_text",
     where=IN_ENGLISH,
@@ -216,7 +216,7 @@ LEARNSETS = Table(
         Column(
             "learn_method", "string", source="method_id", named_by="move_methods", drop_unknown=True
         ),
-        Column("level", "int", clean=zero_if_null, default="0"),
+        Column("level", "int", clean=zero_if_null, required=True, default="0"),
     ),
 )
 

@@ -35,11 +35,7 @@ def judge(
     stored: DataFrame | None = None,
     order: str = "line_no",
 ) -> DataFrame:
-    """Convert source rows for insertion and say why any of them must be rejected.
-
-    The result has the table's columns, the ``order`` column and ``reason``, which names every
-    broken rule and is null for a good row. Only the first row of a key can be good, and only if
-    ``stored`` lacks the key; the others are rejected or left out, as the table prescribes.
+    """Convert source rows and apply ``check_rules``; a malformed number rejects its row too.
 
     Foreign keys are judged against the ids in the parent's source, so one bad row does not take
     all the rows that depend on it along.
@@ -50,9 +46,34 @@ def judge(
         if kind.is_number_text
     }
     carried = [f"{test} AS _malformed_{name}" for name, test in malformed.items()]
-    rows = convert(table, rows, sources, carry=[order, *carried])
+    converted = convert(table, rows, sources, carry=[order, *carried])
     rules = {f"malformed {name}": f"_malformed_{name}" for name in malformed}
+    # The conversion has already dropped the orphans of the other foreign keys.
+    parents = {
+        column.name: sources.ids(column.references)
+        for column in table.foreign_keys
+        if not column.drop_unknown
+    }
+    return check_rules(table, converted, parents, stored, order, rules)
+
+
+def check_rules(
+    table: Table,
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    stored: DataFrame | None,
+    order: str,
+    further_rules: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Say why any rows for a table must be rejected. ``parents`` has the known ids per column.
 
+    The result has the table's columns, the ``order`` column and ``reason``, which names every
+    broken rule and is null for a good row. Only the first row of a key can be good, and only if
+    ``stored`` lacks the key; the others are rejected or left out, as the table prescribes.
+    """
+    rules = dict(further_rules or {})
+    # Without needless rules on its values, a search for rejected keys happens before the shuffle.
+    nullable = {field.name for field in rows.schema if field.nullable}
     if table.rejects_repeats:
         rows = _flag_taken_keys(table, rows, stored, order)
         rules["repeated key"] = "_taken"
@@ -63,13 +84,13 @@ def judge(
 
     for column in table.columns:
         name = column.name
-        if table.requires(column):
+        if table.requires(column) and name in nullable:
             rules[f"null {name}"] = f"{name} IS NULL"
         if column.check:
             rules[f"breaks {column.check.name}"] = column.check.broken_by(name)
-        if column.references and not column.drop_unknown:
+        if name in parents:
             join = join_list if is_list(column.references) else lookup
-            rows = flag_known(rows, name, sources.ids(column.references), f"_known_{name}", join)
+            rows = flag_known(rows, name, parents[name], f"_known_{name}", join)
             rules[f"unknown {name}"] = f"{name} IS NOT NULL AND NOT _known_{name}"
 
     broken = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in rules.items())

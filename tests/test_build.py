@@ -1,5 +1,6 @@
 """Building the whole catalogue, and reading it afterwards."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,8 +11,9 @@ from bestiary.audits.rejections import dangling_references, rejected_rows
 from bestiary.concurrency import run_together
 from bestiary.jobs import JOBS
 from bestiary.plans import build
-from bestiary.plans.build import build_catalogue, build_order, query_catalogue_by_sql
+from bestiary.plans.build import build_catalogue, build_order
 from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.statements import insert_into, query_catalogue_by_sql
 from bestiary.plans.tables import TABLES
 from bestiary.plans.validation import RejectedRowsError
 from bestiary.sources.raw import SourceError
@@ -84,7 +86,7 @@ def test_rejections_are_known_before_the_build(spark, dirty, built_dirty):
 def test_children_of_rejected_parents_are_found(spark, built_dirty, built_clean, expected_tables):
     expected = []
     for table in TABLES.values():
-        for column in (column for column in table.columns if column.references):
+        for column in table.foreign_keys:
             used = expected_tables[table.name][column.name].to_pylist()
             missing = set(used) - {None, *expected_tables[column.references]["id"].to_pylist()}
             expected += [(table.name, column.name, value, used.count(value)) for value in missing]
@@ -124,6 +126,28 @@ def test_the_default_statement_summarises_the_regions(spark, built_clean):
     ]
 
 
+def test_an_insert_fills_defaults_and_keeps_the_rules(spark, built_clean, target):
+    shutil.copytree(built_clean, target)
+    copies = "SELECT id + 2 AS id, identifier || '-plus' AS identifier, power FROM moves"
+    added = insert_into(spark, target, "moves", copies)
+    assert rows_of(added, "id", "identifier", "power", "priority", "name") == [
+        (4, "move-2-plus", 100, 0, None),
+        (5, "move-3-plus", None, 0, None),
+    ]
+    stats = "VALUES (3, 1, 5, 0), (3, 2, 5, NULL), (9, 1, 5, 0), (1, 1, 5, 0), (3, 1, 5, 0)"
+    with pytest.raises(RejectedRowsError) as refusal:
+        insert_into(spark, target, "form_stats", f"{stats} t (form_id, stat_id, base_stat, effort)")
+    reasons = [reason for (reason,) in rows_of(refusal.value.rejected["form_stats"], "reason")]
+    assert reasons == ["null effort", "repeated key", "repeated key", "unknown form_id"]
+
+    entry = "SELECT 9 form_id, 1 version_group_id, 4 move_id, 'gift' learn_method, NULL level"
+    with pytest.raises(RejectedRowsError, match="unknown form_id; null level"):
+        insert_into(spark, target, "learnsets", entry)
+    with pytest.raises(ValueError, match="no column colour"):
+        insert_into(spark, target, "species", "SELECT 'red' AS colour")
+    assert Store(spark, target).release() == 2
+
+
 def test_bad_sources_stop_a_build_before_any_write(spark, tmp_path, target):
     tables = raw_tables(CLEAN)
     del tables["moves"]

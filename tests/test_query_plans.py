@@ -10,10 +10,13 @@ from bestiary.operators import sizes
 from bestiary.operators.joins import drop_orphans, keep_known, lookup
 from bestiary.operators.keyed import first_rows
 from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.tables import LEARNSETS
+from bestiary.plans.validation import judge
 from bestiary.reports.forms import form_card, form_overview, top_forms_by_stat_total
 from bestiary.reports.moves import games_by_move, move_reach
 from bestiary.reports.stats import top_forms_per_type
 from bestiary.reports.types import type_matchups
+from bestiary.sources.raw import RawSources
 from tests.support.compare import assert_matches_twin
 from tests.support.tables import frame, rows_of
 
@@ -92,5 +95,12 @@ def test_learnsets_shrink_before_they_meet_other_large_tables(crowded_spark, dir
     assert not re.search("level|mastery|sent_at", plan)
 
 
+def test_rejected_learnset_lines_are_found_without_shuffling_the_others(spark, dirty):
+    sources = RawSources(spark, dirty)
+    rejected = judge(LEARNSETS, sources.file("learnsets"), sources).where("reason IS NOT NULL")
+    plan = plan_of(rejected)
+    assert plan.index("null version_group_id") < plan.index("partial_min_by(level")
+
+
 def test_each_task_keeps_only_its_best_forms_of_a_type(spark, dirty):
     assert "row_number(), 10, Partial" in plan_of(top_forms_per_type(spark, dirty))
