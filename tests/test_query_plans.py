@@ -98,8 +98,9 @@ def test_learnsets_shrink_before_they_meet_other_large_tables(crowded_spark, dir
 def test_rejected_learnset_lines_are_found_without_shuffling_the_others(spark, dirty):
     sources = RawSources(spark, dirty)
     rejected = judge(LEARNSETS, sources.file("learnsets"), sources).where("reason IS NOT NULL")
-    plan = plan_of(rejected)
-    assert plan.index("null version_group_id") < plan.index("partial_min_by(level")
+    before_shuffle, _, after_shuffle = plan_of(rejected).partition("partial_min_by(level")
+    assert re.search(r"ondition ?:.*isnull\(version_group_id", before_shuffle)
+    assert ") Filter" not in after_shuffle
 
 
 def test_each_task_keeps_only_its_best_forms_of_a_type(spark, dirty):
