@@ -8,7 +8,7 @@ from bestiary.plans.build import built_store
 from bestiary.plans.catalogue import BuiltCatalogue
 from bestiary.plans.model import Table
 from bestiary.plans.tables import FILE_TABLES, TABLES
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Store
@@ -18,7 +18,7 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every source line that a build rejects: ``table_name``, ``line_no`` and ``reason``.
 
     A line that breaks several rules has a row for each, so this is the list of repairs that a
-    strict build needs. A built catalogue gives its stored reports; raw sources are judged without
+    strict build needs. A built catalogue gives its stored reports; raw sources are checked without
     building anything.
     """
     store, sources = Store(spark, folder), RawSources(spark, folder)
@@ -28,8 +28,8 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
         if published:
             rows = store.rows_of(published[table.rejected_name])
         else:
-            judged = judge(table, sources.file(table.source_name), sources)
-            rows = materialize(judged.where("reason IS NOT NULL").select("line_no", "reason"))
+            checked = validate(table, sources.file(table.source_name), sources)
+            rows = materialize(checked.where("reason IS NOT NULL").select("line_no", "reason"))
         return rows.selectExpr(f"'{table.name}' AS table_name", "line_no", "reason")
 
     tables = [table for table in FILE_TABLES if not published or table.rejected_name in published]

@@ -22,7 +22,7 @@ def positional(file: str, tolerant: bool = False) -> CsvLayout:
 
 
 def _row_rules(table: Table) -> dict[str, str]:
-    """The rules of a table that can be judged from one record alone."""
+    """The rules of a table that can be checked on one record alone."""
     rules = {f"null_{c.name}": f"{c.name} IS NULL" for c in table.columns if table.requires(c)}
     return rules | {c.check.name: c.check.broken_by(c.name) for c in table.columns if c.check}
 

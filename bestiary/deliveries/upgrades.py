@@ -24,7 +24,7 @@ from bestiary.plans.catalogue import open_catalogue
 from bestiary.plans.inserts import stage_insert
 from bestiary.plans.loads import load_table
 from bestiary.plans.tables import LEARNSETS
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
 from bestiary.sources.schemas import SOURCE_FILES
 from bestiary.storage.scratch import materialize
@@ -129,8 +129,8 @@ def stage_append(name: str, files: DataFrame, sources: RawSources, store: Store)
         if column not in layout.columns
     }
     rows = derive(records, origin="struct(file_no, record_no)", **never_delivered)
-    judged = judge(table, rows, sources, stored, order="origin")
-    added, refused = stage_insert(store, table, judged.selectExpr("*", "origin.*").drop("origin"))
+    checked = validate(table, rows, sources, stored, order="origin")
+    added, refused = stage_insert(store, table, checked.selectExpr("*", "origin.*").drop("origin"))
     report_schema = f"file_no bigint, record_no int, reason string, {table.schema}"
     bad_rows = Change(f"delivered_{name}_rejected_rows", report_schema, refused.paths)
     return Append(added, *store.replacing(bad_rows, bad_files))

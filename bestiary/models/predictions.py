@@ -1,7 +1,8 @@
 """Learn a column from the rows that have it, to fill in or question it in the others.
 
 Every fifth id is ``held_out``: its actual value is shown but never trained on, so the result itself
-tells how far the model can be trusted. Predictions are null only if there is nothing to learn from.
+tells how far the model can be trusted. Turn ``hold_out`` off to train on all rows. Predictions are
+null only if there is nothing to learn from.
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ _SPECIES_MARKS = {
 }
 
 
-def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
+def impute_base_experience(spark: SparkSession, folder: str, hold_out: bool = True) -> DataFrame:
     """Each form's ``actual`` base experience and one ``predicted`` from its stats and species.
 
     The model is a ridge regression on a logarithmic scale, which takes one pass to fit. Predictions
@@ -39,7 +40,7 @@ def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
     catalogue = open_catalogue(spark, folder)
     inputs = (*_traits(), "is_legendary", "effort = 2", "effort >= 3")
     forms = lookup(_measured_forms(catalogue), _species(catalogue), ["species_id"])
-    examples = _examples(forms, "form_id", "base_experience", _filled(inputs))
+    examples = _examples(forms, "form_id", "base_experience", _filled(inputs), hold_out)
     training = derive(_training(examples), label=_damped("actual"))
 
     lowest, highest = training.selectExpr("min(label)", "max(label)").first()
@@ -51,7 +52,7 @@ def impute_base_experience(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(examples).selectExpr("form_id", "held_out", "actual", predicted)
 
 
-def predict_legendary(spark: SparkSession, folder: str) -> DataFrame:
+def predict_legendary(spark: SparkSession, folder: str, hold_out: bool = True) -> DataFrame:
     """Each species' ``actual`` legendary flag and a ``score`` from 0 to 1 for how likely it is set.
 
     The model is a logistic regression on the species' traits and the means over its forms.
@@ -66,6 +67,7 @@ def predict_legendary(spark: SparkSession, folder: str) -> DataFrame:
         "species_id",
         "is_legendary",
         _filled((*_traits(), _damped("base_experience"))),
+        hold_out,
     )
     training = derive(_training(examples), label="double(actual)")
 
@@ -76,7 +78,7 @@ def predict_legendary(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("species_id", "held_out", "actual", "chances[1] AS score")
 
 
-def predict_type_from_moves(spark: SparkSession, folder: str) -> DataFrame:
+def predict_type_from_moves(spark: SparkSession, folder: str, hold_out: bool = True) -> DataFrame:
     """The actual and the predicted primary type of each form that learns any move.
 
     The model is naive Bayes on how many of a form's moves are of each type. Every form has the same
@@ -92,7 +94,7 @@ def predict_type_from_moves(spark: SparkSession, folder: str) -> DataFrame:
         typed, ["form_id"], f"array({', '.join(per_type)}) AS counts", "1 / count(*) AS weight"
     )
     forms = profiles.join(primary_types(catalogue), "form_id", "left")
-    examples = _examples(forms, "form_id", "type_id", "counts", "weight")
+    examples = _examples(forms, "form_id", "type_id", "counts", hold_out, "weight")
 
     seen = _training(examples).selectExpr("sort_array(collect_set(actual))").first()[0]
     predicted = "bigint(NULL)"
@@ -138,10 +140,12 @@ def _filled(inputs: Sequence[str]) -> str:
     return f"array({', '.join(pairs)})"
 
 
-def _examples(rows: DataFrame, key: str, actual: str, inputs: str, *others: str) -> DataFrame:
+def _examples(
+    rows: DataFrame, key: str, actual: str, inputs: str, hold_out: bool, *others: str
+) -> DataFrame:
     examples = rows.selectExpr(
         key,
-        f"{key} % {HOLD_OUT_EVERY} = 0 AS held_out",
+        f"{hold_out} AND {key} % {HOLD_OUT_EVERY} = 0 AS held_out",
         f"{actual} AS actual",
         f"CAST({inputs} AS array<double>) AS inputs",
         *others,

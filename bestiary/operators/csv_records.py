@@ -80,7 +80,7 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     faults = {"bad_width": _bad_width(layout), "bad_number": " OR ".join(unreadable) or "false"}
     faults |= layout.rules
     branches = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
-    judged = derive(
+    checked = derive(
         typed,
         fault=f"""CASE
             WHEN {"false" if layout.tolerant else has_open_quote("record")} THEN 'open_quote'
@@ -89,7 +89,7 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     )
     # The text is only kept where it may be needed for a report.
     text = "record" if layout.unique else "IF(fault IS NULL, NULL, record) AS record"
-    return judged.selectExpr(
+    return checked.selectExpr(
         "file_no", "record_no", "size(fields) AS field_count", *layout.columns, "fault", text
     )
 

@@ -10,8 +10,8 @@ SHORT_LIST_BYTES = 8 * 2**20
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark sizes a join as the product of its sides. The tables that are asked about here never
-    multiply rows, so the files that they read are a bound too, and often a far closer one.
+    Spark sizes a join as the product of its sides. A table with one row per key is no larger than
+    the files that it reads, so these are a bound too, and often a far closer one.
     """
     plan = table._jdf.queryExecution().optimizedPlan()
     limit = table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()

@@ -19,7 +19,7 @@ from bestiary.plans.inserts import (
 from bestiary.plans.model import Table
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
 from bestiary.plans.tables import SPRITES, TABLES
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Change, Store
 
@@ -37,8 +37,8 @@ def build(sources: RawSources, store: Store, strict: bool = False) -> None:
     def stage(table: Table) -> tuple[Change, ...]:
         if table is SPRITES:
             return (stage_sprites(store, sources, run=run),)
-        judged = judge(table, sources.file(table.source_name), sources)
-        return stage_insert(store, table, with_patches(table, judged, sources), run)
+        checked = validate(table, sources.file(table.source_name), sources)
+        return stage_insert(store, table, with_patches(table, checked, sources), run)
 
     staged = [done for wave in build_order() for done in run_together(store.spark, stage, wave)]
     if strict:

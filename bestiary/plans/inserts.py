@@ -1,4 +1,4 @@
-"""Write judged rows: the good ones for their table, the others for its report."""
+"""Write checked rows: the good ones for their table, the others for its report."""
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -23,14 +23,14 @@ class Insert(NamedTuple):
     rejected: Change
 
 
-def stage_insert(store: Store, table: Table, judged: DataFrame, run: str | None = None) -> Insert:
-    """Write the result of ``judge`` in one pass.
+def stage_insert(store: Store, table: Table, checked: DataFrame, run: str | None = None) -> Insert:
+    """Write the result of ``validate`` in one pass.
 
     Stored rows keep the ``line_no`` they came from. Each file is sorted by key, so that a lookup
     by key skips most of it.
     """
     routed = derive(
-        judged, destination=f"IF(reason IS NULL, '{table.name}', '{table.rejected_name}')"
+        checked, destination=f"IF(reason IS NULL, '{table.name}', '{table.rejected_name}')"
     )
     schemas = {
         table.name: f"{table.schema}, line_no bigint",

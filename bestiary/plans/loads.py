@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bestiary.plans import tables
 from bestiary.plans.inserts import raw_tables_for, refuse_rejections, stage_insert, stage_sprites
 from bestiary.plans.model import Table
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Store
 
@@ -24,8 +24,8 @@ from bestiary.storage.store import Store
 def load_table(table: Table, sources: RawSources, store: Store, strict: bool = False) -> DataFrame:
     """Insert the rows of a table's source file that the stored table lacks."""
     sources.verify(raw_tables_for([table]))
-    judged = judge(table, sources.file(table.source_name), sources, store.find(table.name))
-    insert = stage_insert(store, table, judged)
+    checked = validate(table, sources.file(table.source_name), sources, store.find(table.name))
+    insert = stage_insert(store, table, checked)
     if strict:
         refuse_rejections(store, [insert])
     store.publish([insert.accepted, *store.replacing(insert.rejected)])

@@ -72,8 +72,8 @@ def insert_into(spark: SparkSession, folder: str, table: str, statement: str) ->
     for key in definition.foreign_keys:
         if key.references == table:
             parents[key.name] = parents[key.name].union(rows.select("id")).distinct()
-    judged = check_rules(definition, rows, parents, stored, order="row_no")
-    insert = stage_insert(store, definition, judged.drop("row_no"))
+    checked = check_rules(definition, rows, parents, stored, order="row_no")
+    insert = stage_insert(store, definition, checked.drop("row_no"))
     refuse_rejections(store, [insert])
     store.publish([insert.accepted])
     return store.rows_of(insert.accepted).select(*definition.column_names)

@@ -28,7 +28,7 @@ class RejectedRowsError(RuntimeError):
         super().__init__("\n".join(["Nothing was published, because rows were rejected:", *lines]))
 
 
-def judge(
+def validate(
     table: Table,
     rows: DataFrame,
     sources: RawSources,
@@ -37,7 +37,7 @@ def judge(
 ) -> DataFrame:
     """Convert source rows and apply ``check_rules``; a malformed number rejects its row too.
 
-    Foreign keys are judged against the ids in the parent's source, so one bad row does not take
+    Foreign keys are checked against the ids in the parent's source, so one bad row does not take
     all the rows that depend on it along.
     """
     malformed = {

@@ -1,5 +1,7 @@
-"""What the forms learn. Every report first shrinks the learnsets, so a form that learns everything
-and a move that everyone learns spread over many tasks.
+"""What the forms learn.
+
+Every report shrinks the learnsets before it groups them by form or move alone, so a form that
+learns everything and a move that everyone learns are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession

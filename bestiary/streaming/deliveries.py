@@ -1,4 +1,4 @@
-"""Judge and stage delivered CSV files as they land."""
+"""Check and stage delivered CSV files as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,7 +8,7 @@ from bestiary.functions.scalars import utc_hour
 from bestiary.operators.bitsets import bits_of, block_of
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.tables import LEARNSETS
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
 from bestiary.storage.merge import merge_into, within_ranges
 from bestiary.storage.scratch import materialize
@@ -30,9 +30,9 @@ def stream_learnset_ingest(
     store = Store(spark, target)
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        judged = judge(LEARNSETS, batch, RawSources(spark, source))
-        entries = judged.where("reason IS NULL").drop("reason")
-        rejected = judged.where("reason IS NOT NULL").select(
+        checked = validate(LEARNSETS, batch, RawSources(spark, source))
+        entries = checked.where("reason IS NULL").drop("reason")
+        rejected = checked.where("reason IS NOT NULL").select(
             "line_no", "reason", *LEARNSETS.column_names
         )
         # An entry that came from a delivery has no line, and gives way to the feed.

@@ -25,7 +25,7 @@ def test_damage_classes_are_decoded(spark, raw):
     assert classes == ["status", "physical", "special", None, None]
 
 
-def test_only_the_first_row_of_a_key_is_judged(spark, raw, target):
+def test_only_the_first_row_of_a_key_is_checked(spark, raw, target):
     source = raw(
         forms=[
             form(1, base_experience=" +7 ", is_default=-2),

@@ -199,6 +199,12 @@ def test_predictions_are_null_only_without_training_rows(spark, raw, dirty, empt
     assert none == []
 
 
+def test_without_a_hold_out_every_row_is_trained_on(spark, raw):
+    source = raw(forms=[form(1), form(5, base_experience="9")])
+    imputed = impute_base_experience(spark, source, hold_out=False)
+    assert rows_of(imputed, "held_out", "predicted") == [(False, pytest.approx(9))] * 2
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -11,7 +11,7 @@ from bestiary.operators.joins import drop_orphans, keep_known, lookup
 from bestiary.operators.keyed import first_rows
 from bestiary.plans.catalogue import open_catalogue
 from bestiary.plans.tables import LEARNSETS
-from bestiary.plans.validation import judge
+from bestiary.plans.validation import validate
 from bestiary.reports.forms import form_card, form_overview, top_forms_by_stat_total
 from bestiary.reports.moves import games_by_move, move_reach
 from bestiary.reports.stats import top_forms_per_type
@@ -97,7 +97,7 @@ def test_learnsets_shrink_before_they_meet_other_large_tables(crowded_spark, dir
 
 def test_rejected_learnset_lines_are_found_without_shuffling_the_others(spark, dirty):
     sources = RawSources(spark, dirty)
-    rejected = judge(LEARNSETS, sources.file("learnsets"), sources).where("reason IS NOT NULL")
+    rejected = validate(LEARNSETS, sources.file("learnsets"), sources).where("reason IS NOT NULL")
     before_shuffle, _, after_shuffle = plan_of(rejected).partition("partial_min_by(level")
     assert re.search(r"ondition ?:.*isnull\(version_group_id", before_shuffle)
     assert ") Filter" not in after_shuffle
