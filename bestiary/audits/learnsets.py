@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.scalars import all_present
+from bestiary.operators.bitsets import bits_of, block_of
 from bestiary.operators.joins import flag_known, join_list, keep_known, lookup
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.conversion import convert, required_parents
@@ -49,18 +50,27 @@ def learnset_load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def learnset_lost_levels(spark: SparkSession, source: str) -> DataFrame:
     """Each entry that the source gives at several levels: ``kept_level`` and ``lost_levels``.
 
-    Few entries are such. A first pass finds them, so that lists are only built for those.
+    Few entries are such. A first pass over all games of a form, move and method at once finds where
+    games repeat and levels differ, so that only those lines are shuffled one by one.
     """
     sources, key = RawSources(spark, source), LEARNSETS.key
-    lines = convert(LEARNSETS, sources.file("learnsets"), sources, keep_orphans=True)
+    converted = convert(LEARNSETS, sources.file("learnsets"), sources, keep_orphans=True)
+    lines = converted.where(all_present(key)).selectExpr("*", block_of("version_group_id"))
+    across_games = ["form_id", "move_id", "learn_method", "block"]
+    repeats_a_game = f"count(*) > bit_count({bits_of('version_group_id')})"
+    groups = aggregate(
+        lines, across_games, f"{repeats_a_game} AND min(level) < max(level) AS suspect"
+    )
+    suspects = groups.where("suspect")
+    for column, ids in required_parents(LEARNSETS, sources).items():
+        suspects = keep_known(suspects, column, ids)
+
     entries = aggregate(
-        lines.where(all_present(key)),
+        lookup(lines, materialize(suspects), across_games, "left_semi"),
         key,
         "min_by(level, line_no) AS kept_level",
-        "min(level) < max(level) AS contested",
+        "collect_set(level) AS levels",
+    )
+    return entries.where("size(levels) > 1").selectExpr(
+        *key, "kept_level", "sort_array(array_remove(levels, kept_level)) AS lost_levels"
     )
-    contested = entries.where("contested")
-    for column, ids in required_parents(LEARNSETS, sources).items():
-        contested = keep_known(contested, column, ids)
-    lost = lookup(lines, materialize(contested), key, "inner").where("level != kept_level")
-    return aggregate(lost, [*key, "kept_level"], "sort_array(collect_set(level)) AS lost_levels")

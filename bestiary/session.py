@@ -17,7 +17,6 @@ MAX_SHUFFLE_PARTITIONS = 100_000
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs about ten JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
