@@ -56,14 +56,16 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     the result has at least n * (n - 1) / 2 rows.
     """
     start = links.selectExpr("node", "parent AS next", "array(node) AS path")
+    # Once a walk has entered a loop a second time, its next node is always one that it has seen.
+    has_looped = "array_contains(path, ahead.next) OR array_contains(ahead.path, ahead.next)"
     hop = {
-        "next": "IF(arrays_overlap(path, ahead.path), NULL, ahead.next)",
-        "path": "coalesce(array_union(path, ahead.path), path)",
+        "next": f"IF({has_looped}, NULL, ahead.next)",
+        "path": "coalesce(concat(path, ahead.path), path)",
     }
     for walks, _ in _lengthen(start, hop):
         if walks.where("next IS NOT NULL").isEmpty():
             break
-    pairs = walks.selectExpr("node", "posexplode(path) AS (distance, ancestor)")
+    pairs = walks.selectExpr("node", "posexplode(array_distinct(path)) AS (distance, ancestor)")
     return pairs.where("distance > 0")
 
 
