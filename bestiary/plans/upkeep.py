@@ -45,7 +45,7 @@ def compact_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Rewrite a stored table as files that each hold one range of its key; the rows stay the same.
 
     A load spreads every form over all files, which is what keeps it balanced, and a stream leaves
-    small files behind. After compacting, a lookup or a merge for one form reads a single file.
+    small files behind. After compacting, a lookup or a merge for one form skips most files.
     """
     store = Store(spark, folder)
     before = store.published(table)
