@@ -58,12 +58,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_file`` for UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         final = self._locate(name)
         draft = self._new_path(final.getParent(), f"_{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

@@ -19,11 +19,12 @@ from bestiary.storage.folder import Folder
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 _creating = Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +34,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark frees the shuffle files at once instead of some day.
+
+    For steps whose shuffles are as large as their input, and whose result is far smaller.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space of a block as soon as it ends, as a lasting stream must."""
-    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+    with Folder(spark, application_folder(spark)).temporary("scope") as folder:
         outer = _scope_folder.set(folder)
         try:
             yield
@@ -44,7 +59,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts as long as the application."""
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _creating:
