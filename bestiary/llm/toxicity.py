@@ -1,8 +1,9 @@
 """Score toxicity by the votes of the labelled examples that are nearest in TF-IDF cosine.
 
 A toxic text is mostly ordinary words, so over all words its neighbours would share its topic and
-not its tone. The vectors therefore have only the terms that the labels tie to toxicity or to its
-absence. Their document frequencies are counted over the whole corpus.
+not its tone. The vectors therefore keep apart only the terms that the labels tie to toxicity or to
+its absence, and count all words once more as a single term. Beside that one, a lone slip of the pen
+weighs little. Document frequencies are counted over the whole corpus.
 """
 
 from collections.abc import Callable
@@ -22,12 +23,12 @@ from bestiary.llm.words import Words, window_hashes
 from bestiary.operators.relational import aggregate, derive
 from bestiary.storage.scratch import materialize
 
-# The start of a longer word is a term too, which carries evidence over to its other endings.
-STEM_BYTES = 5
-# A term must be significant at about 1 in 100,000, and so much commoner under one of the labels.
-MIN_CHI_SQUARE, MIN_RATE_RATIO = 20, 8
+# The starts of a longer word are terms too, which carries evidence over to its other endings.
+STEM_BYTES = (5, 7)
+# A term must be significant at about 1 in 10,000, and so much commoner under one of the labels.
+MIN_CHI_SQUARE, MIN_RATE_RATIO = 15, 20
 # The weight of the vote for "like a text without neighbours", against 1 for an identical example.
-_PRIOR_WEIGHT = 0.5
+_PRIOR_WEIGHT = 0.1
 _FAMILY_SHINGLE_WORDS = 5
 _VERDICT = (
     "struct<score: double, "
@@ -38,7 +39,7 @@ _VERDICT = (
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 9,
+    neighbours: int = 25,
     max_examples: int = 20_000,
     max_terms: int = 1_000,
 ) -> "ToxicityModel":
@@ -53,7 +54,8 @@ def fit_toxicity(
     described = map_chunks(
         labelled,
         _describe_examples,
-        "doc_id bigint, label boolean, family bigint, terms array<bigint>, counts array<int>",
+        "doc_id bigint, label boolean, family bigint, n_words bigint, "
+        "terms array<bigint>, counts array<int>",
     )
     examples = _one_per_family(materialize(described))
     vocabulary = _Vocabulary.weighed_on(texts, _telling_terms(examples, max_terms))
@@ -120,8 +122,8 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
     def _votes(self, near: Vectors, n_texts: int) -> np.ndarray:
-        """The toxic share of each text's votes, which weigh the square of their similarity."""
-        weights = near.weight**2
+        """The toxic share of each text's votes, which weigh the cube of their similarity."""
+        weights = near.weight**3
         toxic = np.bincount(near.row, weights * self._labels[near.column], n_texts)
         total = np.bincount(near.row, weights, n_texts)
         return (toxic + _PRIOR_WEIGHT * self._prior) / (total + _PRIOR_WEIGHT)
@@ -129,7 +131,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Numbered term hashes and their inverse document frequencies."""
+    """Numbered term hashes and their inverse document frequencies. One more term is any word."""
 
     terms: HashIndex
     idf: np.ndarray
@@ -140,50 +142,58 @@ class _Vocabulary:
         terms, size = HashIndex(hashes), len(hashes)
 
         def count(batches) -> list[Columns]:
-            # The entry after the last term counts the texts themselves.
             counts = np.zeros(size + 1, np.int64)
             for chunk in text_chunks(batches):
-                counts += np.bincount(_count_terms(chunk["text"], terms).column, minlength=size + 1)
+                present = _count_terms(Words.folded(chunk["text"]), terms).column
+                counts += np.bincount(present, minlength=size + 1)
                 counts[size] += len(chunk)
             return [{"term": np.arange(size + 1), "texts": counts}]
 
         partial = map_batches(texts.select("text"), count, "term int, texts bigint")
         totals = aggregate(partial, ["term"], "sum(texts) AS texts").toArrow()
         counts = np.bincount(totals["term"].to_numpy(), totals["texts"].to_numpy(), size + 1)
-        return cls(terms, 1 + np.log((1 + counts[size]) / (1 + counts[:size])))
+        return cls(terms, 1 + np.log((1 + counts[size]) / (1 + counts)))
 
     def vectors(self, texts: pa.Array) -> Vectors:
         """The unit vectors of some texts."""
-        return self._normalise(_count_terms(texts, self.terms))
+        words = Words.folded(texts)
+        return self._unit_vectors(_count_terms(words, self.terms), words.counts)
 
     def example_vectors(self, examples: pa.RecordBatch) -> Columns:
         """The unit vectors of examples whose terms are already counted."""
         places, terms = self.terms.find(examples["terms"].flatten().to_numpy().view(np.uint64))
         rows = examples["terms"].value_parent_indices().to_numpy()[places]
-        unit = self._normalise(Vectors(rows, terms, examples["counts"].flatten().to_numpy()[places]))
-        sizes = np.bincount(rows, minlength=len(examples))
+        counts = Vectors(rows, terms, examples["counts"].flatten().to_numpy()[places])
+        unit = self._unit_vectors(counts, examples["n_words"].to_numpy())
+        sizes = np.bincount(unit.row, minlength=len(examples))
         return {
             "doc_id": examples["doc_id"],
             "label": examples["label"],
-            "terms": to_lists(terms, sizes),
+            "terms": to_lists(unit.column.astype(np.int32), sizes),
             "weights": to_lists(unit.weight, sizes),
         }
 
-    def _normalise(self, counts: Vectors) -> Vectors:
-        weights = (1 + np.log(counts.weight)) * self.idf[counts.column]
-        lengths = np.sqrt(np.bincount(counts.row, weights**2))
-        return counts._replace(weight=weights / lengths[counts.row])
+    def _unit_vectors(self, counts: Vectors, n_words: np.ndarray) -> Vectors:
+        """A text without any telling term gets no vector, and so is near to nothing."""
+        starts, _ = runs(counts.row)
+        any_word = Vectors(counts.row[starts], len(self.idf) - 1, n_words[counts.row[starts]])
+        row, term, count = (np.insert(own, starts, more) for own, more in zip(counts, any_word))
+        weights = (1 + np.log(count)) * self.idf[term]
+        return Vectors(row, term, weights / np.sqrt(np.bincount(row, weights**2))[row])
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word and stem."""
-    longer = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-    stems = mix(words.hash_bytes(words.starts[longer], np.full(len(longer), STEM_BYTES)))
-    return np.append(words.owners, words.owners[longer]), np.append(words.hashes, stems)
+    owners, hashes = [words.owners], [words.hashes]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        owners.append(words.owners[longer])
+        hashes.append(mix(words.hash_bytes(words.starts[longer], np.full(len(longer), size))))
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _count_terms(texts: pa.Array, terms: HashIndex) -> Vectors:
-    owners, hashes = _terms(Words.folded(texts))
+def _count_terms(words: Words, terms: HashIndex) -> Vectors:
+    owners, hashes = _terms(words)
     places, found = terms.find(hashes)
     return Vectors(*count_pairs(owners[places], found))
 
@@ -206,6 +216,7 @@ def _describe_examples(chunk: pa.RecordBatch) -> Columns:
         "doc_id": chunk["doc_id"],
         "label": chunk["label"],
         "family": families.view(np.int64),
+        "n_words": words.counts,
         "terms": to_lists(distinct[numbers].view(np.int64), sizes),
         "counts": to_lists(counts.astype(np.int32), sizes),
     }
