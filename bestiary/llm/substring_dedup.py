@@ -154,7 +154,8 @@ def _sightings(texts: DataFrame, find: Callable[[pa.RecordBatch], _Occurrences])
         if waiting:
             yield from _combine(waiting)
 
-    return map_batches(texts, task, _SIGHTINGS)
+    # What is combined depends on the order of the rows, and a task that runs again must repeat it.
+    return map_batches(texts.sortWithinPartitions("doc_id"), task, _SIGHTINGS)
 
 
 def _combine(found: list[_Occurrences]) -> Iterator[Columns]:
