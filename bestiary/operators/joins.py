@@ -27,7 +27,7 @@ def relevant_part(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     """
     keys = rows.select(*key)
     if fits_broadcast(keys):
-        return table.join(keys.hint("broadcast"), list(key), "left_semi")
+        return table.join(keys.distinct().hint("broadcast"), list(key), "left_semi")
     return table
 
 
@@ -75,7 +75,7 @@ def keep_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` is among ``ids``, a frame of one column that may hold repeats."""
     ids = ids.toDF(column)
     if fits_broadcast(ids):
-        return rows.join(ids.hint("broadcast"), column, "left_semi")
+        return rows.join(ids.distinct().hint("broadcast"), column, "left_semi")
     candidates = relevant_part(ids, rows, [column]).distinct()
     return splittable_join(rows, candidates, [column], "left_semi")
 
@@ -98,7 +98,7 @@ def drop_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     for column, ids in known.items():
         ids = ids.toDF(column)
         if fits_broadcast(ids):
-            kept = kept.join(ids.hint("broadcast"), column, "left_semi")
+            kept = kept.join(ids.distinct().hint("broadcast"), column, "left_semi")
         else:
             used, candidates = rows.select(column), relevant_part(ids, rows, [column])
             orphans = materialize(used.distinct().join(candidates.distinct(), column, "left_anti"))

@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame
 # Lists such as the types or the learn methods do not grow with the catalogue. One that is larger
 # than this all the same is treated like any other table.
 SHORT_LIST_BYTES = 8 * 2**20
+# Rows of a few repetitive numbers take up to so many times more room in memory than in Parquet.
+EXPANSION = 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold`` even once unpacked.
 
     Spark sizes a join as the product of its sides. A table with one row per key is no larger than
     the files that it reads, so these are a bound too, and often a far closer one.
     """
     plan = table._jdf.queryExecution().optimizedPlan()
     limit = table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimate(plan) <= limit or _input_bytes(plan) <= limit
+    return EXPANSION * _estimate(plan) <= limit or EXPANSION * _input_bytes(plan) <= limit
 
 
 def is_short_list(table: DataFrame) -> bool:
