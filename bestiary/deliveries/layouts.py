@@ -1,5 +1,7 @@
 """The six files of a delivery and what their records must look like."""
 
+from dataclasses import replace
+
 from bestiary.operators.csv_records import CsvLayout
 from bestiary.plans.model import Table
 from bestiary.plans.tables import (
@@ -10,17 +12,12 @@ from bestiary.plans.tables import (
     FORMS,
     LEARNSETS,
 )
+from bestiary.sources.files import source_layout
 from bestiary.sources.schemas import SOURCE_FILES
 
 _NEW_FORM_COLUMNS = ("id", "identifier", "species_id", "height", "is_default")
 
 
-def positional(file: str, tolerant: bool = False) -> CsvLayout:
-    """The layout of a source file: its fields in order, with their declared types."""
-    columns = {name: kind.stored for name, kind in SOURCE_FILES[file].columns.items()}
-    return CsvLayout(columns, tolerant=tolerant)
-
-
 def _row_rules(table: Table) -> dict[str, str]:
     """The rules of a table that can be checked on one record alone."""
     rules = {f"null_{c.name}": f"{c.name} IS NULL" for c in table.columns if table.requires(c)}
@@ -29,26 +26,28 @@ def _row_rules(table: Table) -> dict[str, str]:
 
 # These records go straight into their table, so its rules and its key apply to the file.
 FORM_TYPES_LAYOUT = CsvLayout(
-    positional("form_types").columns, rules=_row_rules(FORM_TYPES), unique=FORM_TYPES.key
+    source_layout("form_types").columns, rules=_row_rules(FORM_TYPES), unique=FORM_TYPES.key
 )
 
 NEW_FORMS_LAYOUT = CsvLayout(
-    {name: positional("forms").columns[name] for name in _NEW_FORM_COLUMNS},
+    {name: source_layout("forms").columns[name] for name in _NEW_FORM_COLUMNS},
     rules=_row_rules(FORMS),
     optional={name: FORMS.column(name).default for name in ("species_id", "height", "is_default")},
 )
 
-# The sender adds columns to this file from time to time.
-EVOLUTIONS_LAYOUT = CsvLayout(
-    dict.fromkeys(SOURCE_FILES["evolutions"].columns, "string"), tolerant=True
+# The same fields as text, unchecked.
+EVOLUTIONS_LAYOUT = replace(
+    source_layout("evolutions"),
+    columns=dict.fromkeys(SOURCE_FILES["evolutions"].columns, "string"),
+    blank_is_null=tuple(SOURCE_FILES["evolutions"].columns),
 )
 
 # The files that make a delivery complete, each with the table that it adds to.
 DELIVERED = {
-    "evolutions": (EVOLUTIONS, positional("evolutions", tolerant=True)),
-    "flavor_text": (FLAVOR_TEXTS, positional("flavor_text")),
-    "form_stats": (FORM_STATS, positional("form_stats")),
+    "evolutions": (EVOLUTIONS, source_layout("evolutions")),
+    "flavor_text": (FLAVOR_TEXTS, source_layout("flavor_text")),
+    "form_stats": (FORM_STATS, source_layout("form_stats")),
     "form_types": (FORM_TYPES, FORM_TYPES_LAYOUT),
-    "learnsets": (LEARNSETS, positional("learnsets")),
+    "learnsets": (LEARNSETS, source_layout("learnsets")),
     "new_forms": (FORMS, NEW_FORMS_LAYOUT),
 }

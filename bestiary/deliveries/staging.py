@@ -12,12 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.deliveries.layouts import (
-    EVOLUTIONS_LAYOUT,
-    FORM_TYPES_LAYOUT,
-    NEW_FORMS_LAYOUT,
-    positional,
-)
+from bestiary.deliveries.layouts import EVOLUTIONS_LAYOUT, FORM_TYPES_LAYOUT, NEW_FORMS_LAYOUT
 from bestiary.functions.scalars import flag
 from bestiary.operators.csv_records import (
     CsvLayout,
@@ -27,6 +22,7 @@ from bestiary.operators.csv_records import (
 )
 from bestiary.plans.inserts import Insert
 from bestiary.plans.tables import FORM_TYPES
+from bestiary.sources.files import source_layout
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Store
 
@@ -51,7 +47,7 @@ def csv_strict_load(spark: SparkSession, source: str, target: str | None = None)
     An open quote, a record of another width or a field that is neither null nor a whole number
     rejects its file.
     """
-    return _load(spark, source, target, "form_stats", positional("form_stats"))
+    return _load(spark, source, target, "form_stats", source_layout("form_stats"))
 
 
 def csv_reordered_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ Spark's ``from_csv`` takes one record of a known width and treats stray quotes d
 these patterns. All their quantifiers are possessive, so matching takes linear time and no stack.
 """
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,\r\n]*+'
-_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n?|\n|\z)"
-_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_INSIDE_AND_AFTER = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{QUOTED_TEXT})?+[^,\r\n]*+'
+RECORD_TEXT = rf"{_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\z)({RECORD_TEXT})(?:\r\n?|\n|\z)"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
+_INSIDE_AND_AFTER = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
 
 
 def split_records(text: str) -> str:

@@ -27,38 +27,47 @@ class CsvLayout:
         optional: if given, the header says which columns a file has and in which order. It may
             omit the ones listed here, which then take these SQL values. Otherwise fields bind by
             position and the header is skipped unread.
-        tolerant: extra fields and a quote that is left open are no faults, and an empty field is
-            null even if it is quoted.
+        open_quote: a quote that is left open is no fault, and takes the rest of the file.
+        extra_fields: fields after the last column are no fault, and are dropped.
+        blank_is_null: the columns in which an empty field is null even if it is quoted.
     """
 
     columns: Mapping[str, str]
     rules: Mapping[str, str] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
     optional: Mapping[str, str] | None = None
-    tolerant: bool = False
+    open_quote: bool = False
+    extra_fields: bool = False
+    blank_is_null: tuple[str, ...] = ()
 
 
-def split_files(files: DataFrame, with_header: bool = False) -> DataFrame:
+def explode_records(files: DataFrame, with_header: bool = False) -> DataFrame:
     """One row per record: ``file_no``, ``record_no`` (0 for the header) and the ``record`` text.
 
     ``with_header`` adds the names in the file's header to each row.
     """
-    texts = files.selectExpr("file_no", "content", f"{split_records('content')} AS texts")
+    texts = files.selectExpr("file_no", f"{split_records('content')} AS texts")
     kept = ["file_no"]
     if with_header:
         texts = derive(texts, header=split_fields("get(texts, 0)"))
         kept.append("header")
+    # Exploding an expression keeps Spark from splitting each file again in an emptiness filter.
+    return texts.selectExpr(*kept, "posexplode(coalesce(texts, array())) AS (record_no, record)")
 
-    def explode(part: DataFrame) -> DataFrame:
-        # Exploding an expression keeps Spark from splitting each file again in an emptiness filter.
-        return part.selectExpr(*kept, "posexplode(coalesce(texts, array())) AS (record_no, record)")
 
+def split_files(files: DataFrame, with_header: bool = False) -> DataFrame:
+    """``explode_records``, with the records of large files spread over the cluster."""
     is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
-    large = explode(texts.where(is_large)).repartition("file_no", "record_no")
-    return explode(texts.where(f"NOT {is_large}")).union(large)
+    large = explode_records(files.where(is_large), with_header).repartition("file_no", "record_no")
+    return explode_records(files.where(f"NOT {is_large}"), with_header).union(large)
 
 
 def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """``check_records`` for the records of whole files."""
+    return check_records(split_files(files, with_header=layout.optional is not None), layout)
+
+
+def check_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """The rows of ``split_files`` with ``field_count``, the layout's typed columns and ``fault``.
 
     ``fault`` is the first that applies of ``open_quote``, ``bad_header``, ``bad_width``,
@@ -66,14 +75,12 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     filtering it, because Spark would parse each record again for every column in the filter.
     """
     texts = {name: _field(layout, name) for name in layout.columns}
-    if layout.tolerant:
-        texts = {name: null_if_empty(text) for name, text in texts.items()}
+    texts |= {name: null_if_empty(texts[name]) for name in layout.blank_is_null}
     numbers = [name for name, column_type in layout.columns.items() if column_type != "string"]
     values = texts | {name: whole_number(texts[name], layout.columns[name]) for name in numbers}
     for name, default in (layout.optional or {}).items():
         omitted = f"CAST({default} AS {layout.columns[name]})"
         values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {omitted})"
-    records = split_files(files, with_header=layout.optional is not None)
     typed = derive(derive(records, fields=split_fields("record")), **values)
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]
@@ -83,7 +90,7 @@ def read_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
     checked = derive(
         typed,
         fault=f"""CASE
-            WHEN {"false" if layout.tolerant else has_open_quote("record")} THEN 'open_quote'
+            WHEN {"false" if layout.open_quote else has_open_quote("record")} THEN 'open_quote'
             WHEN record_no = 0 THEN IF({_good_header(layout)}, NULL, 'bad_header')
             {branches} END""",
     )
@@ -126,7 +133,7 @@ def _field(layout: CsvLayout, name: str) -> str:
 
 def _bad_width(layout: CsvLayout) -> str:
     width = len(layout.columns) if layout.optional is None else "size(header)"
-    return f"size(fields) {'<' if layout.tolerant else '!='} {width}"
+    return f"size(fields) {'<' if layout.extra_fields else '!='} {width}"
 
 
 def _good_header(layout: CsvLayout) -> str:

@@ -1,45 +1,57 @@
-"""Read loose CSV and picture files with Spark's own file sources."""
+"""Read loose CSV and picture files."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.csv_text import has_open_quote
-from bestiary.functions.scalars import null_if_empty, whole_number
-from bestiary.operators.sizes import is_short_list
+from bestiary.operators.csv_records import CsvLayout, check_records, explode_records
+from bestiary.operators.numbering import number_runs
+from bestiary.operators.relational import union_all
+from bestiary.sources.csv_pieces import csv_pieces
+from bestiary.sources.raw import SourceError
 from bestiary.sources.schemas import SOURCE_FILES
 from bestiary.storage.folder import Folder
 
-# The sender adds columns to this file; they are cut off. A short record shows as null flags.
-_GROWING = ("evolutions",)
-# The one number column that may also be left out by a quoted empty field.
-_BLANK_ALLOWED = ("evolves_from_species_id",)
+# Descriptions are typed by hand and may lack their closing quote. The sender adds columns to the
+# evolutions. A species without a parent may say so by a quoted empty field.
+_ALLOWANCES = {
+    "flavor_text": {"open_quote": True},
+    "evolutions": {
+        "open_quote": True,
+        "extra_fields": True,
+        "blank_is_null": tuple(
+            name for name, kind in SOURCE_FILES[
+                "evolutions"
+            ].columns.items() if kind.stored != "string"
+        ),
+    },
+    "species": {"blank_is_null": ("evolves_from_species_id",)},
+}
+
+
+def source_layout(name: str) -> CsvLayout:
+    """The fields of a source file in order, with their declared types, and what it is forgiven."""
+    file = SOURCE_FILES[name]
+    columns = {column: kind.stored for column, kind in file.columns.items()}
+    unused = {f"unused_{number}": "string" for number in range(file.unused_fields)}
+    return CsvLayout(columns | unused, **_ALLOWANCES.get(name, {}))
 
 
-def read_source_file(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read a headered CSV file, or a folder of them, by position into the columns of a source.
+def read_source_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Read the headered CSV file, or folder of them, of each named source by position.
 
-    An empty field is null unless it is quoted. A record of the wrong width or a bad number fails
-    the job. ``_file``, ``_block`` and ``_row`` tell where each record stood.
+    The rows also have ``file_name``, the file's time ``sent_at``, and ``line_no`` for their order.
+    The grammar is that of ``functions.csv_text``. Unless ``source_layout`` allows it, an open
+    quote, a wrong width, a blank line or a bad number raises ``SourceError`` for the first one.
     """
-    file = SOURCE_FILES[name]
-    fields = [*file.columns, *(f"unused_{number}" for number in range(file.unused_fields))]
-    records = spark.read.options(
-        header=True,
-        recursiveFileLookup=True,
-        escape='"',
-        nullValue="\0",
-        multiLine=not _can_be_split(spark, path),
-        mode="PERMISSIVE" if name in _GROWING else "FAILFAST",
-        # With pruning, Spark would not notice a record of the wrong width.
-        columnPruning=False,
-    ).csv(path, schema=", ".join(f"{field} string" for field in fields))
-    return records.selectExpr(
-        *(f"{_strictly(name, c, kind.stored)} AS {c}" for c, kind in file.columns.items()),
-        f"'{name}' AS file_name",
-        "_metadata.file_modification_time AS sent_at",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _row",
-    )
+    records = union_all([_records(spark, name, path) for name, path in paths.items()])
+    numbered = number_runs(records, ["file", "start"], "record_no")
+    if bad := numbered.where("fault IS NOT NULL").orderBy("position").first():
+        earlier = numbered.where(numbered["file"] == bad.file).where(f"position < {bad.position}")
+        place = f"record {earlier.count() + 1}" if bad.record_no else "header"
+        raise SourceError(f"{bad.file}, {place}: {bad.fault} in {bad.record[:200]!r}")
+    return numbered.withColumnRenamed("position", "line_no")
 
 
 def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,15 +63,20 @@ def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _can_be_split(spark: SparkSession, path: str) -> bool:
-    """Whether a source is worth splitting between tasks and has no line break inside a field."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return not is_short_list(lines) and lines.where(has_open_quote("value")).count() == 0
-
-
-def _strictly(file: str, column: str, column_type: str) -> str:
-    if column_type == "string":
-        return column
-    text = null_if_empty(column) if column in _BLANK_ALLOWED else column
-    failure = f"raise_error('{file}.{column} must be a whole number, not: ' || {text})"
-    return f"IF({text} IS NULL, NULL, coalesce({whole_number(text, column_type)}, {failure}))"
+def _records(spark: SparkSession, name: str, path: str) -> DataFrame:
+    # With a blank line for a header, a later piece reads like a file of its own.
+    pieces = csv_pieces(spark, path).selectExpr(
+        "struct(file, start, sent_at) AS file_no",
+        "IF(start = 0, content, chr(10) || content) AS content",
+    )
+    layout = source_layout(name)
+    bad_header = "false" if layout.open_quote else has_open_quote("record")
+    records = explode_records(pieces).where(f"record_no > 0 OR {bad_header}")
+    return check_records(records, layout).selectExpr(
+        f"'{name}' AS file_name",
+        "file_no.*",
+        "record_no",
+        "fault",
+        "record",
+        *SOURCE_FILES[name].columns,
+    )

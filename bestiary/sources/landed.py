@@ -1,18 +1,59 @@
-"""Import folders of CSV and picture files into the raw tables that all other jobs read."""
+"""Folders of CSV and picture files, as the raw tables that all other jobs read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
-from bestiary.operators.numbering import number_runs
-from bestiary.operators.relational import row_counts, union_all
-from bestiary.sources.files import read_picture_folder, read_source_file
-from bestiary.sources.raw import RawSources, SourceError
+from bestiary.operators.relational import row_counts
+from bestiary.sources.files import read_picture_folder, read_source_files
+from bestiary.sources.raw import RawSources, SourceError, raw_schema
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES, files_of
 from bestiary.storage.folder import Folder
 
 
+class LandedSources(RawSources):
+    """The 27 source files in one folder, and the pictures. ``SourceError`` names missing files.
+
+    A source is ``<name>.csv``, a file or a folder of parts, unless ``file_names`` says otherwise.
+    ``pictures`` is a folder of picture files, or a table ``sprite_files.parquet`` that lists them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pictures: str | None = None,
+        file_names: Mapping[str, str] | None = None,
+    ):
+        super().__init__(spark, folder)
+        landing = Folder(spark, folder)
+        names = {name: f"{name}.csv" for name in SOURCE_FILES} | dict(file_names or {})
+        if missing := [file for file in names.values() if not landing.exists(file)]:
+            raise SourceError(f"Missing from {folder}: {', '.join(missing)}")
+        self._paths = {name: landing.path(file) for name, file in names.items()}
+        self._pictures = pictures
+
+    def verify(self, tables: Sequence[str]) -> None:
+        """Parse the files of these tables, and raise ``SourceError`` for a malformed one."""
+        run_together(self.spark, self.table, tables)
+
+    def _locations(self, table: str) -> list[str]:
+        if table == "sprite_files":
+            return [self._pictures] if self._pictures else []
+        return [self._paths[name] for name in files_of(table)]
+
+    def _read(self, table: str) -> DataFrame:
+        if table != "sprite_files":
+            paths = {name: self._paths[name] for name in files_of(table)}
+            return read_source_files(self.spark, paths).select(*RAW_TABLES[table])
+        if not self._pictures:
+            return self.spark.createDataFrame([], raw_schema(table)).where("false")
+        if self._pictures.rstrip("/").endswith(".parquet"):
+            return self.spark.read.schema(raw_schema(table)).parquet(self._pictures)
+        return read_picture_folder(self.spark, self._pictures)
+
+
 def import_landed_sources(
     spark: SparkSession,
     folder: str,
@@ -26,21 +67,11 @@ def import_landed_sources(
     otherwise. Nothing is written to ``target`` if one is missing or malformed. ``line_no`` keeps
     the order of the records. The files below ``pictures``, if given, become ``sprite_files``.
     """
-    landing = Folder(spark, folder)
-    names = {name: f"{name}.csv" for name in SOURCE_FILES} | dict(file_names or {})
-    missing = [file for file in names.values() if not landing.exists(file)]
-    if missing:
-        raise SourceError(f"Missing from {folder}: {', '.join(missing)}")
-
-    def parse(table: str) -> DataFrame:
-        files = [read_source_file(spark, n, landing.path(names[n])) for n in files_of(table)]
-        numbered = number_runs(union_all(files), ["_file", "_block"], "_row")
-        return numbered.withColumnRenamed("position", "line_no").selectExpr(*RAW_TABLES[table])
-
+    landed, imported = LandedSources(spark, folder, pictures, file_names), RawSources(spark, target)
     from_files = [table for table in RAW_TABLES if files_of(table)]
-    tables = dict(zip(from_files, run_together(spark, parse, from_files), strict=True))
+    landed.verify(from_files)
+    tables = {table: landed.table(table) for table in from_files}
     if pictures:
-        tables["sprite_files"] = read_picture_folder(spark, pictures).hint("rebalance")
-    imported = RawSources(spark, target)
+        tables["sprite_files"] = landed.table("sprite_files").hint("rebalance")
     run_together(spark, lambda table: tables[table].write.parquet(imported.path(table)), tables)
     return row_counts({table: imported.table(table) for table in tables})

@@ -41,7 +41,7 @@ class RawSources:
     def table(self, name: str) -> DataFrame:
         """A whole raw table. Its files are listed once, so all uses see the same ones."""
         if name not in self._tables:
-            rows = self.spark.read.schema(_schema(name)).parquet(self.path(name))
+            rows = self._read(name)
             if name in LIST_TABLES and is_short_list(rows):
                 # In one partition, a list is grouped without a shuffle.
                 rows = rows.coalesce(1)
@@ -50,7 +50,7 @@ class RawSources:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A raw table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(_schema(name))
+        reader = self.spark.readStream.schema(raw_schema(name))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may be a folder or a single file.
@@ -95,10 +95,16 @@ class RawSources:
     def fingerprint(self, tables: Sequence[str]) -> str:
         """A digest of the names, sizes and times of the files of these tables."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.path(table) for table in tables])
+        files = reader.load([path for table in tables for path in self._locations(table)])
         digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
         return files.selectExpr(digest).first()[0]
 
+    def _locations(self, table: str) -> list[str]:
+        return [self.path(table)]
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(raw_schema(table)).parquet(self.path(table))
+
     def _problems(self, table: str) -> list[str]:
         if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
             return [f"{table} is missing"]
@@ -113,5 +119,6 @@ class RawSources:
         ]
 
 
-def _schema(table: str) -> str:
+def raw_schema(table: str) -> str:
+    """The declared columns of a raw table as DDL."""
     return ", ".join(f"{name} {column_type}" for name, column_type in RAW_TABLES[table].items())

@@ -1,29 +1,34 @@
 """Download the source files and the pictures, with the executors doing the transfers."""
 
+import random
 import shutil
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from posixpath import dirname
+from time import sleep
 from urllib.error import HTTPError
 from urllib.request import urlopen
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.pictures import PICTURE_SITE
 from bestiary.operators.relational import literal_rows, spread
 from bestiary.plans.sprites import expected_pictures
-from bestiary.sources.files import read_source_file
+from bestiary.shipping import ship_package
+from bestiary.sources.files import read_source_files
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.schemas import SOURCE_FILES
+from bestiary.storage.direct import open_location
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import materialize
 
 TIMEOUT_SECONDS = 30
-PICTURE_ATTEMPTS = 2
+# The pauses before further attempts at a picture, and the answers that are worth one.
+RETRY_PAUSE_SECONDS = (1, 4, 16)
+PASSING_FAILURES = (408, 425, 429, 500, 502, 503, 504)
 CONNECTIONS_PER_TASK = 4
 
 
@@ -57,7 +62,7 @@ def fetch_remote_sources(
     if failures:
         raise SourceError(f"Could not fetch from {site}: {', '.join(failures)}")
 
-    forms = read_source_file(spark, "forms", folder.path("csv/forms.csv"))
+    forms = read_source_files(spark, {"forms": folder.path("csv/forms.csv")})
     paths = expected_pictures(forms.where("id IS NOT NULL").select("id").distinct())
     fetch_pictures(spread(paths, "path"), picture_site).write.parquet(fetched.path("sprite_files"))
 
@@ -74,7 +79,7 @@ def copy_files(wanted: DataFrame, folder: str) -> DataFrame:
     """
 
     def copy(path: str, url: str) -> dict[str, object]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = open_location(folder)
         files.create_dir(dirname(f"{root}/{path}"))
         draft = f"{root}/_{uuid4().hex}"
         try:
@@ -94,27 +99,37 @@ def copy_files(wanted: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([copy(**row) for row in batch.to_pylist()], schema)
 
+    ship_package(wanted.sparkSession)
     return wanted.mapInArrow(copy_all, "path string, byte_count bigint, error string")
 
 
 def fetch_pictures(paths: DataFrame, site: str) -> DataFrame:
     """Fetch each ``path`` from a site, as rows for ``sprite_files``. Failures get null content."""
 
-    def fetch(path: str) -> bytes | None:
-        for _ in range(PICTURE_ATTEMPTS):
-            try:
-                with urlopen(f"{site.rstrip('/')}/{path}", timeout=TIMEOUT_SECONDS) as reply:
-                    return reply.read()
-            except (OSError, HTTPException) as error:
-                if isinstance(error, HTTPError) and error.code == 404:
-                    break
-        return None
-
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
             for batch in batches:
-                contents = list(pool.map(fetch, batch["path"].to_pylist()))
+                urls = [f"{site.rstrip('/')}/{path}" for path in batch["path"].to_pylist()]
+                contents = list(pool.map(fetch_picture, urls))
                 yield batch.append_column("content", pa.array(contents, pa.binary()))
 
+    ship_package(paths.sparkSession)
     fetched = paths.select("path").mapInArrow(fetch_all, "path string, content binary")
     return fetched.selectExpr("path", "current_timestamp() AS landed_at", "content")
+
+
+def fetch_picture(url: str) -> bytes | None:
+    """The content at an address, or ``None``. A busy or unreachable site gets time to recover."""
+    for pause in (0, *RETRY_PAUSE_SECONDS):
+        # Tasks that were turned away together should not all come back together.
+        sleep(pause * random.uniform(1, 1.5))
+        try:
+            with urlopen(url, timeout=TIMEOUT_SECONDS) as reply:
+                return reply.read()
+        except HTTPError as error:
+            if error.code not in PASSING_FAILURES:
+                break
+        except (OSError, HTTPException) as error:
+            if isinstance(getattr(error, "reason", None), FileNotFoundError):
+                break
+    return None

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.deliveries.layouts import positional
 from bestiary.operators.csv_records import read_records, records_outside
 from bestiary.operators.relational import aggregate, derive, union_all
+from bestiary.sources.files import source_layout
 from bestiary.sources.raw import RawSources
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 from bestiary.streaming.runner import CATCH_UP, Pace, run_stream
 
-LAYOUTS = {name: positional(name) for name in ("form_stats", "form_types", "learnsets")}
+LAYOUTS = {name: source_layout(name) for name in ("form_stats", "form_types", "learnsets")}
 VERDICTS = "delivery_verdicts"
 STAGING_SCHEMAS = {
     f"staged_{name}": "file_no bigint, record_no int, "

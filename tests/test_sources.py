@@ -1,21 +1,42 @@
 """From loose files to raw tables. The site is a folder, and the broken files are made up."""
 
 import csv
+import io
+import random
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
-from bestiary.operators import sizes
-from bestiary.operators.numbering import number_runs
-from bestiary.sources.files import read_source_file
+from bestiary.plans.build import build_catalogue, build_from_landed_files
+from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.tables import TABLES
+from bestiary.sources import csv_pieces, remote
+from bestiary.sources.files import read_source_files
 from bestiary.sources.landed import import_landed_sources
 from bestiary.sources.raw import RawSources, SourceError
 from bestiary.sources.remote import fetch_remote_sources
 from bestiary.sources.schemas import RAW_TABLES, SOURCE_FILES
+from bestiary.storage.direct import arrow_uri
 from tests.support.clean import CLEAN
 from tests.support.tables import as_dict, rows_of
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def read(request, spark, tmp_path, monkeypatch):
+    """Read some text as a source file, once as a small file and once as a large one."""
+
+    def read_text(name, text, *columns):
+        path = tmp_path / "my file.csv"
+        path.write_bytes(text.encode())
+        if request.param == "in pieces":
+            monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 7)
+        rows = read_source_files(spark, {name: str(path)}).orderBy("line_no")
+        return list(map(tuple, rows.select(*columns or SOURCE_FILES[name].columns).collect()))
+
+    return read_text
+
+
 def records_of(name):
     columns = SOURCE_FILES[name].columns
     return [tuple(map(as_dict(row, columns).get, columns)) for row in CLEAN[name]]
@@ -81,34 +102,101 @@ def test_a_missing_file_stops_the_import_before_any_write(spark, tmp_path, targe
     assert not Path(target).exists()
 
 
-@pytest.mark.parametrize("record", ["1,2,3", "1,2,3,4,5", "1,2,x,4", '1,2,"",4', "1,2,1.5,4"])
-def test_a_bad_record_fails_the_read_of_any_column(spark, tmp_path, record):
-    (tmp_path / "stats.csv").write_text(f"a,b,c,d\n1,2,3,4\n{record}\n")
-    stats = read_source_file(spark, "form_stats", str(tmp_path / "stats.csv"))
-    with pytest.raises(Exception, match="FAILED_READ_FILE|must be a whole number"):
-        stats.select("base_stat").collect()
+def test_a_build_from_files_equals_the_build_from_tables(spark, raw, tmp_path, target):
+    site, other = write_site(tmp_path / "site"), str(tmp_path / "from tables")
+    totals = rows_of(build_from_landed_files(spark, str(site), target, str(site / "sprites"), True))
+    assert ("form_stats", 12, 0, 0, 266) in totals and ("generations", 1, 0, 16, 0) in totals
+    build_catalogue(spark, raw(), other)
+    ours, theirs = open_catalogue(spark, target), open_catalogue(spark, other)
+    for name in TABLES:
+        assert rows_of(ours.read(name)) == rows_of(theirs.read(name)), name
+
+
+@pytest.mark.parametrize("job", [import_landed_sources, build_from_landed_files])
+def test_an_open_quote_in_an_unused_field_stops_all_writes(spark, tmp_path, target, job):
+    site = write_site(tmp_path / "site")
+    (site / "learnsets.csv").write_text('h\n1,1,1,1,1,,"\n1,2,1,1,1,,\n1,3,1,1,1,,\n')
+    with pytest.raises(SourceError, match="learnsets.csv, record 1: open_quote"):
+        job(spark, str(site), target)
+    assert not Path(target).exists()
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        *((record, "bad_width") for record in ("1,2,3", "1,2,3,4,5", "", "  ")),
+        *((record, "bad_number") for record in ("1,2,x,4", '1,2,"",4', "1,2,1.5,4")),
+        ('1,2,3,"4', "open_quote"),
+    ],
+)
+def test_the_first_bad_record_is_named(read, record, fault):
+    with pytest.raises(SourceError, match=f"record 3: {fault}"):
+        read("form_stats", f"a,b,c,d\n1,2,3,4\r\n1,2,3,4\n{record}\n1,2,3,4\nworse\n")
+
+
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]], ids=repr)
+def test_records_do_not_depend_on_line_endings_or_cuts(read, endings):
+    fields = {
+        "é": "é",
+        "": None,
+        '""': "",
+        'six" tall': 'six" tall',
+        '"so"on': "soon",
+        '"a\r\n\n,""b""\r"': 'a\r\n\n,"b"\r',
+        '"\n1,one\n2,""two\n3,three,"': '\n1,one\n2,"two\n3,three,',
+    }
+    source = random.Random(len(endings))
+    chosen = source.choices(list(fields), k=150)
+    text = "".join(f"{source.choice(endings)}{n},{field}" for n, field in enumerate(chosen))
+    assert read("regions", f'"the\nheader"{text}') == list(enumerate(map(fields.get, chosen)))
+
+
+def test_a_large_file_with_line_breaks_in_fields_is_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 500)
+    (tmp_path / "large.csv").write_text("".join(f'{n},"two\nlines"\n' for n in range(1000)))
+    pieces = csv_pieces.csv_pieces(spark, str(tmp_path / "large.csv"))
+    sizes, tasks = zip(*rows_of(pieces, "length(content)", "spark_partition_id()"))
+    assert max(sizes) < 550 and len(set(tasks)) > 3
+
+
+def test_descriptions_survive_stray_and_open_quotes(read):
+    text = 'h\n1,1,9,six" tall\n1,,9,\n1,3,9,""\n1,4,9,"so"on\n1,5,9,"no\nend\n'
+    assert read("flavor_text", text, "version_id", "flavor_text") == [
+        (1, 'six" tall'),
+        (None, None),
+        (3, ""),
+        (4, "soon"),
+        (5, "no\nend\n"),
+    ]
+
+
+def test_new_evolution_columns_are_cut_off_but_missing_ones_are_a_fault(read):
+    grown = "h\n7,2,1" + "," * 15 + ',0,1,"new,\ncolumn",more\n'
+    assert read(
+        "evolutions", grown, "id", "needs_overworld_rain", "turn_upside_down"
+    ) == [(7, 0, 1)]
+    with pytest.raises(SourceError, match="record 2: bad_width"):
+        read("evolutions", grown + "8,2,1")
 
 
-@pytest.mark.parametrize(("name", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_if_it_can_be(spark, tmp_path, monkeypatch, name, is_split):
-    monkeypatch.setattr(sizes, "SHORT_LIST_BYTES", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    (tmp_path / "large.csv").write_text("".join(f'{n},"{name}"\n' for n in range(200)))
-    records = read_source_file(session, "regions", str(tmp_path / "large.csv"))
-    assert (records.rdd.getNumPartitions() > 1) == is_split
-    numbered = number_runs(records, ["_file", "_block"], "_row")
-    expected = [(n, n, name) for n in range(1, 200)]
-    assert rows_of(numbered, "position", "id", "identifier") == expected
+@pytest.mark.parametrize(
+    ("statuses", "content"), [([429, 503, 200], b"png"), ([404], None), ([503] * 4, None)]
+)
+def test_a_busy_site_is_asked_again_after_growing_pauses(monkeypatch, statuses, content):
+    answers, pauses = iter(statuses), []
 
+    def answer(url, timeout):
+        if (status := next(answers)) != 200:
+            raise HTTPError(url, status, "", {}, None)
+        return io.BytesIO(b"png")
 
-def test_descriptions_survive_stray_and_open_quotes(spark, tmp_path):
-    (tmp_path / "texts.csv").write_text('h\n1,1,9,six" tall\n1,2,9,\n1,3,9,""\n1,4,9,"no\nend')
-    texts = read_source_file(spark, "flavor_text", str(tmp_path / "texts.csv"))
-    assert [row.flavor_text for row in texts.collect()] == ['six" tall', None, "", "no\nend"]
+    monkeypatch.setattr(remote, "urlopen", answer)
+    monkeypatch.setattr(remote, "sleep", pauses.append)
+    assert remote.fetch_picture("https://assets.example/1.png") == content
+    assert len(pauses) == len(statuses)
+    assert all(2 * earlier < later for earlier, later in zip(pauses, pauses[1:]))
 
 
-def test_new_evolution_columns_are_cut_off(spark, tmp_path):
-    (tmp_path / "grown.csv").write_text("h\n7,2,1" + "," * 15 + ',0,1,"new,\ncolumn",more\n')
-    evolutions = read_source_file(spark, "evolutions", str(tmp_path / "grown.csv"))
-    assert rows_of(evolutions, "id", "needs_overworld_rain", "turn_upside_down") == [(7, 0, 1)]
+def test_hadoop_addresses_are_put_in_arrows_terms():
+    assert arrow_uri("s3a://bucket/s3a:") == "s3://bucket/s3a:"
+    assert arrow_uri("hdfs://node/raw") == "hdfs://node/raw"
