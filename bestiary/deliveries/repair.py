@@ -2,25 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.functions.csv_text import quote_all, split_fields, split_records
+from bestiary.functions.csv_text import quote_all, split_fields
 from bestiary.operators.csv_records import split_files
-from bestiary.operators.relational import derive
+from bestiary.operators.relational import aggregate, derive
 from bestiary.sources.raw import RawSources
+from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Store
 
+RECORDS_PER_PART = 10_000
+
 
 def requote(files: DataFrame) -> DataFrame:
-    """The same files with every field of ``content`` in quotes and LF after every record."""
-    line = f"{quote_all(split_fields('line'))} || chr(10)"
-    lines = f"transform({split_records('content')}, line -> {line})"
-    return derive(files, content=f"array_join({lines}, '')")
+    """Each record of some files, headers too, ``repaired`` with every field in quotes."""
+    return derive(split_files(files), fields=split_fields("record")).selectExpr(
+        "file_no",
+        "record_no",
+        "size(fields) AS field_count",
+        "IF(size(fields) > 3, coalesce(fields[3], ''), NULL) AS flavor_text",
+        f"{quote_all('fields')} AS repaired",
+    )
+
+
+def join_parts(records: DataFrame) -> DataFrame:
+    """The ``content`` of each repaired file, in parts that follow each other by ``part_no``."""
+    lines = "sort_array(collect_list(struct(record_no, repaired))).repaired"
+    return aggregate(
+        records,
+        ["file_no", f"record_no DIV {RECORDS_PER_PART} AS part_no"],
+        f"array_join({lines}, chr(10)) || chr(10) AS content",
+    )
 
 
-def export_files(files: DataFrame, folder: str) -> None:
-    """Write each repaired file that has records as a plain file under ``file_no=<number>/``."""
+def export_files(parts: DataFrame, folder: str) -> None:
+    """Write each file under ``file_no=<number>/``; a large one in several, in order of name."""
+    ordered = parts.orderBy("file_no", "part_no")
     # The text writer puts the last line feed back.
-    text = "left(content, length(content) - 1)"
-    texts = files.where("content != ''").selectExpr("file_no", text)
+    texts = ordered.selectExpr("file_no", "left(content, length(content) - 1)")
     texts.write.partitionBy("file_no").text(folder)
 
 
@@ -29,25 +46,17 @@ def csv_requote(
 ) -> DataFrame:
     """Repair the delivered ``flavor_text`` files. None is rejected and no text is lost.
 
-    The repaired files, headers included, are published as ``repaired_flavor_text``, a table of
-    whole files like ``csv_files``, which spares the file system millions of tiny files. ``export``
-    names a new folder to get them as plain files too.
+    The repaired files, headers included, are published as ``repaired_flavor_text`` (``file_no``,
+    ``part_no``, ``content``), which spares the file system millions of tiny files. ``export`` names
+    a new folder to get them as plain files too.
 
-    The result reads them back, one row per data record: ``field_count``, the ``flavor_text`` field
-    and the ``repaired`` record.
+    The result has one row per data record: ``field_count``, the ``flavor_text`` field and the
+    ``repaired`` record.
     """
     store = Store(spark, target)
-    delivered = RawSources(spark, source).delivered("flavor_text").where("content IS NOT NULL")
-    staged = store.stage("repaired_flavor_text", requote(delivered))
+    records = materialize(requote(RawSources(spark, source).delivered("flavor_text")))
+    staged = store.stage("repaired_flavor_text", join_parts(records))
     store.publish(store.replacing(staged))
-    repaired = store.rows_of(staged)
     if export:
-        export_files(repaired, export)
-    records = derive(split_files(repaired).where("record_no > 0"), fields=split_fields("record"))
-    return records.selectExpr(
-        "file_no",
-        "record_no",
-        "size(fields) AS field_count",
-        "get(fields, 3) AS flavor_text",
-        "record AS repaired",
-    )
+        export_files(store.rows_of(staged), export)
+    return records.where("record_no > 0")
