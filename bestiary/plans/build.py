@@ -1,12 +1,12 @@
 """Build the whole catalogue in one run."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
-from bestiary.operators.relational import row_counts
+from bestiary.operators.relational import aggregate, row_counts, union_all
 from bestiary.plans.catalogue import BuiltCatalogue
 from bestiary.plans.conversion import with_patches
 from bestiary.plans.inserts import (
@@ -20,6 +20,7 @@ from bestiary.plans.model import Table
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
 from bestiary.plans.tables import SPRITES, TABLES
 from bestiary.plans.validation import validate
+from bestiary.sources.landed import LandedSources
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Change, Store
 
@@ -27,6 +28,8 @@ from bestiary.storage.store import Change, Store
 def build(sources: RawSources, store: Store, strict: bool = False) -> None:
     """Write all tables, parents first, and publish them as one release in place of the old ones.
 
+    Whatever was derived from the old tables goes with them: streams and deliveries start anew.
+
     A build that stopped can be started again: while the source files are the same and nothing was
     published in between, it keeps the tables that were finished.
     """
@@ -43,7 +46,7 @@ def build(sources: RawSources, store: Store, strict: bool = False) -> None:
     staged = [done for wave in build_order() for done in run_together(store.spark, stage, wave)]
     if strict:
         refuse_rejections(store, [done for done in staged if isinstance(done, Insert)])
-    store.publish(store.replacing(*(change for done in staged for change in done)))
+    store.publish([change for done in staged for change in done], fresh=True)
 
 
 def build_order() -> Iterator[list[Table]]:
@@ -74,8 +77,55 @@ def build_catalogue(
     row fails the build and the old catalogue stays. The view ``form_overview`` is registered over
     the new tables.
     """
-    store = Store(spark, target)
-    build(RawSources(spark, source), store, strict)
+    catalogue = _build_with_view(RawSources(spark, source), target, strict)
+    return row_counts({name: catalogue.read(name, *table.key) for name, table in TABLES.items()})
+
+
+def build_from_landed_files(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    pictures: str | None = None,
+    strict: bool = False,
+    file_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Build the catalogue straight from the 27 CSV files in ``folder`` and from ``pictures``.
+
+    The files are read as by ``import_landed_sources``: descriptions have their quotes repaired and
+    evolutions their extra fields cut, and any other fault stops the run, naming file and record.
+    ``pictures`` is a folder of them, or a table ``sprite_files.parquet``. All else is as in
+    ``build_catalogue``.
+
+    The result has control totals per ``table_name``: ``row_count``, ``null_count``, the
+    ``byte_count`` of texts and pictures, and the ``int_sum`` of all 32-bit numbers.
+    """
+    catalogue = _build_with_view(LandedSources(spark, folder, pictures, file_names), target, strict)
+    return union_all(
+        [_control_totals(table, catalogue.read(name)) for name, table in TABLES.items()]
+    )
+
+
+def _build_with_view(sources: RawSources, target: str | None, strict: bool) -> BuiltCatalogue:
+    store = Store(sources.spark, target)
+    build(sources, store, strict)
     catalogue = BuiltCatalogue(store)
     overview(catalogue).createOrReplaceTempView(OVERVIEW_VIEW)
-    return row_counts({name: catalogue.read(name, *table.key) for name, table in TABLES.items()})
+    return catalogue
+
+
+def _control_totals(table: Table, rows: DataFrame) -> DataFrame:
+    def total(measure: str, *types: str) -> str:
+        columns = [column.name for column in table.columns if column.type in types or not types]
+        return " + ".join(
+            ["0L", *(f"coalesce(sum({measure.format(name)}), 0)" for name in columns)]
+        )
+
+    return aggregate(
+        rows,
+        [],
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"{total('int({} IS NULL)')} AS null_count",
+        f"{total('octet_length({})', 'string', 'binary')} AS byte_count",
+        f"{total('{}', 'int')} AS int_sum",
+    )

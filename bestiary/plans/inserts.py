@@ -23,21 +23,44 @@ class Insert(NamedTuple):
     rejected: Change
 
 
-def stage_insert(store: Store, table: Table, checked: DataFrame, run: str | None = None) -> Insert:
-    """Write the result of ``validate`` in one pass.
+def stage_insert(
+    store: Store,
+    table: Table,
+    checked: DataFrame,
+    run: str | None = None,
+    report: str | None = None,
+) -> Insert:
+    """Write the result of ``validate`` in one pass. Stored rows keep their ``line_no``.
 
-    Stored rows keep the ``line_no`` they came from. Each file is sorted by key, so that a lookup
-    by key skips most of it.
+    ``report`` names the table for the rejected rows, if that is not the usual one.
     """
-    routed = derive(
-        checked, destination=f"IF(reason IS NULL, '{table.name}', '{table.rejected_name}')"
-    )
+    report = report or table.rejected_name
+    routed = derive(checked, destination=f"IF(reason IS NULL, '{table.name}', '{report}')")
     schemas = {
         table.name: f"{table.schema}, line_no bigint",
-        table.rejected_name: f"line_no bigint, reason string, {table.schema}",
+        report: f"line_no bigint, reason string, {table.schema}",
     }
-    ordered = routed.sortWithinPartitions("destination", *table.key)
-    return Insert(*store.stage_split(ordered, schemas, run))
+    return Insert(*store.stage_split(arranged(table, routed), schemas, run, table.partition))
+
+
+def arranged(table: Table, routed: DataFrame) -> DataFrame:
+    """Order rows with a ``destination`` for writing, so that a lookup by key skips most of a file.
+
+    In a partitioned table each task writes one range of keys. That keeps files few, gives a lookup
+    one or two of them to read, and still spreads a form with very many rows over several tasks.
+    """
+    order = ["destination", *dict.fromkeys([*table.partition, *table.key])]
+    ranged = routed.repartitionByRange(*order) if table.partition else routed
+    return ranged.sortWithinPartitions(*order)
+
+
+def fill_omitted(table: Table, selection: DataFrame) -> DataFrame:
+    """Give a selection all columns of a table. Omitted ones take their default; nulls stay null."""
+    values = {
+        c.name: f"CAST({c.name if c.name in selection.columns else c.default} AS {c.type})"
+        for c in table.columns
+    }
+    return derive(selection, **values)
 
 
 def stage_sprites(

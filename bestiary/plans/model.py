@@ -71,6 +71,7 @@ class Table:
         source: the source file, if it has another name.
         where: source rows that do not meet this are dropped silently.
         rejects_repeats: later rows of a key are violations. Otherwise they are skipped silently.
+        partition: the stored table has a folder for each value of these columns.
     """
 
     name: str
@@ -79,6 +80,7 @@ class Table:
     source: str | None = None
     where: str | None = None
     rejects_repeats: bool = False
+    partition: tuple[str, ...] = ()
 
     @property
     def source_name(self) -> str:

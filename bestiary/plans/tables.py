@@ -218,6 +218,7 @@ LEARNSETS = Table(
         ),
         Column("level", "int", clean=zero_if_null, required=True, default="0"),
     ),
+    partition=("version_group_id",),
 )
 
 # Filled from the picture folder rather than from a source file; see ``plans.sprites``.

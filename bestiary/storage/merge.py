@@ -1,19 +1,19 @@
-"""``MERGE INTO`` for a stored table, rewriting only the files that hold a changed row."""
+"""``MERGE INTO`` for a stored table, writing only the rows that it adds or alters."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from posixpath import dirname
 
 from pyspark.sql import DataFrame
 
 from bestiary.operators.joins import relevant_part
 from bestiary.operators.relational import aggregate
+from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
-# The path of the file that a stored row lies in, as a store lists it.
-_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1) AS _file"
 MAX_RANGES = 32
+# Once a table lies in more folders than this, a merge folds the newest ones into its own.
+MAX_FOLDERS = 16
 
 
 def merge_into(
@@ -34,26 +34,15 @@ def merge_into(
     current = store.snapshot().get(table)
     if insert and not (current and current.paths):
         return store.stage(table, rows.sortWithinPartitions(*key))
-    unchanged = replace(current, paths=())
-    if not current.paths:
-        return unchanged
-
-    stored, key = store.rows_of(current), list(key)
+    current, key = replace(current, key=tuple(key)), list(key)
+    stored = store.rows_of(current)
     changed = materialize(_changed_rows(stored, materialize(rows), key, update or {}, when, insert))
-    touched = {row["_file"] for row in changed.select("_file").distinct().collect()}
-    if not touched:
-        return unchanged
-    outdated = tuple(touched - {None})
-    bystanders = store.rows_of(replace(current, paths=outdated)).join(changed, key, "left_anti")
-    rewritten = changed.drop("_file").unionByName(bystanders)
-    superseded, untouched = _without_files(store, current.paths, outdated)
-    written = store.stage(table, clustered(rewritten, key)).paths
-    return replace(current, paths=(*untouched, *written), superseded=superseded)
-
-
-def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give each file a narrow range of keys, so that lookups and merges touch few files."""
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    if changed.isEmpty():
+        return replace(current, paths=())
+    if folded := _due_for_folding(store, current.paths):
+        bystanders = store.rows_of(replace(current, paths=folded)).join(changed, key, "left_anti")
+        changed = changed.unionByName(bystanders).repartitionByRange(*current.partition, *key)
+    return store.stage_amendment(current, changed).superseding(folded)
 
 
 def within_ranges(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -77,25 +66,27 @@ def _changed_rows(
     when: str,
     insert: bool,
 ) -> DataFrame:
-    """The rows that the merge adds or alters, with the ``_file`` that holds their old version."""
+    """The rows that the merge adds or alters."""
     nearby = within_ranges(stored, rows, key[0])
-    matches = relevant_part(nearby.selectExpr(*key, "struct(*) AS old", _FILE), rows, key)
+    matches = relevant_part(nearby.selectExpr(*key, "struct(*) AS old"), rows, key)
     paired = rows.selectExpr(*key, "struct(*) AS new").join(
         matches.hint("merge"), key, "left" if insert else "inner"
     )
     differs = " OR ".join(f"NOT (({value}) <=> old.{name})" for name, value in update.items())
     values = {name: update.get(name, f"old.{name}") for name in stored.columns}
     if insert:
-        values = {name: f"IF(_file IS NULL, new.{name}, {value})" for name, value in values.items()}
-    return paired.where(f"_file IS NULL OR (({when}) AND ({differs or 'false'}))").selectExpr(
-        *(f"{value} AS {name}" for name, value in values.items()), "_file"
+        values = {name: f"IF(old IS NULL, new.{name}, {value})" for name, value in values.items()}
+    return paired.where(f"old IS NULL OR (({when}) AND ({differs or 'false'}))").selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items())
     )
 
 
-def _without_files(
-    store: Store, paths: Sequence[str], files: Collection[str]
-) -> tuple[tuple[str, ...], list[str]]:
-    """The listed paths that are or hold one of the files, and the other files that those hold."""
-    files, folders = set(files), set(map(dirname, files)).intersection(paths)
-    held = (f"{folder}/{name}" for folder in folders for name in store.folder.children(folder))
-    return tuple(folders | files.intersection(paths)), sorted(set(held) - files)
+def _due_for_folding(store: Store, paths: tuple[str, ...]) -> tuple[str, ...]:
+    """The newest folders, back to the oldest that is no larger than all after it together.
+
+    A folder thus at least doubles whenever it is rewritten, which happens to a row only rarely.
+    """
+    if len(paths) <= MAX_FOLDERS:
+        return ()
+    sizes = [Folder(store.spark, store.folder.path(path)).total_bytes() for path in paths]
+    return next((paths[n:] for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), ())

@@ -3,7 +3,7 @@
 Spark writes each change into a new folder under ``data/``, where no reader looks. Publishing then
 adds one small file to ``releases/`` that lists the folders of every table, and readers follow the
 newest of these. A job that stops half way therefore leaves nothing visible, and nothing is ever
-overwritten or deleted.
+overwritten or deleted. The rows of an *amendment* folder stand in for earlier rows with their key.
 """
 
 import json
@@ -15,12 +15,17 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import DataType
 
+from bestiary.operators.joins import lookup
+from bestiary.operators.keyed import last_rows
+from bestiary.operators.relational import union_all
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 _publishing = Lock()
+_AMENDMENT = "amendment"
 
 
 class MissingTableError(LookupError):
@@ -33,12 +38,17 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Folders or files that were written for a table, and the published ones they supersede."""
+    """Folders that were written for a table, oldest first, and the published ones they supersede.
+
+    ``key`` is what amendments go by. Folders have a subfolder per value of ``partition``.
+    """
 
     table: str
     schema: str
     paths: tuple[str, ...] = ()
     superseded: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    partition: tuple[str, ...] = ()
 
     def superseding(self, paths: Sequence[str]) -> Self:
         """The same rows, in place of those at some published paths."""
@@ -60,7 +70,12 @@ class Store:
     def snapshot(self, release: int | None = None) -> dict[str, Change]:
         """The schema and paths of every table in one release, by default the newest."""
         tables = self._listing(self.release() if release is None else release)["tables"]
-        return {name: Change(name, t["schema"], tuple(t["paths"])) for name, t in tables.items()}
+        return {name: _as_change(name, **entry) for name, entry in tables.items()}
+
+    def stream_folder(self, stream: str) -> str:
+        """Where a stream keeps its progress. After a fresh start, that is a new place."""
+        start = self._listing(self.release()).get("fresh_start")
+        return self.folder.path(f"streams/{stream}-{start}" if start else f"streams/{stream}")
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream published; -1 before the first."""
@@ -86,8 +101,17 @@ class Store:
         if not change.paths:
             # The filter lets Spark see that there is nothing to compute.
             return self.spark.createDataFrame([], change.schema).where("false")
-        reader = self.spark.read.schema(change.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.folder.path, change.paths))
+        amendments = [path for path in change.paths if f"/{_AMENDMENT}-" in path]
+        if not amendments or len(change.paths) == 1:
+            return self._scan(change, change.paths)
+        versions = [
+            self._scan(change, [path]).selectExpr("*", f"{age} AS _age")
+            for age, path in enumerate(amendments)
+        ]
+        originals = self.rows_of(replace(change, paths=_without(change.paths, amendments)))
+        amended = last_rows(union_all(versions), change.key, "_age").drop("_age")
+        unamended = lookup(originals, amended.select(*change.key), change.key, "left_anti")
+        return unamended.unionByName(amended).select(*originals.columns)
 
     def stage(self, table: str, rows: DataFrame, run: str | None = None) -> Change:
         """Write rows that are to be added to a table.
@@ -97,18 +121,31 @@ class Store:
         schema = ", ".join(f"{name} {column_type}" for name, column_type in rows.dtypes)
         return Change(table, schema, (self._write(table, rows.write, run),))
 
+    def stage_amendment(self, table: Change, rows: DataFrame) -> Change:
+        """Write rows, one per key, that are to stand in for any that a table has with that key."""
+        ordered = rows.sortWithinPartitions(*table.partition, *table.key)
+        folder = f"data/{table.table}/{_AMENDMENT}-{uuid4().hex}"
+        ordered.write.partitionBy(*table.partition).parquet(self.folder.path(folder))
+        return replace(table, paths=(folder,))
+
     def stage_split(
-        self, rows: DataFrame, schemas: Mapping[str, str], run: str | None = None
+        self,
+        rows: DataFrame,
+        schemas: Mapping[str, str],
+        run: str | None = None,
+        partition: tuple[str, ...] = (),
     ) -> list[Change]:
         """``stage`` for several tables in one pass; the column ``destination`` says which.
 
         The change for a table that got no rows has no paths.
         """
-        folder = self._write(next(iter(schemas)), rows.write.partitionBy("destination"), run)
+        writer = rows.write.partitionBy("destination", *partition)
+        folder = self._write(next(iter(schemas)), writer, run)
         changes = []
         for table, schema in schemas.items():
             part = f"{folder}/destination={table}"
-            changes.append(Change(table, schema, (part,) if self.folder.exists(part) else ()))
+            paths = (part,) if self.folder.exists(part) else ()
+            changes.append(Change(table, schema, paths, partition=partition))
         return changes
 
     def replacing(self, *changes: Change) -> list[Change]:
@@ -116,20 +153,35 @@ class Store:
         published = {name: table.paths for name, table in self.snapshot().items()}
         return [change.superseding(published.get(change.table, ())) for change in changes]
 
-    def publish(self, changes: Sequence[Change], batch: tuple[str, int] | None = None) -> None:
-        """Make the changes visible at once, and with them the (stream, number) they came from."""
+    def publish(
+        self, changes: Sequence[Change], batch: tuple[str, int] | None = None, fresh: bool = False
+    ) -> None:
+        """Make the changes visible at once, and with them the (stream, number) they came from.
+
+        A ``fresh`` release has these tables alone, and streams start again from their first file.
+        """
         with _publishing:
             release = self.release()
             before = self._listing(release)
+            if fresh:
+                before = self._listing(0) | {"fresh_start": release + 1}
             tables = dict(before["tables"])
             for change in changes:
                 tables[change.table] = _apply(change, tables.get(change.table))
             batches = before["batches"] | dict([batch] if batch else [])
-            after = {"tables": tables, "batches": batches}
+            after = before | {"tables": tables, "batches": batches}
             if after != before:
                 self.folder.create_text(_release_file(release + 1), json.dumps(after, indent=1))
                 _log.info("Published release %d of %s", release + 1, self.folder.root)
 
+    def _scan(self, table: Change, paths: Sequence[str]) -> DataFrame:
+        reader, folders = self.spark.read.schema(table.schema), map(self.folder.path, paths)
+        if not table.partition:
+            return reader.parquet(*folders)
+        # Spark finds partitions below one folder at a time, and puts their columns last.
+        columns = DataType.fromDDL(table.schema).names
+        return union_all([reader.parquet(folder).select(*columns) for folder in folders])
+
     def _listing(self, release: int) -> dict:
         if release == 0:
             return {"tables": {}, "batches": {}}
@@ -151,10 +203,23 @@ def _release_file(release: int) -> str:
     return f"releases/{release:010d}.json"
 
 
+def _as_change(table: str, schema: str, **lists: list[str]) -> Change:
+    return Change(table, schema, **{part: tuple(names) for part, names in lists.items()})
+
+
+def _without(paths: Sequence[str], others: Sequence[str]) -> tuple[str, ...]:
+    unwanted = set(others)
+    return tuple(path for path in paths if path not in unwanted)
+
+
 def _apply(change: Change, entry: dict | None) -> dict:
     published = entry["paths"] if entry else []
-    superseded = set(change.superseded)
-    if not superseded.issubset(published):
+    if _without(change.superseded, published):
         raise ConflictError(f"{change.table} was changed by another job; run this one again")
-    kept = [path for path in published if path not in superseded]
-    return {"schema": entry["schema"] if kept else change.schema, "paths": [*kept, *change.paths]}
+    kept = _without(published, change.superseded)
+    layout = {"key": list(change.key), "partition": list(change.partition)}
+    return {
+        **(entry if kept else {"schema": change.schema}),
+        **{part: columns for part, columns in layout.items() if columns},
+        "paths": [*kept, *change.paths],
+    }

@@ -50,7 +50,7 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(publish_once)
-        .option("checkpointLocation", store.folder.path(f"streams/{name}"))
+        .option("checkpointLocation", store.stream_folder(name))
         .trigger(**trigger)
         .start()
     )

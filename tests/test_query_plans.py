@@ -3,20 +3,24 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from bestiary.operators import sizes
 from bestiary.operators.joins import drop_orphans, keep_known, lookup
 from bestiary.operators.keyed import first_rows
 from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.loads import load_learnsets, load_moves
 from bestiary.plans.tables import LEARNSETS
 from bestiary.plans.validation import validate
 from bestiary.reports.forms import form_card, form_overview, top_forms_by_stat_total
-from bestiary.reports.moves import games_by_move, move_reach
+from bestiary.reports.moves import form_moves_in_game, games_by_move, move_reach
 from bestiary.reports.stats import top_forms_per_type
 from bestiary.reports.types import type_matchups
 from bestiary.sources.raw import RawSources
+from tests.support.clean import form
 from tests.support.compare import assert_matches_twin
 from tests.support.tables import frame, rows_of
 
@@ -105,3 +109,37 @@ def test_rejected_learnset_lines_are_found_without_shuffling_the_others(spark, d
 
 def test_each_task_keeps_only_its_best_forms_of_a_type(spark, dirty):
     assert "row_number(), 10, Partial" in plan_of(top_forms_per_type(spark, dirty))
+
+
+def test_millions_of_well_compressed_keys_are_not_broadcast_as_they_are(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("id DIV 1000000 AS id").write.parquet(f"{tmp_path}/repeated")
+    spark.range(1_000_000).write.parquet(f"{tmp_path}/distinct")
+    repeated, distinct = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("repeated", "distinct")
+    )
+    assert not sizes.fits_broadcast(distinct)
+    rows = spark.range(3_000_000)
+    for kept in (keep_known(rows, "id", repeated), drop_orphans(rows, {"id": repeated})):
+        assert re.search(r"BroadcastExchange \(\d+\)\n\W+HashAggregate", plan_of(kept))
+        assert kept.count() == 5
+
+
+def test_a_lookup_opens_only_the_files_of_its_game(crowded_spark, raw, target):
+    lines = [
+        (1, game, move, method) for game in range(12) for move in (1, 2, 3) for method in (1, 2)
+    ]
+    lines += [(number, game, 1, 1) for number in range(2, 14) for game in range(12)]
+    source = raw(forms=list(map(form, range(14))), learnsets=lines)
+    load_moves(crowded_spark, source, target)
+    load_learnsets(crowded_spark, source, target)
+    files = list(Path(target, "data/learnsets").rglob("*.parquet"))
+    with_hot_form = [
+        file for file in files if 1 in pq.ParquetFile(file).read()["form_id"].to_pylist()
+    ]
+    assert len({file.name.split("-")[1] for file in with_hot_form}) == 3
+
+    others = [file for file in files if file.parent.name != "version_group_id=5"]
+    assert len(files) - len(others) <= 2
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    assert form_moves_in_game(crowded_spark, target, 1, 5).count() == 6

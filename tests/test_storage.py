@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 
 from bestiary.concurrency import call_together
-from bestiary.plans.upkeep import compact_table, compare_releases
+from bestiary.storage import merge
 from bestiary.storage.folder import Folder
-from bestiary.storage.merge import merge_into
 from bestiary.storage.scratch import materialize, scratch_path, scratch_scope
 from bestiary.storage.store import ConflictError, MissingTableError, Store
 from tests.support.tables import frame, rows_of
@@ -50,45 +49,36 @@ def test_a_release_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("releases/1.json") == "first"
 
 
-def test_a_merge_rewrites_only_the_files_it_changes(spark, store):
-    store.publish([store.stage("scores", spark.range(0, 40, 1, 4).selectExpr("id", "5 AS score"))])
+def merge_scores(store, *rows):
+    """Publish the higher scores among the rows, and give the number of rows that were written."""
+    update, when = {"score": "new.score"}, "new.score > old.score"
+    change = merge.merge_into(store, "scores", scores(store.spark, *rows), ["id"], update, when)
+    store.publish([change])
+    return store.rows_of(change).count()
 
-    def merge(*rows):
-        before = set(store.read("scores").inputFiles())
-        update, when = {"score": "new.score"}, "new.score > old.score"
-        store.publish([merge_into(store, "scores", scores(spark, *rows), ["id"], update, when)])
-        return len(before - set(store.read("scores").inputFiles()))
 
-    assert merge((3, 9), (15, 1), (99, 2)) == 1
-    assert merge((25, 7)) == 1
-    assert merge((25, 7), (3, 8)) == 0
+def test_a_merge_writes_only_the_rows_it_changes(spark, store):
+    store.publish([store.stage("scores", spark.range(0, 40, 1, 4).selectExpr("id", "5 AS score"))])
+    assert merge_scores(store, (3, 9), (15, 1), (99, 2)) == 2
+    assert merge_scores(store, (25, 7), (99, 3)) == 2
+    assert merge_scores(store, (25, 7), (3, 8)) == 0
     assert store.release() == 3
-    expected = dict.fromkeys(range(40), 5) | {3: 9, 25: 7, 99: 2}
+    store.publish([store.stage("scores", scores(spark, (100, 1)))])
+    expected = dict.fromkeys(range(40), 5) | {3: 9, 25: 7, 99: 3, 100: 1}
     assert rows_of(store.read("scores")) == sorted(expected.items())
 
 
-def test_compacting_keeps_the_rows_in_fewer_files(spark, store):
-    for number in (3, 1, 2):
-        store.publish([store.stage("scores", scores(spark, (number, 0)))])
-    assert rows_of(compact_table(spark, store.folder.root, "scores")) == [("scores", 3)]
-    assert len(store.read("scores").inputFiles()) == 1
-    assert [row.id for row in store.read("scores").collect()] == [1, 2, 3]
-
-
-def test_releases_are_compared_key_by_key(spark, store):
-    def publish(*rows):
-        generations = frame(spark, "id bigint, main_region string, identifier string", rows)
-        store.publish(store.replacing(store.stage("generations", generations)))
-
-    publish((1, "a", "same"), (2, None, "shifted"), (3, "a", "gone"))
-    publish((1, "a", "same"), (2, "shifted", None), (4, "a", "new"), (5, "a", "new"))
-    assert rows_of(compare_releases(spark, store.folder.root)) == [
-        ("generations", "added", 2),
-        ("generations", "changed", 1),
-        ("generations", "removed", 1),
-    ]
-    from_nothing = compare_releases(spark, store.folder.root, since=0)
-    assert rows_of(from_nothing) == [("generations", "added", 4)]
+@pytest.mark.parametrize("size", [2, 20_000])
+def test_amendments_are_folded_without_rewriting_a_larger_table(spark, store, monkeypatch, size):
+    monkeypatch.setattr(merge, "MAX_FOLDERS", 2)
+    store.publish(
+        [store.stage("scores", spark.range(0, size, 1, 1).selectExpr("id", "0 AS score"))]
+    )
+    for score in range(1, 6):
+        assert merge_scores(store, (0, score), (-score, score)) <= 2 + score
+        assert len(store.published("scores").paths) <= 4
+    expected = dict.fromkeys(range(size), 0) | {0: 5} | {-score: score for score in range(1, 6)}
+    assert rows_of(store.read("scores")) == sorted(expected.items())
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):

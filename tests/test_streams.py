@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bestiary.jobs import JOBS
+from bestiary.plans.build import build_catalogue
 from bestiary.plans.loads import load_learnsets, load_moves, load_species
 from bestiary.storage.store import Store
 from bestiary.streaming.deliveries import stream_csv_deliveries
@@ -16,6 +17,7 @@ from bestiary.streaming.forms import stream_sprite_attach
 from bestiary.streaming.learnsets import stream_learnset_ingest
 from bestiary.streaming.names import stream_name_updates
 from bestiary.streaming.runner import Pace
+from tests.support.clean import form
 from tests.support.compare import ask, assert_matches_twin
 from tests.support.tables import minute, raw_tables, rows_of
 
@@ -138,3 +140,38 @@ def test_forms_have_their_row_before_any_picture_lands(spark, raw, tmp_path, tar
     assert backs() == {1: None, 2: None, 3: None, 10: None}
     landing.land_rows(sprite_files=[("back/1.png", minute(0), b"back")])
     assert backs() == {1: b"back", 2: None, 3: None, 10: None}
+
+
+def test_a_batch_of_scattered_lines_writes_no_more_than_itself(spark, raw, tmp_path, target):
+    keys = [
+        (number, game, move, 1) for number in range(100) for game in range(20) for move in (1, 2)
+    ]
+    source = raw(forms=list(map(form, range(100))), learnsets=keys)
+    load_learnsets(spark, source, target)
+    before = set(Path(target, "data/learnsets").rglob("*.parquet"))
+    assert len(before) >= 20
+
+    landing = Landing(source, "learnsets", tmp_path / "landing")
+    scattered = [
+        {"line_no": -n, "form_id": n // 2, "version_group_id": n % 20, "move_id": 2 + n % 2}
+        for n in range(200)
+    ]
+    landing.land_rows(learnsets=[line | {"method_id": 1, "level": 77} for line in scattered])
+    entries = stream_learnset_ingest(spark, landing.source, target)
+    assert rows_of(entries, "count(*)", "count_if(level = 77)") == [(len(keys) + 100, 200)]
+    written = set(Path(target, "data/learnsets").rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 200
+
+
+def test_a_stream_starts_again_after_a_rebuild(spark, raw, target):
+    source, store = raw(
+        species_names=[(1, 9, "n", "First"), (1, 9, "n", "Last")]
+    ), Store(spark, target)
+    for _ in range(2):
+        build_catalogue(spark, source, target)
+        assert store.find("name_updates") is None
+        assert rows_of(store.read("species"), "max(genus)") == [("First",)]
+        updates = stream_name_updates(spark, source, target).where("kind = 'genus'")
+        assert rows_of(
+            store.read("species"), "max(genus)"
+        ) == rows_of(updates, "new_text") == [("Last",)]
