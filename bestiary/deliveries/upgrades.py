@@ -1,32 +1,35 @@
 """Compare delivered rows with the catalogue, and add the new ones to it.
 
 Delivered records pass the same conversions and rules as the rows of a load. Stored rows never
-change, and among delivered ones the earliest file and record wins, so a replay adds nothing. A
-table that ``target`` lacks is loaded from the raw sources first.
+change, and among delivered ones the earliest file and record wins. A table that ``target`` lacks is
+loaded from the raw sources first. Each file is handled once: its number is published with its rows,
+in ``delivered_<name>_handled``, and later runs do not parse it again.
 
 Malformed files are reported as in ``deliveries.staging``, and records of other files that break a
 rule of their table in ``delivered_<name>_rejected_rows``.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import call_together, run_together
-from bestiary.deliveries.layouts import DELIVERED, positional
+from bestiary.deliveries.layouts import DELIVERED
 from bestiary.deliveries.manifest import check_delivery_manifest
-from bestiary.deliveries.repair import requote
 from bestiary.operators.csv_records import first_bad_records, parse_files, records_outside
-from bestiary.operators.joins import keep_known
+from bestiary.operators.joins import keep_known, lookup
 from bestiary.operators.keyed import last_rows
 from bestiary.operators.relational import aggregate, derive, literal_rows, union_all
 from bestiary.plans.catalogue import open_catalogue
 from bestiary.plans.inserts import stage_insert
-from bestiary.plans.loads import load_table
+from bestiary.plans.loads import stored_or_loaded
 from bestiary.plans.tables import LEARNSETS
 from bestiary.plans.validation import validate
+from bestiary.sources.files import source_layout
 from bestiary.sources.raw import RawSources
 from bestiary.sources.schemas import SOURCE_FILES
+from bestiary.storage.merge import within_ranges
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
@@ -37,6 +40,7 @@ class Append(NamedTuple):
     added_rows: Change
     rejected_rows: Change
     rejected_files: Change
+    handled_files: Change
 
 
 def stat_delivery_diff(spark: SparkSession, source: str, against: str | None = None) -> DataFrame:
@@ -46,7 +50,7 @@ def stat_delivery_diff(spark: SparkSession, source: str, against: str | None = N
     The old values come from the catalogue ``against``, or else from the raw sources.
     """
     key, files = ["form_id", "stat_id"], RawSources(spark, source).delivered("form_stats")
-    records = parse_files(files, positional("form_stats"))
+    records = parse_files(files, source_layout("form_stats"))
     delivered = records_outside(records, first_bad_records(records)).selectExpr(
         *key,
         "base_stat AS new_base_stat",
@@ -80,7 +84,7 @@ def append_delivered_learnsets(
     append = stage_append("learnsets", sources.delivered("learnsets"), sources, store)
     store.publish(append)
     schema = f"{LEARNSETS.schema}, file_no bigint"
-    return store.rows_of(Change(LEARNSETS.name, schema, append.added_rows.paths))
+    return store.rows_of(replace(append.added_rows, schema=schema))
 
 
 def apply_deliveries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -88,7 +92,7 @@ def apply_deliveries(spark: SparkSession, source: str, target: str | None = None
 
     New forms come first, so the other files may refer to them. Descriptions have their quotes
     repaired. A delivery that lacks a file waits for a later run. The result counts ``added_rows``,
-    ``rejected_rows`` and ``rejected_files`` for each ``table_name``.
+    ``rejected_rows`` and ``rejected_files`` of this run for each ``table_name``.
     """
     sources, store = RawSources(spark, source), Store(spark, target)
     manifest = check_delivery_manifest(spark, source)
@@ -96,8 +100,6 @@ def apply_deliveries(spark: SparkSession, source: str, target: str | None = None
 
     def stage(name: str, known: RawSources) -> Append:
         files = keep_known(sources.delivered(name), "delivery_id", complete)
-        if name == "flavor_text":
-            files = materialize(requote(files))
         return stage_append(name, files, known, store)
 
     forms = stage("new_forms", sources)
@@ -111,18 +113,24 @@ def apply_deliveries(spark: SparkSession, source: str, target: str | None = None
 def stage_append(name: str, files: DataFrame, sources: RawSources, store: Store) -> Append:
     """Write what some delivered files of one name add to their table; the caller publishes it."""
     table, layout = DELIVERED[name]
+    ledger = f"delivered_{name}_handled"
+    if (handled := store.find(ledger)) is not None:
+        waiting = materialize(files.select("file_no").join(handled, "file_no", "left_anti"))
+        files = lookup(within_ranges(files, waiting, "file_no"), waiting, ["file_no"], "left_semi")
 
     def stored_table() -> DataFrame:
-        if table.name not in store.snapshot():
-            load_table(table, RawSources(store.spark, sources.folder), store)
-        return store.read(table.name)
+        return stored_or_loaded(table, RawSources(store.spark, sources.folder), store)
 
     def checked_files() -> tuple[DataFrame, Change]:
         records = parse_files(files, layout)
         bad_files = store.stage(f"delivered_{name}_rejected", first_bad_records(records))
         return records_outside(records, store.rows_of(bad_files)), bad_files
 
-    stored, (records, bad_files) = call_together(store.spark, stored_table, checked_files)
+    stored, (records, bad_files), numbers = call_together(
+        store.spark, stored_table, checked_files, lambda: store.stage(
+            ledger, files.select("file_no")
+        )
+    )
     never_delivered = {
         column: f"CAST(NULL AS {kind.stored})"
         for column, kind in SOURCE_FILES[table.source_name].columns.items()
@@ -132,17 +140,19 @@ def stage_append(name: str, files: DataFrame, sources: RawSources, store: Store)
     checked = validate(table, rows, sources, stored, order="origin")
     added, refused = stage_insert(store, table, checked.selectExpr("*", "origin.*").drop("origin"))
     report_schema = f"file_no bigint, record_no int, reason string, {table.schema}"
-    bad_rows = Change(f"delivered_{name}_rejected_rows", report_schema, refused.paths)
-    return Append(added, *store.replacing(bad_rows, bad_files))
+    bad_rows = replace(refused, table=f"delivered_{name}_rejected_rows", schema=report_schema)
+    reports = store.replacing(bad_rows, bad_files) if handled is None else (bad_rows, bad_files)
+    return Append(added, *reports, numbers)
 
 
 def _count_outcomes(store: Store, appends: list[Append]) -> DataFrame:
     by_table = {append.added_rows.table: append for append in appends}
+    kinds = ("added_rows", "rejected_rows", "rejected_files")
     outcomes = [
-        store.rows_of(change).selectExpr(f"'{table}' AS table_name", f"1 AS {kind}")
+        store.rows_of(getattr(append, kind)).selectExpr(f"'{table}' AS table_name", f"1 AS {kind}")
         for table, append in by_table.items()
-        for kind, change in append._asdict().items()
+        for kind in kinds
     ]
     tables = literal_rows(store.spark, [{"table_name": table} for table in by_table])
-    counts = (f"count({kind}) AS {kind}" for kind in Append._fields)
+    counts = (f"count({kind}) AS {kind}" for kind in kinds)
     return aggregate(union_all([tables, *outcomes]), ["table_name"], *counts)

@@ -32,6 +32,13 @@ def load_table(table: Table, sources: RawSources, store: Store, strict: bool = F
     return store.read(table.name).selectExpr(*(c.name for c in table.columns if not c.patch))
 
 
+def stored_or_loaded(table: Table, sources: RawSources, store: Store) -> DataFrame:
+    """A stored table, which is loaded first if the store lacks it."""
+    if table.name not in store.snapshot():
+        load_table(table, sources, store)
+    return store.read(table.name)
+
+
 def load_generations(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:

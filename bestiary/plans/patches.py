@@ -6,20 +6,25 @@ from bestiary.operators.joins import flag_known
 from bestiary.operators.keyed import first_rows, update_from
 from bestiary.plans.conversion import convert, first_patches
 from bestiary.plans.inserts import raw_tables_for
+from bestiary.plans.loads import stored_or_loaded
 from bestiary.plans.model import Table
 from bestiary.plans.tables import MOVES, SPECIES
 from bestiary.sources.raw import RawSources
 from bestiary.storage.store import Store
 
 
-def patch_table(table: Table, patches: DataFrame, sources: RawSources, store: Store) -> DataFrame:
+def patch_table(
+    table: Table, patches: DataFrame, sources: RawSources, target: str | None
+) -> DataFrame:
     """Apply patches to a stored table and give the table. All else in it stays as it was.
 
-    A store without that table starts from the first source row of each id, valid or not, so that
-    a patch can be tried before anything is loaded.
+    A ``target`` that lacks the table has it loaded first. A trial run, without one, starts from the
+    first source row of each id, valid or not, to show what every patch would do.
     """
-    rows = store.find(table.name)
-    if rows is None:
+    store = Store(sources.spark, target)
+    if target:
+        rows = stored_or_loaded(table, sources, store)
+    else:
         unchecked = first_rows(convert(table, sources.file(table.source_name), sources), table.key)
         unchecked = unchecked.selectExpr(*table.column_names, "line_no")
         rows = store.rows_of(store.stage(table.name, unchecked))
@@ -33,7 +38,7 @@ def patch_species_genus(spark: SparkSession, source: str, target: str | None = N
     sources = RawSources(spark, source)
     sources.verify(raw_tables_for([SPECIES], patched=True))
     patches = first_patches(SPECIES.column("genus"), sources)
-    species = patch_table(SPECIES, patches, sources, Store(spark, target))
+    species = patch_table(SPECIES, patches, sources, target)
     return species.selectExpr("id", "identifier", "genus")
 
 
@@ -42,6 +47,6 @@ def patch_move_names(spark: SparkSession, source: str, target: str | None = None
     sources = RawSources(spark, source)
     sources.verify(raw_tables_for([MOVES], patched=True))
     patches = first_patches(MOVES.column("name"), sources)
-    moves = patch_table(MOVES, patches, sources, Store(spark, target))
+    moves = patch_table(MOVES, patches, sources, target)
     marked = flag_known(moves, "id", patches.selectExpr("id"), "matched")
     return marked.selectExpr("id", "identifier", "name", "matched")

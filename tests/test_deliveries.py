@@ -194,7 +194,10 @@ def test_a_complete_delivery_is_applied_once_with_its_new_forms_first(spark, raw
         ("forms", 1, 0, 0),
         ("learnsets", 1, 0, 0),
     ]
-    assert rows_of(apply_deliveries(spark, source, target), "sum(added_rows)") == [(0,)]
+    # Were the old files parsed again, they would now be rejected.
+    spoilt = raw(csv_files=[(*file[:-1], 'h\n"') for file in files])
+    assert set(rows_of(apply_deliveries(spark, spoilt, target).drop("table_name"))) == {(0, 0, 0)}
+    assert store.read("delivered_form_stats_rejected_rows").count() == 2
 
     def added(table, *columns):
         return rows_of(store.read(table).where("line_no IS NULL"), *columns)

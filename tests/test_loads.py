@@ -150,3 +150,41 @@ def test_a_move_name_patch_overwrites_even_with_null(spark, raw, target):
     patched = patch_move_names(spark, raw(move_names=[(1, 9, None), (1, 9, "Late")]), target)
     expected = [(1, None, True), (2, "Scorch", False), (3, None, False)]
     assert rows_of(patched, "id", "name", "matched") == expected
+
+
+def test_a_patch_before_the_load_publishes_only_checked_rows(spark, raw, target):
+    source = raw(species=[species(1), species(2, identifier=None)])
+    assert rows_of(patch_species_genus(spark, source, target), "id", "genus") == [(1, "Seedling")]
+    assert rows_of(loads.load_species(spark, source, target), "id") == [(1,)]
+    assert rejections(spark, target, "species") == [(2, "null identifier")]
+
+
+def test_a_rejected_first_ability_hides_later_ones(spark, raw):
+    rows = [(1, "a", 1, None), (1, "late", 1, 1), (2, "", None, -3), (3, "c", 9, 1), (4, "d", 1, 0)]
+    loaded = loads.load_abilities(spark, raw(abilities=rows))
+    assert rows_of(loaded) == [(2, "", None, True), (4, "d", 1, False)]
+
+
+def test_an_ability_slot_may_have_any_number_and_no_ability(spark, raw):
+    rows = [
+        (1, None, 2, -9),
+        (1, 99, 0, 1),
+        (1, 1, 0, 1),
+        (2, 1, None, 1),
+        (99, 1, 0, 1),
+        (3, 2, 0, 1),
+    ]
+    loaded = loads.load_form_abilities(spark, raw(form_abilities=rows))
+    assert rows_of(loaded) == [(1, -9, None, True), (3, 1, 2, False)]
+
+
+def test_unknown_types_drop_a_factor_and_a_null_rejects_it(spark, raw, target):
+    rows = [(1, 2, -7), (1, 2, 50), (2, 1, None), (2, 1, 50), (1, 99, None), (None, 1, 50)]
+    assert rows_of(loads.load_type_efficacy(spark, raw(type_efficacy=rows), target)) == [(1, 2, -7)]
+    assert rejections(spark, target, "type_efficacy") == [(3, "null damage_factor")]
+
+
+def test_the_first_english_prose_counts_even_if_it_is_null(spark, raw):
+    rows = [(1, 5, "autre"), (1, 9, None), (1, 9, "late"), (2, 9, "two\nlines"), (99, 9, "stray")]
+    loaded = loads.load_ability_prose(spark, raw(ability_prose=rows))
+    assert rows_of(loaded) == [(1, None), (2, "two\nlines")]
