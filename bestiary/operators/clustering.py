@@ -7,7 +7,6 @@ aggregation per pass.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +18,8 @@ GRID_CUTS = (0.25, 0.5, 0.75)
 MAX_AXES = 8
 SEEDING_STARTS = 12
 SEEDING_PASSES = 15
-MAX_PASSES = 50
+# Rows that have not settled after so many passes end the job with an error.
+MAX_PASSES = 1000
 # Refining ends when at most this share of the rows lies closer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
 
@@ -36,18 +36,20 @@ def k_means(rows: DataFrame, axes: Sequence[str], clusters: int) -> DataFrame:
         return derive(rows, cluster="0", distance="0D")
 
     previous = None
-    for passes in count():
+    for _ in range(MAX_PASSES):
         moved = "true" if previous is None else f"cluster != {_nearest(axes, previous)}"
         assigned = derive(rows, cluster=_nearest(axes, centres))
         measures = (_mean(axes), "count(*) AS size", f"count_if({moved}) AS moved")
         found = sorted(aggregate(assigned, ["cluster"], *measures).collect())
         unsettled = sum(row.moved for row in found) / sum(row.size for row in found)
-        if previous is not None and (unsettled <= UNSETTLED_SHARE or passes >= MAX_PASSES):
+        if previous is not None and unsettled <= UNSETTLED_SHARE:
             break
         previous = centres[[row.cluster for row in found]]
         centres = np.array([row.mean for row in found])
         if len(found) < clusters and (outlier := _farthest(rows, axes, previous)):
             previous, centres = None, np.vstack([previous, outlier])
+    else:
+        raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
 
     # ``centres`` are the means of exactly the clusters that ``previous`` forms.
     assigned = derive(rows, cluster=_nearest(axes, previous))

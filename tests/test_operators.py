@@ -11,7 +11,7 @@ import pytest
 
 from bestiary.functions.graphs import reached_by_step, steps_to
 from bestiary.functions.scalars import is_malformed, whole_number
-from bestiary.operators import joins, overlap
+from bestiary.operators import clustering, joins, overlap
 from bestiary.operators.bitsets import bits_of, block_of, unpack
 from bestiary.operators.cell_search import closest_residents
 from bestiary.operators.clustering import k_means
@@ -172,3 +172,15 @@ def test_k_means_uses_its_clusters_beside_one_huge_group(spark, rare_points, clu
         members = found[found[:, 2] == cluster]
         apart = np.linalg.norm(members[:, :2] - members[:, :2].mean(axis=0), axis=1)
         assert members[:, 3] == pytest.approx(apart, abs=1e-9)
+
+
+def test_k_means_settles_from_a_poor_start_or_fails(spark, monkeypatch):
+    line = spark.range(0, 1000, 1, 1).selectExpr("id / 1000 AS x")
+    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: np.arange(6)[:, None] / 1000)
+    points, clusters, _ = np.array(rows_of(k_means(line, ["x"], 6))).T
+    means = [points[clusters == cluster].mean() for cluster in range(6)]
+    assert (abs(points[:, None] - means).argmin(axis=1) == clusters).mean() >= 0.99
+
+    monkeypatch.setattr(clustering, "MAX_PASSES", 10)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(line, ["x"], 6)
