@@ -16,6 +16,7 @@ from bestiary.storage.scratch import materialize
 
 # A hop through a broadcast table costs no shuffle, so several of them share one pass.
 BROADCAST_HOPS = 5
+STOPS_PER_PASS = 5
 
 
 def walk_to_roots(links: DataFrame) -> DataFrame:
@@ -69,6 +70,28 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     return pairs.where("distance > 0")
 
 
+def widening_stops(links: DataFrame) -> Iterator[DataFrame]:
+    """Plan passes in which nodes gather something from all their ancestors, nearest first.
+
+    Before a pass, each node has gathered from itself and the ancestors within some reach, at first
+    none. For every ``node`` with more ancestors, a pass lists a few that lie one reach apart, as
+    ``stop`` and ``distance``. What these have gathered covers all between them.
+    """
+    nodes = links.selectExpr("node AS stop")
+    leaps = lookup(links.toDF("node", "stop"), nodes, ["stop"], "left_semi")
+    reach, before = 1, None
+    while unfinished := (leaps := materialize(leaps)).count():
+        # If a pass has finished no walk, the rest go in circles, and none has more nodes than this.
+        if unfinished == before and reach >= unfinished:
+            return
+        onward, stops = leaps.selectExpr("node AS stop", "stop AS next"), []
+        for number in range(1, STOPS_PER_PASS + 1):
+            stops.append(leaps.selectExpr("node", "stop", f"{number * reach} AS distance"))
+            leaps = lookup(leaps, onward, ["stop"], "inner").selectExpr("node", "next AS stop")
+        yield materialize(union_all(stops))
+        reach, before = reach * (STOPS_PER_PASS + 1), unfinished
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a graph, given as two columns of edges, with the lowest id linked to it.
 

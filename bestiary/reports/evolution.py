@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.concurrency import call_together
 from bestiary.functions.scalars import STATS
 from bestiary.operators.bitsets import unpack
-from bestiary.operators.hierarchy import ancestor_pairs, walk_to_roots
+from bestiary.operators.hierarchy import ancestor_pairs, walk_to_roots, widening_stops
 from bestiary.operators.joins import lookup, splittable_join
 from bestiary.operators.relational import aggregate, derive, union_all
 from bestiary.plans.catalogue import Catalogue, open_catalogue
@@ -117,40 +116,39 @@ def evolution_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 def evolution_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     """Every species with each of its ancestors and the ``distance``, which is 1 for the parent."""
-    return _ancestors(open_catalogue(spark, folder))
+    pairs = ancestor_pairs(_parent_links(open_catalogue(spark, folder)))
+    return pairs.selectExpr("node AS species_id", "ancestor AS ancestor_id", "distance")
 
 
 def inherited_moves(spark: SparkSession, folder: str) -> DataFrame:
     """The moves that a species can only bring along from an earlier stage, in the games it is in.
 
     ``ancestor_id`` and ``distance`` name the nearest stage that learns the move in that game.
+    A species only ever carries the nearest teacher of a move, so a deep lineage costs a few more
+    passes, and not a row for each of its ancestors and their moves.
     """
     catalogue = open_catalogue(spark, folder)
-    learned, ancestors = call_together(
-        spark, lambda: materialize(games_by_species_move(catalogue)), lambda: _ancestors(catalogue)
-    )
+    learned = materialize(games_by_species_move(catalogue))
+    known = derive(learned, ancestor_id="species_id", distance="0")
+    for stops in widening_stops(materialize(_parent_links(catalogue))):
+        known = known.unionByName(materialize(_learnt_from_stops(known, stops)))
     present = aggregate(learned, ["species_id", "block"], "bit_or(games) AS present")
-    # A species is its own nearest stage, so the moves it learns itself are taken at distance 0.
-    selves = ancestors.where("distance = 1").selectExpr("species_id", "species_id", "0")
-    stages = present.join(ancestors.union(selves), "species_id")
-    teachers = learned.withColumnRenamed("species_id", "ancestor_id").hint("merge")
-    offers = splittable_join(stages, teachers, ["ancestor_id", "block"], "inner")
-
-    nearer = """bit_or(games) OVER (PARTITION BY species_id, move_id, block ORDER BY distance
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    nearest = derive(
-        offers.where("(games & present) != 0"), games=f"games & present & ~coalesce({nearer}, 0)"
-    )
-    inherited = unpack(nearest.where("distance > 0 AND games != 0"), "games", "version_group_id")
-    return inherited.selectExpr(
-        "species_id", "version_group_id", "move_id", "ancestor_id", "distance"
+    inherited = lookup(known.where("distance > 0"), present, ["species_id", "block"], "inner")
+    return unpack(inherited, "games & present", "version_group_id").selectExpr(
+        "species_id", "version_group_id", "move_id", "ancestor_id", "int(distance) AS distance"
     )
 
 
-def _parent_links(catalogue: Catalogue) -> DataFrame:
-    return catalogue.read("species", node="id", parent="evolves_from_species_id")
+def _learnt_from_stops(known: DataFrame, stops: DataFrame) -> DataFrame:
+    """What species do not know yet but their stops do, each game from its nearest teacher."""
+    selves = stops.selectExpr("node", "node AS stop", "0 AS distance").distinct()
+    visits = stops.unionByName(selves).selectExpr("node", "stop AS species_id", "distance AS away")
+    offers = splittable_join(visits, known, ["species_id"], "inner")
+    nearer = """bit_or(games) OVER (PARTITION BY node, move_id, block ORDER BY away
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    news = derive(offers, games=f"games & ~coalesce({nearer}, 0)").where("away > 0 AND games != 0")
+    return derive(news, species_id="node", distance="away + distance").select(*known.columns)
 
 
-def _ancestors(catalogue: Catalogue) -> DataFrame:
-    pairs = ancestor_pairs(_parent_links(catalogue))
-    return pairs.selectExpr("node AS species_id", "ancestor AS ancestor_id", "distance")
+def _parent_links(catalogue: Catalogue) -> DataFrame:
+    return catalogue.read("species", node="id", parent="evolves_from_species_id")
