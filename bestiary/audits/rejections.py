@@ -1,5 +1,7 @@
 """What a build leaves out, and what that does to the rows it keeps."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
@@ -45,18 +47,26 @@ def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
     ``table_name``, ``column_name`` and ``missing_id``, ``row_count`` says how many rows one repair
     would bring back. A strict build has none. Raw sources are first built into scratch space.
     """
-    catalogue, findings = BuiltCatalogue(built_store(spark, folder)), []
+    catalogue = BuiltCatalogue(built_store(spark, folder))
+    return unresolved_references({name: catalogue.read(name) for name in TABLES})
+
+
+def unresolved_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``dangling_references`` among the rows given for the 17 tables."""
+    findings = []
     for parent in sorted({c.references for t in TABLES.values() for c in t.foreign_keys}):
         uses = [
-            catalogue.read(table.name, id=column.name).selectExpr(
-                f"'{table.name}' AS table_name", f"'{column.name}' AS column_name", "id"
+            tables[table.name].selectExpr(
+                f"'{table.name}' AS table_name",
+                f"'{column.name}' AS column_name",
+                f"{column.name} AS id",
             )
             for table in TABLES.values()
             for column in table.foreign_keys
             if column.references == parent
         ]
         used = aggregate(union_all(uses), uses[0].columns, "count(*) AS row_count")
-        findings.append(used.where("id IS NOT NULL").join(catalogue.ids(parent), "id", "anti"))
+        findings.append(used.where("id IS NOT NULL").join(tables[parent], "id", "anti"))
     return union_all(findings).selectExpr(
         "table_name", "column_name", "id AS missing_id", "row_count"
     )

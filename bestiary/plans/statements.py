@@ -1,13 +1,13 @@
 """Read a built catalogue with your own SQL, and add rows to it under its rules."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.operators.relational import derive
 from bestiary.plans.build import built_store
 from bestiary.plans.catalogue import BuiltCatalogue, Catalogue
-from bestiary.plans.inserts import refuse_rejections, stage_insert
+from bestiary.plans.inserts import fill_omitted, refuse_rejections, stage_insert
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
 from bestiary.plans.tables import TABLES
 from bestiary.plans.validation import check_rules
@@ -49,25 +49,28 @@ def query_catalogue_by_sql(
     return spark.sql(statement, args=dict(parameters or {}))
 
 
-def insert_into(spark: SparkSession, folder: str, table: str, statement: str) -> DataFrame:
+def insert_into(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    statement: str,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """``INSERT INTO table`` the rows of a ``SELECT`` over a built catalogue; give the added rows.
 
-    Columns go by name. An omitted one takes its default, but a given null is never replaced. Keys
-    are treated as in a load, and foreign keys must be in the stored parent table. If any row is
-    rejected, none is added.
+    Values go to the ``columns`` listed, in any order, or else by their own names. An omitted column
+    takes its default, but a given null is never replaced. Keys are treated as in a load, and
+    foreign keys must be in the stored parent table. If any row is rejected, none is added.
     """
     store = Store(spark, folder)
     stored, catalogue, definition = store.read(table), BuiltCatalogue(store), TABLES[table]
     register_views(catalogue)
-    given = spark.sql(statement)
+    given = spark.sql(statement).toDF(*columns) if columns else spark.sql(statement)
     if strangers := sorted(set(given.columns) - set(definition.column_names)):
         raise ValueError(f"{table} has no column {', '.join(strangers)}")
 
-    values = {
-        c.name: f"CAST({c.name if c.name in given.columns else c.default} AS {c.type})"
-        for c in definition.columns
-    }
-    rows = materialize(derive(given, **values, row_no="monotonically_increasing_id()"))
+    filled = fill_omitted(definition, given)
+    rows = materialize(derive(filled, row_no="monotonically_increasing_id()"))
     parents = {key.name: catalogue.ids(key.references) for key in definition.foreign_keys}
     for key in definition.foreign_keys:
         if key.references == table:

@@ -1,6 +1,6 @@
 """Enforce keys, foreign keys, required columns and checks, none of which Parquet does."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -34,11 +34,12 @@ def validate(
     sources: RawSources,
     stored: DataFrame | None = None,
     order: str = "line_no",
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Convert source rows and apply ``check_rules``; a malformed number rejects its row too.
 
     Foreign keys are checked against the ids in the parent's source, so one bad row does not take
-    all the rows that depend on it along.
+    all the rows that depend on it along. ``complete`` may fill in values before the check.
     """
     malformed = {
         name: is_malformed(name, kind.meant)
@@ -46,7 +47,7 @@ def validate(
         if kind.is_number_text
     }
     carried = [f"{test} AS _malformed_{name}" for name, test in malformed.items()]
-    converted = convert(table, rows, sources, carry=[order, *carried])
+    converted = complete(convert(table, rows, sources, carry=[order, *carried]))
     rules = {f"malformed {name}": f"_malformed_{name}" for name in malformed}
     # The conversion has already dropped the orphans of the other foreign keys.
     parents = {

@@ -128,8 +128,8 @@ def test_the_default_statement_summarises_the_regions(spark, built_clean):
 
 def test_an_insert_fills_defaults_and_keeps_the_rules(spark, built_clean, target):
     shutil.copytree(built_clean, target)
-    copies = "SELECT id + 2 AS id, identifier || '-plus' AS identifier, power FROM moves"
-    added = insert_into(spark, target, "moves", copies)
+    copies = "SELECT power, id + 2, identifier || '-plus' FROM moves"
+    added = insert_into(spark, target, "moves", copies, ["power", "id", "identifier"])
     assert rows_of(added, "id", "identifier", "power", "priority", "name") == [
         (4, "move-2-plus", 100, 0, None),
         (5, "move-3-plus", None, 0, None),
