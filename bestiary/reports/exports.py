@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from bestiary.concurrency import call_together
 from bestiary.operators.joins import join_list, lookup
 from bestiary.operators.numbering import with_position
-from bestiary.operators.relational import aggregate
+from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import type_sheets
 from bestiary.reports.breeding import species_with_groups
+from bestiary.reports.moves import FORM_IN_GAME
 from bestiary.storage.scratch import scratch_path
 
 
@@ -35,8 +36,46 @@ def form_documents(
     A document has what the flat overview leaves out: types, abilities, egg groups, the moves of
     each game and the newest description. Lists are ordered, and empty rather than null.
     """
-    documents = _documents(open_catalogue(spark, folder))
-    path = target or scratch_path(spark, "form-documents")
+    return _written(_documents(open_catalogue(spark, folder)), target, file_format)
+
+
+def form_game_documents(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    file_format: str = "parquet",
+    page_size: int = 200,
+) -> DataFrame:
+    """Write what each form learns in each game as pages of moves, and give the written pages.
+
+    Entries go by method, level and move, and only the last ``page_no`` may hold fewer than
+    ``page_size``. Unlike in ``form_documents``, no row or task grows with what one form learns.
+    """
+    catalogue = open_catalogue(spark, folder)
+    order = (*FORM_IN_GAME, "learn_method", "level", "move_id")
+    entries = with_position(catalogue.read("learnsets"), *order)
+    spans = aggregate(entries, FORM_IN_GAME, "min(position) AS first", "count(*) AS entry_count")
+    names = catalogue.read("forms", form_id="id", form_name="identifier")
+    moves = catalogue.read("moves", "name", "damage_class", "power", "pp", move_id="id")
+    paged = derive(
+        lookup(lookup(entries, moves, ["move_id"]), spans, FORM_IN_GAME),
+        page_no=f"int((position - first) DIV {page_size:d}) + 1",
+        move="struct(move_id, name, damage_class, power, pp, learn_method, level)",
+    )
+    pages = aggregate(
+        paged,
+        [*FORM_IN_GAME, "page_no", "entry_count"],
+        "sort_array(collect_list(struct(position, move))).move AS moves",
+    )
+    documents = lookup(pages, names, ["form_id"]).select(
+        *FORM_IN_GAME, "page_no", "form_name", "entry_count", "moves"
+    )
+    return _written(documents, target, file_format)
+
+
+def _written(documents: DataFrame, target: str | None, file_format: str) -> DataFrame:
+    spark = documents.sparkSession
+    path = target or scratch_path(spark, "documents")
     documents.write.format(file_format).save(path)
     return spark.read.format(file_format).schema(documents.schema).load(path)
 

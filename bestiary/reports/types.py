@@ -8,6 +8,7 @@ from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import type_sheets
 
 NEUTRAL_PERCENT = 100
+TYPE_PAIR = ("low_type_id", "high_type_id")
 
 
 def type_matchups(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,17 +24,26 @@ def type_matchups(spark: SparkSession, folder: str) -> DataFrame:
 def type_pair_defences(spark: SparkSession, folder: str) -> DataFrame:
     """Per combination of types in use: its forms, weaknesses, resistances and immunities."""
     catalogue = open_catalogue(spark, folder)
-    pair = ["low_type_id", "high_type_id"]
-    combinations = aggregate(_type_pairs(catalogue), pair, "count(*) AS form_count")
+    combinations = aggregate(_type_pairs(catalogue), TYPE_PAIR, "count(*) AS form_count")
     return aggregate(
         _against_every_attacker(combinations, catalogue),
-        [*pair, "form_count"],
+        [*TYPE_PAIR, "form_count"],
         f"int(count_if(damage_percent > {NEUTRAL_PERCENT})) AS weaknesses",
         f"int(count_if(damage_percent > 0 AND damage_percent < {NEUTRAL_PERCENT})) AS resistances",
         "int(count_if(damage_percent = 0)) AS immunities",
     )
 
 
+def pair_matchups(catalogue: Catalogue) -> DataFrame:
+    """Per pair of types in use and ``attack_type_id``: the ``exact_factor`` in ten-thousandths."""
+    pairs = _type_pairs(catalogue).select(*TYPE_PAIR).distinct()
+    low = f"coalesce(low_factor, {NEUTRAL_PERCENT})"
+    high = f"coalesce(IF(low_type_id != high_type_id, high_factor, NULL), {NEUTRAL_PERCENT})"
+    return _against_every_attacker(pairs, catalogue).selectExpr(
+        *TYPE_PAIR, "attack_type_id", f"bigint({low}) * {high} AS exact_factor"
+    )
+
+
 def _type_pairs(catalogue: Catalogue) -> DataFrame:
     """The lower and the higher type id of each form; they are equal if it has one type."""
     pairs = type_sheets(catalogue).selectExpr(

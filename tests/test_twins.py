@@ -6,7 +6,7 @@ import pytest
 
 import bestiary
 from bestiary.concurrency import run_together
-from bestiary.jobs import JOBS
+from bestiary.jobs import JOB_MODULES, JOBS
 from bestiary.twins import sql_twin
 from tests.support.compare import assert_matches_twin, run_sql
 
@@ -27,5 +27,6 @@ def test_job_matches_its_twin(name, spark, crowded_spark, samples, dirty, empty)
 
 
 def test_every_sql_file_is_the_twin_of_a_job():
-    files = {path.stem for path in Path(bestiary.__file__).parent.rglob("*.sql")}
+    folders = (Path(bestiary.__file__).parent / package for package in JOB_MODULES)
+    files = {path.stem for folder in folders for path in folder.rglob("*.sql")}
     assert files == {*TWINNED, "terms"}
