@@ -4,12 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args
 
-from pyspark.sql import DataFrame
-
-from bestiary.jobs import JOBS
+from bestiary.jobs import JOBS, Job
 from bestiary.plans.validation import RejectedRowsError
 from bestiary.session import cluster_session, local_session, size_tasks_for
 from bestiary.sources.raw import SourceError
@@ -17,10 +15,10 @@ from bestiary.storage.store import ConflictError, MissingTableError
 from bestiary.streaming.runner import Pace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job, then write or show its result. Faults in the data end with exit status 1."""
-    options = vars(build_parser().parse_args(arguments))
-    job, cores = JOBS[options.pop("job")], options.pop("local")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, cores = jobs[options.pop("job")], options.pop("local")
     output, output_format, shown = (options.pop(name) for name in ("output", "format", "show"))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
@@ -40,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One command per job, described by the job's docstring."""
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of all jobs")
@@ -51,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="bestiary", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -64,12 +62,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
         if default is parameter.empty:
-            command.add_argument(name)
+            command.add_argument(name, type=kind)
         elif kind is Pace:
             command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
             command.add_argument("--every", help="keep running, and look for files this often")

@@ -6,9 +6,11 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+type Job = Callable[..., DataFrame]
+
 JOB_MODULES = {
     "sources": ("remote", "landed"),
-    "plans": ("build", "loads", "patches", "statements", "upkeep"),
+    "plans": ("build", "loads", "patches", "statements", "defaults", "quarantine"),
     "deliveries": ("manifest", "staging", "repair", "upgrades"),
     "audits": ("constraints", "rejections", "learnsets", "gaps", "profiles"),
     "reports": (
@@ -16,6 +18,7 @@ JOB_MODULES = {
         "stats",
         "types",
         "moves",
+        "counters",
         "texts",
         "sprites",
         "breeding",
@@ -27,7 +30,8 @@ JOB_MODULES = {
 }
 
 
-def _jobs_in(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(module_name: str) -> dict[str, Job]:
+    """The jobs of one module."""
     found = {}
     for name, function in vars(import_module(module_name)).items():
         if inspect.isfunction(function) and function.__module__ == module_name and name[0] != "_":
@@ -41,5 +45,5 @@ JOBS = {
     name: job
     for package, modules in JOB_MODULES.items()
     for module in modules
-    for name, job in _jobs_in(f"bestiary.{package}.{module}").items()
+    for name, job in jobs_in(f"bestiary.{package}.{module}").items()
 }
