@@ -57,7 +57,8 @@ class BlockMaxIndex:
         for part in slices(segments + self._n_blocks, _BOUNDS_AT_ONCE):
             entries = ranges(starts[part], sizes[part])
             rows = np.repeat(np.arange(len(sizes[part])), sizes[part])
-            best = self._search(Vectors(rows, queries.column[entries], queries.weight[entries]), count)
+            some = Vectors(rows, queries.column[entries], queries.weight[entries])
+            best = self._search(some, count)
             found.append(best._replace(row=queries.row[starts[part]][best.row]))
         return Vectors(*map(np.concatenate, zip(*found)))
 

@@ -25,10 +25,10 @@ class Walks:
     def __init__(self, length: int, numbers: range):
         self.length = length
         steps, shape = 2 * length, (KEYS_PER_WALK, STEPS_PER_KEY)
-        sources = [np.random.default_rng([length, number]) for number in numbers]
-        self._coins = np.stack([source.integers(2**32, size=steps, dtype="u4") for source in sources])
-        self._sampled = np.stack([source.integers(steps, size=shape) for source in sources])
-        self._salts = np.stack([source.integers(2**64, size=shape, dtype="u8") for source in sources])
+        draws = [np.random.default_rng([length, number]).integers for number in numbers]
+        self._coins = np.stack([draw(2**32, size=steps, dtype="u4") for draw in draws])
+        self._sampled = np.stack([draw(steps, size=shape) for draw in draws])
+        self._salts = np.stack([draw(2**64, size=shape, dtype="u8") for draw in draws])
 
     @property
     def keys_per_window(self) -> int:

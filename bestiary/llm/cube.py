@@ -31,7 +31,8 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         ahead, back = _room(chances[triples], direction), _room(chances[triples], -direction)
         step = np.where(random.random(moving) * (ahead + back) < back, ahead, -back)
         moved = chances[triples] + step[:, None] * direction
-        chances[triples] = np.where(abs(moved - moved.round()) < _ROUNDING_ERROR, moved.round(), moved)
+        is_decided = abs(moved - moved.round()) < _ROUNDING_ERROR
+        chances[triples] = np.where(is_decided, moved.round(), moved)
         undecided = undecided[_is_open(chances[undecided])]
     return chances
 

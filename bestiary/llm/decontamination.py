@@ -50,13 +50,14 @@ def find_leaks(
     Gives ``doc_id``, ``item_id``, ``item_words``, the least ``edit_distance`` and ``end_word``,
     the number of words up to the end of the first stretch with that distance.
 
-    Null and empty texts match nothing. Documents and items without an id are left out. Every row
-    is searched by itself, so repeated rows repeat their leaks. An empty table gives no rows.
+    Null and empty texts match nothing. Documents without an id are left out, while an item without
+    one is still searched for. Every row is searched by itself, so repeated rows repeat their leaks.
+    An empty table gives no rows.
     """
     if not (0 <= edit_share < 1 and 0 < recall < 1):
         raise ValueError("edit_share must be at least 0, recall above 0, and both below 1.")
     texts = text_rows(docs)
-    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text").dropna()
+    items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
     size = items.selectExpr(f"sum(octet_length(text) + {_ITEM_OVERHEAD_BYTES})").first()[0]
     shards = math.ceil((size or 1) / shard_bytes)
 
@@ -77,7 +78,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     found = aggregate(
         leaks,
         ["doc_id"],
-        "count(DISTINCT item_id) AS n_items",
+        "count(DISTINCT struct(item_id)) AS n_items",
         "min(struct(edit_distance, item_id)) AS closest",
     )
     ids = text_rows(docs).select("doc_id").distinct()
@@ -155,7 +156,7 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, edit_share: Fraction, recall: float):
         words = Words.folded(items["text"])
-        self._ids, self._edit_share = items["item_id"].to_numpy(), edit_share
+        self._ids, self._edit_share = items["item_id"].combine_chunks(), edit_share
         self._hashes, self._bounds, self._counts = words.hashes, words.bounds, words.counts
         self._pieces = pieces = _Pieces.evenly(words.counts)
         self._by_length: list[_WindowIndex] = []
@@ -185,7 +186,7 @@ class _ItemIndex:
         texts, items, distances, ends = leaks.reshape(-1, 4).T
         return {
             "doc_id": chunk["doc_id"].take(texts),
-            "item_id": self._ids[items],
+            "item_id": self._ids.take(items),
             "item_words": self._counts[items],
             "edit_distance": distances,
             "end_word": ends,

@@ -6,6 +6,7 @@ container is the article, together with those of its siblings that look like mor
 """
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -21,8 +22,8 @@ _CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav select svg template video".split()
 )
 _CLUTTER_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disclaimer disqus footer gdpr
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs byline
+    comment comments complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
@@ -154,7 +155,7 @@ class _ScoredTree:
             and self._link_density(around) > _MAX_BLOCK_LINKS
         )
 
-    def _totals(self, amounts) -> list[int]:
+    def _totals(self, amounts: Iterable[tuple[Element, int]]) -> list[int]:
         """For each element, the sum of the amounts in and below it."""
         totals = [0] * len(self.elements)
         for element, amount in amounts:
@@ -167,7 +168,7 @@ class _ScoredTree:
         """Whether each element is or lies in clutter.
 
         Some sites wrap everything in a form, or name a wrapper after its sidebar. What holds the
-        headline and most of the text is no clutter for that.
+        headline and most of the text is no clutter for that, nor is an article's own headline.
         """
         chars = self._totals((at, len(text)) for block in page.blocks for at, text in block.pieces)
         landmarks = self._totals((one, 1) for one in self.elements if one.tag in ("h1", "main"))
@@ -178,8 +179,10 @@ class _ScoredTree:
             is_wrapper = element.tag in ("html", "body", "main") or (
                 landmarks[number] > 0 and prose[number] > 1 and 2 * chars[number] > chars[0]
             )
+            is_headline = landmarks[number] > 0 and self.elements[element.parent].tag == "article"
             is_marked = hints.hidden or hints.clutter or element.tag in _CLUTTER_TAGS
-            is_clutter.append(is_clutter[element.parent] or is_marked and not is_wrapper)
+            is_spared = is_wrapper or is_headline
+            is_clutter.append(is_clutter[element.parent] or is_marked and not is_spared)
         return is_clutter
 
     def _score(self) -> dict[int, float]:
@@ -198,7 +201,7 @@ class _ScoredTree:
                     break
                 ancestor = containers[self.elements[ancestor].parent]
 
-        headed = {containers[one.element.number] for one in self.paragraphs if one.element.tag == "h1"}
+        headed = {containers[at.number] for at, _, _ in self.paragraphs if at.tag == "h1"}
         for number in points:
             element = self.elements[number]
             points[number] += _TAG_BONUS * (element.tag in _ARTICLE_TAGS)

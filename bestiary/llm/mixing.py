@@ -29,7 +29,7 @@ _DRAWS = "doc_id bigint, stratum string, size bigint, buckets bigint, chance dou
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern repeats over sources by code point, null last."""
     sources = text_rows(docs, "source").selectExpr("source IS NULL AS unnamed", "source").distinct()
     weight = F.lit(list(map(float, pattern)))[(F.col("position") - 1) % len(pattern)]
     return with_position(sources, "unnamed", "source").select("source", weight.alias("weight"))
@@ -60,11 +60,8 @@ def mix_sources(
     """
     if bucket_documents < 2 * LANDING_UNITS:
         raise ValueError(f"A bucket must have room for {2 * LANDING_UNITS} documents.")
-    sized = materialize(
-        map_chunks(
-            distinct_documents(docs, _STRATUM), _measure, "doc_id bigint, stratum string, size bigint"
-        )
-    )
+    texts = distinct_documents(docs, _STRATUM)
+    sized = materialize(map_chunks(texts, _measure, "doc_id bigint, stratum string, size bigint"))
     sources = aggregate(sized, ["stratum"], "sum(size) AS source_size", "count(*) AS documents")
     highest = aggregate(weights, [_STRATUM], "double(max(weight)) AS weight")
     weighted = derive(sources.join(highest, "stratum", "left"), weight="greatest(weight, 0)")
@@ -77,9 +74,8 @@ def mix_sources(
     chances = planned.selectExpr("doc_id", "stratum", "size", "buckets", "rate % 1 AS chance")
     drawn = _draw(chances.where("chance > 0"), seed, bucket_documents)
     copies = "int(floor(rate) + coalesce(chance, 0))"
-    return planned.join(drawn, "doc_id", "left").selectExpr(
-        "doc_id", "size", "source_size", "target", f"size * {copies} AS taken", f"{copies} AS copies"
-    )
+    mix = derive(planned.join(drawn, "doc_id", "left"), taken=f"size * {copies}", copies=copies)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:

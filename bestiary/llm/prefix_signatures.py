@@ -2,8 +2,8 @@
 
 With all tokens ordered from rare to frequent, two similar sets share a token among the first few of
 each. A frequent token there would pair up a crowd, so frequent tokens count only in combinations of
-``k`` from one class, which are far rarer. The first ``k - 1`` tokens that a set has of a class prove
-nothing, and its prefix is extended by as many (Wang, Xiao, Qin, Wang, Zhang and Ishikawa, 2016).
+``k`` from one class, which are far rarer. A set's first ``k - 1`` tokens of a class prove nothing,
+and its prefix is extended by as many (Wang, Xiao, Qin, Wang, Zhang and Ishikawa, 2016).
 """
 
 from collections.abc import Iterator
@@ -75,7 +75,7 @@ class PrefixScheme:
         by_class = np.lexsort((token_class, partners, owners))
         earlier = ranges(0, runs(owners[by_class], partners[by_class], token_class[by_class])[1])
 
-        # If no combination up to a token is shared, each that completes one stands for a lost token.
+        # While no combination is shared, each token that completes one stands for a lost token.
         completes = np.empty(len(tokens), bool)
         completes[by_class] = earlier >= partners[by_class]
         lost, (starts, counts) = bounds_of(completes)[:-1], runs(owners)

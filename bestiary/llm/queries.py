@@ -16,6 +16,7 @@ from bestiary.llm.mixing import cyclic_weights, mix_sources
 from bestiary.llm.quality import judge_quality
 from bestiary.llm.secret_scan import DETECTORS, find_secrets, secrets_by_document
 from bestiary.llm.substring_dedup import remove_repeated_passages
+from bestiary.llm.token_counts import count_tokens, list_token_files
 from bestiary.llm.token_files import read_token_files, write_token_files
 from bestiary.llm.tokenizing import Encoder
 from bestiary.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -50,7 +51,9 @@ def production_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_COPIES)
 
 
-def export_tokens(docs: DataFrame, target: str | None = None, vocabulary: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, target: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Write token files, into scratch without a ``target``, and report what they hold."""
     spark = docs.sparkSession
     target = target or scratch_path(spark, "tokens")
@@ -127,6 +130,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return production_mix(read_table(spark, folder, "documents"))
 
 
+def flat_token_counts(
+    spark: SparkSession, folder: str, end_id: int, id_bytes: int = 2
+) -> DataFrame:
+    """Count the tokens of each document in a folder of ``.bin`` files that have no index."""
+    return count_tokens(list_token_files(spark, folder), end_id, id_bytes)
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of each web page."""
     return extract_main_text(read_table(spark, folder, "pages"))

@@ -32,7 +32,7 @@ class ShingleSets:
     """
 
     def __init__(self, texts: pa.ChunkedArray, width: int):
-        parts = [_shingles(Words(pc.ascii_lower(texts[part])), width) for part in text_slices(texts)]
+        parts = [_shingles(texts[part], width) for part in text_slices(texts)]
         hashes, counts = map(np.concatenate, zip(*parts))
         self.distinct, numbers = np.unique(hashes, return_inverse=True)
         self.owners, self.members, _ = count_pairs(owners_of(counts), numbers)
@@ -63,7 +63,9 @@ def map_counted_sets(
         dealt, ["block"], ask, "asker bigint, bucket bigint, keys binary, counts binary"
     )
     answers = map_groups(
-        spread(questions, "bucket"), ["bucket"], _answer, "asker bigint, bucket bigint, levels binary"
+        spread(
+            questions, "bucket"
+        ), ["bucket"], _answer, "asker bigint, bucket bigint, levels binary"
     )
     schema = arrow_schema(columns)
 
@@ -76,7 +78,8 @@ def map_counted_sets(
     return dealt.groupBy("block").cogroup(replies).applyInArrow(finish, columns)
 
 
-def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(pc.ascii_lower(texts))
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
     padded = np.insert(words.hashes, np.repeat(words.bounds[1:], padding), 0)
     lengths = words.counts + padding

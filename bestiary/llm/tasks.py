@@ -61,7 +61,9 @@ def map_batches(
     )
 
 
-def map_chunks(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], columns: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], columns: str
+) -> DataFrame:
     """Apply ``step`` to each chunk of rows that have a ``text``."""
     return map_batches(rows, lambda batches: map(step, text_chunks(batches)), columns)
 
@@ -72,7 +74,9 @@ def map_groups(
     """Apply ``step`` to each group. The caller sees to it that groups are of bounded size."""
     prepare(rows.sparkSession)
     schema = arrow_schema(columns)
-    return rows.groupBy(*by).applyInArrow(lambda group: pa.table(step(group), schema=schema), columns)
+    return rows.groupBy(*by).applyInArrow(
+        lambda group: pa.table(step(group), schema=schema), columns
+    )
 
 
 def text_function(

@@ -33,7 +33,8 @@ class Encoder:
         tokenizer = self._load()
         self._by_word = _ignores_spacing(tokenizer)
         self.end_id = end_id
-        self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+        highest_id = max(end_id, *tokenizer.get_vocab().values())
+        self.dtype = np.dtype("<u2" if highest_id < 2**16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and how many each has with its end id."""

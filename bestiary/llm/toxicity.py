@@ -6,7 +6,7 @@ its absence, and count all words once more as a single term. Beside that one, a
 weighs little. Document frequencies are counted over the whole corpus.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,7 +141,7 @@ class _Vocabulary:
         """Count in how many of all ``texts`` each term occurs. A task sends one row per term."""
         terms, size = HashIndex(hashes), len(hashes)
 
-        def count(batches) -> list[Columns]:
+        def count(batches: Iterator[pa.RecordBatch]) -> list[Columns]:
             counts = np.zeros(size + 1, np.int64)
             for chunk in text_chunks(batches):
                 present = _count_terms(Words.folded(chunk["text"]), terms).column
@@ -199,7 +199,7 @@ def _count_terms(words: Words, terms: HashIndex) -> Vectors:
 
 
 def _describe_examples(chunk: pa.RecordBatch) -> Columns:
-    """Count all terms of each text. Its ``family`` is a MinHash, which its variants mostly share."""
+    """Count all terms of each text. Its ``family`` is a MinHash, which most variants share."""
     words = Words.folded(chunk["text"])
     owners, hashes = _terms(words)
     distinct, numbers = np.unique(hashes, return_inverse=True)
@@ -231,7 +231,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the terms that depend most on the label, by chi-square with Yates' correction."""
+    """The hashes of the terms that depend most on the label, by Yates' chi-square."""
     n_toxic, n_clean = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
     if not (n_toxic and n_clean):
         return np.empty(0, np.uint64)
