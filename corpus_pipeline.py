@@ -44,8 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, production_mix(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Write every row as tokens, and give its ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``."""
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write every row as tokens; give its ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``."""
     return export_tokens(docs, target)
 
 
