@@ -5,7 +5,8 @@
 2. Equal sets collapse into a representative.
 3. Representatives are gathered in cells of bounded size, by their most widely shared signature. A
    crowd of near copies thus fills a few cells, instead of making a row for each of its pairs.
-4. Cells that share a signature meet in a task, which computes the overlaps of their sets.
+4. Cells that share a signature meet in a task, which computes the overlaps of their sets. Where
+   only components are wanted, the cells of a large crowd that is connected anyway are spared that.
 """
 
 from collections.abc import Callable
@@ -56,6 +57,7 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < similarity <= 1:
             raise ValueError("A shingle needs a word, and the similarity must be in (0, 1].")
         self._threshold = Fraction(similarity).limit_denominator(10**6)
+        self._capacity = cell_shingles
         profiles = map_counted_sets(
             distinct_documents(docs),
             shingle_words,
@@ -67,68 +69,72 @@ class JaccardJoin:
         digest = "IF(size > 0 AND length(shared) = 8 * size, unhex(md5(shared)), NULL)"
         self._profiles = materialize_and_release(derive(profiles, digest=digest))
         digests = self._profiles.select("doc_id", "digest").dropna()
-        equals = aggregate(digests, ["digest"], "min(doc_id) AS first_id", "count(*) AS copies")
-        self._copies = materialize(
-            splittable_join(digests, equals.where("copies > 1"), ["digest"], "inner").drop("digest")
-        )
-        self._seats = self._seat_candidates(cell_shingles)
+        firsts = aggregate(digests, ["digest"], "min(doc_id) AS first_id")
+        equals = splittable_join(digests, firsts, ["digest"], "inner")
+        self._copies = materialize(equals.where("doc_id > first_id").drop("digest"))
+        self._postings = self._shared_signatures()
 
     def members(self) -> DataFrame:
-        """Per document ``doc_id``, ``n_shingles``, ``representative_id`` and ``copies``.
-
-        The representative is the lowest id with the same set, and so many documents have that set.
-        """
+        """Per ``doc_id``: ``n_shingles`` and ``representative_id``, the first with its set."""
         sizes = self._profiles.select("doc_id", "size")
         return lookup(sizes, self._copies, ["doc_id"]).selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(first_id, doc_id) AS representative_id",
-            "coalesce(copies, 1) AS copies",
+            "doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS representative_id"
         )
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives once: ``low_id``, ``high_id`` and ``similarity``."""
-        return self._verify(_list_links, "low_id bigint, high_id bigint, similarity double")
+        columns = "low_id bigint, high_id bigint, similarity double"
+        return self._verify(derive(self._postings, seeks="true"), _list_links, columns)
 
-    def components(self) -> DataFrame:
-        """Per document ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, scouts: int = 4096) -> DataFrame:
+        """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it can reach.
 
-        The component is the lowest id that links lead to. ``n_links`` counts the other documents
-        that are linked directly, copies included. No pair becomes a row on the way.
+        Where more than ``scouts`` documents share a signature, at first only so many are compared
+        with the rest, which connects most of a crowd. Then those that are still outside its largest
+        component are. The pairs left out are connected already, so the result is exact.
         """
-        forests = materialize_and_release(
-            self._verify(_summarise_links, "node bigint, parent bigint, n_links bigint")
-        )
-        degrees = aggregate(forests, ["node"], "sum(n_links) AS n_links")
-        roots = connected_components(forests.where("parent < node"))
-        linked = degrees.join(roots, "node", "left").withColumnRenamed("node", "representative_id")
-        return lookup(self.members(), linked, ["representative_id"]).selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(parent, representative_id) AS component_id",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
+        is_scout = f"(xxhash64(doc_id, 0) & {2**40 - 1}) / {2**40} * crowd < {scouts}"
+        roots = connected_components(self._forests(derive(self._postings, seeks=is_scout)))
+        crowds = self._postings.where(f"crowd > {scouts}")
+        if not crowds.isEmpty():
+            strays = materialize(_with_strays_seeking(crowds, roots))
+            roots = connected_components(roots.union(self._forests(strays)))
+        named = roots.toDF("representative_id", "root")
+        return lookup(self.members(), named, ["representative_id"]).selectExpr(
+            "doc_id", "n_shingles", "coalesce(root, representative_id) AS component_id"
         )
 
-    def _seat_candidates(self, cell_shingles: int) -> DataFrame:
-        """``doc_id`` and ``copies`` of the representatives at each meeting (``host``, ``turn``)."""
+    def _shared_signatures(self) -> DataFrame:
+        """``doc_id``, ``load`` and each ``signature`` that a ``crowd`` of representatives has."""
         signed = self._profiles.select("doc_id", "size", "signatures").where("size(signatures) > 0")
-        later_copies = self._copies.where("doc_id > first_id").select("doc_id")
-        postings = lookup(signed, later_copies, ["doc_id"], "left_anti").selectExpr(
+        postings = lookup(signed, self._copies, ["doc_id"], "left_anti").selectExpr(
             "doc_id",
-            f"greatest(size, {cell_shingles // MAX_CELL_DOCUMENTS}) AS load",
+            f"greatest(size, {self._capacity // MAX_CELL_DOCUMENTS}) AS load",
             "explode(signatures) AS signature",
         )
         crowds = aggregate(postings, ["signature"], "count(*) AS crowd").where("crowd > 1")
-        shared = materialize_and_release(splittable_join(postings, crowds, ["signature"], "inner"))
-        homes = materialize(_assign_cells(shared, cell_shingles))
-        index = shared.join(homes, "doc_id").select("signature", "cell", "cell_load").distinct()
-        seats = _plan_meetings(index, cell_shingles).join(homes, "cell")
-        counted = lookup(seats, self._copies.select("doc_id", "copies"), ["doc_id"])
-        return counted.selectExpr("host", "turn", "cell", "doc_id", "coalesce(copies, 1) AS copies")
-
-    def _verify(self, report: Callable[["_Meeting"], Columns], columns: str) -> DataFrame:
+        return materialize_and_release(splittable_join(postings, crowds, ["signature"], "inner"))
+
+    def _forests(self, postings: DataFrame) -> DataFrame:
+        """Edges that connect what the links connect: at most one per document and meeting."""
+        edges = self._verify(postings, _span_links, "node bigint, parent bigint")
+        return materialize_and_release(edges)
+
+    def _verify(
+        self, postings: DataFrame, report: Callable[["_Meeting"], Columns], columns: str
+    ) -> DataFrame:
+        """Compare each document that ``seeks`` by a signature with all others that have it."""
+        homes = materialize(_assign_cells(postings, self._capacity))
+        index = aggregate(
+            postings.join(homes, "doc_id"), [
+                "signature",
+                "cell",
+                "cell_load",
+            ], "any(seeks) AS seeks"
+        )
+        seats = _plan_meetings(index, self._capacity).join(homes.drop("cell_load"), "cell")
         sets = self._profiles.select("doc_id", "size", "shared").where("length(shared) > 0")
-        seated = spread(self._seats.join(sets.hint("merge"), "doc_id"), "host", "turn")
+        seated = spread(seats.join(sets.hint("merge"), "doc_id"), "host", "turn")
         threshold = self._threshold
         return map_groups(
             seated, ["host", "turn"], lambda rows: report(_Meeting(rows, threshold)), columns
@@ -162,15 +168,32 @@ def _profile(
     }
 
 
-def _assign_cells(postings: DataFrame, capacity: int) -> DataFrame:
-    """One ``cell`` per document: that of its most crowded signature, salted until it fits."""
-    favourites = aggregate(
-        postings, ["doc_id", "load"], "max_by(signature, struct(crowd, signature)) AS signature"
+def _with_strays_seeking(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """The postings of signatures that span several components; all but the largest one seek."""
+    placed = derive(
+        lookup(postings, roots.toDF("doc_id", "root"), ["doc_id"]), root="coalesce(root, doc_id)"
     )
-    totals = aggregate(favourites, ["signature"], "sum(load) AS total")
-    return splittable_join(favourites, totals, ["signature"], "inner").selectExpr(
+    largest = aggregate(
+        aggregate(placed, ["signature", "root"], "count(*) AS size"),
+        ["signature"],
+        "max_by(root, struct(size, root)) AS largest",
+        "count(*) AS components",
+    )
+    divided = splittable_join(placed, largest.where("components > 1"), ["signature"], "inner")
+    return divided.selectExpr(*postings.columns, "root != largest AS seeks")
+
+
+def _assign_cells(postings: DataFrame, capacity: int) -> DataFrame:
+    """One ``cell`` per document, by its most crowded signature, salted until it fits.
+
+    Seekers are kept apart from the others, so that few cells have to make visits.
+    """
+    favourite = "xxhash64(max_by(signature, struct(crowd, signature)), any(seeks)) AS favourite"
+    favourites = aggregate(postings, ["doc_id", "load"], favourite)
+    totals = aggregate(favourites, ["favourite"], "sum(load) AS total")
+    return splittable_join(favourites, totals, ["favourite"], "inner").selectExpr(
         "doc_id",
-        f"xxhash64(signature, pmod(xxhash64(doc_id), ceil(total / {capacity}))) AS cell",
+        f"xxhash64(favourite, pmod(xxhash64(doc_id), ceil(total / {capacity}))) AS cell",
         f"total DIV ceil(total / {capacity}) AS cell_load",
     )
 
@@ -178,17 +201,17 @@ def _assign_cells(postings: DataFrame, capacity: int) -> DataFrame:
 def _plan_meetings(index: DataFrame, capacity: int) -> DataFrame:
     """Which ``cell`` is present at which ``turn`` of which ``host`` cell.
 
-    Of two cells with a common signature, the lighter visits the heavier. A host receives its guests
-    in turns of about one cell's capacity, and is its own first guest.
+    Of two cells that have to meet, the lighter visits the heavier. A host receives its guests in
+    turns of about one cell's capacity, and its own sets are compared in the first.
     """
-    hosts = index.toDF("signature", "host", "host_load")
-    pairs = hosts.join(index, "signature").where(
-        "cell_load < host_load OR cell_load = host_load AND cell <= host"
+    cells = index.selectExpr("signature", "seeks", "struct(cell_load, cell) AS other")
+    seekers = cells.where("seeks").selectExpr("signature", "other AS seeker")
+    pairs = seekers.join(cells, "signature").selectExpr(
+        "greatest(seeker, other).cell AS host", "least(seeker, other) AS guest"
     )
     through = "sum(cell_load) OVER (PARTITION BY host ORDER BY cell_load DESC, cell DESC)"
     visits = derive(
-        pairs.select("host", "cell", "cell_load").distinct(),
-        turn=f"({through} - cell_load) DIV {capacity}",
+        pairs.select("host", "guest.*").distinct(), turn=f"({through} - cell_load) DIV {capacity}"
     )
     return visits.selectExpr("host", "turn", "explode(array(host, cell)) AS cell").distinct()
 
@@ -198,8 +221,8 @@ class _Meeting:
 
     def __init__(self, rows: pa.Table, threshold: Fraction):
         rows = rows.sort_by("doc_id")
-        self.ids, self.copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        sizes, is_host = rows["size"].to_numpy(), rows["cell"].to_numpy() == rows["host"][0].as_py()
+        self.ids, sizes = rows["doc_id"].to_numpy(), rows["size"].to_numpy()
+        is_host = rows["cell"].to_numpy() == rows["host"][0].as_py()
         hosts = np.flatnonzero(is_host)
         overlaps = _overlaps(*unpack(rows["shared"], np.uint64), is_host)
         unions = sizes[hosts, None] + sizes - overlaps
@@ -241,15 +264,8 @@ def _list_links(meeting: _Meeting) -> Columns:
     return {"low_id": low, "high_id": high, "similarity": meeting.similarities}
 
 
-def _summarise_links(meeting: _Meeting) -> Columns:
-    """For each linked document, the lowest id it reaches here and how many documents it links."""
-    n_links = np.zeros(len(meeting.ids), np.int64)
-    np.add.at(n_links, meeting.first, meeting.copies[meeting.second])
-    np.add.at(n_links, meeting.second, meeting.copies[meeting.first])
-    roots = local_components(len(meeting.ids), meeting.first, meeting.second)
-    linked = n_links > 0
-    return {
-        "node": meeting.ids[linked],
-        "parent": meeting.ids[roots[linked]],
-        "n_links": n_links[linked],
-    }
+def _span_links(meeting: _Meeting) -> Columns:
+    """Each document with the lowest id that it reaches by the links of this meeting."""
+    roots = meeting.ids[local_components(len(meeting.ids), meeting.first, meeting.second)]
+    is_linked = roots < meeting.ids
+    return {"node": meeting.ids[is_linked], "parent": roots[is_linked]}

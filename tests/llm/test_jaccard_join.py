@@ -76,14 +76,14 @@ def test_combinations_keep_sets_of_frequent_tokens_apart():
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "shape"),
+    ("width", "threshold", "scouts", "shape"),
     [
-        (3, "0.9", {}),
-        (5, "0.8", {"combination_levels": (1, 3), "block_bytes": 9000, "cell_shingles": 1100}),
-        (1, "0.45", {"block_bytes": 30_000, "cell_shingles": 2000}),
+        (3, "0.9", 4096, {}),
+        (5, "0.8", 2, {"combination_levels": (1, 3), "block_bytes": 9000, "cell_shingles": 1100}),
+        (1, "0.45", 20, {"block_bytes": 30_000, "cell_shingles": 2000}),
     ],
 )
-def test_links_and_components_match_brute_force(crowded_spark, width, threshold, shape):
+def test_links_and_components_match_brute_force(crowded_spark, width, threshold, scouts, shape):
     source = random.Random(width)
     texts = [prose(source, length) for length in (1, 2, 3, 4, 6, 12, 30, 66, 130, 260)]
     for _ in range(150):
@@ -101,10 +101,8 @@ def test_links_and_components_match_brute_force(crowded_spark, width, threshold,
     links = all_links(sets, Fraction(threshold))
     roots = lowest_reachable(sets, links)
     join = JaccardJoin(documents(crowded_spark, rows), width, float(threshold), **shape)
-    assert rows_of(join.components()) == [
-        (doc_id, len(own), roots[doc_id], sum(doc_id in link for link in links))
-        for doc_id, own in sets.items()
-    ]
+    expected = [(doc_id, len(own), roots[doc_id]) for doc_id, own in sets.items()]
+    assert rows_of(join.components(scouts)) == expected
     first = lowest_reachable(sets, [link for link, similarity in links.items() if similarity == 1])
     assert dict(rows_of(join.members(), "doc_id", "representative_id")) == first
     assert rows_of(join.links()) == [
@@ -134,5 +132,5 @@ def test_a_long_shuffled_path_becomes_one_star(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words_have_no_links(spark, rows):
     join = JaccardJoin(documents(spark, rows))
-    assert rows_of(join.components()) == [(doc_id, 0, doc_id, 0) for doc_id, _ in rows]
+    assert rows_of(join.components()) == [(doc_id, 0, doc_id) for doc_id, _ in rows]
     assert rows_of(join.links()) == []
