@@ -15,6 +15,8 @@ def sample_labels(docs: DataFrame, labels: DataFrame, column: str, limit: int) -
     """
     known = labels.selectExpr("CAST(doc_id AS bigint) AS doc_id", f"boolean({column}) AS label")
     single = aggregate(known.dropna(), ["doc_id"], "max(label) AS label")
-    present = single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return materialize(chosen).hint("broadcast")
+    present = materialize(single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # The lowest lots are picked in one task, which is sent only those that stand a chance.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(lot * present.count() < 2 * limit + 100)
+    return materialize(likely.orderBy(lot, "doc_id").limit(limit)).hint("broadcast")
