@@ -13,7 +13,7 @@ from bestiary.llm.arrays import ranges, runs
 from bestiary.llm.tasks import slices
 
 BLOCK_EXAMPLES = 32
-_MAX_BLOCKS_PER_ROUND = 16
+_MAX_BLOCKS_AT_ONCE = 16
 _BOUNDS_AT_ONCE = 2**18
 
 
@@ -78,7 +78,7 @@ class BlockMaxIndex:
         best, to_reach = _no_entries(), np.full(n_queries, np.finfo(float).tiny)
         done = 0
         while done < self._n_blocks:
-            due = agenda[:, done : done + min(done + 1, _MAX_BLOCKS_PER_ROUND)]
+            due = agenda[:, done : done + min(done + 1, _MAX_BLOCKS_AT_ONCE)]
             done += due.shape[1]
             due = due[bounds[due] >= to_reach[:, None]]
             if not len(due):

@@ -11,7 +11,7 @@ from bestiary.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``node`` to a lower ``parent``, one row per node with the lowest id it reaches.
 
-    That id is its ``parent``, and has no row itself. Rounds grow with the logarithm of a
+    That id is its ``parent``, and has no row itself. Passes grow with the logarithm of a
     component's size. Each is stored, and the neighbours of a node are never gathered in a list.
     """
     edges = materialize(edges.select("node", "parent").distinct())

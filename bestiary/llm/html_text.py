@@ -40,7 +40,8 @@ _TEXT_TAGS = frozenset(
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH, _CHARS_PER_POINT, _MAX_LENGTH_POINTS = 25, 100, 3
 _TAG_BONUS, _NAME_BONUS, _HEADLINE_FACTOR = 25, 5, 2
-_SIBLING_SHARE = 0.2
+# The share of the best score that a sibling needs: if it is named like the best, and if not.
+_TWIN_SHARE, _SIBLING_SHARE = 0.2, 0.5
 _MAX_SIBLING_LINKS, _MAX_BLOCK_LINKS = 0.25, 0.5
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -140,8 +141,10 @@ class _ScoredTree:
                 return False
             if self._link_density(sibling.number) > _MAX_SIBLING_LINKS:
                 return False
-            is_text = sibling.tag in _TEXT_TAGS
-            return is_text or peaks[sibling.number] >= _SIBLING_SHARE * self._scores[winner]
+            names = sibling.attributes
+            is_twin = names == best.attributes or _read_hints(names).article
+            needed = (_TWIN_SHARE if is_twin else _SIBLING_SHARE) * self._scores[winner]
+            return sibling.tag in _TEXT_TAGS or peaks[sibling.number] >= needed
 
         siblings = (element for element in self.elements[1:] if element.parent == best.parent)
         return {best.number, *(sibling.number for sibling in siblings if belongs(sibling))}
@@ -179,7 +182,8 @@ class _ScoredTree:
             is_wrapper = element.tag in ("html", "body", "main") or (
                 landmarks[number] > 0 and prose[number] > 1 and 2 * chars[number] > chars[0]
             )
-            is_headline = landmarks[number] > 0 and self.elements[element.parent].tag == "article"
+            tags = element.tag, self.elements[element.parent].tag
+            is_headline = landmarks[number] > 0 and "article" in tags
             is_marked = hints.hidden or hints.clutter or element.tag in _CLUTTER_TAGS
             is_spared = is_wrapper or is_headline
             is_clutter.append(is_clutter[element.parent] or is_marked and not is_spared)

@@ -108,9 +108,9 @@ class ToxicityModel:
     def verdict(self, spark: SparkSession) -> Callable[[Column | str], Column]:
         """A column function from a text to a struct of its ``score`` and ``evidence``."""
         shared = spark.sparkContext.broadcast(self)
-        return text_function(spark, lambda texts: shared.value.judge(texts), _VERDICT)
+        return text_function(spark, lambda texts: shared.value.score_chunk(texts), _VERDICT)
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def score_chunk(self, texts: pa.Array) -> pa.StructArray:
         """The verdicts on a chunk of texts."""
         near = self._index.nearest(self._vocabulary.vectors(texts), self._neighbours)
         scores = _sigmoid(np.polyval(self._curve, self._votes(near, len(texts))))

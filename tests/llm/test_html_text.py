@@ -27,6 +27,7 @@ LAYOUTS = {
     "class names": f"""<div class="cookieNotice"><p>{OTHER}</div><div id="content">{BODY}
         <div class="ad-slot">{OTHER}</div></div><div id=comments>{f"<p>{OTHER}" * 30}</div>""",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights kept</div>",
+    "odd names": f"<div class=q1>{OTHER}</div><div class=q2>{BODY}</div><div class=q3>{OTHER}",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Since 1998</table>",
     "split": f"""<div><div><div><h1>Marsh</h1><p>{ONE}</div></div><div class="promo">{OTHER}</div>
         <div><div><p>{TWO}</div></div><div><ul>{LINKS}</ul></div></div>""",
