@@ -62,9 +62,15 @@ def _search(points: DataFrame, axes: Sequence[str], count: int, cell_points: int
 
     reached = aggregate(at_home, ["id"], f"IF(count(*) = {count}, max(squared), NULL) AS reached")
     seekers = derive(placed.join(reached, "id", "left"), bound="coalesce(reached, bound)")
+    visits = materialize(_visits(seekers, axes, levels))
+    # Visitors come in parties no larger than a cell, so a much visited cell takes several tasks.
+    parties = aggregate(visits, ["cell"], f"ceil(count(*) / {cell_points}) AS parties")
+    guests = derive(lookup(visits, parties, ["cell"]), party="pmod(xxhash64(id), parties)")
+    hosts = derive(lookup(placed, parties, ["cell"]), party="explode(sequence(0L, parties - 1))")
     # Renaming gives the columns an identity of their own, apart from those of the visitors.
-    residents = placed.select("cell", "id", *axes).toDF("cell", "id", *axes).groupBy("cell")
-    visitors = spread(_visits(seekers, axes, levels), "cell").groupBy("cell")
+    columns = ("cell", "party", "id", *axes)
+    residents = hosts.select(*columns).toDF(*columns).groupBy("cell", "party")
+    visitors = spread(guests, "cell", "party").groupBy("cell", "party")
     abroad = visitors.cogroup(residents).applyInPandas(closest, _HITS)
     return at_home.union(abroad)
 
