@@ -18,7 +18,7 @@ from bestiary.concurrency import call_together, run_together
 from bestiary.deliveries.layouts import DELIVERED
 from bestiary.deliveries.manifest import check_delivery_manifest
 from bestiary.operators.csv_records import first_bad_records, parse_files, records_outside
-from bestiary.operators.joins import keep_known, lookup
+from bestiary.operators.joins import keep_known
 from bestiary.operators.keyed import last_rows
 from bestiary.operators.relational import aggregate, derive, literal_rows, union_all
 from bestiary.plans.catalogue import open_catalogue
@@ -29,7 +29,7 @@ from bestiary.plans.validation import validate
 from bestiary.sources.files import source_layout
 from bestiary.sources.raw import RawSources
 from bestiary.sources.schemas import SOURCE_FILES
-from bestiary.storage.merge import within_ranges
+from bestiary.storage.merge import covering_ranges
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
@@ -116,7 +116,7 @@ def stage_append(name: str, files: DataFrame, sources: RawSources, store: Store)
     ledger = f"delivered_{name}_handled"
     if (handled := store.find(ledger)) is not None:
         waiting = materialize(files.select("file_no").join(handled, "file_no", "left_anti"))
-        files = lookup(within_ranges(files, waiting, "file_no"), waiting, ["file_no"], "left_semi")
+        files = keep_known(files.where(covering_ranges(waiting, "file_no")), "file_no", waiting)
 
     def stored_table() -> DataFrame:
         return stored_or_loaded(table, RawSources(store.spark, sources.folder), store)

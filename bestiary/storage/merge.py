@@ -35,8 +35,12 @@ def merge_into(
     if insert and not (current and current.paths):
         return store.stage(table, rows.sortWithinPartitions(*key))
     current, key = replace(current, key=tuple(key)), list(key)
-    stored = store.rows_of(current)
-    changed = materialize(_changed_rows(stored, materialize(rows), key, update or {}, when, insert))
+    rows = materialize(rows)
+    near = covering_ranges(rows, key[0])
+    stored = store.rows_of(
+        current, lambda scan: relevant_part(scan.where(near), rows, key).select(*scan.columns)
+    )
+    changed = materialize(_changed_rows(stored, rows, key, update or {}, when, insert))
     if changed.isEmpty():
         return replace(current, paths=())
     if folded := _due_for_folding(store, current.paths):
@@ -45,17 +49,17 @@ def merge_into(
     return store.stage_amendment(current, changed).superseding(folded)
 
 
-def within_ranges(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """At least those stored rows that have a value of ``rows`` in ``column``.
+def covering_ranges(rows: DataFrame, column: str) -> str:
+    """A condition that holds at least for the values that ``rows`` have in ``column``.
 
     Whole numbers are covered by a few ranges, and Parquet skips the files and pages outside these.
     """
     low, high = aggregate(rows, [], f"min({column})", f"max({column})").first()
     if not isinstance(low, int):
-        return stored
+        return "true"
     stretch = f"{column} DIV {(high - low) // MAX_RANGES + 1}"
     ranges = aggregate(rows, [stretch], f"min({column}) AS low", f"max({column}) AS high").collect()
-    return stored.where(" OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges))
+    return " OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges)
 
 
 def _changed_rows(
@@ -67,8 +71,7 @@ def _changed_rows(
     insert: bool,
 ) -> DataFrame:
     """The rows that the merge adds or alters."""
-    nearby = within_ranges(stored, rows, key[0])
-    matches = relevant_part(nearby.selectExpr(*key, "struct(*) AS old"), rows, key)
+    matches = stored.selectExpr(*key, "struct(*) AS old")
     paired = rows.selectExpr(*key, "struct(*) AS new").join(
         matches.hint("merge"), key, "left" if insert else "inner"
     )

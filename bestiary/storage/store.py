@@ -8,7 +8,7 @@ overwritten or deleted. The rows of an *amendment* folder stand in for earlier r
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
 from typing import Self
@@ -96,20 +96,25 @@ class Store:
         """Like ``read``, but ``None`` if the table was never published."""
         return self.read(table) if table in self.snapshot() else None
 
-    def rows_of(self, change: Change) -> DataFrame:
-        """The rows of a change, published or not."""
+    def rows_of(
+        self, change: Change, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of a change, published or not.
+
+        ``narrow`` may drop rows by their key. It does so before amendments are laid over them.
+        """
         if not change.paths:
             # The filter lets Spark see that there is nothing to compute.
             return self.spark.createDataFrame([], change.schema).where("false")
         amendments = [path for path in change.paths if f"/{_AMENDMENT}-" in path]
         if not amendments or len(change.paths) == 1:
-            return self._scan(change, change.paths)
+            return narrow(self._scan(change, change.paths))
         versions = [
             self._scan(change, [path]).selectExpr("*", f"{age} AS _age")
             for age, path in enumerate(amendments)
         ]
-        originals = self.rows_of(replace(change, paths=_without(change.paths, amendments)))
-        amended = last_rows(union_all(versions), change.key, "_age").drop("_age")
+        originals = self.rows_of(replace(change, paths=_without(change.paths, amendments)), narrow)
+        amended = last_rows(narrow(union_all(versions)), change.key, "_age").drop("_age")
         unamended = lookup(originals, amended.select(*change.key), change.key, "left_anti")
         return unamended.unionByName(amended).select(*originals.columns)
 

@@ -10,7 +10,7 @@ from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.tables import LEARNSETS
 from bestiary.plans.validation import validate
 from bestiary.sources.raw import RawSources
-from bestiary.storage.merge import merge_into, within_ranges
+from bestiary.storage.merge import covering_ranges, merge_into
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 from bestiary.streaming.runner import CATCH_UP, Pace, run_stream
@@ -89,7 +89,7 @@ def _line_blocks(batch: DataFrame, sources: RawSources) -> DataFrame:
 
 def _hourly_gains(blocks: DataFrame, remembered: DataFrame | None) -> DataFrame:
     if remembered is not None:
-        earlier = within_ranges(remembered, blocks, "block").selectExpr(
+        earlier = remembered.where(covering_ranges(blocks, "block")).selectExpr(
             "block", "hour_start", "seen AS was_seen", "unusable AS was_unusable"
         )
         blocks = derive(

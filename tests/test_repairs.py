@@ -13,7 +13,7 @@ from tests.support.compare import run_sql
 from tests.support.tables import rows_of
 
 
-def test_the_quarantine_matches_removing_orphans_round_by_round(spark, dirty):
+def test_the_quarantine_matches_removing_orphans_step_by_step(spark, dirty):
     rows = {name: run_sql(dirty, sql_twin(JOBS[f"load_{name}"])).to_pylist() for name in TABLES}
     expected, depth = [], 1
     while depth == 1 or expected[-1][2] == depth - 1:
