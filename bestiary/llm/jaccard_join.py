@@ -125,13 +125,8 @@ class JaccardJoin:
     ) -> DataFrame:
         """Compare each document that ``seeks`` by a signature with all others that have it."""
         homes = materialize(_assign_cells(postings, self._capacity))
-        index = aggregate(
-            postings.join(homes, "doc_id"), [
-                "signature",
-                "cell",
-                "cell_load",
-            ], "any(seeks) AS seeks"
-        )
+        housed = postings.join(homes, "doc_id")
+        index = aggregate(housed, ["signature", "cell", "cell_load"], "any(seeks) AS seeks")
         seats = _plan_meetings(index, self._capacity).join(homes.drop("cell_load"), "cell")
         sets = self._profiles.select("doc_id", "size", "shared").where("length(shared) > 0")
         seated = spread(seats.join(sets.hint("merge"), "doc_id"), "host", "turn")
@@ -159,12 +154,12 @@ def _profile(
     kept = np.flatnonzero((levels > 0) & (counts > 0)[sets.owners])
     kept = kept[np.lexsort((levels[kept], sets.owners[kept]))]
     shingles = sets.distinct[sets.members[kept]]
-    signatures = scheme.signatures(sets.sizes, sets.owners[kept], shingles, levels[kept])
+    signatures, signed = scheme.signatures(sets.sizes, sets.owners[kept], shingles, levels[kept])
     return {
         "doc_id": doc_ids,
         "size": sets.sizes,
         "shared": pack(shingles, counts),
-        "signatures": to_lists(signatures[0].view(np.int64), signatures[1]),
+        "signatures": to_lists(signatures.view(np.int64), signed),
     }
 
 

@@ -21,6 +21,8 @@ from bestiary.operators.relational import derive, spread
 
 _ROW_OVERHEAD_BYTES = 64
 _BLOCKS_PER_BUCKET = 2
+_QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
+_ANSWERS = "asker bigint, bucket bigint, levels binary"
 
 
 class ShingleSets:
@@ -59,14 +61,8 @@ def map_counted_sets(
     dealt = spread(derive(texts, block=f"pmod(xxhash64(doc_id), {blocks})"), "block")
 
     ask = partial(_ask, width=width, buckets=buckets)
-    questions = map_groups(
-        dealt, ["block"], ask, "asker bigint, bucket bigint, keys binary, counts binary"
-    )
-    answers = map_groups(
-        spread(
-            questions, "bucket"
-        ), ["bucket"], _answer, "asker bigint, bucket bigint, levels binary"
-    )
+    questions = map_groups(dealt, ["block"], ask, _QUESTIONS)
+    answers = map_groups(spread(questions, "bucket"), ["bucket"], _answer, _ANSWERS)
     schema = arrow_schema(columns)
 
     def finish(block: pa.Table, answered: pa.Table) -> pa.Table:

@@ -88,9 +88,7 @@ def test_odd_rows_and_near_misses(spark, shard_bytes):
     ]
     kept = drop_contaminated(docs, leaks)
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert {
-        doc_id for (doc_id,) in rows_of(kept, "doc_id")
-    } == standing(rows).keys() - expected.keys()
+    assert {row.doc_id for row in kept.collect()} == standing(rows).keys() - expected.keys()
 
 
 def test_empty_tables_have_no_leaks(spark):

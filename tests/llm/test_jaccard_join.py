@@ -121,6 +121,22 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert rows_of(kept, "doc_id") == [(0,), (2,), (3,), (5,)]
 
 
+def test_the_work_on_a_connected_crowd_grows_with_its_size_not_its_square(spark, monkeypatch):
+    base = [f"u{n}" for n in range(59)]
+    rows = [(n, " ".join([*base, f"own{n}"])) for n in range(2000)]
+    edges, forests = [], JaccardJoin._forests
+
+    def count_edges(join, postings):
+        edges.append(forests(join, postings))
+        return edges[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_forests", count_edges)
+    # A hundred cells of twenty. If all of them met, each document would get a hundred edges.
+    join = JaccardJoin(documents(spark, rows), cell_shingles=20 * 56)
+    assert set(rows_of(join.components(scouts=20), "component_id")) == {(0,)}
+    assert sum(some.count() for some in edges) < 5 * len(rows)
+
+
 def test_a_long_shuffled_path_becomes_one_star(spark):
     nodes = random.Random(16).sample(range(200), 200)
     edges = frame(

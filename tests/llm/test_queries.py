@@ -1,6 +1,7 @@
 """The jobs on a folder of tables, and the pipeline that chains them."""
 
 import random
+import runpy
 import zlib
 from collections import Counter
 
@@ -43,9 +44,8 @@ def test_sample_documents_with_a_benchmark_item_are_flagged(spark, samples):
     items = [text for (text,) in table_rows(folder, "benchmark", "text")]
     docs = table_rows(folder, "documents", "doc_id", "text")
     expected = sorted((doc_id, any(item in text for item in items)) for doc_id, text in docs)
-    assert rows_of(
-        queries.benchmark_contamination(spark, folder), "doc_id", "contaminated"
-    ) == expected
+    report = queries.benchmark_contamination(spark, folder)
+    assert rows_of(report, "doc_id", "contaminated") == expected
 
 
 def test_the_export_reports_the_checksum_of_each_sample_document(spark, samples):
@@ -93,3 +93,13 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))) == []
+
+
+def test_the_command_line_runs_a_corpus_job(spark, tmp_path, monkeypatch):
+    np.array([7, 7, 0, 0], "<u2").tofile(tmp_path / "tokens.bin")
+    output = str(tmp_path / "counts")
+    monkeypatch.setattr(
+        "sys.argv", ["", "flat_token_counts", str(tmp_path), "0", "--output", output]
+    )
+    runpy.run_module("bestiary.llm", run_name="__main__")
+    assert rows_of(spark.read.parquet(output), "document_no", "n_tokens") == [(0, 3), (1, 1)]

@@ -39,9 +39,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_t
     files = list_token_files(spark, str(folder))
     counts = count_tokens(files.union(files), END, id_bytes, block_tokens)
     expected = [(f"{name}.bin", *row) for name, ids in FILES.items() for row in brute_force(ids)]
-    assert rows_of(
-        counts, "substring_index(path, '/', -1)", *counts.columns[1:]
-    ) == sorted(expected)
+    found = rows_of(counts, "substring_index(path, '/', -1)", *counts.columns[1:])
+    assert found == sorted(expected)
 
 
 def test_no_text_can_forge_the_end_of_a_document(spark, target):
@@ -63,6 +62,5 @@ def test_no_text_can_forge_the_end_of_a_document(spark, target):
 
 @pytest.mark.parametrize("paths", [[], [(None, 1, 1)]])
 def test_no_files_give_no_rows(spark, paths):
-    assert rows_of(
-        count_tokens(frame(spark, "path string, size int, offset int", paths), END)
-    ) == []
+    files = frame(spark, "path string, size int, offset int", paths)
+    assert rows_of(count_tokens(files, END)) == []

@@ -30,9 +30,8 @@ def insulted(source, words):
 def test_neighbours_match_brute_force_ties_included(density, count):
     source = np.random.default_rng(7)
     examples, queries = (
-        source.integers(1, 4, (rows, 40)) * (
-            source.random((rows, 40)) < density
-        ) for rows in (700, 900)
+        source.integers(1, 4, (rows, 40)) * (source.random((rows, 40)) < density)
+        for rows in (700, 900)
     )
     expected = [
         (query, example, products[example])
@@ -40,9 +39,8 @@ def test_neighbours_match_brute_force_ties_included(density, count):
         for example in np.argsort(-products, kind="stable")[:count]
         if products[example]
     ]
-    assert list(
-        zip(*BlockMaxIndex(sparse(examples), 40).nearest(sparse(queries), count))
-    ) == expected
+    found = BlockMaxIndex(sparse(examples), 40).nearest(sparse(queries), count)
+    assert list(zip(*found)) == expected
 
 
 def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
