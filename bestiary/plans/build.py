@@ -116,9 +116,7 @@ def _build_with_view(sources: RawSources, target: str | None, strict: bool) -> B
 def _control_totals(table: Table, rows: DataFrame) -> DataFrame:
     def total(measure: str, *types: str) -> str:
         columns = [column.name for column in table.columns if column.type in types or not types]
-        return " + ".join(
-            ["0L", *(f"coalesce(sum({measure.format(name)}), 0)" for name in columns)]
-        )
+        return " + ".join(f"coalesce(sum({measure.format(name)}), 0)" for name in columns) or "0L"
 
     return aggregate(
         rows,

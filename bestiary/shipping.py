@@ -3,6 +3,7 @@
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import SparkSession
 from bestiary.storage.folder import Folder
 from bestiary.storage.scratch import application_folder
 
-_ARCHIVE = "bestiary-tasks.zip"
 _served_applications: set[str] = set()
 _shipping = Lock()
 
@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        folder = Folder(spark, application_folder(spark))
-        folder.create_file(_ARCHIVE, content.getvalue())
-        context.addPyFile(folder.uri(_ARCHIVE))
+        folder, name = Folder(spark, application_folder(spark)), f"bestiary-{uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        context.addPyFile(folder.uri(name))
         _served_applications.add(context.applicationId)

@@ -13,19 +13,14 @@ from bestiary.sources.raw import SourceError
 from bestiary.sources.schemas import SOURCE_FILES
 from bestiary.storage.folder import Folder
 
+_EVOLUTION_NUMBERS = tuple(
+    name for name, kind in SOURCE_FILES["evolutions"].columns.items() if kind.stored != "string"
+)
 # Descriptions are typed by hand and may lack their closing quote. The sender adds columns to the
 # evolutions. A species without a parent may say so by a quoted empty field.
 _ALLOWANCES = {
     "flavor_text": {"open_quote": True},
-    "evolutions": {
-        "open_quote": True,
-        "extra_fields": True,
-        "blank_is_null": tuple(
-            name for name, kind in SOURCE_FILES[
-                "evolutions"
-            ].columns.items() if kind.stored != "string"
-        ),
-    },
+    "evolutions": {"open_quote": True, "extra_fields": True, "blank_is_null": _EVOLUTION_NUMBERS},
     "species": {"blank_is_null": ("evolves_from_species_id",)},
 }
 

@@ -106,8 +106,8 @@ class Store:
         if not change.paths:
             # The filter lets Spark see that there is nothing to compute.
             return self.spark.createDataFrame([], change.schema).where("false")
-        amendments = [path for path in change.paths if f"/{_AMENDMENT}-" in path]
-        if not amendments or len(change.paths) == 1:
+        amendments = [path for path in change.paths[1:] if f"/{_AMENDMENT}-" in path]
+        if not amendments:
             return narrow(self._scan(change, change.paths))
         versions = [
             self._scan(change, [path]).selectExpr("*", f"{age} AS _age")

@@ -172,9 +172,8 @@ def test_descriptions_survive_stray_and_open_quotes(read):
 
 def test_new_evolution_columns_are_cut_off_but_missing_ones_are_a_fault(read):
     grown = "h\n7,2,1" + "," * 15 + ',0,1,"new,\ncolumn",more\n'
-    assert read(
-        "evolutions", grown, "id", "needs_overworld_rain", "turn_upside_down"
-    ) == [(7, 0, 1)]
+    flags = "needs_overworld_rain", "turn_upside_down"
+    assert read("evolutions", grown, "id", *flags) == [(7, 0, 1)]
     with pytest.raises(SourceError, match="record 2: bad_width"):
         read("evolutions", grown + "8,2,1")
 

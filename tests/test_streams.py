@@ -164,14 +164,12 @@ def test_a_batch_of_scattered_lines_writes_no_more_than_itself(spark, raw, tmp_p
 
 
 def test_a_stream_starts_again_after_a_rebuild(spark, raw, target):
-    source, store = raw(
-        species_names=[(1, 9, "n", "First"), (1, 9, "n", "Last")]
-    ), Store(spark, target)
+    source = raw(species_names=[(1, 9, "n", "First"), (1, 9, "n", "Last")])
+    store = Store(spark, target)
     for _ in range(2):
         build_catalogue(spark, source, target)
         assert store.find("name_updates") is None
         assert rows_of(store.read("species"), "max(genus)") == [("First",)]
         updates = stream_name_updates(spark, source, target).where("kind = 'genus'")
-        assert rows_of(
-            store.read("species"), "max(genus)"
-        ) == rows_of(updates, "new_text") == [("Last",)]
+        assert rows_of(updates, "new_text") == [("Last",)]
+        assert rows_of(store.read("species"), "max(genus)") == [("Last",)]
