@@ -223,4 +223,7 @@ def _join_words(words: Words, kept: np.ndarray) -> pa.Array:
     content[words.ends] = ord(" ")
     sizes = words.ends[kept] - words.starts[kept] + is_followed
     text_sizes = np.bincount(owners, sizes, len(words.counts)).astype(np.int64)
-    return pack(content[ranges(words.starts[kept], sizes)], text_sizes).view(pa.string())
+    edges = np.column_stack([words.starts[kept], words.starts[kept] + sizes]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(content))
+    is_kept = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+    return pack(content[is_kept], text_sizes).view(pa.string())
