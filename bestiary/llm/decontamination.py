@@ -52,7 +52,7 @@ def find_leaks(
 
     Null and empty texts match nothing. Documents without an id are left out, while an item without
     one is still searched for. Every row is searched by itself, so repeated rows repeat their leaks.
-    An empty table gives no rows.
+    An empty table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     if not (0 <= edit_share < 1 and 0 < recall < 1):
         raise ValueError("edit_share must be at least 0, recall above 0, and both below 1.")

@@ -53,9 +53,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the ``text`` that ``main_text`` finds in ``html``, and its ``n_chars``.
 
-    Every row gives one row, without a shuffle; null and repeated ids and addresses pass through.
-    A null or empty page, or one with nothing but clutter, has the empty text. An empty table gives
-    no rows.
+    Every row gives one row, without a shuffle; null and repeated ids and addresses pass through. A
+    null or empty page, or one with nothing but clutter, has the empty text. An empty table gives no
+    rows. Pages of any length are read whole, and other columns are ignored.
     """
     extract = text_function(
         pages.sparkSession,

@@ -42,7 +42,7 @@ class JaccardJoin:
 
     A null or empty text has no shingles and no links. A pair right at the threshold is linked. Rows
     without an id are left out, and of rows with the same id only the greatest text counts. An empty
-    table gives no rows.
+    table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
 
     def __init__(

@@ -56,7 +56,8 @@ def mix_sources(
 
     A null or empty text has size 0, and a source of such texts alone gives nothing. The null source
     is a source like any other. Rows without an id are left out, and of rows with the same id only
-    the greatest text counts. An empty table gives no rows.
+    the greatest text counts. An empty table gives no rows. Texts of any length are read whole, and
+    other columns are ignored.
     """
     if bucket_documents < 2 * LANDING_UNITS:
         raise ValueError(f"A bucket must have room for {2 * LANDING_UNITS} documents.")

@@ -1,4 +1,4 @@
-"""Judge the quality of documents by two fixed rules and a decision list learned from labels."""
+"""Assess the quality of documents by two fixed rules and a decision list learned from labels."""
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +23,13 @@ FEATURES = {
 }
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> DataFrame:
+def assess_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> DataFrame:
     """Measure all documents, learn rules from ``labels`` (``doc_id``, ``quality``) and apply them.
 
-    Gives the columns of ``apply_quality_rules`` for every row that has an id, repeated rows too.
-    A null or empty text has no words and so fails the fixed rules. Without usable labels, the
-    fixed rules alone decide. An empty table gives no rows.
+    Gives the columns of ``apply_quality_rules`` for every row that has an id, repeated rows too. A
+    null or empty text has no words and so fails the fixed rules. Without usable labels, the fixed
+    rules alone decide. An empty table gives no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     statistics = materialize(text_statistics(docs))
     return apply_quality_rules(statistics, learn_quality_rules(statistics, labels, max_examples))

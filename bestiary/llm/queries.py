@@ -13,7 +13,7 @@ from bestiary.llm.decontamination import contamination_report, find_leaks
 from bestiary.llm.html_text import extract_main_text
 from bestiary.llm.jaccard_join import JaccardJoin
 from bestiary.llm.mixing import cyclic_weights, mix_sources
-from bestiary.llm.quality import judge_quality
+from bestiary.llm.quality import assess_quality
 from bestiary.llm.secret_scan import DETECTORS, find_secrets, secrets_by_document
 from bestiary.llm.substring_dedup import remove_repeated_passages
 from bestiary.llm.token_counts import count_tokens, list_token_files
@@ -78,7 +78,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep or reject each document by the fixed rules and by rules learned from the labels."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", "rule_no")
+    return assess_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", "rule_no")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,8 +47,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Gives per document ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words, joined by
     one space) and ``removed``, a list of word ranges ``start`` to ``end``, the end excluded.
 
-    A null or empty text has no words. Rows without an id are left out, and of rows with the same
-    id only the greatest text counts. An empty table gives no rows.
+    A null or empty text has no words. Rows without an id are left out, and of rows with the same id
+    only the greatest text counts. An empty table gives no rows. Texts of any length are read whole,
+    and other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -33,7 +33,8 @@ def count_tokens(
 
     Two end ids in a row make a document of one token. Ids after the last end id of a file make a
     document that is not terminated, and bytes too few for one more id are ignored. A repeated path
-    counts once. Null paths, empty files and an empty table give no rows.
+    counts once. Null paths, empty files and an empty table give no rows. A document may be of any
+    length, and other columns are ignored.
     """
     paths = spread(files.select("path").dropna().distinct())
     sized = map_batches(paths, lambda batches: map(_measure, batches), "path string, bytes bigint")

@@ -42,7 +42,8 @@ def write_token_files(
 
     A shard is closed soon after it has ``shard_tokens`` ids. A null or empty text is just the end
     id. Rows without an id are left out. Rows with the same id, as a mix repeats them, are all
-    written, in order of their text. An empty table gives a manifest without shards.
+    written, in order of their text. An empty table gives a manifest without shards. Texts of any
+    length are encoded whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     folder = _new_folder(spark, target)

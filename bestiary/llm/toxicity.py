@@ -72,8 +72,8 @@ def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
 
     The evidence lists the nearest examples (``example_id``, ``similarity``, ``toxic``), ties going
     to the lower id. The score depends on the text alone, so repeated rows score alike. A null or
-    empty text, like any without a telling term, has no evidence and the score of such examples.
-    An empty table gives no rows.
+    empty text, like any without a telling term, has no evidence and the score of such examples. An
+    empty table gives no rows. Texts of any length are read whole, and other columns are ignored.
     """
     verdict = model.verdict(docs.sparkSession)("text").alias("verdict")
     return text_rows(docs).select("doc_id", verdict).select("doc_id", "verdict.*")

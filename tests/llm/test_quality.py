@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from bestiary.llm.decision_list import learn_decision_list
-from bestiary.llm.quality import judge_quality
+from bestiary.llm.quality import assess_quality
 from bestiary.llm.queries import HELD_OUT, read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support.tables import frame, rows_of
@@ -44,7 +44,7 @@ def test_counts_match_brute_force_and_decide_alone_without_labels(spark):
     texts += [" ".join(distinct[:cut] + ["same"] * 50) for cut in (49, 50)]
     texts += [" ".join(distinct[:49]), " ".join(distinct), " ".join(prose(source, 400_000))]
     rows = [*enumerate(texts), *ODD_ROWS]
-    verdicts = judge_quality(documents(spark, rows), labels(spark, [(1, None), (None, 0)]))
+    verdicts = assess_quality(documents(spark, rows), labels(spark, [(1, None), (None, 0)]))
     expected = sorted((doc_id, *brute_force(text)) for doc_id, text in rows if doc_id is not None)
     assert rows_of(verdicts, "doc_id", *BASE) == expected
     assert verdicts.where("kept = base_failed").isEmpty()
@@ -76,7 +76,7 @@ def test_tied_features_give_no_rule():
 
 def test_held_out_documents_are_judged_as_labelled(spark, samples):
     docs, known = (read_table(spark, samples / "sf0.1", name) for name in ("documents", "labels"))
-    verdicts = judge_quality(docs, known.where(f"NOT ({HELD_OUT})"), max_examples=1000)
+    verdicts = assess_quality(docs, known.where(f"NOT ({HELD_OUT})"), max_examples=1000)
     unseen = verdicts.join(known.where(HELD_OUT), "doc_id").where("NOT base_failed")
     outcomes = Counter(rows_of(unseen, "quality", "kept"))
     assert outcomes[0, False] > 50
@@ -84,4 +84,4 @@ def test_held_out_documents_are_judged_as_labelled(spark, samples):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(judge_quality(documents(spark, []), labels(spark, []))) == []
+    assert rows_of(assess_quality(documents(spark, []), labels(spark, []))) == []
