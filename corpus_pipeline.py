@@ -3,8 +3,10 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables that
 ``bestiary.llm.queries`` describes. All but the last give rows of ``docs`` with all their columns.
 
-A null text counts as an empty one. Rows without an id leave at the second stage, as do all but the
-greatest text of rows with the same id. An empty table stays empty.
+In every stage, a null text counts as an empty one, a text of any length is processed whole, and an
+empty table stays empty. Further columns pass through untouched, whatever their names. The three
+middle stages drop rows without an id. Of rows with the same id, deduplication and mixing keep the
+one with the greatest text, decontamination keeps all or none, and the others treat each by itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
