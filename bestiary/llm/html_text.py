@@ -28,8 +28,8 @@ _CLUTTER_NAMES = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-# The same for the article itself.
-_ARTICLE_TAGS = frozenset(["article", "main"])
+# The same for the article itself, the elements with the points that they start from.
+_ARTICLE_TAGS = {"article": 25, "main": 5}
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 # Elements that are part of a text, and so pass their points on instead of competing.
 _TEXT_TAGS = frozenset(
@@ -39,9 +39,8 @@ _TEXT_TAGS = frozenset(
 # The part of a paragraph's points that each of its ancestors gets, from its container up.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH, _CHARS_PER_POINT, _MAX_LENGTH_POINTS = 25, 100, 3
-_TAG_BONUS, _NAME_BONUS, _HEADLINE_FACTOR = 25, 5, 2
-# The share of the best score that a sibling needs: if it is named like the best, and if not.
-_TWIN_SHARE, _SIBLING_SHARE = 0.2, 0.5
+_NAME_BONUS, _HEADLINE_FACTOR = 5, 2
+_LIKELY_SIBLING_SHARE, _OTHER_SIBLING_SHARE = 0.2, 0.5
 _MAX_SIBLING_LINKS, _MAX_BLOCK_LINKS = 0.25, 0.5
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -110,6 +109,15 @@ def _read_hints(attributes: str) -> _Hints:
     return _Hints(hidden, bool(words & _CLUTTER_NAMES), bool(words & _ARTICLE_NAMES))
 
 
+def _needed_share(sibling: Element, best: Element) -> float:
+    """The share of the best score that a sibling needs. Loose text and namesakes need none."""
+    is_alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
+    if sibling.tag in _TEXT_TAGS or is_alike and best.attributes and best.tag != "article":
+        return 0
+    is_likely = is_alike or _read_hints(sibling.attributes).article
+    return _LIKELY_SIBLING_SHARE if is_likely else _OTHER_SIBLING_SHARE
+
+
 class _ScoredTree:
     """The paragraphs of a page without its marked clutter, and the scores that they give."""
 
@@ -135,16 +143,17 @@ class _ScoredTree:
         peaks = [self._scores.get(element.number, 0) for element in self.elements]
         for element in reversed(self.elements):
             peaks[element.parent] = max(peaks[element.parent], peaks[element.number])
+        headlines = self._totals((at, 1) for at, _, _ in self.paragraphs if at.tag == "h1")
 
         def belongs(sibling: Element) -> bool:
+            if sibling.number < best.number and (headlines[best.number] or sibling.tag == "h1"):
+                # An article starts with its headline.
+                return not headlines[best.number]
             if best.tag in _ARTICLE_TAGS and sibling.tag != best.tag:
                 return False
             if self._link_density(sibling.number) > _MAX_SIBLING_LINKS:
                 return False
-            names = sibling.attributes
-            is_twin = names == best.attributes or _read_hints(names).article
-            needed = (_TWIN_SHARE if is_twin else _SIBLING_SHARE) * self._scores[winner]
-            return sibling.tag in _TEXT_TAGS or peaks[sibling.number] >= needed
+            return peaks[sibling.number] >= _needed_share(sibling, best) * self._scores[winner]
 
         siblings = (element for element in self.elements[1:] if element.parent == best.parent)
         return {best.number, *(sibling.number for sibling in siblings if belongs(sibling))}
@@ -208,7 +217,7 @@ class _ScoredTree:
         headed = {containers[at.number] for at, _, _ in self.paragraphs if at.tag == "h1"}
         for number in points:
             element = self.elements[number]
-            points[number] += _TAG_BONUS * (element.tag in _ARTICLE_TAGS)
+            points[number] += _ARTICLE_TAGS.get(element.tag, 0)
             points[number] += _NAME_BONUS * _read_hints(element.attributes).article
             if number in headed and element.tag not in ("html", "body"):
                 points[number] *= _HEADLINE_FACTOR

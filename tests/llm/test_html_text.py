@@ -32,6 +32,8 @@ LAYOUTS = {
     "split": f"""<div><div><div><h1>Marsh</h1><p>{ONE}</div></div><div class="promo">{OTHER}</div>
         <div><div><p>{TWO}</div></div><div><ul>{LINKS}</ul></div></div>""",
     "headline apart": f"<div><h1>Marsh</h1><div><p>{ONE}<p>{TWO}</div><ul>{LINKS}</ul></div>",
+    "headline outside": f"<main><h1>Marsh</h1><article><p>{ONE}<p>{TWO}</article>{OTHER}</main>",
+    "namesakes": f"<div class=a>Marsh</div><div class=a><p>{ONE}<p>{TWO}</div><div class=b>1998",
     "sections": f"""<article><h1>Marsh</h1><section><p>{ONE}</section>
         <section>{TWO}</section></article>""",
     "own header": f"""<article><header><h1>Marsh</h1><p class=byline>By a walker</header>
