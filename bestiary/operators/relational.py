@@ -48,6 +48,10 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of rows that are much work but so small that Spark would not."""
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, but at least two for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(2 * spark.sparkContext.defaultParallelism, configured), *by)
+    return max(2 * spark.sparkContext.defaultParallelism, configured)
