@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from bestiary.llm.arrays import bounds_of, count_pairs, owners_of, pack, ranges, runs, unpack
 from bestiary.llm.tasks import Columns, arrow_schema, map_groups, text_slices
 from bestiary.llm.words import Words, window_hashes
-from bestiary.operators.relational import derive, spread
+from bestiary.operators.relational import derive, task_count
 
 _ROW_OVERHEAD_BYTES = 64
 _BLOCKS_PER_BUCKET = 2
-_QUESTIONS = "asker bigint, bucket bigint, keys binary, counts binary"
-_ANSWERS = "asker bigint, bucket bigint, levels binary"
+_QUESTIONS = "asker int, bucket int, keys binary, counts binary"
+_ANSWERS = "asker int, bucket int, levels binary"
 
 
 class ShingleSets:
@@ -58,11 +58,11 @@ def map_counted_sets(
     blocks = math.ceil((size or 1) / block_bytes)
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
     # Both passes over the blocks read this one shuffle of the texts.
-    dealt = spread(derive(texts, block=f"pmod(xxhash64(doc_id), {blocks})"), "block")
+    dealt = _deal(derive(texts, block=f"int(pmod(xxhash64(doc_id), {blocks}))"), "block")
 
     ask = partial(_ask, width=width, buckets=buckets)
     questions = map_groups(dealt, ["block"], ask, _QUESTIONS)
-    answers = map_groups(spread(questions, "bucket"), ["bucket"], _answer, _ANSWERS)
+    answers = map_groups(_deal(questions, "bucket"), ["bucket"], _answer, _ANSWERS)
     schema = arrow_schema(columns)
 
     def finish(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -70,10 +70,15 @@ def map_counted_sets(
         sets = ShingleSets(block["text"], width)
         return pa.table(step(block["doc_id"], sets, levels), schema=schema)
 
-    replies = spread(answers, "asker").groupBy("asker")
+    replies = _deal(answers, "asker").groupBy("asker")
     return dealt.groupBy("block").cogroup(replies).applyInArrow(finish, columns)
 
 
+def _deal(rows: DataFrame, number: str) -> DataFrame:
+    """Give numbered groups to tasks in turn. Each gets few, so hashing would be uneven."""
+    return rows.repartitionById(task_count(rows.sparkSession), number)
+
+
 def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     padding = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
