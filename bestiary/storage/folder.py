@@ -1,6 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -79,14 +79,19 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self.path(name)
 
+    def disposable(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """Make a new subfolder, and give its path and the function that removes it."""
+        name = self._create_subfolder(prefix)
+        return self.path(name), lambda: self._files.delete(self._locate(name), True)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Make a new subfolder that is removed at the end of the block, and give its path."""
-        name = self._create_subfolder(prefix)
+        path, remove = self.disposable(prefix)
         try:
-            yield self.path(name)
+            yield path
         finally:
-            self._files.delete(self._locate(name), True)
+            remove()
 
     def _create_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid4().hex}"

@@ -5,7 +5,7 @@ made for itself, and that goes when the application ends.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -24,7 +24,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
-    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,12 +51,31 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space of a block as soon as it ends, as a lasting stream must."""
-    with Folder(spark, application_folder(spark)).temporary("scope") as folder:
-        outer = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(outer)
+    with Folder(spark, application_folder(spark)).temporary("scope") as folder, _writing_to(folder):
+        yield
+
+
+class Relay:
+    """Hands a table from step to step of a long job, which so needs the space of one step only."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, Folder(spark, _current_folder(spark))
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    def store(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize ``step(*arguments)`` in place of the result of the step before.
+
+        That result can then no longer be read, nor can the scratch tables that ``step`` made on the
+        way. The last result stays, as does the one before a step that fails.
+        """
+        with scratch_scope(self._spark):
+            rows = step(*arguments)
+            folder, remove = self._folder.disposable("relay")
+            with _writing_to(folder):
+                stored = materialize_and_release(rows)
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -69,6 +88,19 @@ def application_folder(spark: SparkSession) -> str:
         return _application_folders[owner]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or application_folder(spark)
+
+
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:

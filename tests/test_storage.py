@@ -7,7 +7,7 @@ import pytest
 from bestiary.concurrency import call_together
 from bestiary.storage import merge
 from bestiary.storage.folder import Folder
-from bestiary.storage.scratch import materialize, scratch_path, scratch_scope
+from bestiary.storage.scratch import Relay, materialize, scratch_path, scratch_scope
 from bestiary.storage.store import ConflictError, MissingTableError, Store
 from tests.support.tables import frame, rows_of
 
@@ -90,3 +90,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
         assert file.exists()
     assert not file.exists()
     assert rows_of(lasting) == [(1, 1)]
+
+
+def test_a_relay_keeps_only_its_latest_result(spark):
+    relay, files = Relay(spark), []
+
+    def doubled(rows):
+        helper = materialize(rows.selectExpr("id", "2 * score AS score"))
+        files.extend(map(Path.from_uri, rows.inputFiles() + helper.inputFiles()))
+        return helper
+
+    latest = relay.store(scores, spark, (1, 1))
+    for _ in range(2):
+        latest = relay.store(doubled, latest)
+    with pytest.raises(ZeroDivisionError):
+        relay.store(lambda: 1 / 0)
+    assert rows_of(latest) == [(1, 4)]
+    assert files and not any(file.exists() for file in files)
