@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.concurrency import call_together
 from bestiary.operators.joins import join_list, lookup
-from bestiary.operators.numbering import with_position
+from bestiary.operators.numbering import number_runs, with_position
 from bestiary.operators.relational import aggregate, derive
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import type_sheets
@@ -16,16 +15,18 @@ from bestiary.storage.scratch import scratch_path
 def export_form_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write all form ids as text, one per line, ascending across the files in name order.
 
-    The result gives each ``line`` with its ``position``.
+    The result gives each ``line`` with its ``position``, as read back from the files.
     """
-    lines = open_catalogue(spark, folder).ids("forms").selectExpr("id", "string(id) AS line")
-    writer = lines.orderBy("id").select("line").write
-    numbered, _ = call_together(
-        spark,
-        lambda: with_position(lines, "id"),
-        lambda: writer.text(target or scratch_path(spark, "form-ids")),
+    target = target or scratch_path(spark, "form-ids")
+    ids = open_catalogue(spark, folder).ids("forms")
+    ids.orderBy("id").selectExpr("string(id)").write.text(target)
+    lines = spark.read.text(target).selectExpr(
+        "value AS line",
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS start",
+        "monotonically_increasing_id() AS row",
     )
-    return numbered.select("position", "line")
+    return number_runs(lines, ["file", "start"], "row").select("position", "line")
 
 
 def form_documents(

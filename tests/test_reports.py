@@ -100,12 +100,22 @@ def test_a_move_is_bred_along_a_long_chain_of_groups(spark, raw):
 
 def test_exported_ids_ascend_across_the_files(crowded_spark, raw, target):
     ids = [-5, *range(1, 120), 2**40]
-    export_form_ids(crowded_spark, raw(forms=[form(n) for n in [*ids[::-1], 7, None]]), target)
+    folder = raw(forms=[form(n) for n in [*ids[::-1], 7, None]])
+    lines = export_form_ids(crowded_spark, folder, target)
+    assert rows_of(lines) == list(enumerate(map(str, ids), 1))
     files = sorted(Path(target).glob("part-*"))
     assert len(files) > 1
     assert "".join(file.read_text() for file in files) == "".join(f"{n}\n" for n in ids)
 
 
+def test_exported_ids_are_numbered_across_the_splits_of_a_file(spark, raw):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    ids = range(10**12, 10**12 + 400)
+    lines = export_form_ids(session, raw(forms=[form(n) for n in reversed(ids)]))
+    assert rows_of(lines) == list(enumerate(map(str, ids), 1))
+
+
 def test_documents_can_be_written_as_json_lines(spark, raw, target):
     form_documents(spark, raw(), target, file_format="json")
     lines = [line for file in Path(target).glob("part-*") for line in file.read_text().splitlines()]
