@@ -5,6 +5,7 @@ learns everything and a move that everyone learns are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bestiary.operators.bitsets import bits_of, block_of, unpack
 from bestiary.operators.joins import flag_known, join_list, lookup
@@ -164,34 +165,33 @@ def move_reach(spark: SparkSession, folder: str) -> DataFrame:
     ``lowest_level`` ignores level 0, which means that no level applies.
     """
     catalogue = open_catalogue(spark, folder)
-    by_block = aggregate(
+    by_form = aggregate(
         catalogue.read("learnsets"),
-        ["move_id", block_of("version_group_id")],
+        ["form_id", "move_id", block_of("version_group_id")],
         "count(*) AS entries",
         f"{bits_of('version_group_id')} AS games",
         "min(version_group_id) AS game",
         "min(IF(level > 0, level, NULL)) AS level",
     )
-    entries = aggregate(
-        by_block,
+    forms = catalogue.read("forms", "species_id", form_id="id")
+    owners = flag_known(forms, "species_id", catalogue.ids("species"), "known")
+    # One scan serves both counts: a group has either a block of games or a form.
+    by_games, by_learner = ["block"], ["form_id", "species_id", "known"]
+    groups = lookup(by_form, owners, ["form_id"]).groupingSets(
+        [["move_id", *by_games], ["move_id", *by_learner]], "move_id", *by_games, *by_learner
+    )
+    merges = {"entries": F.sum, "games": F.bit_or, "game": F.min, "level": F.min}
+    totals = aggregate(
+        groups.agg(*(merge(name).alias(name) for name, merge in merges.items())),
         ["move_id"],
-        "sum(entries) AS entry_count",
-        "sum(bit_count(games)) AS game_count",
+        "sum(entries) FILTER (WHERE form_id IS NULL) AS entry_count",
+        "sum(bit_count(games)) FILTER (WHERE form_id IS NULL) AS game_count",
+        "count(form_id) AS form_count",
+        "count(DISTINCT IF(known, species_id, NULL)) AS species_count",
         "min(game) AS first_game",
         "min(level) AS lowest_level",
     )
-    forms = catalogue.read("forms", "species_id", form_id="id")
-    owners = flag_known(forms, "species_id", catalogue.ids("species"), "known")
-    by_species = aggregate(
-        lookup(catalogue.summarise("learnsets", ["form_id", "move_id"]), owners, ["form_id"]),
-        ["move_id", "species_id", "known"],
-        "count(*) AS forms",
-    )
-    learners = aggregate(
-        by_species, ["move_id"], "sum(forms) AS form_count", "count_if(known) AS species_count"
-    )
-    moves = catalogue.read("moves", "identifier", move_id="id")
-    reach = moves.join(entries, "move_id", "left").join(learners, "move_id", "left")
+    reach = catalogue.read("moves", "identifier", move_id="id").join(totals, "move_id", "left")
     counts = ("entry_count", "form_count", "species_count", "game_count")
     return reach.selectExpr(
         "move_id",

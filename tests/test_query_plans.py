@@ -73,6 +73,10 @@ def test_only_short_lists_are_broadcast_once_the_tables_are_large(crowded_spark,
     assert broadcast_keys(plan_of(move_reach(crowded_spark, dirty))) == {"method_id"}
 
 
+def test_the_reach_of_moves_takes_one_scan_of_the_learnsets(spark, dirty):
+    assert len(re.findall(r"ReadSchema: .*method_id", plan_of(move_reach(spark, dirty)))) == 1
+
+
 @pytest.mark.parametrize("job", [form_overview, type_matchups])
 def test_a_list_that_outgrows_its_bound_is_shuffled(crowded_spark, dirty, job, monkeypatch):
     monkeypatch.setattr(sizes, "SHORT_LIST_BYTES", 0)
