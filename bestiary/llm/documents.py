@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bestiary.operators.sizes import fits_broadcast
+from bestiary.storage.scratch import materialize, materialize_and_release
+
 # A null text is empty, and bytes that are no UTF-8 become U+FFFD.
 TEXT = "make_valid_utf8(coalesce(CAST(text AS string), ''))"
 
@@ -21,10 +24,21 @@ def distinct_documents(docs: DataFrame, *more: str) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of the rows that share a ``doc_id``, keep the one with the greatest text.
 
-    Ids are nearly always unique. That is found out from the ids alone, and then no text moves.
+    Ids are nearly always unique. Which are not is found out from the ids alone, and only their
+    texts are shuffled, unless they are too many to broadcast.
     """
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
         return docs
-    row = F.struct("*")
-    ranked = docs.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
-    return ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    rows, repeated = docs.select("doc_id", F.struct("*").alias("row")), materialize(repeated)
+    if not fits_broadcast(repeated):
+        return _greatest_rows(rows).select("row.*")
+    listed, is_listed = repeated.toDF("listed").hint("broadcast"), F.expr("doc_id <=> listed")
+    settled = materialize_and_release(_greatest_rows(rows.join(listed, is_listed, "left_semi")))
+    return rows.join(listed, is_listed, "left_anti").union(settled).select("row.*")
+
+
+def _greatest_rows(rows: DataFrame) -> DataFrame:
+    """Per ``doc_id`` one ``row``. The other columns decide between equal texts."""
+    rank = F.struct("row.text", F.to_json("row"))
+    return rows.groupBy("doc_id").agg(F.max_by("row", rank).alias("row"))
