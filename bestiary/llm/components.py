@@ -5,18 +5,20 @@ from pyspark.sql import DataFrame
 
 from bestiary.operators.joins import lookup
 from bestiary.operators.relational import aggregate
-from bestiary.storage.scratch import materialize
+from bestiary.storage.scratch import Relay, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``node`` to a lower ``parent``, one row per node with the lowest id it reaches.
 
     That id is its ``parent``, and has no row itself. Passes grow with the logarithm of a
-    component's size. Each is stored, and the neighbours of a node are never gathered in a list.
+    component's size. Each is stored in place of the one before, and the neighbours of a node are
+    never gathered in a list.
     """
-    edges = materialize(edges.select("node", "parent").distinct())
+    relay = Relay(edges.sparkSession)
+    edges = relay.store(edges.select("node", "parent").distinct)
     while not _are_stars(edges):
-        edges = materialize(_unite_parents(materialize(_skip_parents(edges))))
+        edges = relay.store(_flatten, edges)
     return edges
 
 
@@ -39,6 +41,11 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_child AND degree > 1").count() == 0
 
 
+def _flatten(edges: DataFrame) -> DataFrame:
+    """One pass, which brings every node nearer to the lowest id of its component."""
+    return _unite_parents(materialize(_skip_parents(edges)))
+
+
 def _skip_parents(edges: DataFrame) -> DataFrame:
     """The large star: point each edge at its parent's lowest parent."""
     lowest = aggregate(edges, ["node"], "min(parent)").toDF("parent", "grandparent")

@@ -22,7 +22,7 @@ from bestiary.llm.queries import (
     toxicity_model,
 )
 from bestiary.llm.toxicity import drop_toxic
-from bestiary.storage.scratch import materialize_and_release
+from bestiary.storage.scratch import Relay
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``; each reads what the one before wrote as Parquet.
 
-    The token files go to the new folder ``target``, or to scratch space without one.
+    The token files go to the new folder ``target``, or to scratch space without one. A stage's
+    output is given back once the next has written its own, so at most two copies exist at a time.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay(spark)
     *selections, (_, output) = STAGES
     for _, stage in selections:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
+        docs = relay.store(stage, spark, docs, sf_dir)
     return output(spark, docs, sf_dir, target)
