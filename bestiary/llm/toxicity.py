@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from bestiary.llm.arrays import HashIndex, count_pairs, mix, ranges, runs, to_lists
 from bestiary.llm.block_max import BlockMaxIndex, Vectors
-from bestiary.llm.documents import TEXT, text_rows
+from bestiary.llm.documents import TEXT, distinct_documents, text_rows
+from bestiary.llm.jaccard_join import JaccardJoin
 from bestiary.llm.labels import sample_labels
 from bestiary.llm.tasks import Columns, map_batches, map_chunks, text_chunks, text_function
-from bestiary.llm.words import Words, window_hashes
-from bestiary.operators.relational import aggregate, derive
+from bestiary.llm.words import Words
+from bestiary.operators.relational import aggregate
 from bestiary.storage.scratch import materialize
 
 # The starts of a longer word are terms too, which carries evidence over to its other endings.
@@ -29,7 +30,7 @@ STEM_BYTES = (5, 7)
 MIN_CHI_SQUARE, MIN_RATE_RATIO = 15, 20
 # The weight of the vote for "like a text without neighbours", against 1 for an identical example.
 _PRIOR_WEIGHT = 0.1
-_FAMILY_SHINGLE_WORDS = 5
+_FAMILY_SHINGLE_WORDS, _FAMILY_SIMILARITY = 5, 0.7
 _VERDICT = (
     "struct<score: double, "
     "evidence: array<struct<example_id: bigint, similarity: double, toxic: boolean>>>"
@@ -41,24 +42,21 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 25,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> "ToxicityModel":
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks, and calibrate their votes.
 
-    The model holds at most ``max_examples`` vectors of at most ``max_terms`` terms, which bounds
-    what is collected and broadcast. Copies and close variants with one label make one example.
+    The model holds at most ``max_examples`` vectors, over all telling terms, and
+    is collected and broadcast. Copies and close variants with one label make one example.
     Null labels are ignored. Without any labelled document, the model scores every text 0.5.
     """
     texts = text_rows(docs)
-    labelled = texts.join(sample_labels(texts, labels, "toxic", max_examples), "doc_id")
     described = map_chunks(
-        labelled,
+        _one_per_family(texts, sample_labels(texts, labels, "toxic", max_examples)),
         _describe_examples,
-        "doc_id bigint, label boolean, family bigint, n_words bigint, "
-        "terms array<bigint>, counts array<int>",
+        "doc_id bigint, label boolean, n_words bigint, terms array<bigint>, counts array<int>",
     )
-    examples = _one_per_family(materialize(described))
-    vocabulary = _Vocabulary.weighed_on(texts, _telling_terms(examples, max_terms))
+    examples = materialize(described)
+    vocabulary = _Vocabulary.weighed_on(texts, _telling_terms(examples))
     entries = map_batches(
         examples,
         lambda batches: map(vocabulary.example_vectors, batches),
@@ -199,38 +197,34 @@ def _count_terms(words: Words, terms: HashIndex) -> Vectors:
 
 
 def _describe_examples(chunk: pa.RecordBatch) -> Columns:
-    """Count all terms of each text. Its ``family`` is a MinHash, which most variants share."""
+    """Count all terms of each text."""
     words = Words.folded(chunk["text"])
     owners, hashes = _terms(words)
     distinct, numbers = np.unique(hashes, return_inverse=True)
     owners, numbers, counts = count_pairs(owners, numbers)
     sizes = np.bincount(owners, minlength=len(chunk))
-
-    # A text that is too short for a shingle is known by the sum of its words.
-    families = np.zeros(len(chunk), np.uint64)
-    np.add.at(families, words.owners, words.hashes)
-    whole = words.has_room(_FAMILY_SHINGLE_WORDS)
-    shingles = window_hashes(words.hashes, _FAMILY_SHINGLE_WORDS)
-    np.minimum.at(families, words.owners[whole], shingles[whole])
     return {
         "doc_id": chunk["doc_id"],
         "label": chunk["label"],
-        "family": families.view(np.int64),
         "n_words": words.counts,
         "terms": to_lists(distinct[numbers].view(np.int64), sizes),
         "counts": to_lists(counts.astype(np.int32), sizes),
     }
 
 
-def _one_per_family(examples: DataFrame) -> DataFrame:
-    """Else every word of a much copied toxic text would look like a sign of toxicity."""
-    firsts = aggregate(examples, ["family", "label"], "min(doc_id) AS doc_id")
-    chosen = examples.join(firsts.hint("broadcast"), firsts.columns, "left_semi")
-    first = "row_number() OVER (PARTITION BY doc_id ORDER BY family, xxhash64(terms, counts))"
-    return derive(chosen, place=first).where("place = 1").drop("place")
+def _one_per_family(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Of labelled texts that Jaccard similarity links, the first with each ``label``.
+
+    Else every word of a much copied toxic text would look like a sign of toxicity.
+    """
+    labelled = materialize(distinct_documents(texts.join(labels, "doc_id", "left_semi")))
+    families = JaccardJoin(labelled, _FAMILY_SHINGLE_WORDS, _FAMILY_SIMILARITY).components()
+    members = families.join(labels, "doc_id")
+    firsts = materialize(aggregate(members, ["component_id", "label"], "min(doc_id) AS doc_id"))
+    return labelled.join(firsts.select("doc_id", "label").hint("broadcast"), "doc_id")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The hashes of the terms that depend most on the label, by Yates' chi-square."""
     n_toxic, n_clean = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
     if not (n_toxic and n_clean):
@@ -251,8 +245,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
             (toxic + clean) * ({total} - toxic - clean) * {n_toxic} * {n_clean}) AS chi_square""",
     )
     telling = scored.where(f"chi_square >= {MIN_CHI_SQUARE} AND more >= {MIN_RATE_RATIO} * less")
-    best = telling.orderBy(F.desc("chi_square"), "term").limit(limit).select("term")
-    return best.toArrow()["term"].to_numpy().view(np.uint64)
+    return telling.select("term").toArrow()["term"].to_numpy().view(np.uint64)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

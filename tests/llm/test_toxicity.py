@@ -8,7 +8,7 @@ import pytest
 from bestiary.llm.block_max import BLOCK_EXAMPLES, BlockMaxIndex, Vectors
 from bestiary.llm.queries import read_table, toxicity_scores
 from bestiary.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose
 from tests.support.tables import frame, rows_of
 
 INSULTS = ["gribble", "snerk", "floop", "blatherwort", "zonk"]
@@ -76,6 +76,41 @@ def test_unseen_texts_are_scored_by_their_insults_alone(spark):
     assert kept.count() == len(rows) - len(toxic_ids)
 
 
+def verdicts(spark, known, unseen):
+    """The score and evidence of each unseen text, after learning from (words, toxic) pairs."""
+    texts = [words for words, _ in known] + unseen
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_toxicity(docs, labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(known)]))
+    scored = rows_of(score_toxicity(docs.where(f"doc_id >= {len(known)}"), model))
+    return [(score, evidence) for _, score, evidence in scored]
+
+
+def ordinary_examples(source):
+    clean = [(prose(source, 80), 0) for _ in range(300)]
+    return clean + [(insulted(source, prose(source, 80)), 1) for _ in range(40)]
+
+
+def test_thousands_of_near_copies_of_a_long_toxic_text_make_one_example(spark):
+    source = random.Random(9)
+    known, body = ordinary_examples(source), [f"b{n}" for n in range(2000)]
+    copies = [insulted(source, []) + body] * 2000
+    copies = [(edited(source, words, 20), 1) for words in copies]
+    unseen = [body, *(insulted(source, prose(source, 80)) for _ in range(20))]
+    (harmless, evidence), *toxic = verdicts(spark, known + copies, unseen)
+    assert sum(near.example_id >= len(known) for near in evidence) <= 1
+    assert harmless < 0.7
+    assert all(score > 0.9 for score, _ in toxic)
+
+
+def test_the_number_of_telling_terms_has_no_limit(spark):
+    source = random.Random(10)
+    slangs = [[f"s{group}x{n}" for n in range(50)] for group in range(30)]
+    known = [(prose(source, 80), 0) for _ in range(900)]
+    known += [(prose(source, 80) + slang, 1) for slang in slangs for _ in range(8)]
+    unseen = [prose(source, 80) + slang for slang in slangs]
+    assert all(score > 0.9 for score, _ in verdicts(spark, known, unseen))
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, samples):
     folder = samples / "sf0.1"
     unseen = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
