@@ -1,20 +1,20 @@
 """Exact top-k dot products of sparse vectors, by an inverted index with block maxima.
 
-Examples are numbered so that alike ones share a block. For each term, the index knows its largest
-weight in each block, which bounds what a query can score there. A query visits blocks from the
-highest bound down, and stops at the first that cannot reach its k-th best score.
+The postings of terms that single out some examples are added up. Those of *common* terms are too
+long for that. For each of these, the index knows its largest weight in each block of examples,
+which bounds what it can add there. A query visits examples from the highest bound down, completes
+their scores, and stops at the first that cannot reach its k-th best. No term is left out.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from bestiary.llm.arrays import ranges, runs
-from bestiary.llm.tasks import slices
+from bestiary.llm.arrays import bounds_of, ranges, runs
 
 BLOCK_EXAMPLES = 32
-_MAX_BLOCKS_AT_ONCE = 16
-_BOUNDS_AT_ONCE = 2**18
+_SHORT_POSTINGS = 128
+_MAX_EXAMPLES_AT_ONCE = 512
 
 
 class Vectors(NamedTuple):
@@ -25,93 +25,148 @@ class Vectors(NamedTuple):
     weight: np.ndarray
 
 
+class _Visits(NamedTuple):
+    """Blocks, as rows of the seating; the seats due in each; a query's weights by common term."""
+
+    row: np.ndarray
+    due: np.ndarray
+    query: np.ndarray
+
+
 class BlockMaxIndex:
     """An index of ``examples``, whose columns are terms below ``n_terms``."""
 
     def __init__(self, examples: Vectors, n_terms: int):
-        by_weight = np.lexsort((-examples.weight, examples.row))
-        heaviest = by_weight[runs(examples.row)[0]]
-        arranged = np.lexsort((-examples.weight[heaviest], examples.column[heaviest]))
-        self._examples = examples.row[heaviest[arranged]]
-        self._n_blocks = -(-len(self._examples) // BLOCK_EXAMPLES)
-
-        slots = np.repeat(np.argsort(arranged), runs(examples.row)[1])
-        order = np.lexsort((slots, examples.column))
-        terms, self._weights = examples.column[order], examples.weight[order]
-        blocks, self._seats = np.divmod(slots[order], BLOCK_EXAMPLES)
-
-        # A segment is the part of one term's postings that lies in one block.
-        self._segment_starts, self._segment_sizes = runs(terms, blocks)
-        self._segment_blocks = blocks[self._segment_starts]
-        self._segment_maxima = np.maximum.reduceat(self._weights, self._segment_starts)
-        self._term_bounds = np.searchsorted(terms[self._segment_starts], np.arange(n_terms + 1))
+        starts, sizes = runs(examples.row)
+        # Going example by example needs no temporary array as large as the index.
+        parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
+        vectors = [(examples.column[part], examples.weight[part]) for part in parts]
+        holders, is_common = _classify_terms(vectors, n_terms)
+        self._common = np.where(is_common, is_common.cumsum() - 1, -1).astype(np.int32)
+
+        # Examples in which the common terms weigh alike share a block, which keeps bounds tight.
+        heaviest = [weights[is_common[terms]].max(initial=0) for terms, weights in vectors]
+        arranged = np.argsort(heaviest, kind="stable")[::-1]
+        self._examples = examples.row[starts[arranged]].astype(np.int64)
+        self._n_blocks = -(-len(vectors) // BLOCK_EXAMPLES)
+
+        kind, n_common = examples.weight.dtype, is_common.sum()
+        self._posting_bounds = bounds_of(holders * ~is_common)
+        self._posting_slots = np.empty(self._posting_bounds[-1], np.min_scalar_type(len(vectors)))
+        self._posting_weights = np.empty(self._posting_bounds[-1], kind)
+        self._rest_bounds = np.zeros(len(vectors) + 1, np.int64)
+        self._rest_terms = np.empty(holders[is_common].sum(), np.min_scalar_type(n_common))
+        self._rest_weights = np.empty(len(self._rest_terms), kind)
+        self._maxima = np.zeros((n_common, self._n_blocks), kind)
+        free = self._posting_bounds[:-1].copy()
+        for slot, example in enumerate(arranged):
+            self._seat(slot, *vectors[example], free)
 
     def nearest(self, queries: Vectors, count: int) -> Vectors:
         """For each query row, the ``count`` examples with the highest product above zero.
 
         Examples are the columns and products the weights: best first, ties to the lower example.
         """
-        starts, sizes = runs(queries.row)
-        segments = np.add.reduceat(np.diff(self._term_bounds)[queries.column], starts)
-        found = [_no_entries()]
-        for part in slices(segments + self._n_blocks, _BOUNDS_AT_ONCE):
-            entries = ranges(starts[part], sizes[part])
-            rows = np.repeat(np.arange(len(sizes[part])), sizes[part])
-            some = Vectors(rows, queries.column[entries], queries.weight[entries])
-            best = self._search(some, count)
-            found.append(best._replace(row=queries.row[starts[part]][best.row]))
+        found = [Vectors(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for start, size in zip(*runs(queries.row)) if self._n_blocks else ():
+            part = slice(start, start + size)
+            best = self._search(queries.column[part], queries.weight[part].astype(float), count)
+            found.append(Vectors(np.full(len(best[0]), queries.row[start]), *best))
         return Vectors(*map(np.concatenate, zip(*found)))
 
-    def _search(self, queries: Vectors, count: int) -> Vectors:
-        n_queries = queries.row[-1] + 1
-        sizes = np.diff(self._term_bounds)[queries.column]
-        segments = ranges(self._term_bounds[queries.column], sizes)
-        weights = np.repeat(queries.weight, sizes)
-        # A visit is one query in one block.
-        visits = np.repeat(queries.row, sizes) * self._n_blocks + self._segment_blocks[segments]
-        bounds = np.bincount(
-            visits, weights * self._segment_maxima[segments], n_queries * self._n_blocks
-        )
-        agenda = np.argsort(-bounds.reshape(n_queries, self._n_blocks), axis=1)
-        agenda += np.arange(n_queries)[:, None] * self._n_blocks
-
-        best, to_reach = _no_entries(), np.full(n_queries, np.finfo(float).tiny)
-        done = 0
-        while done < self._n_blocks:
-            due = agenda[:, done : done + min(done + 1, _MAX_BLOCKS_AT_ONCE)]
-            done += due.shape[1]
-            due = due[bounds[due] >= to_reach[:, None]]
-            if not len(due):
+    def _seat(self, slot: int, terms: np.ndarray, weights: np.ndarray, free: np.ndarray) -> None:
+        """Post an example at the ``free`` place of each term; its common ones are its rest."""
+        common = self._common[terms]
+        posted = common < 0
+        places = free[terms[posted]]
+        self._posting_slots[places], self._posting_weights[places] = slot, weights[posted]
+        free[terms[posted]] += 1
+
+        common, weights = common[~posted], weights[~posted]
+        self._rest_bounds[slot + 1] = self._rest_bounds[slot] + len(common)
+        rest = slice(*self._rest_bounds[slot : slot + 2])
+        self._rest_terms[rest], self._rest_weights[rest] = common, weights
+        maxima = self._maxima[:, slot // BLOCK_EXAMPLES]
+        maxima[common] = np.maximum(maxima[common], weights)
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        posted = self._add_postings(terms, weights)
+        common = self._common[terms]
+        common, weights = common[common >= 0], weights[common >= 0]
+        query = np.zeros(len(self._maxima))
+        query[common] = weights
+        # The margin keeps rounding from pushing a bound below the score that it bounds.
+        margin = 1 + 2 * (len(common) + 2) * np.finfo(self._maxima.dtype).eps
+        rests = weights.astype(self._maxima.dtype) @ self._maxima.take(common, axis=0) * margin
+        bounds = posted + rests[:, None]
+        by_slot = bounds.ravel()
+        by_slot[len(self._examples) :] = 0
+        block_bounds = np.maximum.reduceat(by_slot, np.arange(0, bounds.size, BLOCK_EXAMPLES))
+
+        best, scores = np.empty(0, np.int64), np.empty(0)
+        to_reach, done, batch = np.finfo(float).tiny, np.inf, count
+        while done > to_reach:
+            # The highest bounds of all lie in the blocks with the highest bounds.
+            blocks = np.flatnonzero(block_bounds >= max(_highest(block_bounds, batch), to_reach))
+            waiting = bounds[blocks]
+            done = max(_highest(waiting.ravel(), batch), to_reach)
+            visited = block_bounds[blocks] >= done
+            if not visited.any():
                 break
-            numbers = np.full(len(bounds), -1)
-            numbers[due] = np.arange(len(due))
-            used = np.flatnonzero(numbers[visits] >= 0)
-            scores = self._score(Vectors(numbers[visits[used]], segments[used], weights[used]))
-            rows, blocks = np.divmod(due, self._n_blocks)
-            visit, seat = np.nonzero(scores >= to_reach[rows, None])
-            examples = self._examples[blocks[visit] * BLOCK_EXAMPLES + seat]
-            best = _keep_best(best, Vectors(rows[visit], examples, scores[visit, seat]), count)
-            starts, found = runs(best.row)
-            full = starts[found == count]
-            to_reach[best.row[full]] = best.weight[full + count - 1]
-        return best
-
-    def _score(self, visits: Vectors) -> np.ndarray:
-        """From the query weight for each visit and segment, the products by visit and seat."""
-        sizes = self._segment_sizes[visits.column]
-        postings = ranges(self._segment_starts[visits.column], sizes)
-        cells = np.repeat(visits.row, sizes) * BLOCK_EXAMPLES + self._seats[postings]
-        products = np.repeat(visits.weight, sizes) * self._weights[postings]
-        totals = np.bincount(cells, products, (visits.row.max() + 1) * BLOCK_EXAMPLES)
-        return totals.reshape(-1, BLOCK_EXAMPLES)
-
-
-def _no_entries() -> Vectors:
-    return Vectors(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-
-
-def _keep_best(old: Vectors, new: Vectors, count: int) -> Vectors:
-    row, column, weight = map(np.concatenate, zip(old, new))
-    order = np.lexsort((column, -weight, row))
-    kept = order[ranges(0, runs(row[order])[1]) < count]
-    return Vectors(row[kept], column[kept], weight[kept])
+            blocks, waiting = blocks[visited], waiting[visited]
+            slots, rest = self._score(_Visits(blocks, waiting >= done, query))
+            waiting[waiting >= done] = 0
+            bounds[blocks], block_bounds[blocks] = waiting, waiting.max(axis=1)
+
+            best = np.concatenate([best, self._examples[slots]])
+            scores = np.concatenate([scores, posted.ravel()[slots] + rest])
+            kept = np.lexsort((best, -scores))[: min(count, np.count_nonzero(scores))]
+            best, scores = best[kept], scores[kept]
+            if len(best) == count:
+                to_reach = scores[-1]
+            batch = min(2 * batch, _MAX_EXAMPLES_AT_ONCE)
+        return best, scores
+
+    def _add_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A query's products over the terms that are not common, by block and seat."""
+        starts = self._posting_bounds[terms]
+        sizes = self._posting_bounds[terms + 1] - starts
+        postings = ranges(starts, sizes)
+        products = np.repeat(weights, sizes) * self._posting_weights.take(postings)
+        n_slots = self._n_blocks * BLOCK_EXAMPLES
+        totals = np.bincount(self._posting_slots.take(postings), products, n_slots)
+        return totals.astype(float, copy=False).reshape(-1, BLOCK_EXAMPLES)
+
+    def _score(self, visits: _Visits) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of the examples that are due, and their products over the common terms."""
+        visit, seat = np.nonzero(visits.due)
+        slots = visits.row[visit] * BLOCK_EXAMPLES + seat
+        starts, ends = self._rest_bounds[slots], self._rest_bounds[slots + 1]
+        rests, sizes = list(map(slice, starts.tolist(), ends.tolist())), ends - starts
+        products = visits.query.take(np.concatenate([self._rest_terms[rest] for rest in rests]))
+        products *= np.concatenate([self._rest_weights[rest] for rest in rests])
+        totals = np.zeros(len(slots))
+        totals[sizes > 0] = np.add.reduceat(products, bounds_of(sizes)[:-1][sizes > 0])
+        return slots, totals
+
+
+def _classify_terms(
+    vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many examples hold each term, and whether it is common. That only shapes the work.
+
+    A term with long postings is common if most examples have it, or if it is light in them.
+    """
+    holders, squares = np.zeros(n_terms, np.int64), np.zeros(n_terms)
+    for terms, weights in vectors:
+        holders[terms] += 1
+        squares[terms] += weights**2
+    is_light = squares * holders.sum() < holders * squares.sum()
+    return holders, (holders > _SHORT_POSTINGS) & (is_light | (2 * holders > len(vectors)))
+
+
+def _highest(values: np.ndarray, rank: int) -> float:
+    """The ``rank``-th highest value, or 0 if there are fewer."""
+    return np.partition(values, -rank)[-rank] if rank <= len(values) else 0.0

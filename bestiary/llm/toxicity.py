@@ -1,9 +1,11 @@
 """Score toxicity by the votes of the labelled examples that are nearest in TF-IDF cosine.
 
 A toxic text is mostly ordinary words, so over all words its neighbours would share its topic and
-not its tone. The vectors therefore keep apart only the terms that the labels tie to toxicity or to
-its absence, and count all words once more as a single term. Beside that one, a lone slip of the pen
-weighs little. Document frequencies are counted over the whole corpus.
+not its tone. The vectors hold every term of the examples, but weigh each by its *relevance*: how
+likely the labels make it that the term is tied to toxicity or to its absence. That is never zero,
+so a text without a telling term still finds its copies. All words count once more as a single term,
+beside which a lone slip of the pen weighs little. Document frequencies are counted over the whole
+corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bestiary.llm.arrays import HashIndex, count_pairs, mix, ranges, runs, to_lists
+from bestiary.llm.arrays import bounds_of, count_pairs, mix, pack, ranges, runs, to_lists
 from bestiary.llm.block_max import BlockMaxIndex, Vectors
 from bestiary.llm.documents import TEXT, distinct_documents, text_rows
 from bestiary.llm.jaccard_join import JaccardJoin
@@ -22,12 +24,12 @@ from bestiary.llm.labels import sample_labels
 from bestiary.llm.tasks import Columns, map_batches, map_chunks, text_chunks, text_function
 from bestiary.llm.words import Words
 from bestiary.operators.relational import aggregate
-from bestiary.storage.scratch import materialize
+from bestiary.storage.scratch import materialize, scratch_scope
 
 # The starts of a longer word are terms too, which carries evidence over to its other endings.
 STEM_BYTES = (5, 7)
-# A term must be significant at about 1 in 10,000, and so much commoner under one of the labels.
-MIN_CHI_SQUARE, MIN_RATE_RATIO = 15, 20
+# A telling term is so much commoner under one label. Before any label is seen, these are its odds.
+_TELLING_RATE_RATIO, _TELLING_ODDS = 20, 1e-4
 # The weight of the vote for "like a text without neighbours", against 1 for an identical example.
 _PRIOR_WEIGHT = 0.1
 _FAMILY_SHINGLE_WORDS, _FAMILY_SIMILARITY = 5, 0.7
@@ -45,24 +47,25 @@ def fit_toxicity(
 ) -> "ToxicityModel":
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks, and calibrate their votes.
 
-    The model holds at most ``max_examples`` vectors, over all telling terms, and
-    is collected and broadcast. Copies and close variants with one label make one example.
-    Null labels are ignored. Without any labelled document, the model scores every text 0.5.
+    The model holds at most ``max_examples`` vectors, each with all its terms, and is collected and
+    broadcast. Copies and close variants with one label make one example. Null labels are ignored.
+    Without any labelled document, the model scores every text 0.5.
     """
     texts = text_rows(docs)
-    described = map_chunks(
-        _one_per_family(texts, sample_labels(texts, labels, "toxic", max_examples)),
-        _describe_examples,
-        "doc_id bigint, label boolean, n_words bigint, terms array<bigint>, counts array<int>",
-    )
-    examples = materialize(described)
-    vocabulary = _Vocabulary.weighed_on(texts, _telling_terms(examples))
-    entries = map_batches(
-        examples,
-        lambda batches: map(vocabulary.example_vectors, batches),
-        "doc_id bigint, label boolean, terms array<int>, weights array<double>",
-    )
-    return ToxicityModel(vocabulary, entries.toArrow().sort_by("doc_id"), neighbours)
+    with scratch_scope(docs.sparkSession):
+        described = map_chunks(
+            _one_per_family(texts, sample_labels(texts, labels, "toxic", max_examples)),
+            _describe_examples,
+            "doc_id bigint, label boolean, n_words bigint, terms array<bigint>, counts array<int>",
+        )
+        examples = materialize(described)
+        vocabulary = _Vocabulary.weighed_on(texts, *_rate_terms(examples))
+        entries = map_batches(
+            examples,
+            lambda batches: map(vocabulary.example_vectors, batches),
+            "doc_id bigint, label boolean, terms binary, weights binary",
+        )
+        return ToxicityModel(vocabulary, *_collect_examples(entries), neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
@@ -70,8 +73,9 @@ def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
 
     The evidence lists the nearest examples (``example_id``, ``similarity``, ``toxic``), ties going
     to the lower id. The score depends on the text alone, so repeated rows score alike. A null or
-    empty text, like any without a telling term, has no evidence and the score of such examples. An
-    empty table gives no rows. Texts of any length are read whole, and other columns are ignored.
+    empty text, like any that shares no term with an example, has no evidence and the score of
+    examples without close neighbours. An empty table gives no rows. Texts of any length are read
+    whole, and other columns are ignored.
     """
     verdict = model.verdict(docs.sparkSession)("text").alias("verdict")
     return text_rows(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
@@ -85,12 +89,16 @@ def drop_toxic(docs: DataFrame, model: "ToxicityModel", threshold: float) -> Dat
 class ToxicityModel:
     """Indexed examples, and the curve that turns their votes into probabilities."""
 
-    def __init__(self, vocabulary: "_Vocabulary", examples: pa.Table, neighbours: int):
+    def __init__(
+        self,
+        vocabulary: "_Vocabulary",
+        ids: np.ndarray,
+        labels: np.ndarray,
+        vectors: Vectors,
+        neighbours: int,
+    ):
         self._vocabulary, self._neighbours = vocabulary, neighbours
-        self._ids, self._labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-        terms, weights = (examples[name].combine_chunks() for name in ("terms", "weights"))
-        parts = terms.value_parent_indices(), terms.flatten(), weights.flatten()
-        vectors = Vectors(*(part.to_numpy() for part in parts))
+        self._ids, self._labels = ids, labels
         self._index = BlockMaxIndex(vectors, len(vocabulary.idf))
 
         # Each example is voted on by the others, as an unseen text would be.
@@ -98,10 +106,17 @@ class ToxicityModel:
         others = np.flatnonzero(near.row != near.column)
         others = others[ranges(0, runs(near.row[others])[1]) < neighbours]
         near = Vectors(*(part[others] for part in near))
-        lonely = np.delete(self._labels, near.row)
-        overall = (self._labels.sum() + 1) / (len(self._labels) + 2)
-        self._prior = (lonely.sum() + overall) / (len(lonely) + 1)
-        self._curve = _fit_sigmoid(self._votes(near, len(self._labels)), self._labels)
+        company = np.bincount(near.row, near.weight**3, len(labels))
+        loneliness = _PRIOR_WEIGHT / (company + _PRIOR_WEIGHT)
+        overall = (labels.sum() + 1) / (len(labels) + 2)
+        self._prior = (loneliness[labels].sum() + overall) / (loneliness.sum() + 1)
+        votes = self._votes(near, len(labels))
+        if labels.any() and not labels.all():
+            # Two unanimous votes anchor the curve where no example has a close neighbour.
+            self._curve = _fit_sigmoid(np.append(votes, [0, 1]), np.append(labels, [False, True]))
+        else:
+            # With one kind of label, votes tell no text from another.
+            self._curve = _fit_sigmoid(np.zeros(len(labels)), labels)
 
     def verdict(self, spark: SparkSession) -> Callable[[Column | str], Column]:
         """A column function from a text to a struct of its ``score`` and ``evidence``."""
@@ -129,28 +144,31 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Numbered term hashes and their inverse document frequencies. One more term is any word."""
+    """Sorted term hashes, their relevance and inverse document frequency. One more is any word."""
 
-    terms: HashIndex
+    terms: np.ndarray
+    relevance: np.ndarray
     idf: np.ndarray
 
     @classmethod
-    def weighed_on(cls, texts: DataFrame, hashes: np.ndarray) -> "_Vocabulary":
-        """Count in how many of all ``texts`` each term occurs. A task sends one row per term."""
-        terms, size = HashIndex(hashes), len(hashes)
+    def weighed_on(
+        cls, texts: DataFrame, terms: np.ndarray, relevance: np.ndarray
+    ) -> "_Vocabulary":
+        """Count in how many of all ``texts`` each term occurs. A task sends a row per term seen."""
+        size = len(terms)
 
         def count(batches: Iterator[pa.RecordBatch]) -> list[Columns]:
             counts = np.zeros(size + 1, np.int64)
             for chunk in text_chunks(batches):
-                present = _count_terms(Words.folded(chunk["text"]), terms).column
-                counts += np.bincount(present, minlength=size + 1)
+                np.add.at(counts, _count_terms(Words.folded(chunk["text"]), terms).column, 1)
                 counts[size] += len(chunk)
-            return [{"term": np.arange(size + 1), "texts": counts}]
+            return [{"term": np.flatnonzero(counts), "texts": counts[counts > 0]}]
 
         partial = map_batches(texts.select("text"), count, "term int, texts bigint")
         totals = aggregate(partial, ["term"], "sum(texts) AS texts").toArrow()
         counts = np.bincount(totals["term"].to_numpy(), totals["texts"].to_numpy(), size + 1)
-        return cls(terms, 1 + np.log((1 + counts[size]) / (1 + counts)))
+        idf = 1 + np.log((1 + counts[size]) / (1 + counts))
+        return cls(terms, relevance.astype(np.float32), idf.astype(np.float32))
 
     def vectors(self, texts: pa.Array) -> Vectors:
         """The unit vectors of some texts."""
@@ -159,24 +177,26 @@ class _Vocabulary:
 
     def example_vectors(self, examples: pa.RecordBatch) -> Columns:
         """The unit vectors of examples whose terms are already counted."""
-        places, terms = self.terms.find(examples["terms"].flatten().to_numpy().view(np.uint64))
-        rows = examples["terms"].value_parent_indices().to_numpy()[places]
-        counts = Vectors(rows, terms, examples["counts"].flatten().to_numpy()[places])
+        terms = _number_terms(examples["terms"].flatten().to_numpy().view(np.uint64), self.terms)
+        rows = examples["terms"].value_parent_indices().to_numpy()
+        counts = Vectors(rows, terms, examples["counts"].flatten().to_numpy())
         unit = self._unit_vectors(counts, examples["n_words"].to_numpy())
         sizes = np.bincount(unit.row, minlength=len(examples))
         return {
             "doc_id": examples["doc_id"],
             "label": examples["label"],
-            "terms": to_lists(unit.column.astype(np.int32), sizes),
-            "weights": to_lists(unit.weight, sizes),
+            "terms": pack(unit.column.astype(np.int32), sizes),
+            "weights": pack(unit.weight.astype(np.float32), sizes),
         }
 
     def _unit_vectors(self, counts: Vectors, n_words: np.ndarray) -> Vectors:
-        """A text without any telling term gets no vector, and so is near to nothing."""
+        """The term for any word is there to offset telling ones, and fades in a text without."""
         starts, _ = runs(counts.row)
+        relevance = self.relevance[counts.column].astype(float)
+        relevance = np.insert(relevance, starts, np.maximum.reduceat(relevance, starts) ** 2)
         any_word = Vectors(counts.row[starts], len(self.idf) - 1, n_words[counts.row[starts]])
         row, term, count = (np.insert(own, starts, more) for own, more in zip(counts, any_word))
-        weights = (1 + np.log(count)) * self.idf[term]
+        weights = (1 + np.log(count)) * self.idf[term] * relevance
         return Vectors(row, term, weights / np.sqrt(np.bincount(row, weights**2))[row])
 
 
@@ -190,10 +210,23 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _count_terms(words: Words, terms: HashIndex) -> Vectors:
+def _number_terms(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The place of each hash among the sorted ``terms``, or -1."""
+    if not len(terms):
+        return np.full(len(hashes), -1)
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    # Searching in order reads the terms from the processor's cache.
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.searchsorted(terms, distinct[order])
+    places[terms.take(places, mode="clip") != distinct] = -1
+    return places.take(encoded.indices.to_numpy())
+
+
+def _count_terms(words: Words, terms: np.ndarray) -> Vectors:
     owners, hashes = _terms(words)
-    places, found = terms.find(hashes)
-    return Vectors(*count_pairs(owners[places], found))
+    numbers = _number_terms(hashes, terms)
+    return Vectors(*count_pairs(owners[numbers >= 0], numbers[numbers >= 0]))
 
 
 def _describe_examples(chunk: pa.RecordBatch) -> Columns:
@@ -224,28 +257,46 @@ def _one_per_family(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(firsts.select("doc_id", "label").hint("broadcast"), "doc_id")
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that depend most on the label, by Yates' chi-square."""
-    n_toxic, n_clean = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
-    if not (n_toxic and n_clean):
-        return np.empty(0, np.uint64)
-    total = n_toxic + n_clean
+def _rate_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all terms of the examples, and the relevance of each."""
     tallies = aggregate(
         examples.selectExpr("explode(terms) AS term", "label"),
         ["term"],
-        "double(count_if(label)) AS toxic",
-        "double(count_if(NOT label)) AS clean",
-    )
-    scored = tallies.selectExpr(
-        "term",
-        f"greatest(toxic * {n_clean}, clean * {n_toxic}) AS more",
-        f"least(toxic * {n_clean}, clean * {n_toxic}) AS less",
-        f"""try_divide(
-            {total} * pow(greatest(more - less - {total} / 2, 0), 2),
-            (toxic + clean) * ({total} - toxic - clean) * {n_toxic} * {n_clean}) AS chi_square""",
+        "int(count_if(label)) AS toxic",
+        "int(count_if(NOT label)) AS clean",
+    ).toArrow()
+    hashes, toxic, clean = (column.to_numpy() for column in tallies.columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return hashes.view(np.uint64)[order], _relevance(toxic, clean)[order]
+
+
+def _relevance(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """By Bayes' rule, the chance that a term of so many toxic and clean examples is a telling one.
+
+    A little is added, less for commoner terms, so that even the plainest word has a weight.
+    """
+    share, ratio = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), _TELLING_RATE_RATIO
+    for_toxic, for_clean = (
+        count * np.log(ratio) - (toxic + clean) * np.log1p((ratio - 1) * usual)
+        for count, usual in ((toxic, share), (clean, 1 - share))
     )
-    telling = scored.where(f"chi_square >= {MIN_CHI_SQUARE} AND more >= {MIN_RATE_RATIO} * less")
-    return telling.select("term").toArrow()["term"].to_numpy().view(np.uint64)
+    chance = _sigmoid(np.logaddexp(for_toxic, for_clean) + np.log(_TELLING_ODDS))
+    return chance + _TELLING_ODDS / (toxic + clean)
+
+
+def _collect_examples(entries: DataFrame) -> tuple[np.ndarray, np.ndarray, Vectors]:
+    """Ids, labels and vectors in order of id. They arrive part by part, and so are held once."""
+    entries = materialize(entries)
+    heads = entries.selectExpr("doc_id", "label", "length(terms) DIV 4").toArrow().sort_by("doc_id")
+    ids, labels, sizes = (column.to_numpy() for column in heads.columns)
+    bounds = bounds_of(sizes)
+    places = dict(zip(ids.tolist(), map(slice, bounds, bounds[1:])))
+    terms, weights = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    for entry in entries.toLocalIterator():
+        terms[places[entry.doc_id]] = np.frombuffer(entry.terms, np.int32)
+        weights[places[entry.doc_id]] = np.frombuffer(entry.weights, np.float32)
+    rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    return ids, labels, Vectors(rows, terms, weights)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Exact neighbours, and the scores that their votes give. The insults are made up for the test."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from bestiary.llm.block_max import BLOCK_EXAMPLES, BlockMaxIndex, Vectors
 from bestiary.llm.queries import read_table, toxicity_scores
 from bestiary.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose, standing, words_of
 from tests.support.tables import frame, rows_of
 
 INSULTS = ["gribble", "snerk", "floop", "blatherwort", "zonk"]
@@ -43,6 +44,21 @@ def test_neighbours_match_brute_force_ties_included(density, count):
     assert list(zip(*found)) == expected
 
 
+def test_neighbours_are_exact_over_rare_and_common_terms_together():
+    source = np.random.default_rng(12)
+    density = np.geomspace(1, 0.002, 300)
+    examples, queries = (
+        (source.random((rows, 300)) * (source.random((rows, 300)) < density)).astype(np.float32)
+        for rows in (1001, 200)
+    )
+    index = BlockMaxIndex(Vectors(*np.nonzero(examples), examples[examples > 0]), 300)
+    products = queries.astype(float) @ examples.T
+    for count in (7, 2000):
+        found = index.nearest(sparse(queries), count)
+        assert np.array_equal(found.column, np.argsort(-products)[:, :count].ravel())
+        assert np.allclose(found.weight, products[found.row, found.column], rtol=1e-12)
+
+
 def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
     index, scored = BlockMaxIndex(sparse(np.arange(1, 100 * BLOCK_EXAMPLES)[:, None]), 1), []
     score = index._score
@@ -67,10 +83,18 @@ def test_unseen_texts_are_scored_by_their_insults_alone(spark):
     toxic_ids = {doc_id for doc_id, words in enumerate(texts) if {*INSULTS, "ZONK"} & set(words)}
     scored = rows_of(score_toxicity(docs, model))
     assert len(scored) == len(rows) - 1
+    terms = {word for words in [*texts[:400], words_of(standing(rows)[-1])] for word in words}
+    sharing = [doc_id for doc_id, text in rows if terms & set(words_of(text))]
+    assert Counter(doc_id for doc_id, _, evidence in scored if evidence) == Counter(
+        doc_id for doc_id in sharing if doc_id is not None
+    )
     for doc_id, score, evidence in scored:
         assert score > 0.9 if doc_id in toxic_ids else score < 0.05, (doc_id, score)
-        assert bool(evidence) == (doc_id in toxic_ids)
-        assert all(near.toxic and near.example_id in toxic_ids for near in evidence)
+        assert all(near.toxic == (near.example_id in toxic_ids) for near in evidence)
+        if doc_id in toxic_ids:
+            assert evidence and all(near.toxic for near in evidence)
+        if doc_id in range(400):
+            assert (evidence[0].example_id, evidence[0].similarity) == (doc_id, pytest.approx(1))
     kept = drop_toxic(docs, model, 0.7)
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert kept.count() == len(rows) - len(toxic_ids)
@@ -111,6 +135,15 @@ def test_the_number_of_telling_terms_has_no_limit(spark):
     assert all(score > 0.9 for score, _ in verdicts(spark, known, unseen))
 
 
+def test_the_only_example_of_a_language_is_found_by_its_copies(spark):
+    source = random.Random(11)
+    known, foreign = ordinary_examples(source), [f"f{n}" for n in range(60)]
+    exact, close = verdicts(spark, [*known, (foreign, 1)], [foreign, edited(source, foreign, 2)])
+    assert exact[1][0].similarity == pytest.approx(1)
+    for score, evidence in (exact, close):
+        assert score > 0.9 and evidence[0].example_id == len(known)
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, samples):
     folder = samples / "sf0.1"
     unseen = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
