@@ -44,8 +44,8 @@ def find_leaks(
     An item is contained if inserting, deleting or replacing at most ``edit_share`` of its words
     gives a stretch of the text. Case and ASCII punctuation do not count. Unedited items are always
     found, and at least ``recall`` of those with the most edits allowed, at random places. Nothing
-    is reported wrongly. The corpus is read once per ``shard_bytes`` of benchmark text, which
-    bounds what is collected and broadcast.
+    is reported wrongly. The corpus is read once per ``shard_bytes`` of benchmark text. A shard's
+    leaks are stored and its index is released before the next is built, so only one is ever held.
 
     Gives ``doc_id``, ``item_id``, ``item_words``, the least ``edit_distance`` and ``end_word``,
     the number of words up to the end of the first stretch with that distance.
@@ -65,7 +65,10 @@ def find_leaks(
         chosen = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").distinct()
         index = _ItemIndex(chosen.toArrow(), Fraction(str(edit_share)), recall)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        return map_chunks(texts, lambda chunk: shared.value.search(chunk), _LEAKS)
+        try:
+            return materialize(map_chunks(texts, lambda chunk: shared.value.search(chunk), _LEAKS))
+        finally:
+            shared.destroy()
 
     return union_all([search_shard(shard) for shard in range(shards)])
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 
 from bestiary.llm.cgk import Walks, closest_stretch, walks_for_recall
 from bestiary.llm.decontamination import contamination_report, drop_contaminated, find_leaks
@@ -91,6 +92,17 @@ def test_odd_rows_and_near_misses(spark, shard_bytes):
     assert {row.doc_id for row in kept.collect()} == standing(rows).keys() - expected.keys()
 
 
+def test_the_index_of_a_shard_is_released_before_the_next_is_sent(spark, monkeypatch):
+    source, events = random.Random(4), []
+    send, release = SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("sent") or send(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("released") or release(*a))
+    rows = [(n, " ".join(prose(source, 20))) for n in range(6)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, rows), shard_bytes=500)
+    assert events == ["sent", "released"] * 2
+    assert rows_of(leaks, "doc_id", "item_id") == [(n, n) for n in range(6)]
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, [(1, "one")]))) == []
     assert rows_of(find_leaks(documents(spark, ODD_ROWS), benchmark(spark, []))) == []
