@@ -2,7 +2,7 @@
 
 import random
 import shutil
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from posixpath import dirname
@@ -48,6 +48,24 @@ def fetch_remote_sources(
 
     The result lists every download: ``kind``, ``path``, ``status`` and ``byte_count``.
     """
+
+    def download(paths: DataFrame) -> DataFrame:
+        return fetch_pictures(spread(paths, "path"), picture_site)
+
+    return fetch_sources(spark, site, target, download, parts)
+
+
+def fetch_sources(
+    spark: SparkSession,
+    site: str,
+    target: str,
+    pictures_at: Callable[[DataFrame], DataFrame],
+    parts: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """``fetch_remote_sources`` with pictures from anywhere.
+
+    ``pictures_at`` gives a row of ``sprite_files`` for each ``path`` that it is handed.
+    """
     folder, fetched = Folder(spark, target), RawSources(spark, target)
     if folder.children("."):
         raise FileExistsError(f"{target} is not empty")
@@ -64,7 +82,7 @@ def fetch_remote_sources(
 
     forms = read_source_files(spark, {"forms": folder.path("csv/forms.csv")})
     paths = expected_pictures(forms.where("id IS NOT NULL").select("id").distinct())
-    fetch_pictures(spread(paths, "path"), picture_site).write.parquet(fetched.path("sprite_files"))
+    pictures_at(paths).write.parquet(fetched.path("sprite_files"))
 
     pictures = fetched.table("sprite_files").selectExpr("'picture'", "path", "length(content)")
     downloads = files.selectExpr("'source' AS kind", "path", "byte_count").union(pictures)
