@@ -6,12 +6,16 @@ which bounds what it can add there. A query visits examples from the highest bou
 their scores, and stops at the first that cannot reach its k-th best. No term is left out.
 """
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from bestiary.llm.arrays import bounds_of, ranges, runs
 
+# The number of a row, the columns of its entries, and their weights.
+type Vector = tuple[int, np.ndarray, np.ndarray]
+
 BLOCK_EXAMPLES = 32
 _SHORT_POSTINGS = 128
 _MAX_EXAMPLES_AT_ONCE = 512
@@ -24,6 +28,12 @@ class Vectors(NamedTuple):
     column: np.ndarray
     weight: np.ndarray
 
+    def by_row(self) -> Iterator[Vector]:
+        """The rows that have entries, one by one."""
+        for start, size in zip(*runs(self.row)):
+            part = slice(start, start + size)
+            yield self.row[start], self.column[part], self.weight[part]
+
 
 class _Visits(NamedTuple):
     """Blocks, as rows of the seating; the seats due in each; a query's weights by common term."""
@@ -34,33 +44,38 @@ class _Visits(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An index of ``examples``, whose columns are terms below ``n_terms``."""
+    """An index of ``examples``, whose columns are terms below ``n_terms``.
 
-    def __init__(self, examples: Vectors, n_terms: int):
-        starts, sizes = runs(examples.row)
-        # Going example by example needs no temporary array as large as the index.
-        parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
-        vectors = [(examples.column[part], examples.weight[part]) for part in parts]
-        holders, is_common = _classify_terms(vectors, n_terms)
-        self._common = np.where(is_common, is_common.cumsum() - 1, -1).astype(np.int32)
+    They may be given as a function that reads those with entries, in any order. It is called three
+    times, and only one example at a time is held beside the index.
+    """
+
+    def __init__(self, examples: Vectors | Callable[[], Iterable[Vector]], n_terms: int):
+        read = examples.by_row if isinstance(examples, Vectors) else examples
+        holders, is_common = _classify_terms(read(), n_terms)
+        self._common = np.full(n_terms, -1, np.int32)
+        self._common[is_common] = np.arange(n_common := is_common.sum())
 
         # Examples in which the common terms weigh alike share a block, which keeps bounds tight.
-        heaviest = [weights[is_common[terms]].max(initial=0) for terms, weights in vectors]
+        rests = ((row, weights[is_common[terms]]) for row, terms, weights in read())
+        heads = sorted((row, rest.max(initial=0), len(rest)) for row, rest in rests)
+        rows, heaviest, rest_sizes = (np.array([head[n] for head in heads]) for n in range(3))
         arranged = np.argsort(heaviest, kind="stable")[::-1]
-        self._examples = examples.row[starts[arranged]].astype(np.int64)
-        self._n_blocks = -(-len(vectors) // BLOCK_EXAMPLES)
+        self._examples = rows[arranged].astype(np.int64)
+        self._n_blocks = -(-len(rows) // BLOCK_EXAMPLES)
 
-        kind, n_common = examples.weight.dtype, is_common.sum()
+        kind = heaviest.dtype
         self._posting_bounds = bounds_of(holders * ~is_common)
-        self._posting_slots = np.empty(self._posting_bounds[-1], np.min_scalar_type(len(vectors)))
+        self._posting_slots = np.empty(self._posting_bounds[-1], np.min_scalar_type(len(rows)))
         self._posting_weights = np.empty(self._posting_bounds[-1], kind)
-        self._rest_bounds = np.zeros(len(vectors) + 1, np.int64)
-        self._rest_terms = np.empty(holders[is_common].sum(), np.min_scalar_type(n_common))
+        self._rest_bounds = bounds_of(rest_sizes[arranged].astype(np.int64))
+        self._rest_terms = np.empty(self._rest_bounds[-1], np.min_scalar_type(n_common))
         self._rest_weights = np.empty(len(self._rest_terms), kind)
         self._maxima = np.zeros((n_common, self._n_blocks), kind)
         free = self._posting_bounds[:-1].copy()
-        for slot, example in enumerate(arranged):
-            self._seat(slot, *vectors[example], free)
+        slots = {row: slot for slot, row in enumerate(self._examples.tolist())}
+        for row, terms, weights in read():
+            self._seat(slots[row], terms, weights, free)
 
     def nearest(self, queries: Vectors, count: int) -> Vectors:
         """For each query row, the ``count`` examples with the highest product above zero.
@@ -68,10 +83,9 @@ class BlockMaxIndex:
         Examples are the columns and products the weights: best first, ties to the lower example.
         """
         found = [Vectors(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for start, size in zip(*runs(queries.row)) if self._n_blocks else ():
-            part = slice(start, start + size)
-            best = self._search(queries.column[part], queries.weight[part].astype(float), count)
-            found.append(Vectors(np.full(len(best[0]), queries.row[start]), *best))
+        for row, terms, weights in queries.by_row() if self._n_blocks else ():
+            best = self._search(terms, weights.astype(float), count)
+            found.append(Vectors(np.full(len(best[0]), row), *best))
         return Vectors(*map(np.concatenate, zip(*found)))
 
     def _seat(self, slot: int, terms: np.ndarray, weights: np.ndarray, free: np.ndarray) -> None:
@@ -83,7 +97,6 @@ class BlockMaxIndex:
         free[terms[posted]] += 1
 
         common, weights = common[~posted], weights[~posted]
-        self._rest_bounds[slot + 1] = self._rest_bounds[slot] + len(common)
         rest = slice(*self._rest_bounds[slot : slot + 2])
         self._rest_terms[rest], self._rest_weights[rest] = common, weights
         maxima = self._maxima[:, slot // BLOCK_EXAMPLES]
@@ -152,19 +165,18 @@ class BlockMaxIndex:
         return slots, totals
 
 
-def _classify_terms(
-    vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _classify_terms(vectors: Iterable[Vector], n_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """How many examples hold each term, and whether it is common. That only shapes the work.
 
     A term with long postings is common if most examples have it, or if it is light in them.
     """
-    holders, squares = np.zeros(n_terms, np.int64), np.zeros(n_terms)
-    for terms, weights in vectors:
+    holders, squares, n_vectors = np.zeros(n_terms, np.int32), np.zeros(n_terms), 0
+    for _, terms, weights in vectors:
+        n_vectors += 1
         holders[terms] += 1
         squares[terms] += weights**2
     is_light = squares * holders.sum() < holders * squares.sum()
-    return holders, (holders > _SHORT_POSTINGS) & (is_light | (2 * holders > len(vectors)))
+    return holders, (holders > _SHORT_POSTINGS) & (is_light | (2 * holders > n_vectors))
 
 
 def _highest(values: np.ndarray, rank: int) -> float:

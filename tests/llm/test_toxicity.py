@@ -1,6 +1,7 @@
 """Exact neighbours, and the scores that their votes give. The insults are made up for the test."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,28 @@ def test_blocks_that_cannot_compete_are_skipped(monkeypatch):
     assert len(scored) == 1
 
 
+def test_an_index_is_built_without_holding_its_examples():
+    def read():
+        for row in reversed(range(2000)):
+            yield row, np.arange(1000, dtype=np.int32), np.full(1000, 1 + row % 7, np.float32)
+
+    tracemalloc.start()
+    try:
+        index = BlockMaxIndex(read, 1000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(terms.nbytes + weights.nbytes for _, terms, weights in read())
+    assert list(index.nearest(sparse(np.ones((1, 1000))), 3).column) == [6, 13, 20]
+
+
+def test_the_votes_on_the_examples_are_cast_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(BlockMaxIndex, "nearest", lambda *_: pytest.fail("searched outside a task"))
+    source = random.Random(13)
+    [(score, _)] = verdicts(spark, ordinary_examples(source), [insulted(source, prose(source, 80))])
+    assert score > 0.9
+
+
 def test_unseen_texts_are_scored_by_their_insults_alone(spark):
     source = random.Random(8)
     texts = [prose(source, source.randint(20, 300)) for _ in range(600)]
