@@ -19,6 +19,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return splittable_join(rows, relevant_part(table, rows, key), key, how)
 
 
+def hashed_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a table with one narrow row per key, without sorting the rows.
+
+    A task holds only its part of the table, however many rows a hot key brings to it.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, key, how)
+    return splittable_join(rows, table.hint("shuffle_hash"), key, how)
+
+
 def relevant_part(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of a large table that have a key of ``rows``.
 

@@ -1,4 +1,4 @@
-"""The size checks that stand before every broadcast. They read file sizes and run no job."""
+"""The size checks before broadcasts and large shuffles. They read file sizes and run no job."""
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 SHORT_LIST_BYTES = 8 * 2**20
 # Rows of a few repetitive numbers take up to so many times more room in memory than in Parquet.
 EXPANSION = 20
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,6 +26,12 @@ def is_short_list(table: DataFrame) -> bool:
     return _input_bytes(table._jdf.queryExecution().analyzed()) <= SHORT_LIST_BYTES
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the files that ``rows`` reads, or 0 if Spark cannot tell."""
+    size = _input_bytes(rows._jdf.queryExecution().analyzed())
+    return size if size < _UNKNOWN_BYTES else 0
+
+
 def _estimate(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

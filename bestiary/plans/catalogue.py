@@ -12,6 +12,7 @@ from bestiary.functions.scalars import all_present, is_one_of
 from bestiary.operators.joins import keep_known
 from bestiary.operators.keyed import first_rows
 from bestiary.operators.relational import aggregate, stack
+from bestiary.operators.shares import in_shares
 from bestiary.plans.conversion import convert, required_parents, with_patches
 from bestiary.plans.model import Table
 from bestiary.plans.sprites import attach_pictures, picture_files
@@ -71,6 +72,13 @@ class Catalogue(ABC):
         Raw rows are thus reduced first, and only the groups are checked against other tables.
         """
 
+    @abstractmethod
+    def gathered(self, table: str, *by: str) -> DataFrame:
+        """A table from a source file, spread over small tasks by some columns of its key.
+
+        The same shuffle serves to pick first rows and for any grouping that includes ``by``.
+        """
+
     @abstractmethod
     def ids(self, table: str) -> DataFrame:
         """The ``id`` column of a whole table."""
@@ -109,6 +117,12 @@ class DraftCatalogue(Catalogue):
             known = keep_known(known, column, ids)
         return known.select(*groups.columns)
 
+    def gathered(self, table: str, *by: str) -> DataFrame:
+        definition = TABLES[table]
+        lines = in_shares(self._lines(definition, definition.column_names), *by)
+        rows = with_patches(definition, first_rows(lines, definition.key), self._sources)
+        return rows.select(*definition.column_names)
+
     def ids(self, table: str) -> DataFrame:
         return self._sources.ids(table)
 
@@ -144,6 +158,9 @@ class BuiltCatalogue(Catalogue):
     def summarise(self, table: str, by: Sequence[str], *measures: str) -> DataFrame:
         return aggregate(self.read(table), by, *measures)
 
+    def gathered(self, table: str, *by: str) -> DataFrame:
+        return in_shares(self.read(table), *by)
+
     def ids(self, table: str) -> DataFrame:
         return self._stored(table).selectExpr("id")
 

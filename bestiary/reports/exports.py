@@ -2,14 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bestiary.operators.joins import join_list, lookup
+from bestiary.operators.bitsets import bits_of, block_of, has_member, unpack
+from bestiary.operators.joins import hashed_lookup, join_list, lookup
 from bestiary.operators.numbering import number_runs, with_position
 from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.shares import in_shares
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.plans.overview import type_sheets
 from bestiary.reports.breeding import species_with_groups
 from bestiary.reports.moves import FORM_IN_GAME
-from bestiary.storage.scratch import scratch_path
+from bestiary.storage.scratch import materialize, scratch_path
+
+# A lesson is a form's move, method and level, with the set of games in which it holds. A form with
+# more lessons than this is paged by many tasks instead of from one list.
+MAX_LISTED_LESSONS = 5_000
+_ENTRY_ORDER = ("learn_method", "level", "move_id")
+_MOVE_DETAILS = ("name", "damage_class", "power", "pp")
+_ENTRY = ("move_id", *_MOVE_DETAILS, "learn_method", "level")
 
 
 def export_form_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -53,25 +62,69 @@ def form_game_documents(
     ``page_size``. Unlike in ``form_documents``, no row or task grows with what one form learns.
     """
     catalogue = open_catalogue(spark, folder)
-    order = (*FORM_IN_GAME, "learn_method", "level", "move_id")
-    entries = with_position(catalogue.read("learnsets"), *order)
-    spans = aggregate(entries, FORM_IN_GAME, "min(position) AS first", "count(*) AS entry_count")
     names = catalogue.read("forms", form_id="id", form_name="identifier")
-    moves = catalogue.read("moves", "name", "damage_class", "power", "pp", move_id="id")
+    moves = catalogue.read("moves", *_MOVE_DETAILS, move_id="id")
+    lessons = materialize(
+        aggregate(
+            catalogue.gathered("learnsets", "form_id", "move_id"),
+            ["form_id", *_ENTRY_ORDER, block_of("version_group_id")],
+            f"{bits_of('version_group_id')} AS games",
+        )
+    )
+    sizes = aggregate(lessons, ["form_id"], "count(*) AS size")
+    large = materialize(sizes.where(f"size > {MAX_LISTED_LESSONS}").select("form_id"))
+
+    def described(how: str) -> DataFrame:
+        return hashed_lookup(lookup(lessons, large, ["form_id"], how), moves, ["move_id"])
+
+    pages = _pages_from_lists(described("left_anti"), names, page_size)
+    if not large.isEmpty():
+        pages = pages.unionByName(_pages_by_position(described("left_semi"), names, page_size))
+    return _written(pages, target, file_format)
+
+
+def _pages_from_lists(lessons: DataFrame, names: DataFrame, page_size: int) -> DataFrame:
+    """Sort the lessons of a form once, and cut the pages of all its games from that list."""
+    lesson = f"struct({', '.join([*_ENTRY_ORDER, *_MOVE_DETAILS])}, games)"
+    lists = aggregate(
+        in_shares(lessons, "form_id"),
+        ["form_id", "block"],
+        "bit_or(games) AS all_games",
+        f"sort_array(collect_list({lesson})) AS lessons",
+    )
+    # The names come to the lists, which are neither shuffled nor sorted for it.
+    named = lists.join(names.hint("shuffle_hash"), "form_id", "left")
+    in_game = f"filter(lessons, one -> {has_member('one.games', 'version_group_id')})"
+    entry = f"struct({', '.join(f'one.{name} AS {name}' for name in _ENTRY)})"
+    games = derive(
+        unpack(named, "all_games", "version_group_id"),
+        entries=f"transform({in_game}, one -> {entry})",
+    )
+    last_page = f"int((size(entries) - 1) DIV {page_size:d}) + 1"
+    return derive(games, page_no=f"explode(sequence(1, {last_page}))").selectExpr(
+        *FORM_IN_GAME,
+        "page_no",
+        "form_name",
+        "bigint(size(entries)) AS entry_count",
+        f"slice(entries, (page_no - 1) * {page_size:d} + 1, {page_size:d}) AS moves",
+    )
+
+
+def _pages_by_position(lessons: DataFrame, names: DataFrame, page_size: int) -> DataFrame:
+    """Number the entries across tasks, so that no list is longer than a page."""
+    unpacked = unpack(lessons, "games", "version_group_id").select(*FORM_IN_GAME, *_ENTRY)
+    entries = with_position(unpacked, *FORM_IN_GAME, *_ENTRY_ORDER)
+    spans = aggregate(entries, FORM_IN_GAME, "min(position) AS first", "count(*) AS entry_count")
     paged = derive(
-        lookup(lookup(entries, moves, ["move_id"]), spans, FORM_IN_GAME),
+        lookup(entries, materialize(lookup(spans, names, ["form_id"])), FORM_IN_GAME),
         page_no=f"int((position - first) DIV {page_size:d}) + 1",
-        move="struct(move_id, name, damage_class, power, pp, learn_method, level)",
+        move=f"struct({', '.join(_ENTRY)})",
     )
-    pages = aggregate(
+    return aggregate(
         paged,
-        [*FORM_IN_GAME, "page_no", "entry_count"],
+        [*FORM_IN_GAME, "page_no", "form_name", "entry_count"],
         "sort_array(collect_list(struct(position, move))).move AS moves",
     )
-    documents = lookup(pages, names, ["form_id"]).select(
-        *FORM_IN_GAME, "page_no", "form_name", "entry_count", "moves"
-    )
-    return _written(documents, target, file_format)
 
 
 def _written(documents: DataFrame, target: str | None, file_format: str) -> DataFrame:
