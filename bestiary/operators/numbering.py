@@ -9,6 +9,9 @@ from bestiary.operators.joins import join_list
 from bestiary.operators.relational import aggregate, derive
 from bestiary.storage.scratch import materialize
 
+# A counter is the largest column of narrow rows, and the default codec hardly shrinks it.
+_COMPACT = {"compression": "zstd"}
+
 
 def with_position(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``position``, counting from 1 without gaps, by columns that leave no ties."""
@@ -25,7 +28,7 @@ def number_runs(rows: DataFrame, run: Sequence[str], counter: str) -> DataFrame:
     from any start. The rows are stored first, so that a task that runs again cannot change these
     numbers, and only the sizes of the runs are collected.
     """
-    stored = materialize(rows)
+    stored = materialize(rows, _COMPACT)
     runs = aggregate(stored, run, "count(*) AS size", f"max({counter}) AS last").toArrow()
     runs = runs.sort_by([(column, "ascending") for column in run])
     shift = pa.array(runs["size"].to_numpy().cumsum() - runs["last"].to_numpy())

@@ -46,12 +46,9 @@ def stage_insert(
 def arranged(table: Table, routed: DataFrame) -> DataFrame:
     """Order rows with a ``destination`` for writing, so that a lookup by key skips most of a file.
 
-    In a partitioned table each task writes one range of keys. That keeps files few, gives a lookup
-    one or two of them to read, and still spreads a form with very many rows over several tasks.
+    They stay in their tasks, to which ``in_storage_ranges`` should have dealt them.
     """
-    order = ["destination", *dict.fromkeys([*table.partition, *table.key])]
-    ranged = routed.repartitionByRange(*order) if table.partition else routed
-    return ranged.sortWithinPartitions(*order)
+    return routed.sortWithinPartitions("destination", *table.storage_order)
 
 
 def fill_omitted(table: Table, selection: DataFrame) -> DataFrame:

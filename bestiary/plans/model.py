@@ -97,6 +97,11 @@ class Table:
         """The names of the columns, in table order."""
         return [column.name for column in self.columns]
 
+    @property
+    def storage_order(self) -> list[str]:
+        """The columns by which stored rows are ordered: the partition, then the rest of the key."""
+        return list(dict.fromkeys([*self.partition, *self.key]))
+
     @property
     def schema(self) -> str:
         """The columns and their types as DDL."""

@@ -13,6 +13,7 @@ from bestiary.plans.inserts import arranged
 from bestiary.plans.model import Column, Table
 from bestiary.plans.overview import OVERVIEW_VIEW, overview
 from bestiary.plans.tables import TABLES
+from bestiary.plans.validation import in_storage_ranges
 from bestiary.storage.scratch import materialize
 from bestiary.storage.store import Change, Store
 
@@ -86,6 +87,7 @@ def _stage(
     for key in table.foreign_keys:
         if key.references == table.name:
             judged = _with_descendants(materialize(judged), key.name)
+    judged = in_storage_ranges(table, judged)
     routed = derive(judged, destination=f"IF(depth IS NULL, '{table.name}', '{quarantine.table}')")
     schemas = {table.name: built.schema, quarantine.table: quarantine.schema}
     return store.stage_split(arranged(table, routed), schemas, partition=table.partition)

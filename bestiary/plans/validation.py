@@ -8,6 +8,7 @@ from bestiary.functions.scalars import is_malformed
 from bestiary.operators.joins import flag_known, join_list, lookup
 from bestiary.operators.keyed import flag_repeats, missing_from, skip_repeats
 from bestiary.operators.relational import derive
+from bestiary.operators.shares import in_ranges
 from bestiary.plans.conversion import convert
 from bestiary.plans.model import Table
 from bestiary.sources.raw import RawSources
@@ -71,17 +72,20 @@ def check_rules(
     The result has the table's columns, the ``order`` column and ``reason``, which names every
     broken rule and is null for a good row. Only the first row of a key can be good, and only if
     ``stored`` lacks the key; the others are rejected or left out, as the table prescribes.
+
+    The rows of a partitioned table come in ranges of its ``storage_order``, ready to be written.
+    The shuffle that makes these ranges also serves to skip the repeats.
     """
     rules = dict(further_rules or {})
     # Without needless rules on its values, a search for rejected keys happens before the shuffle.
     nullable = {field.name for field in rows.schema if field.nullable}
     if table.rejects_repeats:
-        rows = _flag_taken_keys(table, rows, stored, order)
+        rows = in_storage_ranges(table, _flag_taken_keys(table, rows, stored, order))
         rules["repeated key"] = "_taken"
     else:
-        rows = skip_repeats(rows, table.key, order)
         if stored is not None:
             rows = missing_from(rows, stored, table.key)
+        rows = skip_repeats(in_storage_ranges(table, rows), table.key, order)
 
     for column in table.columns:
         name = column.name
@@ -94,12 +98,25 @@ def check_rules(
             rows = flag_known(rows, name, parents[name], f"_known_{name}", join)
             rules[f"unknown {name}"] = f"{name} IS NOT NULL AND NOT _known_{name}"
 
+    if parents:
+        # The joins may have shuffled the rows out of their ranges.
+        rows = in_storage_ranges(table, rows)
+
     broken = ", ".join(f"IF({test}, '{reason}', NULL)" for reason, test in rules.items())
     any_broken = " OR ".join(f"({test})" for test in rules.values())
     reason = f"IF({any_broken}, concat_ws('; ', {broken}), NULL) AS reason"
     return rows.selectExpr(*table.column_names, order, reason)
 
 
+def in_storage_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """Give each task one range of the keys of a partitioned table; leave other tables as they are.
+
+    That keeps files few, gives a lookup one or two of them to read, and still spreads a form with
+    very many rows over several tasks.
+    """
+    return in_ranges(rows, *table.storage_order) if table.partition else rows
+
+
 def _flag_taken_keys(
     table: Table, rows: DataFrame, stored: DataFrame | None, order: str
 ) -> DataFrame:

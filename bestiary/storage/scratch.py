@@ -5,7 +5,7 @@ made for itself, and that goes when the application ends.
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -27,10 +27,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and tells their size."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and tells their size.
+
+    ``options`` go to the Parquet writer.
+    """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
