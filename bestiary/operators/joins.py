@@ -112,7 +112,21 @@ def drop_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
         if fits_broadcast(ids):
             kept = kept.join(ids.distinct().hint("broadcast"), column, "left_semi")
         else:
-            used, candidates = rows.select(column), relevant_part(ids, rows, [column])
-            orphans = materialize(used.distinct().join(candidates.distinct(), column, "left_anti"))
+            orphans = _orphans(rows, column, ids)
             kept = lookup(kept.where(f"{column} IS NOT NULL"), orphans, [column], "left_anti")
     return kept
+
+
+def groups_outside(groups: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The freshly grouped rows whose ``column`` is not among ``ids``, a frame of one column.
+
+    Spark may move an anti join ahead of the grouping, and then shuffles and sorts every single row,
+    with all of a hot key in one task. An outer join stays where it is.
+    """
+    known = ids.toDF(column).distinct().selectExpr(column, "true AS _known")
+    return groups.join(known, column, "left").where("_known IS NULL").select(*groups.columns)
+
+
+def _orphans(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    used = rows.select(column).distinct()
+    return materialize(groups_outside(used, column, relevant_part(ids, rows, [column])))
