@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.concurrency import run_together
+from bestiary.operators.joins import groups_outside
 from bestiary.operators.relational import aggregate, union_all
 from bestiary.plans.build import built_store
 from bestiary.plans.catalogue import BuiltCatalogue
@@ -66,7 +67,8 @@ def unresolved_references(tables: Mapping[str, DataFrame]) -> DataFrame:
             if column.references == parent
         ]
         used = aggregate(union_all(uses), uses[0].columns, "count(*) AS row_count")
-        findings.append(used.where("id IS NOT NULL").join(tables[parent], "id", "anti"))
+        ids = tables[parent].select("id")
+        findings.append(groups_outside(used.where("id IS NOT NULL"), "id", ids))
     return union_all(findings).selectExpr(
         "table_name", "column_name", "id AS missing_id", "row_count"
     )

@@ -1,6 +1,10 @@
 """Unknown ids are found among the distinct ones, however many rows share them."""
 
+from bestiary.audits.rejections import unresolved_references
 from bestiary.operators.joins import drop_orphans
+from bestiary.plans.build import build_catalogue
+from bestiary.plans.catalogue import open_catalogue
+from bestiary.plans.tables import TABLES
 from tests.support.plans import outline, record_writes, shuffles
 
 
@@ -15,3 +19,11 @@ def test_ids_are_made_distinct_before_they_are_shuffled(spark, tmp_path, monkeyp
     [orphans] = written
     assert shuffles(orphans, "id") == [("hash", "HashAggregate")] * 2
     assert outline(orphans).index("Join") < outline(orphans).index("HashAggregate")
+
+
+def test_references_are_counted_before_they_meet_their_parents(spark, raw, target):
+    build_catalogue(spark, raw(), target)
+    catalogue = open_catalogue(spark, target)
+    unresolved = unresolved_references({name: catalogue.read(name) for name in TABLES})
+    assert outline(unresolved).index("Join") < outline(unresolved).index("HashAggregate")
+    assert unresolved.isEmpty()
