@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bestiary.functions.scalars import all_present
 from bestiary.operators.bitsets import bits_of, block_of
-from bestiary.operators.joins import flag_known, join_list, keep_known, lookup
+from bestiary.operators.joins import flag_orphans, join_list, keep_known, lookup
 from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.shares import in_shares
 from bestiary.plans.conversion import convert, required_parents
 from bestiary.plans.tables import LEARNSETS
 from bestiary.sources.raw import RawSources
@@ -19,14 +20,13 @@ def with_fault(rows: DataFrame, sources: RawSources) -> DataFrame:
     methods = sources.names("move_methods").selectExpr(
         "id AS method_id", "identifier AS learn_method", "true AS known_method"
     )
-    rows = flag_known(rows, "form_id", sources.ids("forms"), "known_form")
-    rows = flag_known(rows, "move_id", sources.ids("moves"), "known_move")
+    rows = flag_orphans(rows, required_parents(LEARNSETS, sources))
     return derive(
         join_list(rows, methods, ["method_id"], "left"),
         fault="""CASE
             WHEN known_method IS NULL THEN 'unknown_method'
-            WHEN NOT known_form THEN 'unknown_form'
-            WHEN NOT known_move THEN 'unknown_move'
+            WHEN unknown_form_id THEN 'unknown_form'
+            WHEN unknown_move_id THEN 'unknown_move'
             WHEN version_group_id IS NULL OR learn_method IS NULL THEN 'rejected' END""",
     )
 
@@ -34,9 +34,8 @@ def with_fault(rows: DataFrame, sources: RawSources) -> DataFrame:
 def learnset_load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Per game: ``rows_read``, split into the four faults, ``repeated`` and ``loaded``."""
     sources = RawSources(spark, source)
-    keys = aggregate(
-        with_fault(sources.table("learnsets"), sources), [*LEARNSETS.key, "fault"], "count(*) AS n"
-    )
+    lines = in_shares(with_fault(sources.table("learnsets"), sources), *LEARNSETS.key)
+    keys = aggregate(lines, [*LEARNSETS.key, "fault"], "count(*) AS n")
     return aggregate(
         keys,
         ["version_group_id"],

@@ -117,6 +117,19 @@ def drop_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     return kept
 
 
+def flag_orphans(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Like ``drop_orphans``, but keep all rows and add ``unknown_<column>`` for each column."""
+    flagged = rows
+    for column, ids in known.items():
+        ids, flag = ids.toDF(column), f"unknown_{column}"
+        if fits_broadcast(ids):
+            listed, is_unknown = ids.distinct(), f"NOT {flag}"
+        else:
+            listed, is_unknown = _orphans(rows, column, ids), f"{flag} OR {column} IS NULL"
+        flagged = derive(flag_known(flagged, column, listed, flag), **{flag: is_unknown})
+    return flagged
+
+
 def groups_outside(groups: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The freshly grouped rows whose ``column`` is not among ``ids``, a frame of one column.
 
