@@ -13,22 +13,38 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{QUOTED_TEXT})?+[^,\r\n]*+'
 RECORD_TEXT = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD = rf"(?!\z)({RECORD_TEXT})(?:\r\n?|\n|\z)"
+_UNQUOTED_RECORD = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 _OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
 _INSIDE_AND_AFTER = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
 
 
 def split_records(text: str) -> str:
     """The records of a file, header included, without their line endings."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 1)"
+    quoted, plain = (f"regexp_extract_all({text}, r'{r}', 1)" for r in (_RECORD, _UNQUOTED_RECORD))
+    return f"""IF(contains({text}, '"'), {quoted}, {plain})"""
 
 
 def split_fields(record: str) -> str:
     """The values of one record, without their quoting."""
-    raw_fields = f"""CASE
+    return f"transform({raw_fields(record)}, raw -> {_unquote('raw')})"
+
+
+def raw_fields(record: str) -> str:
+    """The fields of one record as they are written."""
+    return f"""CASE
         WHEN {record} = '' THEN array()
         WHEN contains({record}, '"') THEN regexp_extract_all(',' || {record}, r',({_FIELD})', 1)
         ELSE split({record}, ',', -1) END"""
-    return f"transform({raw_fields}, raw -> {_unquote('raw')})"
+
+
+def field_value(raw: str) -> str:
+    """The value of one of the ``raw_fields``.
+
+    The lambda makes Spark compile each column by itself. Without it, the conversions of all fields
+    become one method, which is too long for the JVM to optimise.
+    """
+    unquoted = f"transform(array({raw}), raw -> {_unquote('raw')})[0]"
+    return f"""CASE WHEN startswith({raw}, '"') THEN {unquoted} WHEN {raw} != '' THEN {raw} END"""
 
 
 def has_open_quote(record: str) -> str:

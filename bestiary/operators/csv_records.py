@@ -5,7 +5,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from bestiary.functions.csv_text import has_open_quote, split_fields, split_records
+from bestiary.functions.csv_text import (
+    field_value,
+    has_open_quote,
+    raw_fields,
+    split_fields,
+    split_records,
+)
 from bestiary.functions.scalars import null_if_empty, whole_number
 from bestiary.operators.joins import lookup
 from bestiary.operators.keyed import first_rows, flag_repeats
@@ -14,6 +20,7 @@ from bestiary.storage.scratch import materialize
 
 # The records of a file above this size are spread over the cluster before their fields are read.
 LARGE_FILE_BYTES = 4 * 2**20
+_DIGITS_ONLY = r"record RLIKE r'\A[0-9,]*+\z'"
 
 
 @dataclass(frozen=True)
@@ -77,11 +84,11 @@ def check_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     texts = {name: _field(layout, name) for name in layout.columns}
     texts |= {name: null_if_empty(texts[name]) for name in layout.blank_is_null}
     numbers = [name for name, column_type in layout.columns.items() if column_type != "string"]
-    values = texts | {name: whole_number(texts[name], layout.columns[name]) for name in numbers}
+    values = texts | {name: _number(texts[name], layout.columns[name]) for name in numbers}
     for name, default in (layout.optional or {}).items():
         omitted = f"CAST({default} AS {layout.columns[name]})"
         values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {omitted})"
-    typed = derive(derive(records, fields=split_fields("record")), **values)
+    typed = derive(derive(records, fields=raw_fields("record"), digits_only=_DIGITS_ONLY), **values)
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]
     faults = {"bad_width": _bad_width(layout), "bad_number": " OR ".join(unreadable) or "false"}
@@ -127,8 +134,13 @@ def records_outside(records: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def _field(layout: CsvLayout, name: str) -> str:
     if layout.optional is None:
-        return f"get(fields, {list(layout.columns).index(name)})"
-    return f"get(fields, int(array_position(header, '{name}')) - 1)"
+        return field_value(f"get(fields, {list(layout.columns).index(name)})")
+    return field_value(f"get(fields, int(array_position(header, '{name}')) - 1)")
+
+
+def _number(text: str, number_type: str) -> str:
+    """``whole_number``, whose pattern need not be matched in a record of digits and commas."""
+    return f"IF(digits_only, try_cast({text} AS {number_type}), {whole_number(text, number_type)})"
 
 
 def _bad_width(layout: CsvLayout) -> str:
