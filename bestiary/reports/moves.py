@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bestiary.operators.bitsets import bits_of, block_of, unpack
-from bestiary.operators.joins import flag_known, join_list, lookup
+from bestiary.operators.joins import flag_known, hashed_lookup, join_list, lookup
 from bestiary.operators.numbering import with_position
 from bestiary.operators.relational import aggregate, derive
+from bestiary.operators.shares import in_ranges
+from bestiary.operators.sizes import fits_broadcast
 from bestiary.plans.catalogue import Catalogue, open_catalogue
 from bestiary.reports.types import NEUTRAL_PERCENT
 from bestiary.storage.scratch import materialize
@@ -72,9 +74,19 @@ def strongest_move_per_form(spark: SparkSession, folder: str) -> DataFrame:
     # One number that orders by power and then by lower id lets Spark find the best without sorting.
     strengths = attacks.selectExpr("move_id", f"power * {2**64} - move_id AS strength")
     lines = catalogue.lines("learnsets", *FORM_IN_GAME, "move_id", "learn_method")
+    # A move is looked up once for all the games in which a form learns it by one method.
+    learnt = aggregate(
+        in_ranges(lines, "form_id", "move_id"),
+        ["form_id", "move_id", "learn_method", block_of("version_group_id")],
+        f"{bits_of('version_group_id')} AS games",
+    )
+    candidates = hashed_lookup(learnt, strengths, ["move_id"], "inner")
+    if not fits_broadcast(strengths):
+        # The join has gathered all learners of a common move, too many groups for one task.
+        candidates = in_ranges(candidates, "form_id", "move_id")
     # The best move overall is also the best of every method that teaches it.
     by_method = aggregate(
-        lookup(lines, strengths, ["move_id"], "inner"),
+        unpack(candidates, "games", "version_group_id"),
         [*FORM_IN_GAME, "learn_method"],
         "max_by(move_id, strength) AS best",
         "max(strength) AS strength",
@@ -86,7 +98,7 @@ def strongest_move_per_form(spark: SparkSession, folder: str) -> DataFrame:
         "collect_list(struct(learn_method, best)) AS methods",
     )
     teaching = "filter(methods, method -> method.best = move_id)"
-    return lookup(by_game, attacks, ["move_id"], "inner").selectExpr(
+    return hashed_lookup(by_game, attacks, ["move_id"], "inner").selectExpr(
         *FORM_IN_GAME,
         "move_id",
         "move_identifier",
