@@ -144,7 +144,7 @@ class Store:
 
         The change for a table that got no rows has no paths.
         """
-        writer = rows.write.partitionBy("destination", *partition)
+        writer = rows.write.option("compression", "zstd").partitionBy("destination", *partition)
         folder = self._write(next(iter(schemas)), writer, run)
         changes = []
         for table, schema in schemas.items():

@@ -1,6 +1,11 @@
 """A load moves the learnsets once, into as many tasks as their size calls for."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from bestiary.operators import shares
+from bestiary.plans.build import build_catalogue
 from bestiary.plans.loads import load_learnsets
 from tests.support.compare import assert_matches_twin
 from tests.support.plans import record_writes, shuffles
@@ -17,3 +22,13 @@ def test_one_shuffle_skips_repeats_and_makes_the_ranges(spark, dirty, monkeypatc
     [[(kind, feeder)]] = learnset_shuffles(written)
     assert kind == "range" and "Aggregate" not in feeder
     assert written[-1].rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def test_a_build_moves_the_learnsets_once_and_stores_them_compactly(
+    spark, raw, target, monkeypatch
+):
+    written = record_writes(spark, monkeypatch)
+    build_catalogue(spark, raw(), target)
+    assert list(map(len, learnset_shuffles(written))) == [1]
+    files = map(pq.read_metadata, Path(target, "data/learnsets").rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
