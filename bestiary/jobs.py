@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from typing import get_origin
 
 from pyspark.sql import DataFrame
 
@@ -31,11 +32,13 @@ JOB_MODULES = {
 
 
 def jobs_in(module_name: str) -> dict[str, Job]:
-    """The jobs of one module."""
+    """The jobs of one module. A function that needs a callback is a building block, not a job."""
     found = {}
     for name, function in vars(import_module(module_name)).items():
         if inspect.isfunction(function) and function.__module__ == module_name and name[0] != "_":
             signature = inspect.signature(function)
+            if Callable in (get_origin(one.annotation) for one in signature.parameters.values()):
+                continue
             if "spark" in signature.parameters and signature.return_annotation is DataFrame:
                 found[name] = function
     return found

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from bestiary.deliveries.upgrades import apply_deliveries
 from bestiary.operators import shares
 from bestiary.plans.build import build_catalogue
 from bestiary.plans.loads import load_learnsets
+from bestiary.plans.statements import query_catalogue_by_sql
 from tests.support.compare import assert_matches_twin
 from tests.support.plans import record_writes, shuffles
 
@@ -32,3 +34,19 @@ def test_a_build_moves_the_learnsets_once_and_stores_them_compactly(
     assert list(map(len, learnset_shuffles(written))) == [1]
     files = map(pq.read_metadata, Path(target, "data/learnsets").rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_deliveries_move_loaded_and_delivered_learnsets_once_each(spark, dirty, monkeypatch):
+    written = record_writes(spark, monkeypatch)
+    apply_deliveries(spark, dirty)
+    loaded, delivered = ([kind for kind, _ in found] for found in learnset_shuffles(written))
+    assert loaded == ["range"]
+    assert delivered.count("range") == 1
+
+
+def test_sql_on_raw_sources_moves_the_learnsets_once(spark, raw, monkeypatch):
+    written = record_writes(spark, monkeypatch)
+    source = raw(learnsets=[(1, 25, 1, 1, 7), (1, 25, 1, 1, 9)])
+    levels = query_catalogue_by_sql(spark, source, "SELECT level FROM learnsets")
+    assert levels.collect() == [(7,)]
+    assert list(map(len, learnset_shuffles(written))) == [1]
