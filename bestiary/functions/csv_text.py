@@ -12,9 +12,12 @@ these patterns. All their quantifiers are possessive, so matching takes linear t
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{QUOTED_TEXT})?+[^,\r\n]*+'
 RECORD_TEXT = rf"{_FIELD}(?:,{_FIELD})*+"
-_RECORD = rf"(?!\z)({RECORD_TEXT})(?:\r\n?|\n|\z)"
+# The same text as ``RECORD_TEXT``, matched from quote to quote instead of field by field.
+_QUOTE = rf'(?:(?<=[^,\r\n])"|"{QUOTED_TEXT}"?+)'
+_RECORD = rf'(?!\z)([^"\r\n]*+(?:{_QUOTE}[^"\r\n]*+)*+)(?:\r\n?|\n|\z)'
 _UNQUOTED_RECORD = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 _OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{QUOTED_TEXT}\z'
+_DIGIT_RECORD = r'\A[0-9,]*+(?:(?<![^,])"[0-9]++"(?![^,])[0-9,]*+)*+\z'
 _INSIDE_AND_AFTER = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
 
 
@@ -37,6 +40,16 @@ def raw_fields(record: str) -> str:
         ELSE split({record}, ',', -1) END"""
 
 
+def has_digits_only(record: str) -> str:
+    """Whether a record has fields, and each is null or a run of digits, in quotes or not."""
+    return f"({record} != '' AND {record} RLIKE r'{_DIGIT_RECORD}')"
+
+
+def digit_fields(record: str) -> str:
+    """``raw_fields`` of a record that ``has_digits_only``, without its needless quotes."""
+    return f"""split(replace({record}, '"', ''), ',', -1)"""
+
+
 def field_value(raw: str) -> str:
     """The value of one of the ``raw_fields``.
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from bestiary.functions.csv_text import (
+    digit_fields,
     field_value,
+    has_digits_only,
     has_open_quote,
     raw_fields,
     split_fields,
@@ -20,7 +22,6 @@ from bestiary.storage.scratch import materialize
 
 # The records of a file above this size are spread over the cluster before their fields are read.
 LARGE_FILE_BYTES = 4 * 2**20
-_DIGITS_ONLY = r"record RLIKE r'\A[0-9,]*+\z'"
 
 
 @dataclass(frozen=True)
@@ -88,16 +89,19 @@ def check_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     for name, default in (layout.optional or {}).items():
         omitted = f"CAST({default} AS {layout.columns[name]})"
         values[name] = f"IF(array_contains(header, '{name}'), {values[name]}, {omitted})"
-    typed = derive(derive(records, fields=raw_fields("record"), digits_only=_DIGITS_ONLY), **values)
+    fields = f"IF(digits_only, {digit_fields('record')}, {raw_fields('record')})"
+    split = derive(derive(records, digits_only=has_digits_only("record")), fields=fields)
+    typed = derive(split, **values)
 
     unreadable = [f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers]
     faults = {"bad_width": _bad_width(layout), "bad_number": " OR ".join(unreadable) or "false"}
     faults |= layout.rules
     branches = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
+    left_open = f"NOT digits_only AND {has_open_quote('record')}"
     checked = derive(
         typed,
         fault=f"""CASE
-            WHEN {"false" if layout.open_quote else has_open_quote("record")} THEN 'open_quote'
+            WHEN {"false" if layout.open_quote else left_open} THEN 'open_quote'
             WHEN record_no = 0 THEN IF({_good_header(layout)}, NULL, 'bad_header')
             {branches} END""",
     )

@@ -2,6 +2,7 @@
 
 import re
 
+from bestiary.functions.csv_text import has_digits_only
 from bestiary.operators.csv_records import CsvLayout, check_records, explode_records
 from tests.support.tables import frame, rows_of
 
@@ -29,3 +30,12 @@ def test_parsing_makes_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
     layout = CsvLayout({f"n{number}": "int" for number in range(20)})
     check_records(explode_records(files), layout).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_quoted_digits_take_the_shorter_way_and_no_other_quotes_do(spark):
+    # These records are made up for the test, stray quotes included.
+    short = ['1,"2"', '"007",', ",", '"1","2",3']
+    others = ["", '1,""', '"1,2"', '1"2"', '"1"2', '"1""2"', '1,"2', '" 1"', "1\n"]
+    records = frame(spark, "record string", [(record,) for record in short + others])
+    found = records.where(has_digits_only("record"))
+    assert sorted(row.record for row in found.collect()) == sorted(short)
