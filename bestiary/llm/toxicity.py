@@ -10,6 +10,7 @@ corpus.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,17 @@ from bestiary.llm.block_max import BlockMaxIndex, Vector, Vectors
 from bestiary.llm.documents import TEXT, distinct_documents, text_rows
 from bestiary.llm.jaccard_join import JaccardJoin
 from bestiary.llm.labels import sample_labels
+from bestiary.llm.shared import Shared, share
 from bestiary.llm.tasks import Columns, map_batches, map_chunks, text_chunks, text_function
 from bestiary.llm.words import Words
 from bestiary.operators.relational import aggregate
-from bestiary.storage.scratch import Relay, materialize, scratch_scope
+from bestiary.storage.scratch import (
+    Relay,
+    materialize,
+    materialize_and_release,
+    scratch_path,
+    scratch_scope,
+)
 
 # The starts of a longer word are terms too, which carries evidence over to its other endings.
 STEM_BYTES = (5, 7)
@@ -47,11 +55,12 @@ def fit_toxicity(
 ) -> "ToxicityModel":
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks, and calibrate their votes.
 
-    The model is a broadcast index of at most ``max_examples`` vectors, each with all its terms.
+    The model is an index of at most ``max_examples`` vectors, each with all its terms. It is built
+    and read by the executors alone, and lasts as long as the scratch space that holds it.
     Copies and close variants with one label make one example. Null labels are ignored. Without any
     labelled document, the model scores every text 0.5.
     """
-    texts = text_rows(docs)
+    texts, folder = text_rows(docs), scratch_path(docs.sparkSession, "toxicity")
 
     def describe() -> DataFrame:
         return map_chunks(
@@ -63,14 +72,15 @@ def fit_toxicity(
     with scratch_scope(docs.sparkSession):
         relay = Relay(docs.sparkSession)
         examples = relay.store(describe)
-        vocabulary = _Vocabulary.weighed_on(texts, *_rate_terms(examples))
+        vocabulary = _Vocabulary.weighed_on(texts, _rate_terms(examples))
         entries = relay.store(
             map_batches,
             examples,
-            lambda batches: map(vocabulary.example_vectors, batches),
+            lambda batches: map(vocabulary.value.example_vectors, batches),
             "doc_id bigint, label boolean, terms binary, weights binary",
         )
-        return ToxicityModel(vocabulary, entries, neighbours)
+        voters = share(entries, lambda rows: _Voters.of(rows, vocabulary.value, neighbours), folder)
+        return ToxicityModel(voters, entries)
 
 
 def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
@@ -94,19 +104,11 @@ def drop_toxic(docs: DataFrame, model: "ToxicityModel", threshold: float) -> Dat
 class ToxicityModel:
     """Indexed examples, and the curve that turns their votes into probabilities."""
 
-    def __init__(self, vocabulary: "_Vocabulary", entries: DataFrame, neighbours: int):
-        heads = entries.select("doc_id", "label").toArrow().sort_by("doc_id")
-        ids, labels = (column.to_numpy() for column in heads.columns)
-        entries = entries.where("length(terms) > 0")
-        index = BlockMaxIndex(lambda: _read_vectors(entries, ids), len(vocabulary.idf))
-        self._voters = voters = entries.sparkSession.sparkContext.broadcast(
-            _Voters(vocabulary, index, ids, labels, neighbours)
-        )
-        # From here on only the executors need the index.
-        del index
-
+    def __init__(self, voters: Shared["_Voters"], entries: DataFrame):
+        self._voters = voters
+        labels = entries.select("doc_id", "label").toArrow().sort_by("doc_id")["label"].to_numpy()
         polls = map_batches(
-            entries,
+            entries.where("length(terms) > 0"),
             lambda batches: map(voters.value.poll_examples, batches),
             "example bigint, toxic double, total double",
         ).toArrow()
@@ -156,6 +158,14 @@ class _Voters:
     labels: np.ndarray
     neighbours: int
 
+    @classmethod
+    def of(cls, entries: pa.Table, vocabulary: "_Vocabulary", neighbours: int) -> "_Voters":
+        """Index the vectors of the examples."""
+        heads = entries.select(["doc_id", "label"]).sort_by("doc_id")
+        ids, labels = (column.to_numpy() for column in heads.columns)
+        index = BlockMaxIndex(lambda: _read_vectors(entries, ids), len(vocabulary.idf))
+        return cls(vocabulary, index, ids, labels, neighbours)
+
     def tally(self, near: Vectors, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
         """The toxic votes on each text, and all. A vote weighs the cube of its similarity."""
         weights = near.weight**3
@@ -174,6 +184,13 @@ class _Voters:
         return {"example": own, "toxic": toxic, "total": total}
 
 
+class _RatedTerms(NamedTuple):
+    """The sorted hashes of all terms of the examples, and the relevance of each."""
+
+    terms: np.ndarray
+    relevance: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Vocabulary:
     """Sorted term hashes, their relevance and inverse document frequency. One more is any word."""
@@ -183,24 +200,27 @@ class _Vocabulary:
     idf: np.ndarray
 
     @classmethod
-    def weighed_on(
-        cls, texts: DataFrame, terms: np.ndarray, relevance: np.ndarray
-    ) -> "_Vocabulary":
+    def weighed_on(cls, texts: DataFrame, rated: Shared[_RatedTerms]) -> Shared["_Vocabulary"]:
         """Count in how many of all ``texts`` each term occurs. A task sends a row per term seen."""
-        size = len(terms)
 
         def count(batches: Iterator[pa.RecordBatch]) -> list[Columns]:
-            counts = np.zeros(size + 1, np.int64)
+            terms = rated.value.terms
+            counts = np.zeros(len(terms) + 1, np.int64)
             for chunk in text_chunks(batches):
                 np.add.at(counts, _count_terms(Words.folded(chunk["text"]), terms).column, 1)
-                counts[size] += len(chunk)
+                counts[-1] += len(chunk)
             return [{"term": np.flatnonzero(counts), "texts": counts[counts > 0]}]
 
+        def weigh(totals: pa.Table) -> "_Vocabulary":
+            terms, relevance = rated.value
+            counts = np.zeros(len(terms) + 1)
+            counts[totals["term"].to_numpy()] = totals["texts"].to_numpy()
+            idf = 1 + np.log((1 + counts[-1]) / (1 + counts))
+            return cls(terms, relevance, idf.astype(np.float32))
+
         partial = map_batches(texts.select("text"), count, "term int, texts bigint")
-        totals = aggregate(partial, ["term"], "sum(texts) AS texts").toArrow()
-        counts = np.bincount(totals["term"].to_numpy(), totals["texts"].to_numpy(), size + 1)
-        idf = 1 + np.log((1 + counts[size]) / (1 + counts))
-        return cls(terms, relevance.astype(np.float32), idf.astype(np.float32))
+        totals = aggregate(partial, ["term"], "sum(texts) AS texts")
+        return share(materialize_and_release(totals), weigh)
 
     def vectors(self, texts: pa.Array) -> Vectors:
         """The unit vectors of some texts."""
@@ -289,17 +309,22 @@ def _one_per_family(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(firsts.select("doc_id", "label").hint("broadcast"), "doc_id")
 
 
-def _rate_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of all terms of the examples, and the relevance of each."""
+def _rate_terms(examples: DataFrame) -> Shared[_RatedTerms]:
+    """Rate every term by the toxic and the clean examples that have it."""
+
+    def rate(tallies: pa.Table) -> _RatedTerms:
+        hashes, toxic, clean = (column.to_numpy() for column in tallies.columns)
+        terms, relevance = hashes.view(np.uint64), _relevance(toxic, clean).astype(np.float32)
+        order = np.argsort(terms)
+        return _RatedTerms(terms[order], relevance[order])
+
     tallies = aggregate(
         examples.selectExpr("explode(terms) AS term", "label"),
         ["term"],
         "int(count_if(label)) AS toxic",
         "int(count_if(NOT label)) AS clean",
-    ).toArrow()
-    hashes, toxic, clean = (column.to_numpy() for column in tallies.columns)
-    order = np.argsort(hashes.view(np.uint64))
-    return hashes.view(np.uint64)[order], _relevance(toxic, clean)[order]
+    )
+    return share(materialize_and_release(tallies), rate)
 
 
 def _relevance(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -316,16 +341,12 @@ def _relevance(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return chance + _TELLING_ODDS / (toxic + clean)
 
 
-def _read_vectors(entries: DataFrame, ids: np.ndarray) -> Iterator[Vector]:
-    """The stored vectors, numbered by their place in the sorted ``ids``, a part at a time."""
-    # Arrow keeps the memory of tables that are gone, where the index could not use it.
-    pa.default_memory_pool().release_unused()
-    for entry in entries.toLocalIterator():
-        yield (
-            int(np.searchsorted(ids, entry.doc_id)),
-            np.frombuffer(entry.terms, np.int32),
-            np.frombuffer(entry.weights, np.float32),
-        )
+def _read_vectors(entries: pa.Table, ids: np.ndarray) -> Iterator[Vector]:
+    """The stored vectors one by one, numbered by their place in the sorted ``ids``."""
+    places = np.searchsorted(ids, entries["doc_id"].to_numpy()).tolist()
+    for place, terms, weights in zip(places, entries["terms"], entries["weights"]):
+        if packed := terms.as_py():
+            yield place, np.frombuffer(packed, np.int32), np.frombuffer(weights.as_py(), np.float32)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -90,6 +90,25 @@ def test_the_votes_on_the_examples_are_cast_in_tasks(spark, monkeypatch):
     assert score > 0.9
 
 
+def test_neither_terms_nor_index_pass_through_the_submitting_process(spark):
+    def fitted(n_words):
+        texts = [" ".join(f"d{doc}w{n}" for n in range(n_words)) for doc in range(100)]
+        docs = documents(spark, enumerate(texts))
+        known = labels(spark, [(doc, doc % 2) for doc in range(100)])
+        tracemalloc.start()
+        try:
+            return docs, fit_toxicity(docs, known), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    *_, small_peak = fitted(10)
+    docs, model, large_peak = fitted(10_000)
+    # The hashes of a million terms alone take 8 MB.
+    assert large_peak < small_peak + 4e6
+    nearest = rows_of(score_toxicity(docs, model), "doc_id", "evidence[0].example_id")
+    assert nearest == [(doc, doc) for doc in range(100)]
+
+
 def test_unseen_texts_are_scored_by_their_insults_alone(spark):
     source = random.Random(8)
     texts = [prose(source, source.randint(20, 300)) for _ in range(600)]
