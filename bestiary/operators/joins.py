@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bestiary.operators.relational import aggregate, derive, spread
 from bestiary.operators.sizes import fits_broadcast, is_short_list
@@ -10,6 +11,8 @@ from bestiary.storage.scratch import materialize
 
 # In ``tiled_join``, a row of the left side meets about this many rows of the right side per task.
 TILE_ROWS = 256
+# The Bloom filter of ``likely_part`` has at most this many rows of 64 bits.
+FILTER_WORDS = 2**18
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,6 +46,22 @@ def relevant_part(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     return table
 
 
+def likely_part(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least those rows of a large table that agree in ``columns`` with one of ``rows``.
+
+    Unlike the keys in ``relevant_part``, a Bloom filter can be broadcast however many the rows are.
+    It lets 1 in 100 other rows pass at a million distinct values, and more beyond. The columns must
+    have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(columns)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (46, 52, 58))
+    marks = rows.selectExpr(f"{word} AS _word", f"{bits} AS _bits")
+    bloom = aggregate(marks, ["_word"], "bit_or(_bits) AS _bits")
+    is_marked = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return table.join(bloom.hint("broadcast"), is_marked, "left_semi")
+
+
 def join_list(
     rows: DataFrame, short_list: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from bestiary.functions.scalars import is_malformed
-from bestiary.operators.joins import flag_known, join_list, lookup
+from bestiary.operators.joins import flag_known, join_list, likely_part, lookup
 from bestiary.operators.keyed import flag_repeats, missing_from, skip_repeats
 from bestiary.operators.relational import derive
 from bestiary.operators.shares import in_ranges
+from bestiary.operators.sizes import fits_broadcast
 from bestiary.plans.conversion import convert
 from bestiary.plans.model import Table
 from bestiary.sources.raw import RawSources
@@ -84,7 +85,7 @@ def check_rules(
         rules["repeated key"] = "_taken"
     else:
         if stored is not None:
-            rows = missing_from(rows, stored, table.key)
+            rows = missing_from(rows, _possible_rivals(table, rows, stored), table.key)
         rows = skip_repeats(in_storage_ranges(table, rows), table.key, order)
 
     for column in table.columns:
@@ -117,6 +118,17 @@ def in_storage_ranges(table: Table, rows: DataFrame) -> DataFrame:
     return in_ranges(rows, *table.storage_order) if table.partition else rows
 
 
+def _possible_rivals(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Narrow a partitioned table in its scan, so that it is not shuffled whole to meet new rows.
+
+    Of the learnsets, that leaves the forms and games which ``rows`` name. Few rows need none of
+    this, because their own keys filter the scan.
+    """
+    if not table.partition or fits_broadcast(rows.select(*table.key)):
+        return stored
+    return likely_part(stored, rows, [*table.partition, table.key[0]])
+
+
 def _flag_taken_keys(
     table: Table, rows: DataFrame, stored: DataFrame | None, order: str
 ) -> DataFrame:
